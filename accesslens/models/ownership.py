@@ -5,7 +5,7 @@ votes for the resources whose paths share it, and deeper segments count for more
 known prefix decides unless its evidence is thin.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import urls
@@ -34,23 +34,26 @@ def suggest_resources(web_logs: DataFrame, rules: DataFrame, star: Star) -> Data
     endpoints = lookup(star.endpoints, star.resources, "resource_id")
     votes = scratch.save(_learn_votes(endpoints.join(paths, "endpoint_path", "left_anti")))
 
+    shaped = paths.withColumn("shape", _shape())
     suggestions = (
-        lookup(_with_clues(paths), votes, "clue")
-        .groupBy("endpoint_path", "resource_name")
+        lookup(_with_clues(shaped.select("shape").distinct()), votes, "clue")
+        .groupBy("shape", "resource_name")
         .agg(F.sum("votes").alias("votes"))
-        .groupBy("endpoint_path")
+        .groupBy("shape")
         .agg(
             F.expr("min(struct(-votes, resource_name)).resource_name AS winner"),
             F.try_divide(F.max("votes"), F.sum("votes")).alias("confidence"),
         )
     )
-    stored = endpoints.groupBy("endpoint_path").agg(
-        F.expr("if(count(*) = 1, min(resource_name), NULL) AS stored_resource")
+    stored = (
+        endpoints.join(paths, "endpoint_path", "left_semi")
+        .groupBy("endpoint_path")
+        .agg(F.expr("if(count(*) = 1, min(resource_name), NULL) AS stored_resource"))
     )
     any_resource = star.resources.agg(F.min("resource_name")).scalar()
     return (
-        paths.join(stored, "endpoint_path", "left")
-        .join(suggestions, "endpoint_path", "left")
+        shaped.join(stored, "endpoint_path", "left")
+        .join(suggestions, "shape", "left")
         .select(
             "endpoint_path",
             "hits",
@@ -61,9 +64,13 @@ def suggest_resources(web_logs: DataFrame, rules: DataFrame, star: Star) -> Data
     )
 
 
-def _with_clues(paths: DataFrame) -> DataFrame:
-    """One row per path and `clue`, with its `weight`. The clue '' is shared by all paths."""
-    shape = F.regexp_replace(F.lower("endpoint_path"), "[0-9]+", "0")
+def _shape() -> Column:
+    """A path without its case and numbers. Very many paths share each shape."""
+    return F.regexp_replace(F.lower("endpoint_path"), "[0-9]+", "0").alias("shape")
+
+
+def _with_clues(shapes: DataFrame) -> DataFrame:
+    """One row per shape and `clue`, with its `weight`. The clue '' is shared by all shapes."""
     clues = f"""
         concat(
             array(struct('' AS clue, {_PRIOR_WEIGHT}D AS weight)),
@@ -72,13 +79,17 @@ def _with_clues(paths: DataFrame) -> DataFrame:
                 concat('/', array_join(slice(pieces, 1, i + 1), '/')) AS clue,
                 pow({_DEPTH_GAIN}, i + 1) AS weight)))
     """
-    described = paths.withColumns({"words": urls.tokens(shape), "pieces": urls.segments(shape)})
-    return described.selectExpr(*paths.columns, f"inline({clues})")
+    split = shapes.withColumns({"words": urls.tokens("shape"), "pieces": urls.segments("shape")})
+    return split.selectExpr(*shapes.columns, f"inline({clues})")
 
 
 def _learn_votes(endpoints: DataFrame) -> DataFrame:
     """Split each clue's weight among resources. The added 1 weakens clues that few paths have."""
     paths_with_clue = F.sum("count").over(Window.partitionBy("clue"))
     votes = F.ceil(_VOTE_UNITS * F.col("weight") * F.col("count") / (paths_with_clue + 1))
-    counts = _with_clues(endpoints).groupBy("clue", "weight", "resource_name").count()
-    return counts.select("clue", "resource_name", votes.alias("votes"))
+    return (
+        _with_clues(endpoints.groupBy(_shape(), "resource_name").count())
+        .groupBy("clue", "weight", "resource_name")
+        .agg(F.sum("count").alias("count"))
+        .select("clue", "resource_name", votes.alias("votes"))
+    )

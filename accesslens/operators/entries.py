@@ -13,7 +13,7 @@ from accesslens import schemas
 from accesslens.functions import urls
 from accesslens.functions.json_text import json_elements
 from accesslens.operators.hits import parse_hits
-from accesslens.operators.tuning import compute_once, spread
+from accesslens.operators.tuning import compute_once
 
 STAGED_PATH = r"\A[0-9]+/[0-9]+/[0-9]+/([^/]+)/[^/]+\.json\z"
 MAX_HITS_PER_FILE = 50_000
@@ -116,7 +116,7 @@ def unpack_files(files: DataFrame) -> DataFrame:
     # A repeated key is valid JSON (the last one holds), but by default no variant can be built.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_entry_fields(
-        spread(staged_only(files), "file_path")
+        staged_only(files)
         .select("file_path", "file_text", json_elements(F.col("file_text")).alias("entries"))
         .select(
             "file_path",

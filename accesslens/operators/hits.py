@@ -29,6 +29,8 @@ def union_sources(web: DataFrame, ftp: DataFrame) -> DataFrame:
 
 def with_request_time(logs: DataFrame) -> DataFrame:
     """Add `request_timestamp` and the written `request_date`; both null for unreadable times."""
+    if "request_timestamp" in logs.columns:
+        return logs
     text = F.col("ts_text")
     parsed = logs.withColumn("_instant", times.instant(text))
     time_fields = F.struct(

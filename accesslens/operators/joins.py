@@ -1,4 +1,4 @@
-"""Joining facts to a dimension when a single key may hold a large part of the facts."""
+"""Joins for sides of very different sizes, and for keys that hold a large part of the rows."""
 
 from functools import reduce
 from operator import and_
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.tuning import fits_broadcast
 
-HOT_SHARE = 0.001
+HOT_SHARE = 0.002
+_PROBE_FRACTION = 0.02
 
 
 def lookup(
@@ -38,17 +39,27 @@ def lookup(
     return joined.drop("_salt", *theirs.values())
 
 
+def missing_from(held: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The `rows` whose `keys` are not in `held`. A small batch spares a large table the shuffle."""
+    held, wanted = held.select(*keys), rows.select(*keys)
+    if not fits_broadcast(held) and fits_broadcast(wanted):
+        held = held.join(F.broadcast(wanted), keys, "left_semi")
+    return rows.join(held, keys, "left_anti")
+
+
 def _salt_hot_keys(
     facts: DataFrame, dimension: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to both sides: hot facts are spread over it, their dimension rows copied.
 
-    At most 1 / HOT_SHARE keys are hot. The salt is the number of the input partition, which
-    also separates identical rows and stays the same when a task is run again.
+    A sample names the hot keys, at most 1 / HOT_SHARE of them; it decides only where rows are
+    joined, never whether. The salt is the number of the input partition, which also separates
+    identical rows and stays the same when a task is run again.
     """
-    fingerprint = F.xxhash64(*keys)
-    hot = facts.select(fingerprint.alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = fingerprint.isin(hot)
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    probe = facts.sample(_PROBE_FRACTION, seed=0).selectExpr(f"{fingerprint} AS key")
+    hot = ", ".join(f"{key}L" for key in probe.stat.freqItems(["key"], HOT_SHARE).first()[0])
+    is_hot = F.expr(f"{fingerprint} IN ({hot})") if hot else F.lit(False)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.times import MINUTE, time_slot
+from accesslens.operators.joins import lookup
 from accesslens.operators.routing import RULE_KEY
-from accesslens.sources.scratch import checkpoint
+from accesslens.sources.scratch import Scratch
 
 PAGE_SIZE = 5_000
 CHUNK_SIZE = 100_000
@@ -21,30 +22,33 @@ def top_per_group(rows: DataFrame, groups: list[str], order: list[Column], k: in
 
 
 def with_position(rows: DataFrame, groups: list[str], order: list[Column]) -> DataFrame:
-    """Add each row's `position`, from 0, in its group.
+    """Add each row's `position` in its group, from 0, and the `group_size`.
 
     Rows are sorted into ranges of about equal size, whatever the sizes of the groups; even
     equal rows are split. Each task numbers its own range, and only the sizes of the ranges
     are added up in one place.
     """
-    ranged = checkpoint(
+    scratch = Scratch(rows.sparkSession)
+    ranged = scratch.save(
         rows.withColumn("_input", F.spark_partition_id())
         .repartitionByRange(*groups, *order, "_input")
         .sortWithinPartitions(*groups, *order)
+        .selectExpr(*rows.columns, "spark_partition_id() _range", "monotonically_increasing_id() _n")
+    )
+    # As a struct, the key also matches where a group column is null.
+    part = F.struct(*groups, "_range").alias("_part")
+    group = Window.partitionBy(*groups)
+    shifts = scratch.save(
+        ranged.groupBy(*groups, "_range")
+        .agg(F.count("*").alias("rows"), F.max("_n").alias("last"))
         .select(
-            *rows.columns,
-            F.struct(*groups, F.spark_partition_id().alias("number")).alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
+            part,
+            (F.sum("rows").over(group.orderBy("_range")) - 1 - F.col("last")).alias("_shift"),
+            F.sum("rows").over(group).alias("group_size"),
         )
     )
-    in_group = Window.partitionBy(*(f"_range.{name}" for name in groups)).orderBy("_range.number")
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-        .select("_range", (F.sum("rows").over(in_group) - 1 - F.col("last")).alias("_shift"))
-    )
-    shifted = ranged.join(shifts, "_range")
-    return shifted.selectExpr(*rows.columns, "_serial + _shift AS position")
+    shifted = lookup(ranged.select("*", part), shifts, "_part")
+    return shifted.selectExpr(*rows.columns, "_n + _shift AS position", "group_size")
 
 
 def page_cursors(routed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -52,16 +56,16 @@ def page_cursors(routed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     hits = routed.select(*RULE_KEY, "request_timestamp", "hit_id")
     return (
         with_position(hits, RULE_KEY, [F.desc("request_timestamp"), F.desc("hit_id")])
-        .groupBy(*RULE_KEY, F.expr(f"position div {int(page_size)} + 1 AS page_no"))
-        .agg(F.count("*").alias("hits"), F.min(F.struct("request_timestamp", "hit_id")).alias("last"))
+        .withColumn("hits", F.expr(f"pmod(position, {page_size:d}) + 1"))
+        .where(f"hits = {page_size:d} OR position = group_size - 1")
         .selectExpr(
             "resource_name",
             "rule_host AS dest_host",
             "pattern",
-            "page_no",
+            f"position div {page_size:d} + 1 AS page_no",
             "hits",
-            "last.request_timestamp AS cursor_time",
-            "last.hit_id AS cursor_hit_id",
+            "request_timestamp AS cursor_time",
+            "hit_id AS cursor_hit_id",
         )
     )
 

@@ -77,11 +77,6 @@ class Star:
         return named.select(*({"country_id": "country_name"}.get(c, c) for c in rows.columns))
 
 
-def distinct_dates(rows: DataFrame, day: Column | str = "request_date") -> list[date]:
-    """The days that occur in `rows`, for pruning. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(day)).first()[0])
-
-
 def named_requests(star: Star, country: bool = True) -> DataFrame:
     """Every request with its resource name, path and, if asked for, nullable country name."""
     named = lookup(lookup(star.requests, star.paths, "endpoint_id"), star.resources, "resource_id")

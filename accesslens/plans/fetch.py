@@ -82,7 +82,8 @@ def _stage(step: Location, files: DataFrame, staging: StagingFolder) -> None:
         staging.write(packed)
         staged.write()
     if not staged.exists():
-        with journal.record(files) as packed:
+        # A row is a whole file of many megabytes, so no reader or writer may buffer many.
+        with journal.record(files, maxRecordsPerFile=2) as packed:
             staging.write(packed)
             staged.write()
 

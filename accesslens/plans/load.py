@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from accesslens import schemas
 from accesslens.operators import entries as staged
 from accesslens.operators import star as model
+from accesslens.operators.layout import day_sizes
+from accesslens.operators.tuning import fits_broadcast
 from accesslens.plans.progress import Progress, log_step
 from accesslens.session import run_together
 from accesslens.sources.scratch import Scratch
@@ -72,7 +74,7 @@ def load_staging(
     With `archive`, files are moved out once their rows are stored. Broken files stay, to be
     repaired and tried again.
     """
-    loaded = load_files(staging.scan(day), store, progress)
+    loaded = load_files(staging.files(day), store, progress)
     if archive:
         staging.archive(loaded.report.where("NOT broken"))
     return loaded
@@ -105,36 +107,57 @@ def finish_stopped_loads(store: Store) -> None:
     """Write the requests and parameters that a stopped load numbered but did not store."""
     for batch in store.journal.unfinished():
         log.warning("finishing a load that was stopped")
-        dates = model.distinct_dates(batch)
-        store.table("requests").append_missing(batch, schemas.PARENT_KEY, dates, keep_ids=True)
+        sizes = day_sizes(batch)
+        store.table("requests").append_missing(batch, schemas.PARENT_KEY, sizes, keep_ids=True)
         store.table("request_params").append_missing(
-            model.request_parameters(batch), [*schemas.PARENT_KEY, "param_name"], dates
+            model.request_parameters(batch), [*schemas.PARENT_KEY, "param_name"], sizes
         )
 
 
 def _load(entries: DataFrame, store: Store, pick: model.Picker, progress: Progress) -> Loaded:
     finish_stopped_loads(store)
     sound = staged.sound(entries)
-    dates, *_ = run_together(
+    endpoints, requests, params = map(store.table, ("endpoints", *schemas.FACTS))
+    sizes, no_endpoints, no_requests, *_ = run_together(
         store.spark,
-        lambda: model.distinct_dates(sound),
+        lambda: day_sizes(sound),
+        endpoints.unchanged,
+        requests.unchanged,
+        params.last_id,
         lambda: store.quarantine.add(staged.rejects(entries)),
         lambda: upsert_resources(store, entries),
         lambda: upsert_countries(store, entries),
     )
     progress("resources and countries")
-    endpoints = upsert_endpoints(store, entries)
-    progress("endpoints")
-
-    star, table = store.read(dates), store.table("requests")
-    fresh = model.new_requests(star, pick(model.resolve_keys(star, sound)))
-    with store.journal.record(table.with_new_ids(fresh).select(*table.schema.names, "url")) as batch:
-        requests = table.append(batch, keep_ids=True)
-        progress("requests")
-        store.table("request_params").append(model.request_parameters(batch))
-        progress("request_params")
-    log.info("added %d requests and %d endpoints", requests.count, endpoints.count)
-    return Loaded(endpoints, requests, dates)
+    if not sizes:
+        return Loaded(no_endpoints, no_requests, [])
+
+    with Scratch(store.spark) as scratch:
+        star = _with_endpoints_of(sound, store.read(sizes), scratch)
+        new_endpoints = endpoints.append(model.unmapped_endpoints(star, sound))
+        progress("endpoints")
+
+        if new_endpoints.count:
+            known = star.endpoints.unionByName(new_endpoints.rows())
+            star = star.replace(endpoints=known if fits_broadcast(known) else scratch.save(known))
+        fresh = model.new_requests(star, pick(model.resolve_keys(star, sound)))
+        numbered = requests.with_new_ids(fresh).select(*requests.schema.names, "url")
+        with store.journal.record(numbered) as batch:
+            new_requests = requests.append(batch, sizes, keep_ids=True)
+            progress("requests")
+            if new_requests.count:
+                params.append(model.request_parameters(batch), sizes)
+            progress("request_params")
+    log.info("added %d requests and %d endpoints", new_requests.count, new_endpoints.count)
+    return Loaded(new_endpoints, new_requests, sorted(sizes))
+
+
+def _with_endpoints_of(sound: DataFrame, star: model.Star, scratch: Scratch) -> model.Star:
+    """Cut the endpoints of all history down to this load's paths, so they are searched once."""
+    if fits_broadcast(star.endpoints):
+        return star
+    needed = star.endpoints.join(sound.select("endpoint_path").distinct(), "endpoint_path", "semi")
+    return star.replace(endpoints=scratch.save(needed))
 
 
 def _write_report(entries: DataFrame, store: Store) -> DataFrame:

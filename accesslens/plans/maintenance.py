@@ -1,13 +1,15 @@
 """Upkeep of the store: purging requests, and a written copy of the daily view."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens import schemas
 from accesslens.operators import star as model
+from accesslens.operators.layout import day_sizes
 from accesslens.operators.search import filter_dates, is_of_resource
 from accesslens.session import run_together
 from accesslens.sources.filesystem import Location
@@ -17,28 +19,34 @@ from accesslens.sources.summary import SummaryTable
 
 
 def purge(
-    star: model.Star, target: Store, before: date | None = None, resources: Sequence[str] = ()
-) -> model.Star:
-    """Drop the requests dated `before` a day or made to `resources`, with their parameters.
+    star: model.Star,
+    target: Store,
+    before: date | None = None,
+    resources: Sequence[str] = (),
+    tables: Iterable[str] = schemas.STORE,
+) -> None:
+    """Copy a store without the requests dated `before` a day or made to `resources`.
 
-    What remains of the two fact tables is written to `target`, and returned with the
-    unchanged dimensions. The source is left alone; a stopped purge can be run again.
+    Their parameters go with them; the dimensions, if among the `tables`, are copied whole. The
+    source is left alone, and a stopped purge can be run again.
     """
     doomed = F.lit(False)
     for name in resources:
         doomed |= is_of_resource(star, name)
     # Parameters carry their request's date, so the old partitions of neither table are read.
     remaining = model.delete_requests(filter_dates(star, start=before), doomed)
+    copy_star(remaining, target, tables)
+
 
-    def write(name: str) -> DataFrame:
+def copy_star(star: model.Star, target: Store, tables: Iterable[str] = schemas.STORE) -> None:
+    """Add a star's rows to a store under their own ids, as when moving out of a database."""
+    sizes = day_sizes(star.requests)
+
+    def copy(name: str) -> None:
         table = target.table(name)
-        table.append_missing(remaining.table(name), [table.id_column], keep_ids=True)
-        return table.read()
+        table.append_missing(star.table(name), [table.id_column], sizes, keep_ids=True)
 
-    requests, request_params = run_together(
-        target.spark, lambda: write("requests"), lambda: write("request_params")
-    )
-    return star.replace(requests=requests, request_params=request_params)
+    run_together(target.spark, *(partial(copy, name) for name in tables))
 
 
 def daily_stats_table(folder: Location) -> SummaryTable:
@@ -61,7 +69,7 @@ def merge_staged_requests(star: model.Star, sound: DataFrame, table: SummaryTabl
     """
     scratch = Scratch(table.spark)
     staged = scratch.save(model.first_in_files(sound).drop("url"))
-    star = star.on_dates(model.distinct_dates(staged))
+    star = star.on_dates(day_sizes(staged))
     fresh = model.new_requests(star, staged).selectExpr(
         *schemas.DAILY_KEY, "1L AS request_count", "1L AS added"
     )
@@ -72,6 +80,6 @@ def merge_staged_requests(star: model.Star, sound: DataFrame, table: SummaryTabl
         .agg(F.sum("request_count").alias("request_count"), F.sum("added").alias("added"))
         .where("added > 0")
     )
-    if dates := model.distinct_dates(gains):
+    if dates := day_sizes(gains):
         table.upsert(gains, "request_count", dates)
     return gains.drop("request_count")

@@ -38,7 +38,7 @@ def nightly_run(
         config = read_config(store.spark, config)
     day = fetch_logs(source, config, staging, today, days_back, progress=progress)
     with Scratch(store.spark) as scratch:
-        entries = scratch.save(staged.parse_files(staging.scan(day)))
+        entries = scratch.save(staged.parse_files(staging.files(day)))
         loaded = load_entries(entries, store, progress)
         synced = sync_entries(entries, wide)
         progress("wide table")

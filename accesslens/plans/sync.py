@@ -6,6 +6,7 @@ table, as files keep the query string in the endpoint and the store does not.
 
 import json
 import logging
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.times import to_millis, utc_day
 from accesslens.operators import entries as staged
+from accesslens.operators.layout import day_sizes
 from accesslens.operators.ordering import CHUNK_SIZE, chunk_plan, with_position
-from accesslens.operators.star import Star, distinct_dates
+from accesslens.operators.star import Star
 from accesslens.operators.wide import dedup_wide, denormalize, wide_from_entries
 from accesslens.plans.progress import Progress, log_step
 from accesslens.session import run_together
 from accesslens.sources.scratch import Scratch
+from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.table import Appended
 from accesslens.sources.wide_table import WideTable
@@ -26,14 +29,9 @@ from accesslens.sources.wide_table import WideTable
 log = logging.getLogger(__name__)
 
 
-def sync_day(
-    staging: StagingFolder | DataFrame, wide: WideTable, day: date | None = None
-) -> Appended:
+def sync_day(staging: StagingFolder | Snapshot, wide: WideTable, day: date | None = None) -> Appended:
     """Add the files in one day's folder, by default yesterday's. A missing folder adds nothing."""
-    day = day or datetime.now(UTC).date() - timedelta(days=1)
-    if isinstance(staging, StagingFolder):
-        return sync_files(staging.scan(day), wide)
-    return sync_files(staged.files_of_day(staging, day), wide)
+    return sync_files(staging.files(day or datetime.now(UTC).date() - timedelta(days=1)), wide)
 
 
 def sync_files(files: DataFrame, wide: WideTable) -> Appended:
@@ -47,7 +45,7 @@ def sync_entries(entries: DataFrame, wide: WideTable) -> Appended:
     parsable = staged.parsable(entries)
     utc_days, _ = run_together(
         wide.spark,
-        lambda: distinct_dates(parsable, utc_day("request_timestamp")),
+        lambda: day_sizes(parsable, utc_day("request_timestamp")),
         lambda: wide.quarantine.add(staged.rejects(entries, staged.PARSABLE)),
     )
     added = wide.add_events(dedup_wide(wide_from_entries(parsable)), utc_days)
@@ -56,11 +54,19 @@ def sync_entries(entries: DataFrame, wide: WideTable) -> Appended:
 
 
 def sync_requests(star: Star, wide: WideTable) -> Appended:
-    """Add the events of the star's requests. Only parameters of their dates are read."""
-    dates, utc_days = star.requests.agg(
-        F.collect_set("request_date"), F.collect_set(utc_day("request_timestamp"))
-    ).first()
-    added = wide.add_events(dedup_wide(denormalize(star.on_dates(dates))), utc_days)
+    """Add the events of the star's requests. Parameters of other dates and ids are not read."""
+    days = (
+        star.requests.groupBy("request_date", utc_day("request_timestamp").alias("utc_day"))
+        .agg(F.expr("count(*) size"), F.expr("min(request_id) low"), F.expr("max(request_id) high"))
+        .collect()
+    )
+    utc_days = Counter()
+    for day in days:
+        utc_days[day.utc_day] += day.size
+    ids = [bound for day in days for bound in (day.low, day.high)] or [0]
+    params = star.on_dates({day.request_date for day in days}).request_params
+    star = star.replace(request_params=params.where(F.col("request_id").between(min(ids), max(ids))))
+    added = wide.add_events(dedup_wide(denormalize(star)), utc_days)
     log.info("synced %d rows from the store", added.count)
     return added
 
@@ -76,7 +82,7 @@ def sync_recent(
     requests = star.requests.where(F.col("request_timestamp") > cutoff)
     if limit is not None:
         oldest_first = with_position(requests, [], [F.asc("request_timestamp"), F.asc("request_id")])
-        requests = oldest_first.where(F.col("position") < limit).drop("position")
+        requests = oldest_first.where(F.col("position") < limit).select(*requests.columns)
     return sync_requests(star.replace(requests=requests), wide)
 
 
@@ -143,5 +149,5 @@ def compact(rows: DataFrame, target: WideTable) -> Appended:
 
     The source is left alone, so a stop loses nothing and a second run completes the target.
     """
-    utc_days = distinct_dates(rows, utc_day("request_timestamp"))
+    utc_days = day_sizes(rows, utc_day("request_timestamp"))
     return target.add_events(dedup_wide(rows, "insert_no"), utc_days)

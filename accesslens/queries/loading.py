@@ -11,6 +11,7 @@ from accesslens.functions.urls import query_parameters
 from accesslens.operators import entries as staged
 from accesslens.operators import star as model
 from accesslens.operators.integrity import dangling_rows
+from accesslens.operators.layout import day_sizes
 from accesslens.operators.wide import with_parameters
 from accesslens.plans import load
 from accesslens.plans.fetch import table_source
@@ -55,7 +56,7 @@ def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged entries under the store's ids, with the stored request if there is one."""
     data = Snapshot(spark, data_dir)
     sound = Scratch(spark).save(staged.sound(data.entries()).drop("url"))
-    star = data.on_dates(model.distinct_dates(sound))
+    star = data.on_dates(day_sizes(sound))
     return model.with_stored_request(star, model.resolve_keys(star, sound)).selectExpr(
         "origin AS file_path",
         "pos",
@@ -125,7 +126,7 @@ def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files into a copy of the store, and return the requests that it gained."""
     data = Snapshot(spark, data_dir)
     store = Store(spark, Scratch(spark), base=data)
-    load.load_files(data.table("staged_files"), store)
+    load.load_files(data.files(), store)
     return added_requests(store)
 
 
@@ -140,7 +141,7 @@ def load_history_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_load_into_empty_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new store, fill it from the staged files, and sum up what each resource has."""
     store = Store(spark, Scratch(spark)).create()
-    load.load_files(Snapshot(spark, data_dir).table("staged_files"), store)
+    load.load_files(Snapshot(spark, data_dir).files(), store)
     star = store.register_views(prefix="new_store_")
     endpoints = star.endpoints.groupBy("resource_id").agg(F.count("*").alias("endpoints"))
     children = star.request_params.groupBy(*schemas.PARENT_KEY).count()
@@ -163,8 +164,8 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = Store(spark, Scratch(spark), base=data)
     with stopping_after(load.STEPS.index("requests") + 1) as stop:
-        load.load_files(data.table("staged_files"), store, stop)
-    load.load_files(data.table("staged_files"), store)
+        load.load_files(data.files(), store, stop)
+    load.load_files(data.files(), store)
     star = store.read()
 
     def audit(name: str) -> DataFrame:

@@ -37,7 +37,7 @@ def sync_wide_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed yesterday's staged files to a copy of the wide table, and return the new events."""
     data = Snapshot(spark, data_dir)
     table = WideTable(spark, Scratch(spark), base=data.table("wide_requests"))
-    sync.sync_day(data.table("staged_files"), table, TODAY - timedelta(days=1))
+    sync.sync_day(data, table, TODAY - timedelta(days=1))
     return table.written().select(*EVENT_COLUMNS)
 
 

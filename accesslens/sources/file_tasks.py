@@ -16,7 +16,9 @@ from pyspark import cloudpickle
 Batches = Iterator[pa.RecordBatch]
 
 _READ_BATCH_BYTES = 16 << 20
-_LISTED = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
+_LISTED = pa.schema(
+    {"file_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
 
 
 def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
@@ -31,15 +33,15 @@ def _exists(system: fs.FileSystem, path: str) -> bool:
 
 
 def list_files(root_uri: str, batches: Batches) -> Batches:
-    """`folder` -> the `file_path` and `modified_at` of every file below it."""
+    """`folder` -> the `file_path`, `size` and `modified_at` of every file below it."""
     system, root = _open_root(root_uri)
     for folder in (name for batch in batches for name in batch.column("folder").to_pylist()):
         top = system.get_file_info(f"{root}/{folder}")
         if top.type == fs.FileType.Directory:
             found = [
-                {"file_path": info.path[len(root) + 1 :], "modified_at": info.mtime}
-                for info in system.get_file_info(fs.FileSelector(top.path, recursive=True))
-                if info.is_file
+                {"file_path": f.path[len(root) + 1 :], "size": f.size, "modified_at": f.mtime}
+                for f in system.get_file_info(fs.FileSelector(top.path, recursive=True))
+                if f.is_file
             ]
             yield pa.RecordBatch.from_pylist(found, _LISTED)
 
@@ -78,7 +80,7 @@ def write_files(root_uri: str, batches: Batches) -> Batches:
         yield batch.select(["file_path"])
 
 
-def archive_files(root_uri: str, batches: Batches, archive_uri: str) -> Batches:
+def archive_files(root_uri: str, archive_uri: str, batches: Batches) -> Batches:
     """Move each `file_path` to the same place in the archive, never onto an archived file.
 
     A file that is gone was moved by an earlier attempt of this task.

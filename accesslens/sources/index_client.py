@@ -77,7 +77,7 @@ class IndexClient:
     first_pause: float = 1.0
 
     def search(self, log_kind: str, body: dict) -> dict:
-        """The `hits` of a complete answer. Passing failures are retried with growing pauses."""
+        """A complete answer. Passing failures are retried with growing pauses."""
         for attempt in range(1, self.attempts):
             try:
                 return self._search_once(log_kind, body)
@@ -89,20 +89,24 @@ class IndexClient:
         answer = self.transport(log_kind, body)
         if answer.get("timed_out") or answer.get("_shards", {}).get("failed"):
             raise IndexUnavailable(f"the {log_kind} index gave a partial answer")
-        return answer["hits"]
+        return answer
 
     def split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Halve slices in time until none has more than `slice_hits` hits. Empty ones vanish."""
+        bounds = {name: {name: {"field": TIME_FIELD}} for name in ("min", "max")}
+        measure = {"size": 0, "track_total_hits": True, "aggs": bounds}
         for batch in batches:
             waiting, ready = batch.to_pylist(), []
             while waiting:
                 part = waiting.pop()
-                body = {"size": 0, "track_total_hits": True, "query": _filters(part)}
-                hits = self.search(part["log_kind"], body)["total"]["value"]
-                middle = (part["start_ms"] + part["end_ms"]) // 2
-                if hits > self.slice_hits and middle > part["start_ms"]:
+                answer = self.search(part["log_kind"], measure | {"query": _filters(part)})
+                if not (hits := answer["hits"]["total"]["value"]):
+                    continue
+                first, last = (int(answer["aggregations"][name]["value"]) for name in bounds)
+                if hits > self.slice_hits and first < last:
+                    middle = (first + last + 1) // 2
                     waiting += [part | {"end_ms": middle}, part | {"start_ms": middle}]
-                elif hits:
+                else:
                     ready.append(part)
             yield pa.RecordBatch.from_pylist(ready, batch.schema)
 
@@ -121,7 +125,7 @@ class IndexClient:
             "query": _filters(part),
             "sort": [{TIME_FIELD: "desc"}, {self.tiebreaker: "desc"}],
         }
-        while page := self.search(part["log_kind"], body)["hits"]:
+        while page := self.search(part["log_kind"], body)["hits"]["hits"]:
             yield page
             body = body | {"search_after": page[-1]["sort"]}
 

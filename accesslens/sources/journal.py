@@ -20,10 +20,10 @@ class Journal:
         self.folder = folder
 
     @contextmanager
-    def record(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def record(self, rows: DataFrame, **options: object) -> Iterator[DataFrame]:
         """Save `rows` and hand out the saved copy. It is kept if the block does not complete."""
         entry = Scratch(self.folder.spark, self.folder)
-        saved = entry.save(rows, "rows")
+        saved = entry.save(rows, "rows", **options)
         (entry / "saved").write()
         yield saved
         (entry / "applied").write()

@@ -46,10 +46,10 @@ class Scratch(Location):
     def __exit__(self, *failure: object) -> None:
         self.discard()
 
-    def save(self, df: DataFrame, name: str | None = None) -> DataFrame:
+    def save(self, df: DataFrame, name: str | None = None, **options: object) -> DataFrame:
         """Write `df` here and read it back: unlike a checkpoint, by column and with its size."""
         path = f"{self}/{name or uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def discard(self) -> None:

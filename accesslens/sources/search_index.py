@@ -3,17 +3,26 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accesslens.functions.times import utc_midnight
-from accesslens.operators.entries import with_entry_fields
+from accesslens.operators.entries import SOURCE_KEYS, with_entry_fields
 from accesslens.operators.hits import filter_days
 from accesslens.operators.routing import RULE_KEY, matches_rule
 from accesslens.sources.index_client import IndexClient
 from accesslens.sources.scratch import checkpoint
 
+_LOG_FIELDS = ["log_kind", "hit_id", *SOURCE_KEYS, "country_name"]
+
+
+def read_exported_hits(spark: SparkSession, path: str, log_kind: str) -> DataFrame:
+    """A dump of an index, one search hit per line, as a log. A line that is no JSON fails."""
+    lines = spark.read.text(path).where("trim(value) != ''")
+    entries = lines.select(F.lit(log_kind).alias("log_kind"), F.parse_json("value").alias("entry"))
+    return with_entry_fields(entries).select(*_LOG_FIELDS)
+
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -44,19 +53,9 @@ class SearchIndex:
         slices = checkpoint(
             whole.repartition(self.connections, *RULE_KEY).mapInArrow(self.client.split, whole.schema)
         )
-        fetched = slices.repartition(self.connections, *RULE_KEY, "start_ms").mapInArrow(
+        fetched = slices.repartition(self.connections).mapInArrow(
             self.client.read, StructType(list(whole.schema)).add("hit", "string")
         )
         hits = with_entry_fields(fetched.withColumn("entry", F.parse_json("hit")))
-        return filter_days(hits.where(matches_rule()), first_day, last_day).select(
-            *RULE_KEY,
-            "log_kind",
-            "hit_id",
-            "ts_text",
-            "dest_host",
-            "url_path",
-            "file_name",
-            "country_name",
-            "request_timestamp",
-            "request_date",
-        )
+        matching = filter_days(hits.where(matches_rule()), first_day, last_day)
+        return matching.select(*RULE_KEY, *_LOG_FIELDS, "request_timestamp", "request_date")

@@ -1,12 +1,15 @@
 """A read-only export: one Parquet file or folder `NAME.parquet` per table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import schemas
-from accesslens.operators.entries import parse_files
+from accesslens.operators.entries import files_of_day, parse_files
 from accesslens.operators.hits import union_sources
 from accesslens.operators.routing import route_logs, rules_from_config
 from accesslens.operators.star import Star
+from accesslens.operators.tuning import spread
 from accesslens.sources.filesystem import Location
 
 
@@ -31,9 +34,14 @@ class Snapshot(Star):
         """Every hit, once for each rule that it matches."""
         return route_logs(self.logs(), self.rules())
 
+    def files(self, day: date | None = None) -> DataFrame:
+        """The staging folder, or one day of it, spread out for parsing."""
+        files = self.table("staged_files")
+        return spread(files_of_day(files, day) if day else files, "file_path")
+
     def entries(self) -> DataFrame:
         """The parsed and judged entries of the staged files."""
-        return parse_files(self.table("staged_files"))
+        return parse_files(self.files())
 
 
 def export_star(star: Star, folder: Location) -> Snapshot:

@@ -1,7 +1,7 @@
 """The request store as a folder of Parquet tables."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +60,22 @@ class Store:
             self.table(name).create()
         return self
 
-    def read(self, dates: Sequence[date] | None = None) -> Star:
+    def read(self, dates: Collection[date] | None = None) -> Star:
         """The store as a star, with the facts of all dates or of the given ones."""
         return Star(lambda name: self.table(name).read(dates))
 
     def read_settled(self, timeout: float = 3600) -> Star:
-        """As `read`, but first waits until no load is between its requests and their parameters."""
+        """As `read`, but every request has its parameters, even while a load is running.
+
+        The requests are those stored now; the other tables are opened once that load is done.
+        """
+        requests = self.table("requests").read()
         deadline = time.monotonic() + timeout
         while not self.journal.is_settled():
             if time.monotonic() >= deadline:
                 raise TimeoutError(f"a load into {self.root} is unfinished; run the load again")
             time.sleep(1)
-        return self.read()
+        return self.read().replace(requests=requests)
 
     def additions(self) -> Star:
         """Only the rows that were added to the base."""

@@ -2,15 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accesslens.operators.layout import by_date
 from accesslens.sources.filesystem import Location
-from accesslens.sources.table import by_date
 
 
 class SummaryTable:
@@ -39,7 +39,7 @@ class SummaryTable:
             for day, revision in self._state()["dates"].items()
         }
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all dates or of the given ones."""
         current = self.current_folders()
         wanted = current if dates is None else map(str, dates)
@@ -50,7 +50,7 @@ class SummaryTable:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, dates: Sequence[date] | None = None, batch_id: int | None = None
+        self, rows: DataFrame, dates: Collection[date] | None = None, batch_id: int | None = None
     ) -> None:
         """Make `rows` the content of the given dates, or of the whole table."""
         state = self._state()
@@ -69,14 +69,14 @@ class SummaryTable:
         }
         (self.folder / f"_versions/{state['version']}").publish(json.dumps(state))
 
-    def upsert(self, rows: DataFrame, measure: str, dates: Sequence[date]) -> None:
+    def upsert(self, rows: DataFrame, measure: str, dates: Collection[date]) -> None:
         """Set `measure` for the groups in `rows`, which lie on `dates`. Other groups stay."""
         groups = [name for name in self.schema.names if name != measure]
         held = self.read(dates).withColumn("is_new", F.lit(False))
         both = held.unionByName(rows.select(*self.schema.names, F.lit(True).alias("is_new")))
         self.replace(both.groupBy(*groups).agg(F.max_by(measure, "is_new").alias(measure)), dates)
 
-    def add(self, rows: DataFrame, measure: str, dates: Sequence[date], batch_id: int) -> None:
+    def add(self, rows: DataFrame, measure: str, dates: Collection[date], batch_id: int) -> None:
         """Add the `measure` of a stream's batch to its groups, unless that was done before."""
         if batch_id <= self._state()["batch_id"]:
             return

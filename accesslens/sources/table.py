@@ -1,7 +1,7 @@
 """Append-only Parquet tables. Each expects one writer at a time; any tool can read them."""
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,17 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from accesslens.functions.times import on_dates
-from accesslens.operators.tuning import has_small_input
+from accesslens.operators.joins import missing_from
+from accesslens.operators.layout import DaySizes, by_date
 from accesslens.sources.filesystem import Location
 
 
-def by_date(rows: DataFrame, date_column: str) -> DataFrame:
-    """Shuffle rows for a write by date: few files per date, and a large date split among tasks."""
-    if has_small_input(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, date_column)
-    return rows.hint("rebalance", date_column)
-
-
 @dataclass(frozen=True)
 class Appended:
     """What one append did: how many rows it wrote, and the id that new ids came after."""
@@ -81,7 +75,7 @@ class Table:
             reader = reader.option("basePath", self.folder.uri)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table as it is now or, if it is partitioned, the given dates of it."""
         own = self.written(dates)
         if self.base is None:
@@ -93,7 +87,9 @@ class Table:
     def stream(self) -> DataFrame:
         """The table's own files as a stream: those there now, then each one as it is appended."""
         files = f"{self.folder}/{self.date_column}=*" if self.date_column else self.folder.uri
-        reader = self.spark.readStream.schema(self.schema).option("basePath", self.folder.uri)
+        # Batches bring the partition column last, even if the stream began on an empty table.
+        fields = StructType(sorted(self.schema, key=lambda field: field.name == self.date_column))
+        reader = self.spark.readStream.schema(fields).option("basePath", self.folder.uri)
         return reader.parquet(files).select(*self.schema.names)
 
     def last_id(self) -> int:
@@ -114,12 +110,14 @@ class Table:
         first = F.lit(self.last_id() + 1)
         return rows.withColumn(self.id_column, first + F.monotonically_increasing_id())
 
-    def append(self, rows: DataFrame, keep_ids: bool = False) -> Appended:
-        """Add rows under new ids, or under those they bring along."""
+    def append(
+        self, rows: DataFrame, sizes: DaySizes | None = None, keep_ids: bool = False
+    ) -> Appended:
+        """Add rows under new ids, or under their own. Rough `sizes` help to balance the write."""
         last_id = self.last_id() if self.id_column else 0
         partitioning = [self.date_column] if self.date_column else []
         if self.date_column:
-            rows = by_date(rows, self.date_column)
+            rows = by_date(rows, self.date_column, sizes)
         if self.id_column and not keep_ids:
             rows = self.with_new_ids(rows)
         seen = Observation()
@@ -136,15 +134,15 @@ class Table:
         self._record_last_id(max(last_id, seen.get["last_id"] or last_id))
         return Appended(self, seen.get["count"], last_id)
 
+    def unchanged(self) -> Appended:
+        """The outcome of appending nothing."""
+        return Appended(self, 0, self.last_id())
+
     def append_missing(
-        self,
-        rows: DataFrame,
-        key: list[str],
-        dates: Sequence[date] | None = None,
-        keep_ids: bool = False,
+        self, rows: DataFrame, key: list[str], sizes: DaySizes | None = None, keep_ids: bool = False
     ) -> Appended:
-        """Add those rows whose `key` the table lacks, looking only at `dates` if given."""
-        return self.append(rows.join(self.read(dates), key, "left_anti"), keep_ids)
+        """Add those rows whose `key` the table lacks, looking only at the days in `sizes` if given."""
+        return self.append(missing_from(self.read(sizes), rows, key), sizes, keep_ids)
 
     def _record_last_id(self, last_id: int | None) -> None:
         if self.id_column:

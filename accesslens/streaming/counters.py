@@ -14,9 +14,10 @@ from accesslens.functions import urls
 from accesslens.functions.times import HOUR, time_slot, utc_day
 from accesslens.operators.hits import with_readable_time
 from accesslens.operators.joins import lookup
+from accesslens.operators.layout import day_sizes
 from accesslens.operators.routing import route_logs
 from accesslens.operators.search import filter_resource, path_names
-from accesslens.operators.star import Star, daily_request_stats, distinct_dates
+from accesslens.operators.star import Star, daily_request_stats
 from accesslens.schemas import PARENT_KEY
 from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch
@@ -32,7 +33,7 @@ def count_daily_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = daily_request_stats(current_star().replace(requests=batch))
-        table.add(counts, "request_count", distinct_dates(batch), batch_id)
+        table.add(counts, "request_count", day_sizes(batch), batch_id)
 
     return run.start(requests, handle)
 
@@ -64,7 +65,7 @@ class HourlyHits:
         )
         with Scratch(self.counts.spark) as scratch:
             hits = scratch.save(hits)
-            dates = distinct_dates(hits, "utc_day")
+            dates = day_sizes(hits, "utc_day")
             self._seen.append_missing(hits.distinct(), self._HIT_KEY, dates)
             # Read back by batch id, so that hits recorded by a failed attempt are counted too.
             first_seen = self._seen.read(dates).where(F.col("batch_id") == batch_id)
@@ -114,8 +115,8 @@ class OntologyUsage:
         evidence = requests.selectExpr(*PARENT_KEY, "true AS arrived", "named").union(
             batch.where("resource_id IS NULL").selectExpr(*PARENT_KEY, "false", "true")
         )
-        dates = distinct_dates(batch)
-        self._evidence.append(evidence)
+        dates = day_sizes(batch)
+        self._evidence.append(evidence, dates)
         matching = (
             self._evidence.read(dates)
             .groupBy(*PARENT_KEY)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators.star import Star
+from accesslens.operators.tuning import spread
 from accesslens.plans.load import load_files
 from accesslens.plans.sync import sync_files, sync_requests
 from accesslens.sources.store import Store
@@ -19,12 +20,12 @@ from accesslens.streaming.runner import Run
 
 def ingest_stream(files: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Load a stream of staged files into the store."""
-    return run.start(files, lambda batch, _: load_files(batch, store))
+    return run.start(files, lambda batch, _: load_files(spread(batch, "file_path"), store))
 
 
 def feed_wide_from_files(files: DataFrame, wide: WideTable, run: Run) -> StreamingQuery:
     """Add a stream of staged files to the wide table. The files stay where they are."""
-    return run.start(files, lambda batch, _: sync_files(batch, wide))
+    return run.start(files, lambda batch, _: sync_files(spread(batch, "file_path"), wide))
 
 
 def feed_wide_from_store(
