@@ -1,4 +1,4 @@
-"""The command line: `python -m accesslens COMMAND`, or this package's `__main__` in spark-submit."""
+"""The command line: `python -m accesslens COMMAND`."""
 
 import argparse
 import logging
@@ -56,7 +56,6 @@ _OPTIONS = {
     "days-back": {"type": int, "default": 1},
     "limit": {"type": int, "help": "take only this many requests, oldest first"},
     "chunk-size": {"type": int, "default": sync.CHUNK_SIZE},
-    "run-name": {"default": "history", "help": "the same name resumes, a new one starts over"},
     "archive": {"action": "store_true", "help": "move loaded files to the archive folder"},
     "interval": {"help": "keep running, e.g. '5 minutes'; default: stop when caught up"},
     "before": {"type": date.fromisoformat, "help": "purge requests dated before this day"},
@@ -96,14 +95,20 @@ def _hit_source(spark: SparkSession, args: Arguments) -> HitSource:
     return SearchIndex(IndexClient(transport)).scan
 
 
-def _star(spark: SparkSession, args: Arguments, settled: bool = False) -> Star:
+def _source(spark: SparkSession, args: Arguments) -> Store | Star:
     if args.store.startswith("jdbc:"):
-        login = {key: os.environ.get(f"ACCESSLENS_DB_{key.upper()}") for key in ("user", "password")}
-        return Database(args.store, {key: value for key, value in login.items() if value}).read(spark)
+        variables = {"user": "ACCESSLENS_DB_USER", "password": "ACCESSLENS_DB_PASSWORD"}
+        login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+        return Database(args.store, login).read(spark)
     store = Store(spark, args.store)
     if not store.root.exists():
         raise ValueError(f"there is no store at {args.store}")
-    return store.read_settled() if settled else store.read()
+    return store
+
+
+def _star(spark: SparkSession, args: Arguments) -> Star:
+    source = _source(spark, args)
+    return source.read() if isinstance(source, Store) else source
 
 
 @command("store wide")
@@ -145,14 +150,14 @@ def sync_files(spark: SparkSession, args: Arguments) -> None:
 def sync_store(spark: SparkSession, args: Arguments) -> None:
     """Add the requests of the last days to the wide table."""
     wide = WideTable(spark, args.wide)
-    sync.sync_recent(_star(spark, args, settled=True), wide, args.now, args.days_back, args.limit)
+    sync.sync_recent(_source(spark, args), wide, args.now, args.days_back, args.limit)
 
 
-@command("store wide chunk-size run-name")
+@command("store wide chunk-size")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Add all requests to the wide table, resuming an earlier attempt."""
     wide = WideTable(spark, args.wide)
-    sync.backfill(_star(spark, args, settled=True), wide, args.chunk_size, run_name=args.run_name)
+    sync.backfill(_source(spark, args), wide, args.chunk_size)
 
 
 @command(f"{_FETCH} staging store wide archive output")
@@ -235,7 +240,8 @@ def check(spark: SparkSession, args: Arguments) -> None:
 @command("store target before drop-resource")
 def purge(spark: SparkSession, args: Arguments) -> None:
     """Write a copy of the store without old requests or those of some resources."""
-    maintenance.purge(_star(spark, args), Store(spark, args.target), args.before, args.drop_resource)
+    target = Store(spark, args.target)
+    maintenance.purge(_star(spark, args), target, args.before, args.drop_resource)
 
 
 @command("wide target")

@@ -82,7 +82,8 @@ def _means(assigned: DataFrame) -> list[Centre]:
     """The mean profile of each cluster with members. Decimal sums ignore the order of rows."""
     sums: dict[int, dict] = {}
     shares = assigned.select("cluster_no", F.explode("profile")).groupBy("cluster_no", "key")
-    for cluster, resource, total in sorted(shares.agg(F.expr("sum(value::decimal(28,18))")).collect()):
+    totals = shares.agg(F.sum(F.col("value").cast("decimal(28,18)"))).collect()
+    for cluster, resource, total in sorted(totals):
         sums.setdefault(cluster, {})[resource] = total
     # Every profile adds up to 1, so a cluster's grand total is its number of members.
     return [

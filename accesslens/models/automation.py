@@ -80,10 +80,11 @@ def find_crawls(requests: DataFrame, limits: Thresholds = Thresholds()) -> DataF
         F.count("*").alias("requests"), F.count_distinct("endpoint_id").alias("endpoints")
     )
     resource = Window.partitionBy("resource_id")
-    other_days = F.datediff(F.max("request_date").over(resource), F.min("request_date").over(resource))
+    first, last = F.min("request_date").over(resource), F.max("request_date").over(resource)
     country_total = F.sum("requests").over(Window.partitionBy("resource_id", "country_id"))
+    mean_of_other_days = F.try_divide(country_total - F.col("requests"), F.datediff(last, first))
     usual = F.col("usual")
-    return days.withColumn("usual", F.try_divide(country_total - F.col("requests"), other_days)).where(
+    return days.withColumn("usual", mean_of_other_days).where(
         (F.col("endpoints") >= limits.crawl_min_endpoints)
         & (F.col("requests") >= limits.crawl_factor * usual + limits.sigmas * F.sqrt(usual + 1))
     )

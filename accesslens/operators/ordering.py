@@ -33,7 +33,8 @@ def with_position(rows: DataFrame, groups: list[str], order: list[Column]) -> Da
         rows.withColumn("_input", F.spark_partition_id())
         .repartitionByRange(*groups, *order, "_input")
         .sortWithinPartitions(*groups, *order)
-        .selectExpr(*rows.columns, "spark_partition_id() _range", "monotonically_increasing_id() _n")
+        .withColumns({"_range": F.spark_partition_id(), "_n": F.monotonically_increasing_id()})
+        .drop("_input")
     )
     # As a struct, the key also matches where a group column is null.
     part = F.struct(*groups, "_range").alias("_part")
@@ -73,21 +74,28 @@ def page_cursors(routed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def chunk_plan(requests: DataFrame, chunk_sizes: list[int]) -> DataFrame:
     """Cut requests into time-ordered chunks of each size; equal timestamps share a chunk.
 
-    The running count is taken within each minute and across the minutes' totals, so both
-    windows are bounded by the clock rather than by the traffic.
+    The running count is taken over the days, the minutes of a day and the instants of a minute,
+    so every window is bounded by the clock rather than by the traffic.
     """
     if min(chunk_sizes) < 1:
         raise ValueError(f"chunk sizes must be positive, got {chunk_sizes}")
-    timed = requests.select("request_timestamp", time_slot("request_timestamp", MINUTE).alias("slot"))
-    minutes = timed.groupBy("slot").count()
-    minutes = minutes.selectExpr(
-        "slot", "sum(count) OVER (ORDER BY slot) - count AS earlier", "sum(count) OVER () AS total"
+    minute = time_slot("request_timestamp", MINUTE).alias("minute")
+    minutes = requests.groupBy(minute).count().withColumn("day", F.expr("floor(minute / 1440)"))
+    days = (
+        minutes.groupBy("day")
+        .agg(F.sum("count").alias("n"))
+        .selectExpr("day", "sum(n) OVER (ORDER BY day) - n AS earlier", "sum(n) OVER () AS total")
     )
-    through = "earlier + sum(count) OVER (PARTITION BY slot ORDER BY request_timestamp)"
+    starts = minutes.join(days, "day").selectExpr(
+        "minute",
+        "total",
+        "earlier + sum(count) OVER (PARTITION BY day ORDER BY minute) - count AS earlier",
+    )
+    through = "earlier + sum(count) OVER (PARTITION BY minute ORDER BY request_timestamp)"
     return (
-        timed.groupBy("slot", "request_timestamp")
+        requests.groupBy(minute, "request_timestamp")
         .count()
-        .join(minutes, "slot")
+        .join(starts, "minute")
         .withColumn("through", F.expr(through))
         .withColumn("chunk_size", F.explode(F.lit(sorted(set(chunk_sizes)))))
         .groupBy("chunk_size", F.expr("(through - count) div chunk_size + 1 AS chunk_no"))

@@ -70,6 +70,15 @@ def unrouted_logs(logs: DataFrame, rules: DataFrame) -> DataFrame:
     return _match(logs, rules, "left_anti")
 
 
+def filter_rule(logs: DataFrame, host: str | None, pattern: str) -> DataFrame:
+    """The hits that one rule would match, as a plain filter whose prefix reaches the scan."""
+    if pattern.startswith(FTP_ROOT):
+        in_folder = F.col("file_name").startswith(pattern.removesuffix("*"))
+        return logs.where((F.col("log_kind") == FTP) & in_folder)
+    web = logs.where((F.col("log_kind") == WEB) & (F.lower("dest_host") == F.lower(F.lit(host))))
+    return web if pattern == WHOLE_HOST else web.where(F.col("url_path").startswith(pattern))
+
+
 def fetch_stats(routed: DataFrame, config: DataFrame) -> DataFrame:
     """Hits per pattern and, with a null pattern, per resource. `silent` marks those with none."""
     counted = routed.groupBy("resource_name", "pattern").agg(F.count("*").alias("hits"))

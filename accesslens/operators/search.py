@@ -89,7 +89,8 @@ def filter_parameters(star: Star, pairs: Mapping[str, str] | None) -> Star:
     """Keep the requests that carry every one of the name and value `pairs`."""
     if not pairs:
         return star
-    return star.replace(requests=star.requests.join(_carrying(star, pairs), PARENT_KEY, "left_semi"))
+    carrying = star.requests.join(_carrying(star, pairs), PARENT_KEY, "left_semi")
+    return star.replace(requests=carrying)
 
 
 def _with_parameter_flag(star: Star, ontology_id: str) -> DataFrame:

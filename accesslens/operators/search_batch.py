@@ -157,6 +157,7 @@ def searches_from_forms(forms: DataFrame) -> DataFrame:
         "transform(filter(pairs, p -> p.param_name != '' AND p.param_value != ''),"
         " p -> struct(p.param_name AS key, p.param_value AS value))"
     )
+    last_of_each = first_value_map(F.reverse(filled))
     return forms.select(
         F.col("form_id").alias("search_id"),
         "resource_name",
@@ -165,7 +166,7 @@ def searches_from_forms(forms: DataFrame) -> DataFrame:
         F.when(for_ontology, F.lower("ontology_id")).alias("ontology_id"),
         "country",
         F.when(for_ontology, None).otherwise(F.expr("nullif(endpoint, '')")).alias("endpoint"),
-        F.when(F.size(filled) > 0, F.to_json(first_value_map(F.reverse(filled)))).alias("parameters"),
+        F.when(F.size(filled) > 0, F.to_json(last_of_each)).alias("parameters"),
     )
 
 

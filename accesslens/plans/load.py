@@ -31,11 +31,10 @@ STEPS = ("resources and countries", "endpoints", "requests", "request_params")
 
 @dataclass(frozen=True)
 class Loaded:
-    """What a load added, and the request dates that its input touched."""
+    """What a load added."""
 
     endpoints: Appended
     requests: Appended
-    dates: list[date]
 
 
 @dataclass(frozen=True)
@@ -118,19 +117,17 @@ def _load(entries: DataFrame, store: Store, pick: model.Picker, progress: Progre
     finish_stopped_loads(store)
     sound = staged.sound(entries)
     endpoints, requests, params = map(store.table, ("endpoints", *schemas.FACTS))
-    sizes, no_endpoints, no_requests, *_ = run_together(
+    sizes, *_ = run_together(
         store.spark,
         lambda: day_sizes(sound),
-        endpoints.unchanged,
-        requests.unchanged,
-        params.last_id,
         lambda: store.quarantine.add(staged.rejects(entries)),
         lambda: upsert_resources(store, entries),
         lambda: upsert_countries(store, entries),
+        *(table.last_id for table in (endpoints, requests, params)),
     )
     progress("resources and countries")
     if not sizes:
-        return Loaded(no_endpoints, no_requests, [])
+        return Loaded(Appended(endpoints), Appended(requests))
 
     with Scratch(store.spark) as scratch:
         star = _with_endpoints_of(sound, store.read(sizes), scratch)
@@ -149,7 +146,7 @@ def _load(entries: DataFrame, store: Store, pick: model.Picker, progress: Progre
                 params.append(model.request_parameters(batch), sizes)
             progress("request_params")
     log.info("added %d requests and %d endpoints", new_requests.count, new_endpoints.count)
-    return Loaded(new_endpoints, new_requests, sorted(sizes))
+    return Loaded(new_endpoints, new_requests)
 
 
 def _with_endpoints_of(sound: DataFrame, star: model.Star, scratch: Scratch) -> model.Star:

@@ -16,20 +16,25 @@ from accesslens.functions.times import to_millis, utc_day
 from accesslens.operators import entries as staged
 from accesslens.operators.layout import day_sizes
 from accesslens.operators.ordering import CHUNK_SIZE, chunk_plan, with_position
+from accesslens.operators.search import filter_dates
 from accesslens.operators.star import Star
 from accesslens.operators.wide import dedup_wide, denormalize, wide_from_entries
 from accesslens.plans.progress import Progress, log_step
 from accesslens.session import run_together
+from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.staging import StagingFolder
+from accesslens.sources.store import Store
 from accesslens.sources.table import Appended
 from accesslens.sources.wide_table import WideTable
 
 log = logging.getLogger(__name__)
 
 
-def sync_day(staging: StagingFolder | Snapshot, wide: WideTable, day: date | None = None) -> Appended:
+def sync_day(
+    staging: StagingFolder | Snapshot, wide: WideTable, day: date | None = None
+) -> Appended:
     """Add the files in one day's folder, by default yesterday's. A missing folder adds nothing."""
     return sync_files(staging.files(day or datetime.now(UTC).date() - timedelta(days=1)), wide)
 
@@ -64,43 +69,51 @@ def sync_requests(star: Star, wide: WideTable) -> Appended:
     for day in days:
         utc_days[day.utc_day] += day.size
     ids = [bound for day in days for bound in (day.low, day.high)] or [0]
-    params = star.on_dates({day.request_date for day in days}).request_params
-    star = star.replace(request_params=params.where(F.col("request_id").between(min(ids), max(ids))))
-    added = wide.add_events(dedup_wide(denormalize(star)), utc_days)
+    star = star.on_dates({day.request_date for day in days})
+    params = star.request_params.where(F.col("request_id").between(min(ids), max(ids)))
+    added = wide.add_events(dedup_wide(denormalize(star.replace(request_params=params))), utc_days)
     log.info("synced %d rows from the store", added.count)
     return added
 
 
 def sync_recent(
-    star: Star, wide: WideTable, now: datetime, days_back: int = 1, limit: int | None = None
+    source: Store | Star,
+    wide: WideTable,
+    now: datetime,
+    days_back: int = 1,
+    limit: int | None = None,
 ) -> Appended:
     """Add the requests made after `now` (UTC if naive) less `days_back` days.
 
     With a `limit`, only the oldest that many of them are taken.
     """
-    cutoff = (now if now.tzinfo else now.replace(tzinfo=UTC)) - timedelta(days=days_back)
-    requests = star.requests.where(F.col("request_timestamp") > cutoff)
+    now = now.astimezone(UTC) if now.tzinfo else now.replace(tzinfo=UTC)
+    cutoff = now - timedelta(days=days_back)
+    if isinstance(source, Store):
+        # Its partitions go by written date, which is at most a day before the UTC day.
+        source = filter_dates(source.read_settled(), start=cutoff.date() - timedelta(days=1))
+    requests = source.requests.where(F.col("request_timestamp") > cutoff)
     if limit is not None:
-        oldest_first = with_position(requests, [], [F.asc("request_timestamp"), F.asc("request_id")])
-        requests = oldest_first.where(F.col("position") < limit).select(*requests.columns)
-    return sync_requests(star.replace(requests=requests), wide)
+        ranked = with_position(requests, [], [F.asc("request_timestamp"), F.asc("request_id")])
+        requests = ranked.where(F.col("position") < limit).select(*requests.columns)
+    return sync_requests(source.replace(requests=requests), wide)
 
 
 def backfill(
-    star: Star,
+    source: Store | Star,
     wide: WideTable,
     chunk_size: int = CHUNK_SIZE,
     max_steps: int = 20,
-    run_name: str = "history",
     progress: Progress = log_step,
 ) -> int:
     """Copy all requests in time order, and return how many events this call added.
 
     Consecutive chunks are copied together, in at most `max_steps` steps of about equal size,
-    so that each step fills the cluster. The steps and their completion are recorded under
-    `run_name`: the same name resumes a stopped backfill, and a new one starts over.
+    so that each step fills the cluster. The steps and their completion are recorded below
+    `_backfills`, and a backfill that was stopped is resumed with the steps that it had.
     """
-    record = wide.root / f"_backfills/{run_name}"
+    star = source.read_settled() if isinstance(source, Store) else source
+    record = _open_backfill(wide.root / "_backfills")
     if not (record / "steps").exists():
         (record / "steps").publish(json.dumps(_plan_steps(star.requests, chunk_size, max_steps)))
     steps = json.loads((record / "steps").read_text())
@@ -121,9 +134,17 @@ def backfill(
             added += sync_requests(star.replace(requests=requests), wide).count
             finished.write()
             progress(f"chunk {step['last_chunk']}: {copied} of {total} ({copied / total:.1%})")
+    (record / "complete").write()
     return added
 
 
+def _open_backfill(records: Location) -> Location:
+    """The record of the latest backfill or, if that one is complete, of the next."""
+    latest = max(map(int, records.names()), default=1)
+    is_complete = (records / f"{latest}/complete").exists()
+    return records / str(latest + 1 if is_complete else latest)
+
+
 def _plan_steps(requests: DataFrame, chunk_size: int, max_steps: int) -> list[dict]:
     # Cutting between milliseconds keeps all requests of an event in one chunk.
     timed = requests.select(to_millis("request_timestamp").alias("request_timestamp"))

@@ -76,9 +76,12 @@ def unmapped_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmapped.select("resource_name", "endpoint_path", "entries")
 
 
-def _with_previous_id(after: DataFrame, before: DataFrame, key: list[str], id_column: str) -> DataFrame:
-    previous = before.select(*key, F.col(id_column).alias("previous_id"))
-    return after.join(previous, key, "left").select(*key, "previous_id", id_column)
+def _with_previous_id(store: Store, table: str, *key: str) -> DataFrame:
+    """A dimension as it is now, beside the id that each row has in the store's base."""
+    id_column = schemas.ID_COLUMN[table]
+    previous = store.base.table(table).select(*key, F.col(id_column).alias("previous_id"))
+    both = store.table(table).read().join(previous, list(key), "left")
+    return both.select(*key, "previous_id", id_column)
 
 
 def upsert_resources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def upsert_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = Store(spark, Scratch(spark), base=data)
     load.upsert_resources(store, data.entries())
-    return _with_previous_id(store.read().resources, data.resources, ["resource_name"], "resource_id")
+    return _with_previous_id(store, "resources", "resource_name")
 
 
 def upsert_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,7 @@ def upsert_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = Store(spark, Scratch(spark), base=data)
     load.upsert_countries(store, data.entries())
-    return _with_previous_id(store.read().countries, data.countries, ["country_name"], "country_id")
+    return _with_previous_id(store, "countries", "country_name")
 
 
 def upsert_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +110,8 @@ def upsert_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         load.upsert_resources(store, entries)
         load.upsert_endpoints(store, entries)
-    star, key = store.read(), ["resource_id", "endpoint_path"]
-    return star.with_resource_name(
-        _with_previous_id(star.endpoints, data.endpoints, key, "endpoint_id")
-    )
+    endpoints = _with_previous_id(store, "endpoints", "resource_id", "endpoint_path")
+    return store.read().with_resource_name(endpoints)
 
 
 def added_requests(store: Store) -> DataFrame:
@@ -181,7 +182,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the staging folder, load it twice with archiving, and tell what became of each file."""
+    """Restore the staging folder, load it twice with archiving, and give each file's fate."""
     files, work = Snapshot(spark, data_dir).table("staged_files"), Scratch(spark)
     staging, store = StagingFolder(spark, work / "staging"), Store(spark, work / "store")
     staging.write(files)

@@ -167,7 +167,8 @@ folded AS (
     SELECT request_id, request_date, coalesce(param_rows, 0)::BIGINT AS param_rows,
         {pairs_text("pairs")} AS parameters
     FROM requests LEFT JOIN (
-        SELECT request_id, request_date, sum(n) AS param_rows, list({{k: param_name, v: v}}) AS pairs
+        SELECT request_id, request_date, sum(n) AS param_rows,
+            list({{k: param_name, v: v}}) AS pairs
         FROM (
             SELECT request_id, request_date, param_name, count(*) AS n,
                 last(param_value ORDER BY param_id) AS v

@@ -65,10 +65,12 @@ WITH figures AS (
         count(*) - count(DISTINCT (request_date, request_timestamp, endpoint_id, resource_id))
             AS repeated_key,
         count(*) FILTER (
-            resource_id IS NOT NULL AND NOT EXISTS (FROM resources WHERE resource_id = r.resource_id)
+            resource_id IS NOT NULL
+                AND NOT EXISTS (FROM resources WHERE resource_id = r.resource_id)
             OR endpoint_id IS NOT NULL
                 AND NOT EXISTS (FROM endpoints WHERE endpoint_id = r.endpoint_id)
-            OR country_id IS NOT NULL AND NOT EXISTS (FROM countries WHERE country_id = r.country_id)
+            OR country_id IS NOT NULL
+                AND NOT EXISTS (FROM countries WHERE country_id = r.country_id)
         ) AS dangling,
         count(*) FILTER (year(request_date) NOT BETWEEN 2024 AND 2027) AS out_of_range
     FROM requests r

@@ -1,6 +1,7 @@
 """Usage and traffic reports on the store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.queries import TODAY
 from accesslens.reports import parameters, paths, traffic, usage
@@ -12,6 +13,12 @@ def resource_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.resource_top_endpoints(Snapshot(spark, data_dir))
 
 
+def resource_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per resource, ready to serve: its totals, and its top ten paths as JSON."""
+    stats = usage.resource_stats(Snapshot(spark, data_dir))
+    return stats.withColumn("top_endpoints", F.to_json("top_endpoints"))
+
+
 def trending_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's ten paths that gained most over the week before."""
     return usage.trending_endpoints(Snapshot(spark, data_dir), TODAY)
@@ -42,6 +49,12 @@ def parameter_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameters.parameter_top_values(Snapshot(spark, data_dir))
 
 
+def parameter_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per parameter name, ready to serve: its frequency, and its top ten values as JSON."""
+    stats = parameters.parameter_stats(Snapshot(spark, data_dir))
+    return stats.withColumn("top_values", F.to_json("top_values", {"ignoreNullFields": "false"}))
+
+
 def frequent_parameter_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameter names that each resource's requests often carry together."""
     return parameters.frequent_parameter_sets(Snapshot(spark, data_dir))

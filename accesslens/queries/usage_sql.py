@@ -15,6 +15,12 @@ SELECT resource_name, row_number() OVER (mine ORDER BY n DESC, endpoint_path)::I
     count(*) OVER mine AS unique_endpoints
 FROM paths WINDOW mine AS (PARTITION BY resource_name) QUALIFY place <= 10"""
 
+RESOURCE_STATS = f"""
+SELECT resource_name, total_requests, unique_endpoints, to_json(list(
+    {{place: place, endpoint_path: endpoint_path, endpoint_requests: endpoint_requests}}
+    ORDER BY place))::VARCHAR AS top_endpoints
+FROM ({RESOURCE_TOP_ENDPOINTS}) GROUP BY ALL"""
+
 TRENDING_ENDPOINTS = f"""
 WITH {STORED},
 weeks AS (
@@ -84,6 +90,12 @@ SELECT param_name,
 FROM request_params GROUP BY param_name, param_value
 WINDOW mine AS (PARTITION BY param_name) QUALIFY place <= 10"""
 
+PARAMETER_STATS = f"""
+SELECT param_name, frequency, to_json(list(
+    {{place: place, param_value: param_value, value_count: value_count}}
+    ORDER BY place))::VARCHAR AS top_values
+FROM ({PARAMETER_TOP_VALUES}) GROUP BY ALL"""
+
 FREQUENT_PARAMETER_SETS = """
 WITH RECURSIVE names AS (
     SELECT DISTINCT resource_name, request_id, param_name
@@ -181,5 +193,6 @@ days AS (SELECT resource_name, request_date, count(*) AS n FROM stored GROUP BY
 SELECT a.resource_name, a.request_date + 1 AS gap_start, b.request_date - 1 AS gap_end,
     (b.request_date - a.request_date - 1)::INT AS gap_days, a.n AS requests_before,
     b.n AS requests_after
-FROM days a ASOF JOIN days b ON a.resource_name = b.resource_name AND a.request_date < b.request_date
+FROM days a
+ASOF JOIN days b ON a.resource_name = b.resource_name AND a.request_date < b.request_date
 WHERE b.request_date - a.request_date > 1"""

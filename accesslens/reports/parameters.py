@@ -67,8 +67,8 @@ def frequent_parameter_sets(star: Star, min_requests: int = 5, one_in: int = 100
     growing = _grow(reduced.selectExpr("*", "cast(array() AS array<string>) AS names"))
     while not found[-1].isEmpty():
         growing = _grow(growing)
-        counted = growing.groupBy("resource_id", "total", "names").agg(F.expr("sum(weight) requests"))
-        found.append(scratch.save(counted.where(often)))
+        by_set = growing.groupBy("resource_id", "total", "names")
+        found.append(scratch.save(by_set.agg(F.sum("weight").alias("requests")).where(often)))
         growing = lookup(growing, found[-1], ["resource_id", "names"], "left_semi")
 
     return star.with_resource_name(reduce(DataFrame.unionByName, found)).selectExpr(

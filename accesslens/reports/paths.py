@@ -52,7 +52,7 @@ def endpoint_templates(star: Star, max_depth: int = 5, max_variants: int = 20) -
         _segmented_paths(star).selectExpr(
             "resource_id",
             "requests",
-            *(f"coalesce(get(segments, {depth}), '') AS {name}" for depth, name in enumerate(levels)),
+            *(f"coalesce(get(segments, {i}), '') AS {name}" for i, name in enumerate(levels)),
             f"if(size(segments) > {max_depth:d}, '**', '') AS tail",
         )
     )

@@ -68,14 +68,13 @@ def rolling_resource_summary(wide: DataFrame, days: int = 7) -> DataFrame:
         .count()
     )
     history = Window.partitionBy("resource", "field", "value").orderBy("request_date")
-    until = F.least(
-        F.date_add("request_date", days), F.date_sub(F.lead("request_date").over(history), 1)
-    )
+    last_window = F.date_add("request_date", days)
+    until = F.least(last_window, F.date_sub(F.lead("request_date").over(history), 1))
     return (
         seen.withColumn("until", until)
         .groupBy("resource", "field", "request_date", "until")
         .agg(F.count("*").alias("seen"), F.sum("count").alias("rows"))
-        .withColumn("as_of", F.explode(F.sequence("request_date", F.date_add("request_date", days))))
+        .withColumn("as_of", F.explode(F.sequence("request_date", last_window)))
         .groupBy("resource", "as_of")
         .agg(
             F.expr("sum(if(field = 'country', rows, 0)) AS requests"),

@@ -24,7 +24,8 @@ def load_gaps(star: Star) -> DataFrame:
 
 def weekly_hour_profile(star: Star) -> DataFrame:
     """Each resource's requests in all 168 UTC hours of the week; `week_day` 1 is Monday."""
-    hour_of_week = F.weekday(utc_day("request_timestamp")) * 24 + utc_hour_of_day("request_timestamp")
+    time = F.col("request_timestamp")
+    hour_of_week = F.weekday(utc_day(time)) * 24 + utc_hour_of_day(time)
     return star.with_resource_name(
         star.requests.groupBy("resource_id", hour_of_week.alias("hour"))
         .count()
@@ -81,7 +82,8 @@ def peak_request_rates(star: Star, seconds: int = MINUTE) -> DataFrame:
         star.requests.groupBy("resource_id", "request_timestamp")
         .count()
         .withColumn("micros", F.unix_micros("request_timestamp"))
-        .selectExpr("*", f"pmod(micros, {length:d}) AS offset", "explode(array(true, false)) is_own")
+        .selectExpr("*", f"pmod(micros, {length:d}) AS offset")
+        .selectExpr("*", "explode(array(true, false)) AS is_own")
         .selectExpr("*", f"micros - offset - if(is_own, 0, {length:d}) AS slot")
         .withColumn("load", slot_total + F.coalesce(slid_by, F.lit(0)))
         .where("is_own")

@@ -1,7 +1,6 @@
 """The hand-kept list of resources, as a YAML file."""
 
 import pyarrow as pa
-import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import schemas
@@ -18,6 +17,10 @@ class ConfigError(ValueError):
 
 def read_config(spark: SparkSession, path: str) -> DataFrame:
     """Read `resources: [{name, destination-host, endpoints}]` into a config table."""
+    try:
+        import yaml
+    except ImportError as error:
+        raise ConfigError("reading a config file needs PyYAML; or pass a DataFrame") from error
     file = Location(spark, path)
     if not file.exists():
         raise ConfigError(f"resource config not found: {path}")

@@ -111,7 +111,7 @@ class IndexClient:
             yield pa.RecordBatch.from_pylist(ready, batch.schema)
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Repeat each slice's row for every hit in it, with that `hit` as JSON. A page at a time."""
+        """Page by page, repeat each slice's row for every hit in it, with that `hit` as JSON."""
         for batch in batches:
             for row, part in enumerate(batch.to_pylist()):
                 for page in self._pages(part):

@@ -51,7 +51,7 @@ class SearchIndex:
         whole = rules.where("host IS NOT NULL").withColumns(span)
         # Saved, because a retried task could split a growing index differently.
         slices = checkpoint(
-            whole.repartition(self.connections, *RULE_KEY).mapInArrow(self.client.split, whole.schema)
+            whole.repartition(self.connections).mapInArrow(self.client.split, whole.schema)
         )
         fetched = slices.repartition(self.connections).mapInArrow(
             self.client.read, StructType(list(whole.schema)).add("hit", "string")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from accesslens.operators.layout import by_date
 from accesslens.sources.filesystem import Location
+from accesslens.sources.table import read_folders
 
 
 class SummaryTable:
@@ -43,11 +44,8 @@ class SummaryTable:
         """The current rows, of all dates or of the given ones."""
         current = self.current_folders()
         wanted = current if dates is None else map(str, dates)
-        paths = [current[day] for day in wanted if day in current]
-        reader = self.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.uri)
-        return reader.parquet(*paths).select(*self.schema.names)
+        folders = [current[day] for day in wanted if day in current]
+        return read_folders(self.folder, folders, self.schema)
 
     def replace(
         self, rows: DataFrame, dates: Collection[date] | None = None, batch_id: int | None = None

@@ -18,17 +18,27 @@ from accesslens.operators.layout import DaySizes, by_date
 from accesslens.sources.filesystem import Location
 
 
+def read_folders(root: Location, folders: list[str], schema: StructType) -> DataFrame:
+    """Read some, or none, of the folders of the Parquet table at `root`."""
+    reader = root.spark.read.schema(schema)
+    if folders:
+        reader = reader.option("basePath", root.uri)
+    return reader.parquet(*folders).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class Appended:
-    """What one append did: how many rows it wrote, and the id that new ids came after."""
+    """What one append did: the rows it wrote, their dates, and the id that new ids came after."""
 
     table: "Table"
-    count: int
-    after_id: int
+    count: int = 0
+    dates: Sequence[date] = ()
+    after_id: int = 0
 
     def rows(self) -> DataFrame:
-        """The rows that were given new ids since, read back from the table."""
-        return self.table.written().where(F.col(self.table.id_column) > self.after_id)
+        """The rows that were given new ids, read back. Call it before the next append."""
+        is_new = F.lit(self.count > 0) & (F.col(self.table.id_column) > self.after_id)
+        return self.table.written(self.dates).where(is_new)
 
 
 class Table:
@@ -65,24 +75,23 @@ class Table:
 
     def written(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows in this table's own files. Given `dates`, no other partition is even listed."""
-        names = {name for name in self.folder.names() if not name.startswith(("_", "."))}
-        paths = [self.folder.uri] if names else []
-        if dates is not None and self.date_column:
-            names &= {f"{self.date_column}={day}" for day in dates}
-            paths = [f"{self.folder}/{name}" for name in sorted(names)]
-        reader = self.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.uri)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return read_folders(self.folder, self._own_folders(dates), self.schema)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table as it is now or, if it is partitioned, the given dates of it."""
-        own = self.written(dates)
         if self.base is None:
-            return own
+            return self.written(dates)
+        base = self.base
         if dates is not None and self.date_column:
-            return own.unionByName(self.base.where(on_dates(self.date_column, dates)))
-        return own.unionByName(self.base)
+            base = base.where(on_dates(self.date_column, dates))
+        return self.written(dates).unionByName(base) if self._own_folders(dates) else base
+
+    def _own_folders(self, dates: Iterable[date] | None) -> list[str]:
+        names = {name for name in self.folder.names() if not name.startswith(("_", "."))}
+        if dates is None or not self.date_column:
+            return [self.folder.uri] if names else []
+        wanted = {f"{self.date_column}={day}" for day in dates}
+        return [f"{self.folder}/{name}" for name in sorted(names & wanted)]
 
     def stream(self) -> DataFrame:
         """The table's own files as a stream: those there now, then each one as it is appended."""
@@ -122,7 +131,10 @@ class Table:
             rows = self.with_new_ids(rows)
         seen = Observation()
         rows = rows.select(*self.schema.names).observe(
-            seen, F.count("*").alias("count"), F.max(self.id_column or F.lit(0)).alias("last_id")
+            seen,
+            F.count("*").alias("count"),
+            F.max(self.id_column or F.lit(0)).alias("last_id"),
+            F.collect_set(self.date_column or F.expr("date(NULL)")).alias("dates"),
         )
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
@@ -131,17 +143,14 @@ class Table:
         # Under a shared attempt number, this commit would also publish a killed job's output.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         rows.write.options(**attempt).parquet(self.folder.uri, "append", partitioning)
-        self._record_last_id(max(last_id, seen.get["last_id"] or last_id))
-        return Appended(self, seen.get["count"], last_id)
-
-    def unchanged(self) -> Appended:
-        """The outcome of appending nothing."""
-        return Appended(self, 0, self.last_id())
+        written = seen.get
+        self._record_last_id(max(last_id, written["last_id"]) if written["count"] else last_id)
+        return Appended(self, written["count"], sorted(written["dates"]), last_id)
 
     def append_missing(
         self, rows: DataFrame, key: list[str], sizes: DaySizes | None = None, keep_ids: bool = False
     ) -> Appended:
-        """Add those rows whose `key` the table lacks, looking only at the days in `sizes` if given."""
+        """Add the rows whose `key` the table lacks. Given `sizes`, only those days are compared."""
         return self.append(missing_from(self.read(sizes), rows, key), sizes, keep_ids)
 
     def _record_last_id(self, last_id: int | None) -> None:

@@ -54,7 +54,7 @@ class HourlyHits:
 
     def start(self, logs: DataFrame, rules: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of web and FTP hits."""
-        return run.start(logs, lambda batch, batch_id: self._add(route_logs(batch, rules), batch_id))
+        return run.start(logs, lambda hits, batch_id: self._add(route_logs(hits, rules), batch_id))
 
     def _add(self, routed: DataFrame, batch_id: int) -> None:
         hits = with_readable_time(routed).select(
@@ -103,17 +103,17 @@ class OntologyUsage:
             (F.col("param_name") == urls.ONTOLOGY_PARAMETER)
             & (F.col("param_value") == self.ontology_id)
         )
-        both = requests.select(*PARENT_KEY, "resource_id", "endpoint_id").unionByName(
-            naming.select(*PARENT_KEY), allowMissingColumns=True
+        both = requests.withColumn("arrived", F.lit(True)).unionByName(
+            naming.selectExpr(*PARENT_KEY, "false AS arrived"), allowMissingColumns=True
         )
         return run.start(both, lambda batch, _: self._add(batch, current_star()))
 
     def _add(self, batch: DataFrame, star: Star) -> None:
         requests = filter_resource(star.replace(requests=batch), urls.ONTOLOGY_RESOURCE).requests
-        naming = star.endpoints.where(path_names(self.ontology_id))
-        requests = lookup(requests, naming.selectExpr("endpoint_id", "true named"), "endpoint_id", "left")
-        evidence = requests.selectExpr(*PARENT_KEY, "true AS arrived", "named").union(
-            batch.where("resource_id IS NULL").selectExpr(*PARENT_KEY, "false", "true")
+        paths = star.endpoints.where(path_names(self.ontology_id))
+        flags = paths.selectExpr("endpoint_id", "true AS named")
+        evidence = lookup(requests, flags, "endpoint_id", "left").unionByName(
+            batch.where("NOT arrived").withColumn("named", F.lit(True))
         )
         dates = day_sizes(batch)
         self._evidence.append(evidence, dates)
@@ -143,7 +143,9 @@ class Silences:
             "month_start",
         )
 
-    def start(self, requests: DataFrame, current_star: Callable[[], Star], run: Run) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, current_star: Callable[[], Star], run: Run
+    ) -> StreamingQuery:
         """Follow a stream of requests. A late one shortens, splits or withdraws a silence."""
         slot = time_slot("request_timestamp", self.seconds).alias("slot")
         slots = requests.groupBy("resource_id", slot).agg(
