@@ -53,15 +53,17 @@ def _salt_hot_keys(
     """Add `_salt` to both sides: hot facts are spread over it, their dimension rows copied.
 
     A sample names the hot keys, at most 1 / HOT_SHARE of them; it decides only where rows are
-    joined, never whether. The salt is the number of the input partition, which also separates
-    identical rows and stays the same when a task is run again.
+    joined, never whether. The salt comes from a row's first number, usually its id, and from
+    its input partition, which separates identical rows. Neither changes when a task is rerun.
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
     probe = facts.sample(_PROBE_FRACTION, seed=0).selectExpr(f"{fingerprint} AS key")
     hot = ", ".join(f"{key}L" for key in probe.stat.freqItems(["key"], HOT_SHARE).first()[0])
     is_hot = F.expr(f"{fingerprint} IN ({hot})") if hot else F.lit(False)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    numbers = [name for name, kind in facts.dtypes if kind.endswith("int") and name not in keys]
+    scatter = F.xxhash64(*keys, *numbers[:1]) % salts + F.spark_partition_id()
+    own_salt = F.when(is_hot, F.pmod(scatter, F.lit(salts)).cast("int")).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (
         facts.withColumn("_salt", own_salt),

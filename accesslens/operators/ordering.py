@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.times import MINUTE, time_slot
+from accesslens.functions.times import DAY
 from accesslens.operators.joins import lookup
 from accesslens.operators.routing import RULE_KEY
 from accesslens.sources.scratch import Scratch
@@ -74,28 +74,28 @@ def page_cursors(routed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def chunk_plan(requests: DataFrame, chunk_sizes: list[int]) -> DataFrame:
     """Cut requests into time-ordered chunks of each size; equal timestamps share a chunk.
 
-    The running count is taken over the days, the minutes of a day and the instants of a minute,
-    so every window is bounded by the clock rather than by the traffic.
+    The running count is taken over the days, the seconds of a day and the instants of a second,
+    so no window holds more than a million rows, however dense the traffic.
     """
     if min(chunk_sizes) < 1:
         raise ValueError(f"chunk sizes must be positive, got {chunk_sizes}")
-    minute = time_slot("request_timestamp", MINUTE).alias("minute")
-    minutes = requests.groupBy(minute).count().withColumn("day", F.expr("floor(minute / 1440)"))
+    second = F.unix_seconds("request_timestamp").alias("second")
+    seconds = requests.groupBy(second).count().withColumn("day", F.floor(F.col("second") / DAY))
     days = (
-        minutes.groupBy("day")
+        seconds.groupBy("day")
         .agg(F.sum("count").alias("n"))
         .selectExpr("day", "sum(n) OVER (ORDER BY day) - n AS earlier", "sum(n) OVER () AS total")
     )
-    starts = minutes.join(days, "day").selectExpr(
-        "minute",
+    starts = seconds.join(days, "day").selectExpr(
+        "second",
         "total",
-        "earlier + sum(count) OVER (PARTITION BY day ORDER BY minute) - count AS earlier",
+        "earlier + sum(count) OVER (PARTITION BY day ORDER BY second) - count AS earlier",
     )
-    through = "earlier + sum(count) OVER (PARTITION BY minute ORDER BY request_timestamp)"
+    through = "earlier + sum(count) OVER (PARTITION BY second ORDER BY request_timestamp)"
     return (
-        requests.groupBy(minute, "request_timestamp")
+        requests.groupBy(second, "request_timestamp")
         .count()
-        .join(starts, "minute")
+        .join(starts, "second")
         .withColumn("through", F.expr(through))
         .withColumn("chunk_size", F.explode(F.lit(sorted(set(chunk_sizes)))))
         .groupBy("chunk_size", F.expr("(through - count) div chunk_size + 1 AS chunk_no"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from accesslens.functions.times import MINUTE, utc_day, utc_hour_of_day
 from accesslens.operators.star import Star, daily_counts
 
+_MICROS = 1_000_000
+
 
 def load_gaps(star: Star) -> DataFrame:
     """Runs of days without requests, between two days on which the resource has some."""
@@ -70,28 +72,44 @@ def traffic_spike_days(star: Star, factor: float = 3) -> DataFrame:
 def peak_request_rates(star: Star, seconds: int = MINUTE) -> DataFrame:
     """Per resource and UTC day: the most requests in any `seconds` that begin with a request.
 
-    Time is cut into slots of that length. The span from a request covers the rest of its slot
-    and the next slot up to the same offset, so two running sums within a slot give every load.
+    A span's load is that of the span from the start of its second, plus what sliding it to the
+    exact instant gains. The best gain is found within each second and the loads from the counts
+    per second, so no window holds more than two seconds' instants, however dense a burst is.
     """
-    length = seconds * 1_000_000
-    slot = Window.partitionBy("resource_id", "slot")
-    earlier = slot.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    slot_total = F.sum(F.expr("if(is_own, count, 0)")).over(slot)
-    slid_by = F.sum(F.expr("if(is_own, -count, count)")).over(earlier)
-    loads = (
-        star.requests.groupBy("resource_id", "request_timestamp")
+    instants = (
+        star.requests.groupBy("resource_id", F.unix_micros("request_timestamp").alias("tick"))
         .count()
-        .withColumn("micros", F.unix_micros("request_timestamp"))
-        .selectExpr("*", f"pmod(micros, {length:d}) AS offset")
-        .selectExpr("*", "explode(array(true, false)) AS is_own")
-        .selectExpr("*", f"micros - offset - if(is_own, 0, {length:d}) AS slot")
-        .withColumn("load", slot_total + F.coalesce(slid_by, F.lit(0)))
-        .where("is_own")
+        .transform(_with_gain, slot_ticks=_MICROS, span_ticks=seconds * _MICROS)
+    )
+    loads = (
+        instants.groupBy("resource_id", "slot")
+        .agg(F.sum("count").alias("count"), F.expr("max(struct(gain, -tick, tick)) AS best"))
+        .selectExpr("resource_id", "count", "best", f"slot div {_MICROS} AS tick")
+        .transform(_with_gain, slot_ticks=seconds, span_ticks=seconds)
+        .selectExpr("*", "in_slot + gain + best.gain AS load", "timestamp_micros(best.tick) start")
     )
     return star.with_resource_name(
-        loads.groupBy("resource_id", utc_day("request_timestamp").alias("utc_day")).agg(
+        loads.groupBy("resource_id", utc_day("start").alias("utc_day")).agg(
             F.sum("count").alias("requests"),
             F.max("load").alias("peak_requests"),
-            F.expr("max_by(request_timestamp, struct(load, -micros)) AS peak_start"),
+            F.expr("max_by(start, struct(load, -tick)) AS peak_start"),
         )
     )
+
+
+def _with_gain(counts: DataFrame, slot_ticks: int, span_ticks: int) -> DataFrame:
+    """Add each tick's `slot`, the requests `in_slot`, and the `gain` of starting a span there.
+
+    Slid from the slot's start to the tick, a span loses the requests that it passes and wins
+    those one span later. So every count also appears, with the other sign, one span earlier.
+    """
+    slot = Window.partitionBy("resource_id", "slot")
+    passed = slot.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    gain = F.coalesce(F.sum(F.expr("if(is_own, -count, count)")).over(passed), F.lit(0))
+    return (
+        counts.selectExpr("*", f"pmod(tick, {slot_ticks:d}) AS offset")
+        .selectExpr("*", "explode(array(true, false)) AS is_own")
+        .selectExpr("*", f"tick - offset - if(is_own, 0, {span_ticks:d}) AS slot")
+        .withColumns({"gain": gain, "in_slot": F.sum(F.expr("if(is_own, count, 0)")).over(slot)})
+        .where("is_own")
+    )
