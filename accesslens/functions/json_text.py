@@ -7,6 +7,7 @@ from accesslens.functions.arrays import bind, first_value_map
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_AT_MOST_ONE_PLAIN_PAIR = r'\A\{(?:"[^"\\\x00-\x1f]*":"[^"\\\x00-\x1f]*")?\}\z'
 
 
 def _parse_whole(text: Column, value_type: str, guard_format: str) -> Column:
@@ -51,3 +52,9 @@ def json_string_pairs(text: Column) -> Column:
 def parameter_text(pairs: Column | str) -> Column:
     """A map sorted by name as a compact JSON object; `{}` for a null map."""
     return F.coalesce(F.to_json(pairs), F.lit("{}"))
+
+
+def respelled(text: Column) -> Column:
+    """Any spelling of a JSON object as its `parameter_text`. Most rows need no parsing."""
+    is_plain = text.rlike(_AT_MOST_ONE_PLAIN_PAIR)
+    return F.when(is_plain, text).otherwise(parameter_text(json_pairs(text)))

@@ -1,7 +1,7 @@
 """Logged times. No expression here depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,9 +50,18 @@ def utc_hour_of_day(timestamp: Column | str) -> Column:
     return F.pmod(time_slot(timestamp, HOUR), F.lit(24)).cast("int")
 
 
-def utc_midnight(day: date) -> datetime:
+def filing_day(timestamp: Column | str) -> Column:
+    """The UTC day, for partitioning. An offset can push it past year 1 or 9999; this cannot."""
+    return F.greatest(F.least(utc_day(timestamp), _date_sql(date.max)), _date_sql(date.min))
+
+
+def utc_midnight(day: date, days_later: int = 0) -> Column:
     """The instant at which a UTC day begins."""
-    return datetime.combine(day, time.min, UTC)
+    return F.timestamp_seconds(F.lit(((day - date(1970, 1, 1)).days + days_later) * DAY))
+
+
+def _date_sql(day: date) -> Column:
+    return F.expr(f"DATE'{day.isoformat()}'")
 
 
 def on_dates(column: str, dates: Iterable[date]) -> Column:

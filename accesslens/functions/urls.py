@@ -4,15 +4,28 @@ Logged URLs are often malformed, and Spark's `parse_url` and `str_to_map` fail o
 pieces are cut with plain string functions.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from accesslens.functions.arrays import first_value_map
 
-# The resource that serves ontologies, and the two ways in which its URLs name one.
-ONTOLOGY_RESOURCE = "OLS"
-ONTOLOGY_PARAMETER = "ontologyId"
-ONTOLOGY_PATH = "/ols4/ontologies/([^/?]+)"
+
+@dataclass(frozen=True)
+class OntologyNaming:
+    """The resource that serves ontologies, and the two ways in which its URLs name one."""
+
+    resource: str = "OLS"
+    parameter: str = "ontologyId"
+    path_pattern: str = "/ols4/ontologies/([^/?]+)"
+
+    def in_path(self, url: Column | str) -> Column:
+        """The ontology whose pages a URL belongs to; '' if there is none."""
+        return F.regexp_extract(url, self.path_pattern, 1)
+
+
+NAMING = OntologyNaming()
 
 _PARAMETER = r"(?:\A|&)([^&=]*=[^&]+)"
 _STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
@@ -68,11 +81,6 @@ def tokens(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
 
 
-def ontology_in_path(url: Column | str, pattern: str = ONTOLOGY_PATH) -> Column:
-    """The ontology whose pages a URL belongs to; '' if there is none."""
-    return F.regexp_extract(url, pattern, 1)
-
-
 def prefix_pattern(prefix: Column) -> Column:
     """The LIKE pattern for paths that start with `prefix`, which may itself hold wildcards.
 

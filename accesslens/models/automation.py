@@ -2,7 +2,8 @@
 
 A monitor does not sleep: it calls one endpoint on nearly every day, and about as often during
 the night of the caller's country as by day. A crawler comes from one country, on one day, far
-beyond that country's usual traffic, and visits many different endpoints.
+beyond that country's usual traffic; it visits many different endpoints and, unlike one keen
+visitor, makes up a fair share of the resource's day.
 """
 
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ class Thresholds:
     monitor_night_share: float = 0.25
     crawl_factor: float = 5.0
     crawl_min_endpoints: int = 15
+    crawl_min_share: float = 0.1
 
 
 def find_monitored_endpoints(requests: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -84,8 +86,11 @@ def find_crawls(requests: DataFrame, limits: Thresholds = Thresholds()) -> DataF
     country_total = F.sum("requests").over(Window.partitionBy("resource_id", "country_id"))
     mean_of_other_days = F.try_divide(country_total - F.col("requests"), F.datediff(last, first))
     usual = F.col("usual")
-    return days.withColumn("usual", mean_of_other_days).where(
+    day_total = F.sum("requests").over(Window.partitionBy("resource_id", "request_date"))
+    evidence = {"usual": mean_of_other_days, "share": F.col("requests") / day_total}
+    return days.withColumns(evidence).where(
         (F.col("endpoints") >= limits.crawl_min_endpoints)
+        & (F.col("share") >= limits.crawl_min_share)
         & (F.col("requests") >= limits.crawl_factor * usual + limits.sigmas * F.sqrt(usual + 1))
     )
 

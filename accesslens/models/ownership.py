@@ -1,4 +1,4 @@
-"""Which resource an unrouted web path probably belongs to, judged by the stored paths.
+"""Which resource an unrouted web path probably belongs to, going by the stored paths.
 
 A path's clues are its words and its leading segments, with case and numbers ignored. Each clue
 votes for the resources whose paths share it, and deeper segments count for more, so the longest

@@ -1,4 +1,4 @@
-"""Staged files and their entries: packing hits into files, and parsing and judging them.
+"""Staged files and their entries: packing hits into files, and parsing and checking them.
 
 A staging folder is a DataFrame of `file_path` and `file_text`, whether it was read from a
 file system, a stream or a table.
@@ -172,7 +172,7 @@ _PARSED = [*schemas.REQUEST_KEY, "url", "country_name", "verdict"]
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Parse and judge every entry of the staged files.
+    """Parse and check every entry of the staged files.
 
     An entry is known by its `origin`, the file's path, and its `pos` there. It comes with the
     fields of a request, a `verdict` and, unless it is sound, its `raw` JSON.

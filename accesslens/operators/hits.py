@@ -100,7 +100,7 @@ def filter_days(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     day = timedelta(days=1)
     text, timestamp = F.col("ts_text"), F.col("request_timestamp")
     near = (text >= (first_day - day).isoformat()) & (text < (last_day + 2 * day).isoformat())
-    start, end = times.utc_midnight(first_day), times.utc_midnight(last_day + day)
+    start, end = times.utc_midnight(first_day), times.utc_midnight(last_day, 1)
     return with_request_time(logs.where(near)).where((timestamp >= start) & (timestamp < end))
 
 

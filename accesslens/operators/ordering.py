@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.times import DAY
+from accesslens.operators.hits import with_readable_time
 from accesslens.operators.joins import lookup
-from accesslens.operators.routing import RULE_KEY
+from accesslens.operators.routing import route_logs
 from accesslens.sources.scratch import Scratch
 
 PAGE_SIZE = 5_000
@@ -52,13 +53,20 @@ def with_position(rows: DataFrame, groups: list[str], order: list[Column]) -> Da
     return shifted.selectExpr(*rows.columns, "_n + _shift AS position", "group_size")
 
 
-def page_cursors(routed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Cut each rule's timed hits into pages, newest first, and name the last hit of each."""
-    hits = routed.select(*RULE_KEY, "request_timestamp", "hit_id")
+def page_cursors(logs: DataFrame, rules: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Cut each rule's hits into pages, newest first, and name the last hit of each.
+
+    Hits are reduced to three numbers and saved first, as sorting by range reads its input twice.
+    """
+    scratch = Scratch(logs.sparkSession)
+    rules = scratch.save(rules.withColumn("rule_no", F.monotonically_increasing_id()))
+    routed = with_readable_time(route_logs(logs, rules))
+    hits = scratch.save(routed.select("rule_no", "request_timestamp", "hit_id"))
     return (
-        with_position(hits, RULE_KEY, [F.desc("request_timestamp"), F.desc("hit_id")])
+        with_position(hits, ["rule_no"], [F.desc("request_timestamp"), F.desc("hit_id")])
         .withColumn("hits", F.expr(f"pmod(position, {page_size:d}) + 1"))
         .where(f"hits = {page_size:d} OR position = group_size - 1")
+        .join(rules, "rule_no")
         .selectExpr(
             "resource_name",
             "rule_host AS dest_host",

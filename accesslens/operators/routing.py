@@ -14,7 +14,10 @@ RULE_KEY = ["resource_name", "rule_host", "pattern"]
 
 
 def rules_from_config(config: DataFrame) -> DataFrame:
-    """One row per distinct rule, with the `log_kind`, `host` and `prefix` that a hit must have."""
+    """One row per distinct rule, with the `log_kind`, `host` and `prefix` that a hit must have.
+
+    FTP has no host, so its root folder takes that place and routing stays a join on equal keys.
+    """
     pattern = F.col("pattern")
     is_ftp = pattern.startswith(FTP_ROOT)
     prefix = (
@@ -29,14 +32,14 @@ def rules_from_config(config: DataFrame) -> DataFrame:
         .select(
             *RULE_KEY,
             F.when(is_ftp, FTP).otherwise(WEB).alias("log_kind"),
-            F.when(is_ftp, "").otherwise(F.lower("rule_host")).alias("host"),
+            F.when(is_ftp, FTP_ROOT).otherwise(F.lower("rule_host")).alias("host"),
             prefix.alias("prefix"),
         )
     )
 
 
 def _hit_host() -> Column:
-    return F.expr(f"if(log_kind = '{FTP}', '', lower(dest_host))")
+    return F.expr(f"if(log_kind = '{FTP}', left(file_name, {len(FTP_ROOT)}), lower(dest_host))")
 
 
 def _hit_target() -> Column:

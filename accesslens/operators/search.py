@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import urls
 from accesslens.functions.arrays import contains_all
+from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.joins import lookup
 from accesslens.operators.star import Star
 from accesslens.schemas import PARENT_KEY
@@ -93,21 +94,21 @@ def filter_parameters(star: Star, pairs: Mapping[str, str] | None) -> Star:
     return star.replace(requests=carrying)
 
 
-def _with_parameter_flag(star: Star, ontology_id: str) -> DataFrame:
+def _with_parameter_flag(star: Star, ontology_id: str, naming: OntologyNaming) -> DataFrame:
     """The ontology resource's requests, and whether each names the ontology as a parameter."""
-    named = _carrying(star, {urls.ONTOLOGY_PARAMETER: ontology_id})
+    named = _carrying(star, {naming.parameter: ontology_id})
     return (
-        filter_resource(star, urls.ONTOLOGY_RESOURCE)
+        filter_resource(star, naming.resource)
         .requests.join(named.withColumn("in_parameter", F.lit(True)), PARENT_KEY, "left")
         .fillna({"in_parameter": False})
     )
 
 
-def ontology_requests(star: Star, ontology_id: str) -> DataFrame:
+def ontology_requests(star: Star, ontology_id: str, naming: OntologyNaming = NAMING) -> DataFrame:
     """The requests that name an ontology, once each, flagged `in_path` and `in_parameter`."""
     paths = star.paths.withColumn("in_path", path_names(ontology_id))
     return (
-        lookup(_with_parameter_flag(star, ontology_id), paths, "endpoint_id")
+        lookup(_with_parameter_flag(star, ontology_id, naming), paths, "endpoint_id")
         .where("in_path OR in_parameter")
         .select(*PARENT_KEY, "endpoint_path", "in_path", "in_parameter")
     )
@@ -118,12 +119,19 @@ def _answer(rows: DataFrame, resource: str, total: Column) -> DataFrame:
     return answer.where("matching_requests > 0")
 
 
-def count_ontology_usage(star: Star, ontology_id: str) -> DataFrame:
+def count_ontology_usage(
+    star: Star, ontology_id: str, naming: OntologyNaming = NAMING
+) -> DataFrame:
     """Count the requests that name an ontology in their path or as a parameter."""
-    counted = _with_parameter_flag(star, ontology_id).groupBy("endpoint_id", "in_parameter").count()
-    naming = star.endpoints.where(path_names(ontology_id)).selectExpr("endpoint_id", "true in_path")
-    matching = counted.join(naming, "endpoint_id", "left").where("in_path OR in_parameter")
-    return _answer(matching, urls.ONTOLOGY_RESOURCE, F.sum("count"))
+    flagged = _with_parameter_flag(star, ontology_id, naming)
+    paths = star.endpoints.where(path_names(ontology_id)).selectExpr("endpoint_id", "true in_path")
+    matching = (
+        flagged.groupBy("endpoint_id", "in_parameter")
+        .count()
+        .join(paths, "endpoint_id", "left")
+        .where("in_path OR in_parameter")
+    )
+    return _answer(matching, naming.resource, F.sum("count"))
 
 
 def count_requests(
@@ -146,6 +154,7 @@ def search(
     country: str | None = None,
     endpoint: str | None = None,
     parameters: Mapping[str, str] | str | None = None,
+    naming: OntologyNaming = NAMING,
 ) -> DataFrame:
     """Answer one search with a row of `resource` and `matching_requests`, or none if it is 0.
 
@@ -156,8 +165,8 @@ def search(
     if not resource:
         raise ValueError("a search needs a resource name, or ALL")
     star = filter_country(filter_dates(star, start, end), country)
-    if ontology_id and resource.upper() == urls.ONTOLOGY_RESOURCE:
-        return count_ontology_usage(star, ontology_id)
+    if ontology_id and resource.upper() == naming.resource.upper():
+        return count_ontology_usage(star, ontology_id, naming)
     return count_requests(star, resource, endpoint, _read_pairs(parameters))
 
 

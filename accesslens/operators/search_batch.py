@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from accesslens.functions import urls
 from accesslens.functions.arrays import contains_all, first_value_map
 from accesslens.functions.json_text import json_string_pairs
+from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.joins import lookup
 from accesslens.operators.search import ALL
 from accesslens.operators.star import Star
@@ -21,13 +22,13 @@ from accesslens.sources.scratch import Scratch
 _ANCHOR_LENGTHS = [0, 4, 8, 16, 32]
 
 
-def answer_searches(star: Star, searches: DataFrame) -> DataFrame:
+def answer_searches(star: Star, searches: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
     """Add `resource`, `status` and `matching_requests` to searches with a unique `search_id`.
 
     The criteria mean what they mean to `search`. The status is `ok`, `no_match` or, with a
     null count, `invalid`; an invalid search does not disturb the others.
     """
-    criteria = Scratch(searches.sparkSession).save(_criteria(searches))
+    criteria = Scratch(searches.sparkSession).save(_criteria(searches, naming))
     valid = criteria.where("valid").select("search_id", "asks.*")
     fits = F.expr(
         """
@@ -58,17 +59,17 @@ def _pair_tag(name: Column, value: Column) -> Column:
     return F.concat(F.length(name), F.lit(":"), name, value)
 
 
-def _criteria(searches: DataFrame) -> DataFrame:
+def _criteria(searches: DataFrame, naming: OntologyNaming) -> DataFrame:
     """Add the `resource` label, whether the search is `valid`, and what it `asks`."""
 
     def given(name: str) -> Column:
         return F.expr(f"nullif({name}, '')")
 
     upper_name = F.upper("resource_name")
-    ontology = F.when(upper_name == urls.ONTOLOGY_RESOURCE, given("ontology_id"))
-    resource = F.when(ontology.isNotNull() | (upper_name == ALL), upper_name)
+    ontology = F.when(upper_name == naming.resource.upper(), given("ontology_id"))
+    resource = F.when(ontology.isNotNull(), naming.resource).when(upper_name == ALL, ALL)
     pairs = (
-        F.when(ontology.isNotNull(), F.create_map(F.lit(urls.ONTOLOGY_PARAMETER), ontology))
+        F.when(ontology.isNotNull(), F.create_map(F.lit(naming.parameter), ontology))
         .when(given("parameters").isNull(), F.create_map())
         .otherwise(json_string_pairs(F.col("parameters")))
     )
@@ -124,7 +125,7 @@ def _endpoint_tags(paths: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
     ontologies = valid.where("ontology IS NOT NULL").select("ontology").distinct()
-    naming = lookup(
+    mentioning = lookup(
         paths.withColumn("tokens", urls.tokens("endpoint_path")).selectExpr(
             "endpoint_id", "tokens", "explode_outer(tokens) AS anchor"
         ),
@@ -136,7 +137,7 @@ def _endpoint_tags(paths: DataFrame, valid: DataFrame) -> DataFrame:
     )
     return (
         matching.select("endpoint_id", "pattern")
-        .unionByName(naming.select("endpoint_id", "ontology"), allowMissingColumns=True)
+        .unionByName(mentioning.select("endpoint_id", "ontology"), allowMissingColumns=True)
         .groupBy("endpoint_id")
         .agg(
             F.sort_array(F.collect_list("pattern")).alias("patterns"),
@@ -145,14 +146,14 @@ def _endpoint_tags(paths: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def searches_from_forms(forms: DataFrame) -> DataFrame:
+def searches_from_forms(forms: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
     """What the web form sends for each filled-in form.
 
     An ontology is lower-cased and replaces the endpoint. Blank pairs are dropped, and of a
     repeated name the last value holds.
     """
     not_blank = F.col("ontology_id").rlike(r"(?U)\S")
-    for_ontology = (F.upper("resource_name") == urls.ONTOLOGY_RESOURCE) & not_blank
+    for_ontology = (F.upper("resource_name") == naming.resource.upper()) & not_blank
     filled = F.expr(
         "transform(filter(pairs, p -> p.param_name != '' AND p.param_value != ''),"
         " p -> struct(p.param_name AS key, p.param_value AS value))"
@@ -170,9 +171,9 @@ def searches_from_forms(forms: DataFrame) -> DataFrame:
     )
 
 
-def answer_forms(star: Star, forms: DataFrame) -> DataFrame:
+def answer_forms(star: Star, forms: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
     """Answer filled-in forms, showing what was sent for each."""
-    return answer_searches(star, searches_from_forms(forms)).selectExpr(
+    return answer_searches(star, searches_from_forms(forms, naming), naming).selectExpr(
         "search_id AS form_id",
         "ontology_id AS sent_ontology",
         "endpoint AS sent_endpoint",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from accesslens.functions import urls
 from accesslens.functions.json_text import json_pairs, parameter_text
 from accesslens.functions.times import to_millis
+from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.hits import with_calendar
 from accesslens.operators.star import Star, named_requests
 from accesslens.schemas import EVENT_KEY, PARENT_KEY
@@ -80,17 +81,17 @@ def dedup_wide(rows: DataFrame, order: str = "arrival") -> DataFrame:
     return last.select(*(name if name in EVENT_KEY else f"last.{name}" for name in rows.columns))
 
 
-def with_ontology_id(rows: DataFrame) -> DataFrame:
+def with_ontology_id(rows: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
     """Add `ontology_id`: the ontology in the endpoint for the ontology resource, else ''."""
-    serves_ontologies = F.col("resource") == urls.ONTOLOGY_RESOURCE
-    ontology = F.when(serves_ontologies, urls.ontology_in_path("endpoint")).otherwise("")
+    serves_ontologies = F.col("resource") == naming.resource
+    ontology = F.when(serves_ontologies, naming.in_path("endpoint")).otherwise("")
     return rows.withColumn("ontology_id", ontology)
 
 
-def with_derived(rows: DataFrame) -> DataFrame:
+def with_derived(rows: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
     """Add the five computed columns of the wide table."""
     derived = {"event_id": F.xxhash64(*EVENT_KEY), "endpoint_base": urls.url_path("endpoint")}
-    return with_calendar(with_ontology_id(rows.withColumns(derived)))
+    return with_calendar(with_ontology_id(rows.withColumns(derived), naming))
 
 
 def filter_trailing_days(wide: DataFrame, today: date, days: int) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.times import to_millis, utc_day
+from accesslens.functions.times import filing_day
 from accesslens.operators import entries as staged
 from accesslens.operators.layout import day_sizes
 from accesslens.operators.ordering import CHUNK_SIZE, chunk_plan, with_position
@@ -50,7 +50,7 @@ def sync_entries(entries: DataFrame, wide: WideTable) -> Appended:
     parsable = staged.parsable(entries)
     utc_days, _ = run_together(
         wide.spark,
-        lambda: day_sizes(parsable, utc_day("request_timestamp")),
+        lambda: day_sizes(parsable, filing_day("request_timestamp")),
         lambda: wide.quarantine.add(staged.rejects(entries, staged.PARSABLE)),
     )
     added = wide.add_events(dedup_wide(wide_from_entries(parsable)), utc_days)
@@ -61,7 +61,7 @@ def sync_entries(entries: DataFrame, wide: WideTable) -> Appended:
 def sync_requests(star: Star, wide: WideTable) -> Appended:
     """Add the events of the star's requests. Parameters of other dates and ids are not read."""
     days = (
-        star.requests.groupBy("request_date", utc_day("request_timestamp").alias("utc_day"))
+        star.requests.groupBy("request_date", filing_day("request_timestamp").alias("utc_day"))
         .agg(F.expr("count(*) size"), F.expr("min(request_id) low"), F.expr("max(request_id) high"))
         .collect()
     )
@@ -119,7 +119,7 @@ def backfill(
     steps = json.loads((record / "steps").read_text())
     total = sum(step["requests"] for step in steps)
     if steps:
-        span = _iso(steps[0]["first_ms"]), _iso(steps[-1]["last_ms"])
+        span = _iso(steps[0]["first_second"]), _iso(steps[-1]["last_second"])
         log.info("backfilling %d requests from %s to %s", total, *span)
 
     copied = added = 0
@@ -128,8 +128,8 @@ def backfill(
         finished = record / f"finished-{number}"
         if not finished.exists():
             requests = star.requests.where(
-                f"request_timestamp >= timestamp_millis({step['first_ms']:d})"
-                f" AND request_timestamp < timestamp_millis({step['last_ms'] + 1:d})"
+                f"request_timestamp >= timestamp_seconds({step['first_second']:d})"
+                f" AND request_timestamp < timestamp_seconds({step['last_second'] + 1:d})"
             )
             added += sync_requests(star.replace(requests=requests), wide).count
             finished.write()
@@ -146,14 +146,15 @@ def _open_backfill(records: Location) -> Location:
 
 
 def _plan_steps(requests: DataFrame, chunk_size: int, max_steps: int) -> list[dict]:
-    # Cutting between milliseconds keeps all requests of an event in one chunk.
-    timed = requests.select(to_millis("request_timestamp").alias("request_timestamp"))
+    # Cutting between seconds keeps an event's requests together, and leaves little to shuffle.
+    second = F.timestamp_seconds(F.unix_seconds("request_timestamp"))
+    timed = requests.select(second.alias("request_timestamp"))
     steps = (
         chunk_plan(timed, [chunk_size])
         .groupBy(F.ceil(F.col("progress") * max_steps).alias("step"))
         .agg(
-            F.unix_millis(F.min("first_timestamp")).alias("first_ms"),
-            F.unix_millis(F.max("last_timestamp")).alias("last_ms"),
+            F.unix_seconds(F.min("first_timestamp")).alias("first_second"),
+            F.unix_seconds(F.max("last_timestamp")).alias("last_second"),
             F.max("chunk_no").alias("last_chunk"),
             F.sum("requests").alias("requests"),
         )
@@ -161,8 +162,8 @@ def _plan_steps(requests: DataFrame, chunk_size: int, max_steps: int) -> list[di
     return [step.asDict() for step in sorted(steps.collect())]
 
 
-def _iso(millis: int) -> str:
-    return datetime.fromtimestamp(millis / 1000, UTC).isoformat(timespec="milliseconds")
+def _iso(second: int) -> str:
+    return datetime.fromtimestamp(second, UTC).isoformat()
 
 
 def compact(rows: DataFrame, target: WideTable) -> Appended:
@@ -170,5 +171,5 @@ def compact(rows: DataFrame, target: WideTable) -> Appended:
 
     The source is left alone, so a stop loses nothing and a second run completes the target.
     """
-    utc_days = day_sizes(rows, utc_day("request_timestamp"))
+    utc_days = day_sizes(rows, filing_day("request_timestamp"))
     return target.add_events(dedup_wide(rows, "insert_no"), utc_days)

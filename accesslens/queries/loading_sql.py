@@ -11,8 +11,8 @@ from accesslens.queries.shared_sql import (
     pairs_text,
 )
 
-_JUDGED_HITS = f"""{ROUTED},
-judged AS (
+_CHECKED_HITS = f"""{ROUTED},
+checked AS (
     SELECT *, {pairs_text("pairs")} AS parameters,
         year(request_date) BETWEEN 2024 AND 2027 AND length(resource_name) <= 100
         AND coalesce(length(country), 0) <= 255
@@ -62,12 +62,12 @@ SELECT {REQUEST_KEY}, country_name, parameters
 FROM staged_requests ANTI JOIN stored USING ({REQUEST_KEY})"""
 
 LOAD_HISTORY_FROM_INDEX = f"""
-WITH {_JUDGED_HITS}, {STORED}
+WITH {_CHECKED_HITS}, {STORED}
 SELECT {REQUEST_KEY},
     first(country ORDER BY hit_id DESC, url, country NULLS LAST) AS country_name,
     coalesce(first(parameters ORDER BY hit_id DESC, url) FILTER (len(pairs) > 0), '{{}}')
         AS parameters
-FROM judged ANTI JOIN stored USING ({REQUEST_KEY}) WHERE is_sound GROUP BY ALL"""
+FROM checked ANTI JOIN stored USING ({REQUEST_KEY}) WHERE is_sound GROUP BY ALL"""
 
 FIRST_LOAD_INTO_EMPTY_STORE = f"""
 WITH {STAGED_REQUESTS}
@@ -110,8 +110,8 @@ SELECT file_path,
 FROM staged_files LEFT JOIN staged USING (file_path)"""
 
 DAILY_RUN_END_TO_END = f"""
-WITH {_JUDGED_HITS}, {STORED}, {WIDE},
-fetched AS (FROM judged WHERE request_timestamp::DATE = DATE '2025-02-28'),
+WITH {_CHECKED_HITS}, {STORED}, {WIDE},
+fetched AS (FROM checked WHERE request_timestamp::DATE = DATE '2025-02-28'),
 new_endpoints AS (
     SELECT resource_name, endpoint_path FROM fetched WHERE is_sound
     EXCEPT SELECT resource_name, endpoint_path FROM {_KNOWN_ENDPOINTS}),

@@ -88,7 +88,7 @@ SELECT table_name, rule, violations
 FROM (UNPIVOT figures ON COLUMNS(* EXCLUDE table_name) INTO NAME rule VALUE violations)"""
 
 DELETE_REQUESTS_CASCADE = """
-WITH judged AS (
+WITH checked AS (
     SELECT request_date, request_date < DATE '2024-12-01' OR resource_name = 'STRAINS_DEV' AS gone,
         (SELECT count(*) FROM request_params p
             WHERE p.request_id = r.request_id AND p.request_date = r.request_date) AS children
@@ -96,7 +96,7 @@ WITH judged AS (
 SELECT request_date, count(*) FILTER (NOT gone) AS requests_left,
     sum(if(gone, 0, children))::BIGINT AS params_left, count(*) FILTER (gone) AS requests_deleted,
     sum(if(gone, children, 0))::BIGINT AS params_deleted
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 REFRESH_DAILY_STATS = f"""
 WITH {STAGED_REQUESTS}, {STORED}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import urls
 from accesslens.functions.arrays import contains_all
+from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.joins import lookup
 from accesslens.operators.search import filter_resource
 from accesslens.operators.star import Star
@@ -14,12 +15,13 @@ from accesslens.sources.scratch import Scratch
 _FIGURES = ["path_requests", "parameter_requests", "matching_requests"]
 
 
-def ontology_usage_ranking(star: Star) -> DataFrame:
+def ontology_usage_ranking(star: Star, naming: OntologyNaming = NAMING) -> DataFrame:
     """Every ontology that a path or parameter names, with its requests and its `place`."""
     scratch = Scratch(star.requests.sparkSession)
-    usage = scratch.save(_usage_by_path(star)).withColumn("tokens", urls.tokens("endpoint_path"))
+    usage = scratch.save(_usage_by_path(star, naming))
+    usage = usage.withColumn("tokens", urls.tokens("endpoint_path"))
     paths, values = usage.where("value IS NULL"), usage.where("value IS NOT NULL")
-    mention = F.lower(F.coalesce("value", urls.ontology_in_path("endpoint_path")))
+    mention = F.lower(F.coalesce("value", naming.in_path("endpoint_path")))
     ontologies = usage.select(mention.alias("ontology_id")).where("ontology_id != ''").distinct()
 
     by_token = paths.selectExpr("tokens", "requests", "explode_outer(tokens) AS token")
@@ -46,11 +48,11 @@ def ontology_usage_ranking(star: Star) -> DataFrame:
     return totals.join(places, "matching_requests").select("ontology_id", *_FIGURES, "place")
 
 
-def _usage_by_path(star: Star) -> DataFrame:
+def _usage_by_path(star: Star, naming: OntologyNaming) -> DataFrame:
     """`requests` per endpoint: all (null `value`), and those with each ontology parameter value."""
-    requests = filter_resource(star, urls.ONTOLOGY_RESOURCE).requests
+    requests = filter_resource(star, naming.resource).requests
     named = (
-        star.request_params.where(F.col("param_name") == urls.ONTOLOGY_PARAMETER)
+        star.request_params.where(F.col("param_name") == naming.parameter)
         .where("param_value != ''")
         .selectExpr(*PARENT_KEY, "param_value AS value")
         .distinct()

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.urls import ONTOLOGY_RESOURCE
+from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.wide import filter_json_param, filter_trailing_days, with_ontology_id
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -18,12 +18,12 @@ def _sketch(column: str) -> Column:
 
 
 def count_ontology_recent(
-    wide: DataFrame, ontology_id: str, today: date, days: int = 30
+    wide: DataFrame, ontology_id: str, today: date, days: int = 30, naming: OntologyNaming = NAMING
 ) -> DataFrame:
     """One row: the `total` of recent requests to the pages of an ontology."""
     if "ontology_id" not in wide.columns:
-        wide = with_ontology_id(wide)
-    wanted = (F.col("resource") == ONTOLOGY_RESOURCE) & (F.col("ontology_id") == ontology_id)
+        wide = with_ontology_id(wide, naming)
+    wanted = (F.col("resource") == naming.resource) & (F.col("ontology_id") == ontology_id)
     return filter_trailing_days(wide, today, days).where(wanted).agg(F.count("*").alias("total"))
 
 

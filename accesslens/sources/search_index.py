@@ -1,7 +1,7 @@
 """Hits straight from the live web and FTP search indices, fetched by the executors."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ class SearchIndex:
         """
         self.probe(rules)
         span = {
-            "start_ms": F.unix_millis(F.lit(utc_midnight(first_day))),
-            "end_ms": F.unix_millis(F.lit(utc_midnight(last_day + timedelta(days=1)))),
+            "start_ms": F.unix_millis(utc_midnight(first_day)),
+            "end_ms": F.unix_millis(utc_midnight(last_day, 1)),
         }
         whole = rules.where("host IS NOT NULL").withColumns(span)
         # Saved, because a retried task could split a growing index differently.

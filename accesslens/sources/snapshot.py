@@ -40,7 +40,7 @@ class Snapshot(Star):
         return spread(files_of_day(files, day) if day else files, "file_path")
 
     def entries(self) -> DataFrame:
-        """The parsed and judged entries of the staged files."""
+        """The parsed and checked entries of the staged files."""
         return parse_files(self.files())
 
 

@@ -3,7 +3,7 @@
 import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,7 +45,7 @@ class Table:
     """A folder of Parquet files with a declared schema, optionally partitioned by a date.
 
     With a `base`, the table is a copy of it that costs nothing to make: it reads as the base
-    plus its own files, and only ever writes to the latter.
+    plus its own files, and only ever writes to the latter. The base must not change meanwhile.
     """
 
     def __init__(
@@ -134,7 +134,7 @@ class Table:
             seen,
             F.count("*").alias("count"),
             F.max(self.id_column or F.lit(0)).alias("last_id"),
-            F.collect_set(self.date_column or F.expr("date(NULL)")).alias("dates"),
+            F.expr(f"collect_set(unix_date({self.date_column or 'NULL'})) AS days"),
         )
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
@@ -145,7 +145,8 @@ class Table:
         rows.write.options(**attempt).parquet(self.folder.uri, "append", partitioning)
         written = seen.get
         self._record_last_id(max(last_id, written["last_id"]) if written["count"] else last_id)
-        return Appended(self, written["count"], sorted(written["dates"]), last_id)
+        dates = [date(1970, 1, 1) + timedelta(days=day) for day in sorted(written["days"])]
+        return Appended(self, written["count"], dates, last_id)
 
     def append_missing(
         self, rows: DataFrame, key: list[str], sizes: DaySizes | None = None, keep_ids: bool = False

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.functions import urls
-from accesslens.functions.times import HOUR, time_slot, utc_day
+from accesslens.functions.times import HOUR, filing_day, time_slot
+from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.hits import with_readable_time
 from accesslens.operators.joins import lookup
 from accesslens.operators.layout import day_sizes
@@ -59,7 +59,7 @@ class HourlyHits:
     def _add(self, routed: DataFrame, batch_id: int) -> None:
         hits = with_readable_time(routed).select(
             *self._HIT_KEY,
-            utc_day("request_timestamp").alias("utc_day"),
+            filing_day("request_timestamp").alias("utc_day"),
             F.timestamp_seconds(time_slot("request_timestamp", HOUR) * HOUR).alias("hour_start"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
@@ -80,8 +80,9 @@ class OntologyUsage:
     as evidence, and the days that a batch touches are counted again from their evidence.
     """
 
-    def __init__(self, folder: Location, ontology_id: str):
+    def __init__(self, folder: Location, ontology_id: str, naming: OntologyNaming = NAMING):
         self.ontology_id = ontology_id
+        self.naming = naming
         self.counts = SummaryTable(
             folder / "counts", "request_date date, matching_requests bigint", "request_date"
         )
@@ -99,17 +100,17 @@ class OntologyUsage:
         run: Run,
     ) -> StreamingQuery:
         """Follow the streams of requests and of their parameters."""
-        naming = request_params.where(
-            (F.col("param_name") == urls.ONTOLOGY_PARAMETER)
+        mentions = request_params.where(
+            (F.col("param_name") == self.naming.parameter)
             & (F.col("param_value") == self.ontology_id)
         )
         both = requests.withColumn("arrived", F.lit(True)).unionByName(
-            naming.selectExpr(*PARENT_KEY, "false AS arrived"), allowMissingColumns=True
+            mentions.selectExpr(*PARENT_KEY, "false AS arrived"), allowMissingColumns=True
         )
         return run.start(both, lambda batch, _: self._add(batch, current_star()))
 
     def _add(self, batch: DataFrame, star: Star) -> None:
-        requests = filter_resource(star.replace(requests=batch), urls.ONTOLOGY_RESOURCE).requests
+        requests = filter_resource(star.replace(requests=batch), self.naming.resource).requests
         paths = star.endpoints.where(path_names(self.ontology_id))
         flags = paths.selectExpr("endpoint_id", "true AS named")
         evidence = lookup(requests, flags, "endpoint_id", "left").unionByName(
@@ -160,7 +161,7 @@ class Silences:
             F.col("last").alias("last_seen"),
             next_seen.alias("next_seen"),
             ((F.unix_micros(next_seen) - F.unix_micros("last")) / 1e6).alias("silent_seconds"),
-            F.trunc(utc_day("last"), "month").alias("month_start"),
+            F.trunc(filing_day("last"), "month").alias("month_start"),
         )
         silences = pauses.where(F.col("silent_seconds") > self.seconds)
         self.current.replace(star.with_resource_name(silences))

@@ -65,6 +65,18 @@ def test_the_steps_one_by_one(spark, run, tmp_path):
     assert [WideTable(spark, tmp_path / name).read().count() for name in "abcd"] == [3, 2, 2, 3]
 
 
+def test_the_steps_as_streams(spark, run, tmp_path):
+    for line in [
+        f"fetch {FETCH} --staging {{0}}/staging",
+        "stream-load --staging {0}/staging --store {0}/store --checkpoint {0}/loaded",
+        f"load-history {FETCH} --store {{0}}/store",
+        "stream-sync-files --staging {0}/staging --wide {0}/a --checkpoint {0}/fed",
+        "stream-sync-store --store {0}/store --wide {0}/b --checkpoint {0}/synced",
+    ]:
+        assert run(line) == 0
+    assert [WideTable(spark, tmp_path / name).read().count() for name in "ab"] == [3, 2]
+
+
 def test_a_failed_load_stops_the_later_steps(run, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk lost")

@@ -90,9 +90,8 @@ def test_json_objects_get_one_spelling(spark):
         pairs = value if isinstance(value, dict) else {}
         return json.dumps(pairs, sort_keys=True, ensure_ascii=False, separators=(",", ":"))
 
-    texts = awkward.PARAMETER_TEXTS
-    found = apply(spark, lambda text: json_text.parameter_text(json_text.json_pairs(text)), texts)
-    assert found == list(map(expected, texts))
+    texts = [*awkward.PARAMETER_TEXTS, '{"a":"\t"}', '{"a":"\\/"}', '{"a":"b"}\n']
+    assert apply(spark, json_text.respelled, texts) == list(map(expected, texts))
 
 
 def test_only_objects_of_strings_are_string_pairs(spark):

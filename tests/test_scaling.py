@@ -81,9 +81,9 @@ def test_positions_run_through_many_ranges(no_broadcast):
 
 
 def test_pages_are_exact_where_hits_tie_across_their_edges(no_broadcast, folders):
-    routed = hits.with_readable_time(Snapshot(no_broadcast, folders["awkward"]).routed())
+    data = Snapshot(no_broadcast, folders["awkward"])
     expected = run_sql(folders["awkward"], logs_sql.INDEX_PAGE_CURSORS.replace("5000", "7"))
-    assert bag(records(page_cursors(routed, page_size=7))) == bag(expected)
+    assert bag(records(page_cursors(data.logs(), data.rules(), page_size=7))) == bag(expected)
 
 
 def test_searches_and_reports_prune_partitions(spark, folders, work):
@@ -112,6 +112,12 @@ def test_staged_files_and_times_are_parsed_once_inside_the_jvm(spark, folders):
     assert "Python" not in text
 
 
+@pytest.mark.parametrize("name", ["route_hits", "unrouted_traffic", "ftp_download_ranking"])
+def test_routing_is_a_join_on_equal_keys(spark, folders, name):
+    text = plan(QUERIES[name](spark, folders["sf0.001"]))
+    assert "BroadcastHashJoin" in text and "NestedLoop" not in text
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, folders):
     text = plan(QUERIES["resource_top_endpoints"](spark, folders["sf0.001"]))
     assert "row_number(), 10, Partial" in text

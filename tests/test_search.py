@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from accesslens.functions.urls import OntologyNaming
 from accesslens.operators.search import filter_path_token, search
 from accesslens.operators.search_batch import answer_searches
 from accesslens.reports.parameters import parameter_stats
@@ -78,6 +79,11 @@ def test_bad_criteria_are_refused(star, resource, parameters):
         search(star, resource, parameters=parameters)
 
 
+def test_another_resource_can_serve_the_ontologies(star):
+    naming = OntologyNaming(resource="GWAS", parameter="page")
+    assert search(star, "gwas", ontology_id="0", naming=naming).collect() == [("GWAS", 2)]
+
+
 def test_path_tokens_are_whole_words(star):
     assert column(filter_path_token(star, "Efo").requests, "request_id") == [0, 1]
 

@@ -73,6 +73,14 @@ def test_an_event_is_known_under_any_written_date(spark, snapshot, work):
     assert column(wide.quarantine.read(), "reason") == ["bad_shape"]
 
 
+def test_times_at_the_ends_of_the_calendar_are_synced_once(spark, snapshot, work):
+    times = ["0001-01-01T00:00:00+01:00", "1582-10-10", "9999-12-31T23:59:59-05:00"]
+    entries = [entry(time, "/a") for time in times]
+    files = snapshot(staged_files=[staged("2025/02/28/A/a.json", *entries)])
+    wide = WideTable(spark, work)
+    assert [sync.sync_day(files, wide, DAY).rows().count() for _ in range(2)] == [3, 0]
+
+
 def test_setting_up_again_keeps_the_rows_and_a_new_backfill_finds_new_ones(spark, star, work):
     wide = WideTable(spark, work)
     wide.create()
