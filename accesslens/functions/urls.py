@@ -81,6 +81,11 @@ def tokens(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
 
 
+def literal_start(pattern: Column | str) -> Column:
+    """A LIKE pattern up to its first wildcard or escape: every match starts with it."""
+    return F.regexp_extract(pattern, r"\A[^%_\\]*", 0)
+
+
 def prefix_pattern(prefix: Column) -> Column:
     """The LIKE pattern for paths that start with `prefix`, which may itself hold wildcards.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators.tuning import fits_broadcast
+from accesslens.sources.scratch import Scratch
 
 HOT_SHARE = 0.002
 _PROBE_FRACTION = 0.02
@@ -18,17 +19,21 @@ def lookup(
     keys: str | list[str],
     how: str = "inner",
     condition: Column | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join `facts` to `dimension` on `keys` without sending a hot key to one task.
 
     A dimension within the session's broadcast threshold is broadcast. A larger one is joined
-    by shuffle with the hot keys salted, which costs one more pass over the keys of `facts`.
+    by shuffle with the hot keys salted, which costs one more pass over the keys of `facts`;
+    if they are `costly` to compute, they are saved first.
     `how` is inner, left, left_semi or left_anti; `condition` narrows the matches further.
     """
     keys = [keys] if isinstance(keys, str) else keys
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
+        if costly:
+            facts = Scratch(facts.sparkSession).save(facts)
         facts, dimension = _salt_hot_keys(facts, dimension, keys)
         keys = [*keys, "_salt"]
     theirs = {key: f"_their_{key}" for key in keys}

@@ -57,11 +57,16 @@ def _filter_paths(star: Star, wanted: Column) -> Star:
     return star.replace(requests=lookup(star.requests, endpoints, "endpoint_id", "left_semi"))
 
 
+def _path_starts(prefix: str) -> Column:
+    pattern = urls.prefix_pattern(F.lit(prefix))
+    # Only the first of the two tests can be handed to the scan.
+    path = F.col("endpoint_path")
+    return path.startswith(urls.literal_start(pattern)) & F.like(path, pattern)
+
+
 def filter_endpoint(star: Star, prefix: str | None) -> Star:
     """Keep paths that start with `prefix`: `%` is any run, `_` one character, `\\` escapes."""
-    if not prefix:
-        return star
-    return _filter_paths(star, F.like("endpoint_path", urls.prefix_pattern(F.lit(prefix))))
+    return _filter_paths(star, _path_starts(prefix)) if prefix else star
 
 
 def path_names(term: str) -> Column:
@@ -141,8 +146,13 @@ def count_requests(
     parameters: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Count the requests of a resource, or of all, by path prefix and parameters."""
-    star = filter_parameters(filter_endpoint(filter_resource(star, resource), endpoint), parameters)
-    return _answer(star.requests, ALL if resource.upper() == ALL else resource, F.count("*"))
+    requests = filter_parameters(filter_resource(star, resource), parameters).requests
+    label = ALL if resource.upper() == ALL else resource
+    if not endpoint:
+        return _answer(requests, label, F.count("*"))
+    paths = star.endpoints.where(_path_starts(endpoint))
+    counted = requests.groupBy("endpoint_id").count().join(paths, "endpoint_id", "left_semi")
+    return _answer(counted, label, F.sum("count"))
 
 
 def search(
@@ -179,6 +189,14 @@ def _read_pairs(parameters: Mapping[str, str] | str | None) -> Mapping[str, str]
     return pairs
 
 
+def list_requests(star: Star) -> DataFrame:
+    """The requests that some filters left, with their time, resource and path."""
+    requests = star.requests.select("request_id", "request_timestamp", "resource_id", "endpoint_id")
+    with_path = lookup(requests, star.paths, "endpoint_id", costly=True)
+    named = lookup(with_path, star.resources, "resource_id")
+    return named.select("request_id", "request_timestamp", "resource_name", "endpoint_path")
+
+
 def _in_order(dimension: DataFrame, name: str) -> DataFrame:
     names = dimension.select(name).dropna().distinct()
     return names.withColumn("place", F.row_number().over(Window.orderBy(name)))

@@ -113,7 +113,7 @@ def _tagged_counts(star: Star, valid: DataFrame) -> DataFrame:
 def _endpoint_tags(paths: DataFrame, valid: DataFrame) -> DataFrame:
     """The searched `patterns` that each endpoint matches and the `ontologies` that it names."""
     lengths = F.lit(_ANCHOR_LENGTHS)
-    start = F.regexp_extract("pattern", r"\A[^%_\\]*", 0)
+    start = urls.literal_start("pattern")
     anchor_length = F.array_max(F.filter(lengths, lambda length: length <= F.length(start)))
     patterns = valid.select("pattern", F.left("pattern", anchor_length).alias("anchor"))
     starts = F.array_distinct(F.transform(lengths, lambda length: F.left("endpoint_path", length)))

@@ -151,7 +151,7 @@ def with_stored_request(star: Star, keyed: DataFrame) -> DataFrame:
     """Add `stored_request_id` to entries with resolved keys; null for those not stored yet."""
     key = ["request_timestamp", "endpoint_id", "resource_id", "request_date"]
     stored = star.requests.selectExpr(*key, "request_id AS stored_request_id")
-    return lookup(keyed, stored, key, "left")
+    return lookup(keyed, stored, key, "left", costly=True)
 
 
 def first_in_files(sound: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     sound = Scratch(spark).save(staged.sound(data.entries()).drop("url"))
     star = data.on_dates(day_sizes(sound))
-    return model.with_stored_request(star, model.resolve_keys(star, sound)).selectExpr(
+    keyed = model.resolve_keys(star, sound).drop("resource_name", "endpoint_path", "country_name")
+    return model.with_stored_request(star, keyed).selectExpr(
         "origin AS file_path",
         "pos",
         "resource_id",

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import search, search_batch
-from accesslens.operators.star import named_requests
 from accesslens.reports import ontologies
 from accesslens.sources.snapshot import Snapshot
 
@@ -56,8 +55,7 @@ def ontology_usage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_with_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests for a first page of twenty: those with both `page=0` and `size=20`."""
     star = search.filter_parameters(Snapshot(spark, data_dir), {"page": "0", "size": "20"})
-    named = named_requests(star, country=False)
-    return named.select("request_id", "request_timestamp", "resource_name", "endpoint_path")
+    return search.list_requests(star)
 
 
 def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def stream_route_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         (data.table("web_hits"), "indexed_at"),
         (data.table("ftp_hits"), "indexed_at"),
     )
-    return hourly.counts.read().drop("utc_day")
+    return hourly.counts()
 
 
 def stream_ontology_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def stream_ontology_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         (data.requests, "request_timestamp"),
         (data.request_params, "param_id"),
     )
-    return usage.counts.read()
+    return usage.counts()
 
 
 def stream_resource_silences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +85,4 @@ def stream_resource_silences(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda requests, run: silences.start(requests, lambda: data, run),
         (data.requests, "request_id"),
     )
-    return silences.current.read().drop("month_start")
+    return silences.current()

@@ -99,8 +99,13 @@ def heavy_path_prefixes(star: Star, one_in: int = 50) -> DataFrame:
                     heavy)))
     """
     candidates = F.sort_array(F.collect_list(F.struct("depth", "prefix", "requests")), asc=False)
+    frequent = _frequent_prefixes(star, one_in)
+    # A prefix that passes all its requests on to one child is never heavy, so long chains vanish.
+    passing_on = frequent.where("depth > 1").selectExpr(
+        "resource_id", "requests", "substring_index(prefix, '/', depth) AS prefix"
+    )
     return star.with_resource_name(
-        _frequent_prefixes(star, one_in)
+        frequent.join(passing_on, passing_on.columns, "left_anti")
         .groupBy("resource_id", "total")
         .agg(candidates.alias("candidates"))
         .selectExpr("resource_id", f"inline({settle})")

@@ -28,10 +28,14 @@ class SummaryTable:
         self.date_column = date_column
 
     def _state(self) -> dict:
-        versions = [int(name) for name in (self.folder / "_versions").names() if name.isdigit()]
-        if not versions:
+        # The hint spares listing all versions. It may lag behind, so later ones are looked for.
+        hint = self.folder / "_versions/hint"
+        version = int(hint.read_text() or 0) if hint.exists() else 0
+        while (self.folder / f"_versions/{version + 1}").exists():
+            version += 1
+        if not version:
             return {"version": 0, "batch_id": -1, "dates": {}}
-        return json.loads((self.folder / f"_versions/{max(versions)}").read_text())
+        return json.loads((self.folder / f"_versions/{version}").read_text())
 
     def current_folders(self) -> dict[str, str]:
         """The folder that holds each date. Any other date folder is superseded and may expire."""
@@ -66,6 +70,7 @@ class SummaryTable:
             "dates": kept | fresh,
         }
         (self.folder / f"_versions/{state['version']}").publish(json.dumps(state))
+        (self.folder / "_versions/hint").write(str(state["version"]))
 
     def upsert(self, rows: DataFrame, measure: str, dates: Collection[date]) -> None:
         """Set `measure` for the groups in `rows`, which lie on `dates`. Other groups stay."""

@@ -16,6 +16,7 @@ from accesslens.functions.times import on_dates
 from accesslens.operators.joins import missing_from
 from accesslens.operators.layout import DaySizes, by_date
 from accesslens.sources.filesystem import Location
+from accesslens.sources.scratch import checkpoint
 
 
 def read_folders(root: Location, folders: list[str], schema: StructType) -> DataFrame:
@@ -123,10 +124,13 @@ class Table:
         self, rows: DataFrame, sizes: DaySizes | None = None, keep_ids: bool = False
     ) -> Appended:
         """Add rows under new ids, or under their own. Rough `sizes` help to balance the write."""
-        last_id = self.last_id() if self.id_column else 0
-        partitioning = [self.date_column] if self.date_column else []
         if self.date_column:
             rows = by_date(rows, self.date_column, sizes)
+        elif (rows := checkpoint(rows)).isEmpty():
+            # Spark would write an empty file, and a stream would pile those up.
+            return Appended(self)
+        last_id = self.last_id() if self.id_column else 0
+        partitioning = [self.date_column] if self.date_column else []
         if self.id_column and not keep_ids:
             rows = self.with_new_ids(rows)
         seen = Observation()

@@ -4,7 +4,8 @@ Nothing is dropped for lateness, so there is no watermark to bound a state store
 grows with the traffic is therefore kept in tables by date, and a batch reads only its dates.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ from accesslens.sources.table import Table
 from accesslens.streaming.runner import Run
 
 
+def _months(dates: Iterable[date]) -> set[date]:
+    """Counts per hour or day are so few that their tables are partitioned by month."""
+    return {day.replace(day=1) for day in dates}
+
+
 def count_daily_requests(
     requests: DataFrame, current_star: Callable[[], Star], table: SummaryTable, run: Run
 ) -> StreamingQuery:
@@ -39,19 +45,27 @@ def count_daily_requests(
 
 
 class HourlyHits:
-    """Routed hits per resource, log and UTC hour, in `counts`. A redelivered hit counts once."""
+    """Routed hits per resource, log and UTC hour. A redelivered hit counts once."""
 
     _HIT_KEY = ["request_timestamp", "hit_id", "resource_name", "log_kind"]
 
     def __init__(self, folder: Location):
-        group = "utc_day date, resource_name string, log_kind string, hour_start timestamp"
-        self.counts = SummaryTable(folder / "counts", f"{group}, hits bigint", "utc_day")
+        self._counts = SummaryTable(
+            folder / "counts",
+            "resource_name string, log_kind string, hour_start timestamp, hits bigint, month date",
+            "month",
+        )
         self._seen = Table(
             folder / "seen",
-            f"{group}, hit_id bigint, request_timestamp timestamp, batch_id bigint",
+            "request_timestamp timestamp, hit_id bigint, resource_name string, log_kind string, "
+            "batch_id bigint, utc_day date",
             date_column="utc_day",
         )
 
+    def counts(self) -> DataFrame:
+        """The counts so far."""
+        return self._counts.read().drop("month")
+
     def start(self, logs: DataFrame, rules: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of web and FTP hits."""
         return run.start(logs, lambda hits, batch_id: self._add(route_logs(hits, rules), batch_id))
@@ -60,21 +74,25 @@ class HourlyHits:
         hits = with_readable_time(routed).select(
             *self._HIT_KEY,
             filing_day("request_timestamp").alias("utc_day"),
-            F.timestamp_seconds(time_slot("request_timestamp", HOUR) * HOUR).alias("hour_start"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        with Scratch(self.counts.spark) as scratch:
+        with Scratch(self._seen.spark) as scratch:
             hits = scratch.save(hits)
             dates = day_sizes(hits, "utc_day")
             self._seen.append_missing(hits.distinct(), self._HIT_KEY, dates)
-            # Read back by batch id, so that hits recorded by a failed attempt are counted too.
-            first_seen = self._seen.read(dates).where(F.col("batch_id") == batch_id)
-            by_hour = first_seen.groupBy("utc_day", "resource_name", "log_kind", "hour_start")
-            self.counts.add(by_hour.agg(F.count("*").alias("hits")), "hits", dates, batch_id)
+        # Read back by batch id, so that hits recorded by a failed attempt are counted too.
+        first_seen = self._seen.read(dates).where(F.col("batch_id") == batch_id)
+        counted = first_seen.groupBy(
+            "resource_name",
+            "log_kind",
+            F.timestamp_seconds(time_slot("request_timestamp", HOUR) * HOUR).alias("hour_start"),
+            F.trunc("utc_day", "month").alias("month"),
+        ).agg(F.count("*").alias("hits"))
+        self._counts.add(counted, "hits", _months(dates), batch_id)
 
 
 class OntologyUsage:
-    """Requests per day that name one ontology, in `counts`.
+    """Requests per day that name one ontology.
 
     A request and its parameters may arrive in either order and any time apart. Each is noted
     as evidence, and the days that a batch touches are counted again from their evidence.
@@ -83,8 +101,8 @@ class OntologyUsage:
     def __init__(self, folder: Location, ontology_id: str, naming: OntologyNaming = NAMING):
         self.ontology_id = ontology_id
         self.naming = naming
-        self.counts = SummaryTable(
-            folder / "counts", "request_date date, matching_requests bigint", "request_date"
+        self._counts = SummaryTable(
+            folder / "counts", "request_date date, matching_requests bigint, month date", "month"
         )
         self._evidence = Table(
             folder / "evidence",
@@ -92,6 +110,10 @@ class OntologyUsage:
             date_column="request_date",
         )
 
+    def counts(self) -> DataFrame:
+        """The counts so far."""
+        return self._counts.read().drop("month")
+
     def start(
         self,
         requests: DataFrame,
@@ -124,12 +146,13 @@ class OntologyUsage:
             .agg((F.bool_or("arrived") & F.bool_or("named")).alias("matches"))
             .where("matches")
         )
-        by_day = matching.groupBy("request_date").agg(F.count("*").alias("matching_requests"))
-        self.counts.replace(by_day, dates)
+        by_day = matching.groupBy("request_date", F.trunc("request_date", "month").alias("month"))
+        counted = by_day.agg(F.count("*").alias("matching_requests"))
+        self._counts.upsert(counted, "matching_requests", _months(dates))
 
 
 class Silences:
-    """The times at which a resource had no request for more than `seconds`, in `current`.
+    """The times at which a resource had no request for more than `seconds`.
 
     No silence fits inside a slot of that length, so the stream's state is only the first and
     last request of each resource and slot: it grows with the calendar, not with the traffic.
@@ -137,13 +160,17 @@ class Silences:
 
     def __init__(self, folder: Location, seconds: int = HOUR):
         self.seconds = seconds
-        self.current = SummaryTable(
+        self._current = SummaryTable(
             folder,
             "resource_name string, last_seen timestamp, next_seen timestamp, "
-            "silent_seconds double, month_start date",
-            "month_start",
+            "silent_seconds double, month date",
+            "month",
         )
 
+    def current(self) -> DataFrame:
+        """The silences that no request has disproved so far."""
+        return self._current.read().drop("month")
+
     def start(
         self, requests: DataFrame, current_star: Callable[[], Star], run: Run
     ) -> StreamingQuery:
@@ -161,7 +188,7 @@ class Silences:
             F.col("last").alias("last_seen"),
             next_seen.alias("next_seen"),
             ((F.unix_micros(next_seen) - F.unix_micros("last")) / 1e6).alias("silent_seconds"),
-            F.trunc(filing_day("last"), "month").alias("month_start"),
+            F.trunc(filing_day("last"), "month").alias("month"),
         )
         silences = pauses.where(F.col("silent_seconds") > self.seconds)
-        self.current.replace(star.with_resource_name(silences))
+        self._current.replace(star.with_resource_name(silences))

@@ -12,6 +12,7 @@ from accesslens.operators.integrity import ADVISORY, check_integrity
 from accesslens.plans import load
 from accesslens.plans.progress import stopping_after
 from accesslens.queries.loading import added_requests
+from accesslens.sources.journal import Journal
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.store import Store
 from accesslens.sources.table import Table
@@ -53,14 +54,17 @@ def contents(store: Store) -> dict:
     return {name: bag(store.read().table(name)) for name in schemas.STORE}
 
 
-def test_loading_twice_equals_loading_once(spark, snapshot, work):
+def test_loading_twice_equals_loading_once(spark, snapshot, work, tmp_path):
+    def data_files() -> set:
+        return set(tmp_path.rglob("*.parquet")) - set(tmp_path.glob("load_reports/*/*"))
+
     files, store = snapshot(staged_files=FILES).files(), Store(spark, work).create()
     first = load.load_files(files, store)
-    before = contents(store)
+    before = data_files()
     second = load.load_files(files, store.create())
 
     assert_fully_loaded(store)
-    assert contents(store) == before
+    assert data_files() == before
     assert (first.added.requests.count, second.added.requests.count) == (4, 0)
     assert bag(first.report.select("total_entries", "processed")) == bag([(6, 5), (2, 2), (1, 1)])
     assert json.loads(store.quarantine.read().first().raw) == entry("12:00:00", "/no-date")
@@ -148,8 +152,10 @@ def test_ids_stay_unique_when_tasks_are_run_again(spark, work):
 
     table = Table(work, "id bigint", id_column="id")
     rows = spark.range(0, 40, numPartitions=4).mapInArrow(lose_first_attempt, "id bigint")
+    with Journal(work / "_pending").record(table.with_new_ids(rows)) as numbered:
+        assert table.append(numbered, keep_ids=True).count == 40
     assert table.append(rows).count == 40
-    assert table.read().distinct().count() == table.read().count() == 40
+    assert table.read().distinct().count() == table.read().count() == 80
 
 
 def test_ids_stay_unique_when_the_recorded_last_id_is_lost(spark, work):

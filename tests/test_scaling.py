@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,9 @@ def test_identical_hot_rows_are_joined_by_many_tasks(no_broadcast):
     assert task_sizes(joined)[-1] < 90_000 / 3
 
 
-@pytest.mark.parametrize("name", ["load_staged_files", "answer_searches", "route_hits"])
+@pytest.mark.parametrize(
+    "name", ["load_staged_files", "answer_searches", "route_hits", "resolve_request_keys"]
+)
 def test_jobs_need_no_broadcast(no_broadcast, folders, name):
     rows = records(QUERIES[name](no_broadcast, folders["awkward"]))
     assert bag(rows) == bag(run_sql(folders["awkward"], sql_of(name)))
@@ -123,6 +126,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, folders):
     assert "row_number(), 10, Partial" in text
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):
     with Scratch(spark) as outer:
         kept = outer.save(spark.range(3))

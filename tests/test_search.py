@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from accesslens.functions.urls import OntologyNaming
-from accesslens.operators.search import filter_path_token, search
+from accesslens.operators.search import filter_endpoint, filter_path_token, list_requests, search
 from accesslens.operators.search_batch import answer_searches
 from accesslens.reports.parameters import parameter_stats
 from accesslens.reports.usage import resource_stats
@@ -88,6 +88,11 @@ def test_path_tokens_are_whole_words(star):
     assert column(filter_path_token(star, "Efo").requests, "request_id") == [0, 1]
 
 
+def test_listing_requests_by_path_prefix(star):
+    listed = list_requests(filter_endpoint(star, "/%/a_b"))
+    assert column(listed, "endpoint_path") == ["/gwas/aXb", "/gwas/a_b"]
+
+
 def test_statistics_with_nested_lists(star):
     assert sorted(resource_stats(star, k=1).collect()) == [
         ("GWAS", 2, 2, [(1, "/gwas/aXb", 1)]),

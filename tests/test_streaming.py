@@ -123,7 +123,7 @@ def test_hits_noted_by_a_failed_batch_still_count_once(star, arrive, work, monke
         patch.setattr(SummaryTable, "add", crash)
         count(1, 1, 2)
     count(2, 3)
-    assert hourly.counts.read().collect() == [(DAY, "OLS", "web", NOON, 3)]
+    assert hourly.counts().collect() == [("OLS", "web", NOON, 3)]
 
 
 def test_parameters_may_come_before_or_after_their_requests(star, arrive, work):
@@ -136,7 +136,7 @@ def test_parameters_may_come_before_or_after_their_requests(star, arrive, work):
             lambda: star,
             Run(f"{work}/checkpoint"),
         ).awaitTermination()
-        return usage.counts.read().collect()
+        return usage.counts().collect()
 
     assert count({1: (1, 1)}, named_by=[2, 3, 4]) == []
     assert count({2: (1, 1), 3: (1, 2), 4: (2, 2), 5: (1, 2)}, named_by=[1, 2]) == [(DAY, 4)]
@@ -149,7 +149,7 @@ def test_late_requests_split_and_withdraw_silences(star, arrive, work):
         rows = [(n, DAY, 1, 1, NOON + timedelta(minutes=n), None) for n in minutes]
         run = Run(f"{work}/checkpoint")
         silences.start(arrive("requests", *rows), lambda: star, run).awaitTermination()
-        return [seconds / 60 for seconds in column(silences.current.read(), "silent_seconds")]
+        return [seconds / 60 for seconds in column(silences.current(), "silent_seconds")]
 
     assert watch(0, 181) == [181]
     assert watch(61) == [61, 120]
@@ -162,3 +162,7 @@ def test_a_summary_is_unchanged_by_a_failed_write(spark, work):
     with pytest.raises(Exception, match="no space"):
         table.replace(table.read().selectExpr("day", "bigint(raise_error('no space')) AS n"))
     assert bag(table.read()) == bag([(DAY, 1)])
+
+    table.replace(table.read().selectExpr("day", "n + 1 AS n"))
+    (work / "_versions/hint").write()
+    assert bag(table.read()) == bag([(DAY, 2)])
