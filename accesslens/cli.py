@@ -12,7 +12,7 @@ from accesslens.operators import search as searching
 from accesslens.operators.hits import day_window
 from accesslens.operators.integrity import ADVISORY, check_integrity
 from accesslens.operators.routing import rules_from_config
-from accesslens.operators.star import Star
+from accesslens.operators.star import Star, daily_request_stats
 from accesslens.plans import load as loading
 from accesslens.plans import maintenance, sync
 from accesslens.plans.fetch import HitSource, fetch_logs, table_source
@@ -21,7 +21,7 @@ from accesslens.queries.catalog import all_queries
 from accesslens.reports import recent
 from accesslens.session import build_session
 from accesslens.sources.config import read_config
-from accesslens.sources.database import Database
+from accesslens.sources.database import SHORT_NAMES, Database
 from accesslens.sources.index_client import HttpTransport, IndexClient
 from accesslens.sources.search_index import SearchIndex
 from accesslens.sources.snapshot import Snapshot
@@ -57,6 +57,7 @@ _OPTIONS = {
     "limit": {"type": int, "help": "take only this many requests, oldest first"},
     "chunk-size": {"type": int, "default": sync.CHUNK_SIZE},
     "archive": {"action": "store_true", "help": "move loaded files to the archive folder"},
+    "short-names": {"action": "store_true", "help": "the database calls columns id, name and path"},
     "interval": {"help": "keep running, e.g. '5 minutes'; default: stop when caught up"},
     "before": {"type": date.fromisoformat, "help": "purge requests dated before this day"},
     "drop-resource": {"action": "append", "default": [], "help": "purge this resource's requests"},
@@ -70,6 +71,7 @@ _OPTIONS = {
     "output": {"help": "write the whole result here as Parquet instead of showing it"},
 }
 _FETCH = "config hits web-url ftp-url ca-file today days-back"
+_READ = "store short-names"
 _COMMANDS: dict[Callable, list[str]] = {}
 
 
@@ -95,11 +97,15 @@ def _hit_source(spark: SparkSession, args: Arguments) -> HitSource:
     return SearchIndex(IndexClient(transport)).scan
 
 
+def _database(url: str, args: Arguments) -> Database:
+    variables = {"user": "ACCESSLENS_DB_USER", "password": "ACCESSLENS_DB_PASSWORD"}
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    return Database(url, login, **(SHORT_NAMES if args.short_names else {}))
+
+
 def _source(spark: SparkSession, args: Arguments) -> Store | Star:
     if args.store.startswith("jdbc:"):
-        variables = {"user": "ACCESSLENS_DB_USER", "password": "ACCESSLENS_DB_PASSWORD"}
-        login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-        return Database(args.store, login).read(spark)
+        return _database(args.store, args).read(spark)
     store = Store(spark, args.store)
     if not store.root.exists():
         raise ValueError(f"there is no store at {args.store}")
@@ -111,6 +117,17 @@ def _star(spark: SparkSession, args: Arguments) -> Star:
     return source.read() if isinstance(source, Store) else source
 
 
+def _star_to_copy(spark: SparkSession, args: Arguments) -> Star:
+    source = _source(spark, args)
+    return source.read_settled() if isinstance(source, Store) else source
+
+
+def _other_than(source: str, target: str) -> str:
+    if target.rstrip("/") == source.rstrip("/"):
+        raise ValueError("nothing is changed in place; give another folder as --target")
+    return target
+
+
 @command("store wide")
 def setup(spark: SparkSession, args: Arguments) -> None:
     """Create the store and the wide table, keeping any data."""
@@ -146,14 +163,14 @@ def sync_files(spark: SparkSession, args: Arguments) -> None:
     sync.sync_day(StagingFolder(spark, args.staging), WideTable(spark, args.wide), args.day)
 
 
-@command("store wide now days-back limit")
+@command(f"{_READ} wide now days-back limit")
 def sync_store(spark: SparkSession, args: Arguments) -> None:
     """Add the requests of the last days to the wide table."""
     wide = WideTable(spark, args.wide)
     sync.sync_recent(_source(spark, args), wide, args.now, args.days_back, args.limit)
 
 
-@command("store wide chunk-size")
+@command(f"{_READ} wide chunk-size")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Add all requests to the wide table, resuming an earlier attempt."""
     wide = WideTable(spark, args.wide)
@@ -197,25 +214,31 @@ def stream_sync_store(spark: SparkSession, args: Arguments) -> None:
     ingest.feed_wide_from_store(requests, store.read_settled, wide, run).awaitTermination()
 
 
-@command("store resource start end ontology country endpoint parameters output")
+@command(f"{_READ} resource start end ontology country endpoint parameters output")
 def search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the requests that meet some criteria."""
     criteria = args.start, args.end, args.ontology, args.country, args.endpoint, args.parameters
     return searching.search(_star(spark, args), args.resource, *criteria)
 
 
-@command("store output")
+@command(f"{_READ} output")
 def resources(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the resources."""
     return searching.list_resources(_star(spark, args)).orderBy("place")
 
 
-@command("store output")
+@command(f"{_READ} output")
 def countries(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the countries."""
     return searching.list_countries(_star(spark, args)).orderBy("place")
 
 
+@command(f"{_READ} start end output")
+def daily_stats(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count requests by date, resource, path and country."""
+    return daily_request_stats(searching.filter_dates(_star(spark, args), args.start, args.end))
+
+
 @command("wide today ontology parameter output")
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Sum up the last week, or count an ontology or a parameter value over the last 30 days."""
@@ -227,7 +250,7 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
     return recent.resource_summary(wide, args.today).orderBy("place")
 
 
-@command("store")
+@command(_READ)
 def check(spark: SparkSession, args: Arguments) -> None:
     """Check the store's rules, and fail if one is broken."""
     findings = sorted(check_integrity(_star(spark, args)).where("violations > 0").collect())
@@ -237,17 +260,27 @@ def check(spark: SparkSession, args: Arguments) -> None:
         raise ValueError("the store breaks its rules")
 
 
-@command("store target before drop-resource")
+@command(f"{_READ} target")
+def copy(spark: SparkSession, args: Arguments) -> None:
+    """Copy a store between folders and databases, adding only the ids that the target lacks."""
+    if args.target.startswith("jdbc:"):
+        _database(args.target, args).write(_star_to_copy(spark, args))
+    else:
+        maintenance.copy_star(_star_to_copy(spark, args), Store(spark, args.target).create())
+
+
+@command(f"{_READ} target before drop-resource")
 def purge(spark: SparkSession, args: Arguments) -> None:
     """Write a copy of the store without old requests or those of some resources."""
-    target = Store(spark, args.target)
-    maintenance.purge(_star(spark, args), target, args.before, args.drop_resource)
+    target = Store(spark, _other_than(args.store, args.target))
+    maintenance.purge(_star_to_copy(spark, args), target, args.before, args.drop_resource)
 
 
 @command("wide target")
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Write a copy of the wide table without repeated events, in few large files."""
-    sync.compact(WideTable(spark, args.wide).read(), WideTable(spark, args.target))
+    target = WideTable(spark, _other_than(args.wide, args.target))
+    sync.compact(WideTable(spark, args.wide).read(), target)
 
 
 @command("name data output")

@@ -21,9 +21,10 @@ from accesslens.sources.scratch import checkpoint
 
 def read_folders(root: Location, folders: list[str], schema: StructType) -> DataFrame:
     """Read some, or none, of the folders of the Parquet table at `root`."""
-    reader = root.spark.read.schema(schema)
-    if folders:
-        reader = reader.option("basePath", root.uri)
+    if not folders:
+        nulls = (f"cast(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema)
+        return root.spark.range(0).selectExpr(*nulls).limit(0)
+    reader = root.spark.read.schema(schema).option("basePath", root.uri)
     return reader.parquet(*folders).select(*schema.names)
 
 

@@ -1,11 +1,12 @@
 """The commands, from raw hits to reports."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from accesslens.cli import main
 from accesslens.plans import nightly
+from accesslens.sources.database import embedded_database
 from accesslens.sources.wide_table import WideTable
 from tests.support import put, tree, write_snapshot
 
@@ -77,6 +78,17 @@ def test_the_steps_as_streams(spark, run, tmp_path):
     assert [WideTable(spark, tmp_path / name).read().count() for name in "ab"] == [3, 2]
 
 
+def test_moving_a_store_through_a_database(spark, run):
+    assert run(f"load-history {FETCH} --store {{0}}/store") == 0
+    with embedded_database(spark) as database:
+        assert run(f"copy --store {{0}}/store --target {database.url} --short-names") == 0
+        assert spark.read.jdbc(database.url, "endpoints").columns == ["id", "path", "resource_id"]
+        assert run(f"copy --store {database.url} --short-names --target {{0}}/moved") == 0
+    assert run("daily-stats --store {0}/moved --start 2025-02-28 --output") == [
+        (date(2025, 2, 28), "OLS", path, "Peru", 1) for path in ("/ols4/ontologies/efo", "/ols4/x")
+    ]
+
+
 def test_a_failed_load_stops_the_later_steps(run, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk lost")
@@ -91,6 +103,7 @@ def test_mistakes_give_a_failing_status(run, caplog):
     assert run("fetch --config {0}/absent.yaml --hits {0} --staging {0}/staging") == 1
     assert run("fetch --config {0}/resources.yaml --staging {0}/staging") == 1
     assert run("search --store {0}/absent --resource ALL") == 1
+    assert run("compact --wide {0}/wide --target {0}/wide/") == 1
     assert "resource config not found" in caplog.text and "there is no store" in caplog.text
 
 
