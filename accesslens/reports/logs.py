@@ -51,9 +51,10 @@ def heavy_urls(web: DataFrame, one_in: int = 200) -> DataFrame:
     """
     paths = web.where("url_path IS NOT NULL").select(urls.url_path("url_path").alias("path"))
     summary = paths.stat.freqItems(["path"], 1 / (2 * one_in))
-    at_most_twice_one_in = summary.select(F.explode("path_freqItems").alias("endpoint_path"))
+    # The summary holds at most 2 * one_in paths, however large the log is.
+    candidates = summary.select(F.explode("path_freqItems").alias("endpoint_path"))
     return (
-        paths.join(F.broadcast(at_most_twice_one_in), F.expr("path = endpoint_path"), "left")
+        paths.join(F.broadcast(candidates), F.expr("path = endpoint_path"), "left")
         .groupBy("endpoint_path")
         .agg(F.count("*").alias("hits"))
         .selectExpr("*", "sum(hits) OVER () AS total_hits")
