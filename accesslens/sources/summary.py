@@ -81,7 +81,10 @@ class SummaryTable:
 
     def add(self, rows: DataFrame, measure: str, dates: Collection[date], batch_id: int) -> None:
         """Add the `measure` of a stream's batch to its groups, unless that was done before."""
-        if batch_id <= self._state()["batch_id"]:
+        last_batch = self._state()["batch_id"]
+        if batch_id < last_batch:
+            raise RuntimeError(f"{self.folder} was filled by a stream with another checkpoint")
+        if batch_id == last_batch:
             return
         groups = [name for name in self.schema.names if name != measure]
         both = self.read(dates).unionByName(rows)

@@ -156,6 +156,14 @@ def test_late_requests_split_and_withdraw_silences(star, arrive, work):
     assert watch(1, 121) == []
 
 
+def test_a_summary_refuses_a_stream_that_started_over(spark, work):
+    table = SummaryTable(work, "day date, n bigint", "day")
+    rows = spark.sql(f"SELECT DATE'{DAY}' AS day, 1L AS n")
+    table.add(rows, "n", [DAY], batch_id=5)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        table.add(rows, "n", [DAY], batch_id=0)
+
+
 def test_a_summary_is_unchanged_by_a_failed_write(spark, work):
     table = SummaryTable(work, "day date, n bigint", "day")
     table.replace(spark.sql(f"SELECT DATE'{DAY}' AS day, 1L AS n"))
