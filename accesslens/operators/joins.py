@@ -61,7 +61,9 @@ def _salt_hot_keys(
     joined, never whether. The salt comes from a row's first number, usually its id, and from
     its input partition, which separates identical rows. Neither changes when a task is rerun.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
+    # Equal values of different types hash differently, so both sides hash the common type.
+    common = facts.select(*keys).union(dimension.select(*keys)).dtypes
+    fingerprint = f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, kind in common)})"
     probe = facts.sample(_PROBE_FRACTION, seed=0).selectExpr(f"{fingerprint} AS key")
     hot = ", ".join(f"{key}L" for key in probe.stat.freqItems(["key"], HOT_SHARE).first()[0])
     is_hot = F.expr(f"{fingerprint} IN ({hot})") if hot else F.lit(False)

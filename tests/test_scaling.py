@@ -42,6 +42,13 @@ def test_a_salted_lookup_equals_a_plain_join(no_broadcast, how):
     assert bag(lookup(facts, dimension, "key", how)) == bag(facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "smallint"), ("int", "double")])
+def test_a_salted_lookup_matches_keys_of_different_types(no_broadcast, types):
+    facts = no_broadcast.range(3000).selectExpr(f"{types[0]}(if(id < 2000, 7, id % 50)) AS key")
+    dimension = no_broadcast.range(50).selectExpr(f"{types[1]}(id) AS key")
+    assert lookup(facts, dimension, "key").count() == 3000
+
+
 def test_identical_hot_rows_are_joined_by_many_tasks(no_broadcast):
     facts = no_broadcast.range(0, 90_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) key")
     joined = lookup(facts, no_broadcast.range(90_000).selectExpr("id AS key"), "key")
