@@ -21,7 +21,8 @@ _LISTED = pa.schema(
 )
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+def open_root(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop writes it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -34,7 +35,7 @@ def _exists(system: fs.FileSystem, path: str) -> bool:
 
 def list_files(root_uri: str, batches: Batches) -> Batches:
     """`folder` -> the `file_path`, `size` and `modified_at` of every file below it."""
-    system, root = _open_root(root_uri)
+    system, root = open_root(root_uri)
     for folder in (name for batch in batches for name in batch.column("folder").to_pylist()):
         top = system.get_file_info(f"{root}/{folder}")
         if top.type == fs.FileType.Directory:
@@ -48,7 +49,7 @@ def list_files(root_uri: str, batches: Batches) -> Batches:
 
 def read_files(root_uri: str, batches: Batches) -> Batches:
     """Add the bytes at each `file_path` as `content`, a few megabytes at a time."""
-    system, root = _open_root(root_uri)
+    system, root = open_root(root_uri)
     for batch in batches:
         contents, size = [], 0
         for done, path in enumerate(batch.column("file_path").to_pylist(), 1):
@@ -63,7 +64,7 @@ def read_files(root_uri: str, batches: Batches) -> Batches:
 
 def write_files(root_uri: str, batches: Batches) -> Batches:
     """Write each `file_text` to its `file_path`, unless that exists. A file appears whole."""
-    system, root = _open_root(root_uri)
+    system, root = open_root(root_uri)
     system.create_dir(f"{root}/_drafts")
     for batch in batches:
         for path, text in zip(batch.column("file_path"), batch.column("file_text")):
@@ -85,8 +86,8 @@ def archive_files(root_uri: str, archive_uri: str, batches: Batches) -> Batches:
 
     A file that is gone was moved by an earlier attempt of this task.
     """
-    system, root = _open_root(root_uri)
-    archive = _open_root(archive_uri)[1]
+    system, root = open_root(root_uri)
+    archive = open_root(archive_uri)[1]
     for batch in batches:
         for path in batch.column("file_path").to_pylist():
             source, target = f"{root}/{path}", f"{archive}/{path}"
