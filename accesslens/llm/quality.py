@@ -20,6 +20,7 @@ from accesslens.llm.columns import WORD, stash, text_or_empty, unstash
 BUCKETS = 1 << 16
 MAX_TRUSTED = 2_000_000
 RAW_SHARE = 0.05
+PSEUDO_COUNT = 10
 MIN_SCORE = -0.15
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -45,8 +46,7 @@ def fit_log_ratios(
 
     The raw model counts all `docs` (doc_id, text). The trusted one counts those whose doc_id is
     in `trusted`, or in a hash-random sample of `max_trusted` of them, a bound that lets the ids be
-    broadcast. It leans a little on the raw model, so that no single n-gram condemns a document.
-    Without any trusted text all ratios are 0. Repeated documents count as often as they occur.
+    broadcast. Without any trusted text all ratios are 0. Repeats count as often as they occur.
     """
     ids = trusted.select("doc_id").dropna().distinct()
     sample = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("mark", F.lit(True))
@@ -61,9 +61,19 @@ def fit_log_ratios(
     )
     counts = np.zeros((2, buckets))
     counts[:, totals["bucket"].to_numpy()] = numbers(totals, "raw", "trusted")
-    raw = (counts[0] + 1) / (counts[0].sum() + buckets)
-    prior = buckets + RAW_SHARE * counts[1].sum()
-    return np.log((counts[1] / raw + prior) / (counts[1].sum() + prior))
+    return smoothed_log_ratios(*counts)
+
+
+def smoothed_log_ratios(raw: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+    """The log ratios of two multinomials, from their counts.
+
+    Both are brought to the same total before PSEUDO_COUNT is added, so a bucket too sparse to tell
+    scores about 0; otherwise the rare words of every unlabelled document would count against it.
+    The trusted model also takes RAW_SHARE from the raw one, so that no n-gram alone condemns.
+    """
+    raw = raw * (trusted.sum() / max(raw.sum(), 1))
+    trusted = (1 - RAW_SHARE) * trusted + RAW_SHARE * raw
+    return np.log((trusted + PSEUDO_COUNT) / (raw + PSEUDO_COUNT))
 
 
 def judge_quality(

@@ -38,6 +38,12 @@ def test_junk_goes_and_clean_documents_stay_though_few_were_trusted(spark):
     assert column(kept, "doc_id") == list(range(600))
 
 
+def test_rare_words_do_not_count_against_unlabelled_documents_of_a_small_corpus(spark):
+    texts = [" ".join(f"the word{n}x{i} of rare{n}y{i}" for i in range(40)) for n in range(900)]
+    kept = filter_quality(table(spark, enumerate(texts)), ids(spark, range(300)))
+    assert kept.count() == 900
+
+
 def test_the_model_does_not_depend_on_partitions(spark):
     trusted = ids(spark, range(99))
     fits = [fit_log_ratios(table(spark, CLEAN, partitions=n), trusted) for n in (1, 5)]
