@@ -44,12 +44,17 @@ def lookup(
     return joined.drop("_salt", *theirs.values())
 
 
-def missing_from(held: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The `rows` whose `keys` are not in `held`. A small batch spares a large table the shuffle."""
+def missing_from(
+    held: DataFrame, rows: DataFrame, keys: list[str], repeats: bool = False
+) -> DataFrame:
+    """The `rows` whose `keys` are not in `held`. A small batch spares a large table the shuffle.
+
+    If `held` may have many `repeats` of a key, they are collapsed before the join.
+    """
     held, wanted = held.select(*keys), rows.select(*keys)
     if not fits_broadcast(held) and fits_broadcast(wanted):
         held = held.join(F.broadcast(wanted), keys, "left_semi")
-    return rows.join(held, keys, "left_anti")
+    return rows.join(held.distinct() if repeats else held, keys, "left_anti")
 
 
 def _salt_hot_keys(

@@ -7,7 +7,7 @@ from accesslens.functions.times import DAY
 from accesslens.operators.hits import with_readable_time
 from accesslens.operators.joins import lookup
 from accesslens.operators.routing import route_logs
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, leaves_only_result
 
 PAGE_SIZE = 5_000
 CHUNK_SIZE = 100_000
@@ -53,6 +53,7 @@ def with_position(rows: DataFrame, groups: list[str], order: list[Column]) -> Da
     return shifted.selectExpr(*rows.columns, "_n + _shift AS position", "group_size")
 
 
+@leaves_only_result
 def page_cursors(logs: DataFrame, rules: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Cut each rule's hits into pages, newest first, and name the last hit of each.
 

@@ -13,6 +13,7 @@ from accesslens.functions.times import on_dates
 from accesslens.operators.entries import BAD_FILE
 from accesslens.operators.joins import lookup
 from accesslens.schemas import DAILY_KEY, PARENT_KEY, REQUEST_KEY
+from accesslens.sources.scratch import leaves_only_result
 
 # Reduces the entries of each request to one row: `first_in_files` or `first_in_index`.
 Picker = Callable[[DataFrame], DataFrame]
@@ -67,13 +68,13 @@ class Star:
         return self.where_dated(on_dates("request_date", dates))
 
     def with_resource_name(self, rows: DataFrame) -> DataFrame:
-        """Replace `resource_id` with `resource_name` in rows that are already aggregated."""
-        named = rows.join(self.resources, "resource_id")
+        """Replace `resource_id` with `resource_name`."""
+        named = lookup(rows, self.resources, "resource_id")
         return named.select(*({"resource_id": "resource_name"}.get(c, c) for c in rows.columns))
 
     def with_country_name(self, rows: DataFrame) -> DataFrame:
-        """Replace `country_id` with a nullable `country_name` in aggregated rows."""
-        named = rows.join(self.countries, "country_id", "left")
+        """Replace `country_id` with a nullable `country_name`."""
+        named = lookup(rows, self.countries, "country_id", "left")
         return named.select(*({"country_id": "country_name"}.get(c, c) for c in rows.columns))
 
 
@@ -147,6 +148,7 @@ def resolve_keys(star: Star, sound: DataFrame) -> DataFrame:
     return lookup(keyed, star.endpoints, ["resource_id", "endpoint_path"])
 
 
+@leaves_only_result
 def with_stored_request(star: Star, keyed: DataFrame) -> DataFrame:
     """Add `stored_request_id` to entries with resolved keys; null for those not stored yet."""
     key = ["request_timestamp", "endpoint_id", "resource_id", "request_date"]

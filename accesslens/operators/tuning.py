@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = 32 << 20
+SMALL_INPUT_SETTING = "spark.accesslens.smallInputBytes"
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -16,7 +17,7 @@ def has_small_input(df: DataFrame) -> bool:
     """Whether all that `df` reads is so little that Spark would give it only a task or two."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    return sum(sizes) <= int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

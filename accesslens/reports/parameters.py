@@ -9,7 +9,7 @@ from accesslens.operators.joins import lookup
 from accesslens.operators.ordering import top_per_group
 from accesslens.operators.star import Star
 from accesslens.schemas import PARENT_KEY
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, leaves_only_result
 
 
 def parameter_top_values(star: Star, k: int = 10) -> DataFrame:
@@ -30,6 +30,7 @@ def parameter_stats(star: Star, k: int = 10) -> DataFrame:
     return by_name.agg(top.alias("top_values"))
 
 
+@leaves_only_result
 def frequent_parameter_sets(star: Star, min_requests: int = 5, one_in: int = 100) -> DataFrame:
     """The sets of names, of any size, that a resource's requests often carry together.
 
@@ -69,7 +70,7 @@ def frequent_parameter_sets(star: Star, min_requests: int = 5, one_in: int = 100
         growing = _grow(growing)
         by_set = growing.groupBy("resource_id", "total", "names")
         found.append(scratch.save(by_set.agg(F.sum("weight").alias("requests")).where(often)))
-        growing = lookup(growing, found[-1], ["resource_id", "names"], "left_semi")
+        growing = scratch.save(lookup(growing, found[-1], ["resource_id", "names"], "left_semi"))
 
     return star.with_resource_name(reduce(DataFrame.unionByName, found)).selectExpr(
         "resource_name",

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.sources.filesystem import Location
 
+_made: ContextVar[list["Scratch"] | None] = ContextVar("made", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -37,8 +43,12 @@ class Scratch(Location):
     ever deletes, and only the object that made it can do so.
     """
 
-    def __init__(self, spark: SparkSession, parent: Location | None = None):
-        super().__init__(spark, f"{parent or shared_root(spark)}/accesslens-{uuid.uuid4().hex}")
+    def __init__(
+        self, spark: SparkSession, parent: Location | None = None, prefix: str = "accesslens"
+    ):
+        super().__init__(spark, f"{parent or shared_root(spark)}/{prefix}-{uuid.uuid4().hex}")
+        if parent is None and (made := _made.get()) is not None:
+            made.append(self)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -54,3 +64,32 @@ class Scratch(Location):
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """On leaving, discard every `Scratch` that this thread made in the shared folder meanwhile."""
+    outer = _made.set(made := [])
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for scratch in made:
+            scratch.discard()
+
+
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job save the DataFrame that it returns, and then discard its intermediate tables."""
+
+    @wraps(job)
+    def run(*args: object, **options: object) -> DataFrame:
+        with releasing_scratch():
+            result = job(*args, **options)
+            folder = Scratch(result.sparkSession)
+            saved = folder.save(result)
+            _made.get().remove(folder)
+        if (outer := _made.get()) is not None:
+            outer.append(folder)
+        return saved
+
+    return run
