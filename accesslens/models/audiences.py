@@ -15,11 +15,13 @@ from accesslens.sources.scratch import checkpoint
 Centre = dict[str, float]
 
 _SAME_PROFILE = 1e-12
-_MAX_ITERATIONS = 300
 
 
-def country_usage_clusters(star: Star, k: int = 4) -> DataFrame:
-    """Each country's `cluster_no` and its `distance` from that cluster's mean profile."""
+def country_usage_clusters(star: Star, k: int = 4, max_iterations: int = 300) -> DataFrame:
+    """Each country's `cluster_no` and its `distance` from that cluster's mean profile.
+
+    Clusters that have not settled after `max_iterations` are an error, not a result.
+    """
     profiles = checkpoint(
         star.requests.where("country_id IS NOT NULL")
         .groupBy("country_id", "resource_id")
@@ -36,12 +38,12 @@ def country_usage_clusters(star: Star, k: int = 4) -> DataFrame:
         )
     )
     centres: list[Centre] = []
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         seeded = _fill_up(profiles, centres, k)
         centres = _means(_assign(profiles, seeded))
         if centres == seeded:
-            break
-    return star.with_country_name(_assign(profiles, centres).drop("profile"))
+            return star.with_country_name(_assign(profiles, centres).drop("profile"))
+    raise RuntimeError(f"the clusters did not settle in {max_iterations} iterations")
 
 
 def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:

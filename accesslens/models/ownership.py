@@ -13,15 +13,14 @@ from accesslens.operators.hits import with_url_parts
 from accesslens.operators.joins import lookup
 from accesslens.operators.routing import unrouted_logs
 from accesslens.operators.star import Star
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, leaves_only_result
 
-_PREFIX_DEPTH = 4
 _DEPTH_GAIN = 4.0
-_PRIOR_WEIGHT = 0.25
-# Votes are whole numbers of millionths, so their sums do not depend on the order of rows.
-_VOTE_UNITS = 1_000_000
+# Votes are whole numbers of tiny units, so their sums do not depend on the order of rows.
+_VOTE_UNITS = 10**12
 
 
+@leaves_only_result
 def suggest_resources(web_logs: DataFrame, rules: DataFrame, star: Star) -> DataFrame:
     """One suggestion, with a `confidence` from 0 to 1, per path that no rule catches.
 
@@ -35,8 +34,11 @@ def suggest_resources(web_logs: DataFrame, rules: DataFrame, star: Star) -> Data
     votes = scratch.save(_learn_votes(endpoints.join(paths, "endpoint_path", "left_anti")))
 
     shaped = paths.withColumn("shape", _shape())
-    suggestions = (
+    # Weights are relative to a shape's deepest known prefix, so no depth can overflow them.
+    weight = F.pow(_DEPTH_GAIN, F.col("depth") - F.max("depth").over(Window.partitionBy("shape")))
+    suggestions = scratch.save(
         lookup(_with_clues(shaped.select("shape").distinct()), votes, "clue")
+        .withColumn("votes", F.ceil(_VOTE_UNITS * weight * F.col("share")))
         .groupBy("shape", "resource_name")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("shape")
@@ -52,8 +54,8 @@ def suggest_resources(web_logs: DataFrame, rules: DataFrame, star: Star) -> Data
     )
     any_resource = star.resources.agg(F.min("resource_name")).scalar()
     return (
-        shaped.join(stored, "endpoint_path", "left")
-        .join(suggestions, "shape", "left")
+        lookup(shaped, suggestions, "shape", "left")
+        .join(stored, "endpoint_path", "left")
         .select(
             "endpoint_path",
             "hits",
@@ -70,26 +72,27 @@ def _shape() -> Column:
 
 
 def _with_clues(shapes: DataFrame) -> DataFrame:
-    """One row per shape and `clue`, with its `weight`. The clue '' is shared by all shapes."""
-    clues = f"""
+    """One row per shape and hashed `clue`: a prefix of any `depth`, or a word at depth 0.
+
+    All shapes also share one clue at depth -1, which favours the resources with many paths.
+    """
+    clues = """
         concat(
-            array(struct('' AS clue, {_PRIOR_WEIGHT}D AS weight)),
-            transform(words, word -> struct(word AS clue, 1D AS weight)),
-            transform(slice(pieces, 1, {_PREFIX_DEPTH}), (piece, i) -> struct(
-                concat('/', array_join(slice(pieces, 1, i + 1), '/')) AS clue,
-                pow({_DEPTH_GAIN}, i + 1) AS weight)))
+            array(struct(0L AS clue, -1 AS depth)),
+            transform(words, word -> struct(xxhash64(word) AS clue, 0 AS depth)),
+            transform(pieces, (piece, i) -> struct(
+                xxhash64(i, slice(pieces, 1, i + 1)) AS clue, i + 1 AS depth)))
     """
     split = shapes.withColumns({"words": urls.tokens("shape"), "pieces": urls.segments("shape")})
     return split.selectExpr(*shapes.columns, f"inline({clues})")
 
 
 def _learn_votes(endpoints: DataFrame) -> DataFrame:
-    """Split each clue's weight among resources. The added 1 weakens clues that few paths have."""
+    """Each resource's `share` of a clue. The added 1 weakens clues that few paths have."""
     paths_with_clue = F.sum("count").over(Window.partitionBy("clue"))
-    votes = F.ceil(_VOTE_UNITS * F.col("weight") * F.col("count") / (paths_with_clue + 1))
     return (
         _with_clues(endpoints.groupBy(_shape(), "resource_name").count())
-        .groupBy("clue", "weight", "resource_name")
+        .groupBy("clue", "resource_name")
         .agg(F.sum("count").alias("count"))
-        .select("clue", "resource_name", votes.alias("votes"))
+        .select("clue", "resource_name", (F.col("count") / (paths_with_clue + 1)).alias("share"))
     )

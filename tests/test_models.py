@@ -11,7 +11,7 @@ from accesslens.models.forecast import daily_traffic_forecast
 from accesslens.models.gaps import gap_day_estimates
 from accesslens.queries import estimates
 from accesslens.sources.snapshot import Snapshot
-from tests.support import bag, records
+from tests.support import bag, records, write_snapshot
 
 START = datetime(2025, 1, 1)
 
@@ -62,6 +62,24 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(snapshot):
     assert max(a.distance, b.distance, c.distance) < 1e-12
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, folders):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        country_usage_clusters(Snapshot(spark, folders["sf0.001"]), max_iterations=1)
+
+
+def test_the_longest_known_prefix_decides_at_any_depth(spark, tmp_path):
+    shared = "/a" * 700
+    paths = [(f"{shared}/x/y/old", 2), (f"{shared}/y/x/one", 1), (f"{shared}/y/x/two", 1)]
+    folder = write_snapshot(
+        tmp_path,
+        resources=[(1, "LARGE"), (2, "SMALL")],
+        endpoints=[(n, *path) for n, path in enumerate(paths)],
+        web_hits=[(1, "2025-01-01", "h", f"{shared}/x/y/new", None, START)],
+    )
+    suggestion = estimates.suggest_resource_for_unrouted(spark, folder).first()
+    assert suggestion.suggested_resource == "SMALL"
+
+
 def test_clusters_do_not_depend_on_partitioning(spark, folders):
     star = Snapshot(spark, folders["sf0.001"])
     shuffled = star.replace(requests=star.requests.repartition(7))
