@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.arrays import first_value_map
 
+# What separates the tokens of a lower-cased text: by default, or with `_` counted as a letter.
+PLAIN_SEPARATOR = "[^a-z0-9]+"
+KEEP_UNDERSCORE = "[^a-z0-9_]+"
+
 
 @dataclass(frozen=True)
 class OntologyNaming:
-    """The resource that serves ontologies, and the two ways in which its URLs name one."""
+    """The resource that serves ontologies, and the two ways in which its URLs name one.
+
+    `separator` is the pattern at which paths and ontology names are cut into tokens.
+    """
 
     resource: str = "OLS"
     parameter: str = "ontologyId"
     path_pattern: str = "/ols4/ontologies/([^/?]+)"
+    separator: str = PLAIN_SEPARATOR
 
     def in_path(self, url: Column | str) -> Column:
         """The ontology whose pages a URL belongs to; '' if there is none."""
@@ -76,9 +84,9 @@ def join_segments(pieces: Column | str) -> Column:
     return F.concat(F.lit("/"), F.array_join(pieces, "/"))
 
 
-def tokens(text: Column | str) -> Column:
-    """The distinct runs of a-z and 0-9 in a text, after lower-casing."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
+def tokens(text: Column | str, separator: str = PLAIN_SEPARATOR) -> Column:
+    """The distinct non-empty pieces of a lower-cased text between matches of `separator`."""
+    return F.array_distinct(F.array_remove(F.split(F.lower(text), separator), ""))
 
 
 def literal_start(pattern: Column | str) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import urls
 from accesslens.functions.arrays import contains_all
-from accesslens.functions.urls import NAMING, OntologyNaming
+from accesslens.functions.urls import NAMING, PLAIN_SEPARATOR, OntologyNaming
 from accesslens.operators.joins import lookup
 from accesslens.operators.star import Star
 from accesslens.schemas import PARENT_KEY
+from accesslens.sources.scratch import leaves_only_result
 
 ALL = "ALL"
 
@@ -69,14 +70,14 @@ def filter_endpoint(star: Star, prefix: str | None) -> Star:
     return _filter_paths(star, _path_starts(prefix)) if prefix else star
 
 
-def path_names(term: str) -> Column:
+def path_names(term: str, separator: str = PLAIN_SEPARATOR) -> Column:
     """Whether `endpoint_path` holds all tokens of `term`, which must have at least one."""
-    return contains_all(urls.tokens("endpoint_path"), urls.tokens(F.lit(term)))
+    return contains_all(*(urls.tokens(text, separator) for text in ("endpoint_path", F.lit(term))))
 
 
-def filter_path_token(star: Star, term: str) -> Star:
+def filter_path_token(star: Star, term: str, separator: str = PLAIN_SEPARATOR) -> Star:
     """Keep paths that hold all tokens of `term`: `efo` matches `/efo/` and `EFO_1`, not `efo2`."""
-    return _filter_paths(star, path_names(term))
+    return _filter_paths(star, path_names(term, separator))
 
 
 def _carrying(star: Star, pairs: Mapping[str, str]) -> DataFrame:
@@ -111,7 +112,7 @@ def _with_parameter_flag(star: Star, ontology_id: str, naming: OntologyNaming) -
 
 def ontology_requests(star: Star, ontology_id: str, naming: OntologyNaming = NAMING) -> DataFrame:
     """The requests that name an ontology, once each, flagged `in_path` and `in_parameter`."""
-    paths = star.paths.withColumn("in_path", path_names(ontology_id))
+    paths = star.paths.withColumn("in_path", path_names(ontology_id, naming.separator))
     return (
         lookup(_with_parameter_flag(star, ontology_id, naming), paths, "endpoint_id")
         .where("in_path OR in_parameter")
@@ -129,7 +130,8 @@ def count_ontology_usage(
 ) -> DataFrame:
     """Count the requests that name an ontology in their path or as a parameter."""
     flagged = _with_parameter_flag(star, ontology_id, naming)
-    paths = star.endpoints.where(path_names(ontology_id)).selectExpr("endpoint_id", "true in_path")
+    naming_it = star.endpoints.where(path_names(ontology_id, naming.separator))
+    paths = naming_it.selectExpr("endpoint_id", "true AS in_path")
     matching = (
         flagged.groupBy("endpoint_id", "in_parameter")
         .count()
@@ -189,6 +191,7 @@ def _read_pairs(parameters: Mapping[str, str] | str | None) -> Mapping[str, str]
     return pairs
 
 
+@leaves_only_result
 def list_requests(star: Star) -> DataFrame:
     """The requests that some filters left, with their time, resource and path."""
     requests = star.requests.select("request_id", "request_timestamp", "resource_id", "endpoint_id")

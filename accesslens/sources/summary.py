@@ -1,7 +1,6 @@
-"""Aggregate tables whose rows change, rewritten one date at a time."""
+"""Aggregate tables whose rows change, one date at a time."""
 
 import json
-import uuid
 from collections.abc import Collection
 from datetime import date
 
@@ -11,21 +10,28 @@ from pyspark.sql.types import StructType
 
 from accesslens.operators.layout import by_date
 from accesslens.sources.filesystem import Location
+from accesslens.sources.scratch import Scratch
 from accesslens.sources.table import read_folders
 
+MAX_PIECES = 48
+
 
 class SummaryTable:
-    """Parquet folders by date, plus a small JSON file that says which folder is current for each.
+    """Parquet folders by date, plus a small JSON file that says which are current for each.
 
-    Changed dates go to a new folder and become current together when the next JSON file
+    Changes go to a new *revision* folder and become current together when the next JSON file
     appears. Nothing is overwritten, so a stop at any point leaves the previous state readable.
+    With `expire`, the revisions that this object wrote are removed once they are superseded,
+    which can fail a reader that is still busy with them.
     """
 
-    def __init__(self, folder: Location, schema: str, date_column: str):
+    def __init__(self, folder: Location, schema: str, date_column: str, expire: bool = False):
         self.spark = folder.spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.date_column = date_column
+        self.expire = expire
+        self._expiring: dict[str, Scratch] = {}
 
     def _state(self) -> dict:
         # The hint spares listing all versions. It may lag behind, so later ones are looked for.
@@ -33,44 +39,33 @@ class SummaryTable:
         version = int(hint.read_text() or 0) if hint.exists() else 0
         while (self.folder / f"_versions/{version + 1}").exists():
             version += 1
-        if not version:
-            return {"version": 0, "batch_id": -1, "dates": {}}
-        return json.loads((self.folder / f"_versions/{version}").read_text())
+        state = {"version": 0, "batch_id": -1, "dates": {}, "additions": {}, "measure": None}
+        if version:
+            state |= json.loads((self.folder / f"_versions/{version}").read_text())
+        return state
+
+    def current_folders(self) -> dict[str, tuple[str, ...]]:
+        """The folders whose rows add up to each date. Any other is superseded and may expire."""
+        return self._folders(self._state())
 
-    def current_folders(self) -> dict[str, str]:
-        """The folder that holds each date. Any other date folder is superseded and may expire."""
+    def _folders(self, state: dict) -> dict[str, tuple[str, ...]]:
         return {
-            day: f"{self.folder}/{revision}/{self.date_column}={day}"
-            for day, revision in self._state()["dates"].items()
+            day: tuple(f"{self.folder}/{name}/{self.date_column}={day}" for name in revisions)
+            for day, revisions in _pieces(state).items()
         }
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all dates or of the given ones."""
-        current = self.current_folders()
-        wanted = current if dates is None else map(str, dates)
-        folders = [current[day] for day in wanted if day in current]
-        return read_folders(self.folder, folders, self.schema)
+        current = self._folders(state := self._state())
+        wanted = current.keys() if dates is None else current.keys() & set(map(str, dates))
+        folders = [folder for day in sorted(wanted) for folder in current[day]]
+        rows = read_folders(self.folder, folders, self.schema)
+        return rows if len(folders) == len(wanted) else self._summed(rows, state["measure"])
 
-    def replace(
-        self, rows: DataFrame, dates: Collection[date] | None = None, batch_id: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Make `rows` the content of the given dates, or of the whole table."""
         state = self._state()
-        revision = f"revision=r{state['version'] + 1}-{uuid.uuid4().hex[:8]}"
-        target = self.folder / revision
-        laid_out = by_date(rows.select(*self.schema.names), self.date_column)
-        laid_out.write.partitionBy(self.date_column).parquet(target.uri)
-
-        replaced = set(state["dates"] if dates is None else map(str, dates))
-        kept = {day: held for day, held in state["dates"].items() if day not in replaced}
-        fresh = {name.partition("=")[2]: revision for name in target.names() if "=" in name}
-        state = {
-            "version": state["version"] + 1,
-            "batch_id": state["batch_id"] if batch_id is None else batch_id,
-            "dates": kept | fresh,
-        }
-        (self.folder / f"_versions/{state['version']}").publish(json.dumps(state))
-        (self.folder / "_versions/hint").write(str(state["version"]))
+        self._commit(state, rows, state["dates"] if dates is None else dates)
 
     def upsert(self, rows: DataFrame, measure: str, dates: Collection[date]) -> None:
         """Set `measure` for the groups in `rows`, which lie on `dates`. Other groups stay."""
@@ -79,13 +74,53 @@ class SummaryTable:
         both = held.unionByName(rows.select(*self.schema.names, F.lit(True).alias("is_new")))
         self.replace(both.groupBy(*groups).agg(F.max_by(measure, "is_new").alias(measure)), dates)
 
-    def add(self, rows: DataFrame, measure: str, dates: Collection[date], batch_id: int) -> None:
-        """Add the `measure` of a stream's batch to its groups, unless that was done before."""
-        last_batch = self._state()["batch_id"]
-        if batch_id < last_batch:
+    def add(
+        self, rows: DataFrame, measure: str, batch_id: int, max_pieces: int = MAX_PIECES
+    ) -> None:
+        """Add the `measure` of a stream's batch to its groups, unless that was done before.
+
+        `rows` has each group once and is written as it is, so a batch costs what it holds. Only a
+        date that has gathered `max_pieces` such additions is folded into one.
+        """
+        state = self._state()
+        if batch_id < state["batch_id"]:
             raise RuntimeError(f"{self.folder} was filled by a stream with another checkpoint")
-        if batch_id == last_batch:
+        if batch_id == state["batch_id"]:
             return
-        groups = [name for name in self.schema.names if name != measure]
-        both = self.read(dates).unionByName(rows)
-        self.replace(both.groupBy(*groups).agg(F.sum(measure).alias(measure)), dates, batch_id)
+        if full := [day for day, held in _pieces(state).items() if len(held) >= max_pieces]:
+            rows = self._summed(self.read(full).unionByName(rows), measure)
+        self._commit(state | {"batch_id": batch_id, "measure": measure}, rows, full)
+
+    def _summed(self, rows: DataFrame, measure: str) -> DataFrame:
+        groups = rows.groupBy(*(name for name in self.schema.names if name != measure))
+        return groups.agg(F.sum(measure).alias(measure)).select(*self.schema.names)
+
+    def _commit(self, state: dict, rows: DataFrame, replaced: Collection[date | str]) -> None:
+        """Write `rows` in place of the `replaced` dates, and as additions to any others."""
+        version = state["version"] + 1
+        target = Scratch(self.spark, self.folder, f"revision=r{version}")
+        revision = target.uri.rpartition("/")[2]
+        laid_out = by_date(rows.select(*self.schema.names), self.date_column)
+        laid_out.write.partitionBy(self.date_column).parquet(target.uri)
+
+        pieces = _pieces(state)
+        for day in replaced:
+            pieces.pop(str(day), None)
+        for name in (name for name in target.names() if "=" in name):
+            pieces.setdefault(name.partition("=")[2], []).append(revision)
+        state = state | {
+            "version": version,
+            "dates": {day: held[0] for day, held in pieces.items()},
+            "additions": {day: held[1:] for day, held in pieces.items() if held[1:]},
+        }
+        (self.folder / f"_versions/{version}").publish(json.dumps(state))
+        (self.folder / "_versions/hint").write(str(version))
+        if self.expire:
+            self._expiring[revision] = target
+            for name in set(self._expiring).difference(*pieces.values()):
+                self._expiring.pop(name).discard()
+
+
+def _pieces(state: dict) -> dict[str, list[str]]:
+    """Each date's first revision, followed by its additions."""
+    return {day: [first, *state["additions"].get(day, [])] for day, first in state["dates"].items()}

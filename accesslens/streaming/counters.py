@@ -2,12 +2,12 @@
 
 Nothing is dropped for lateness, so there is no watermark to bound a state store. Whatever
 grows with the traffic is therefore kept in tables by date, and a batch reads only its dates.
+Counts per hour or day are so few that their tables are partitioned by month.
 """
 
-from collections.abc import Callable, Iterable
-from datetime import date
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,11 +27,6 @@ from accesslens.sources.table import Table
 from accesslens.streaming.runner import Run
 
 
-def _months(dates: Iterable[date]) -> set[date]:
-    """Counts per hour or day are so few that their tables are partitioned by month."""
-    return {day.replace(day=1) for day in dates}
-
-
 def count_daily_requests(
     requests: DataFrame, current_star: Callable[[], Star], table: SummaryTable, run: Run
 ) -> StreamingQuery:
@@ -39,7 +34,7 @@ def count_daily_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = daily_request_stats(current_star().replace(requests=batch))
-        table.add(counts, "request_count", day_sizes(batch), batch_id)
+        table.add(counts, "request_count", batch_id)
 
     return run.start(requests, handle)
 
@@ -88,14 +83,14 @@ class HourlyHits:
             F.timestamp_seconds(time_slot("request_timestamp", HOUR) * HOUR).alias("hour_start"),
             F.trunc("utc_day", "month").alias("month"),
         ).agg(F.count("*").alias("hits"))
-        self._counts.add(counted, "hits", _months(dates), batch_id)
+        self._counts.add(counted, "hits", batch_id)
 
 
 class OntologyUsage:
     """Requests per day that name one ontology.
 
     A request and its parameters may arrive in either order and any time apart. Each is noted
-    as evidence, and the days that a batch touches are counted again from their evidence.
+    as evidence, and a batch adds the requests whose evidence it completes.
     """
 
     def __init__(self, folder: Location, ontology_id: str, naming: OntologyNaming = NAMING):
@@ -106,8 +101,9 @@ class OntologyUsage:
         )
         self._evidence = Table(
             folder / "evidence",
-            "request_id bigint, request_date date, arrived boolean, named boolean",
+            "request_id bigint, request_date date, arrived boolean, named boolean, batch_id bigint",
             date_column="request_date",
+            sort_by=["request_id"],
         )
 
     def counts(self) -> DataFrame:
@@ -129,26 +125,36 @@ class OntologyUsage:
         both = requests.withColumn("arrived", F.lit(True)).unionByName(
             mentions.selectExpr(*PARENT_KEY, "false AS arrived"), allowMissingColumns=True
         )
-        return run.start(both, lambda batch, _: self._add(batch, current_star()))
+        return run.start(both, lambda batch, batch_id: self._add(batch, batch_id, current_star()))
 
-    def _add(self, batch: DataFrame, star: Star) -> None:
+    def _add(self, batch: DataFrame, batch_id: int, star: Star) -> None:
         requests = filter_resource(star.replace(requests=batch), self.naming.resource).requests
-        paths = star.endpoints.where(path_names(self.ontology_id))
+        paths = star.endpoints.where(path_names(self.ontology_id, self.naming.separator))
         flags = paths.selectExpr("endpoint_id", "true AS named")
         evidence = lookup(requests, flags, "endpoint_id", "left").unionByName(
             batch.where("NOT arrived").withColumn("named", F.lit(True))
         )
         dates = day_sizes(batch)
-        self._evidence.append(evidence, dates)
-        matching = (
-            self._evidence.read(dates)
-            .groupBy(*PARENT_KEY)
-            .agg((F.bool_or("arrived") & F.bool_or("named")).alias("matches"))
-            .where("matches")
-        )
-        by_day = matching.groupBy("request_date", F.trunc("request_date", "month").alias("month"))
-        counted = by_day.agg(F.count("*").alias("matching_requests"))
-        self._counts.upsert(counted, "matching_requests", _months(dates))
+        self._evidence.append(evidence.withColumn("batch_id", F.lit(batch_id).cast("long")), dates)
+        noted, is_earlier = self._evidence.read(dates), F.expr(f"nvl(batch_id, -1) < {batch_id:d}")
+        touched = noted.where(F.col("batch_id") == batch_id).select(*PARENT_KEY)
+        with Scratch(noted.sparkSession) as scratch:
+            # Saved, so that a small batch is known as such and spares the days a shuffle.
+            completed = (
+                lookup(noted, scratch.save(touched), PARENT_KEY, "left_semi")
+                .groupBy(*PARENT_KEY)
+                .agg((_is_complete(F.lit(True)) & ~_is_complete(is_earlier)).alias("is_new"))
+                .where("is_new")
+                .groupBy("request_date", F.trunc("request_date", "month").alias("month"))
+                .agg(F.count("*").alias("matching_requests"))
+            )
+            self._counts.add(completed, "matching_requests", batch_id)
+
+
+def _is_complete(counts: Column) -> Column:
+    """Whether the evidence that `counts` shows both a request and that it names the ontology."""
+    arrived, named = (F.count_if(counts & F.col(fact)) > 0 for fact in ("arrived", "named"))
+    return arrived & named
 
 
 class Silences:
