@@ -68,3 +68,15 @@ def on_dates(column: str, dates: Iterable[date]) -> Column:
     """Whether a date column holds one of `dates`, as a predicate that prunes partitions."""
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(dates))
     return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
+def within_spans(column: str, spans: Iterable[tuple[date | None, date | None]]) -> Column:
+    """Whether a date column lies in any of the inclusive `spans`, whose ends may be open."""
+    merged: list[list[date]] = []
+    for start, end in sorted((start or date.min, end or date.max) for start, end in spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        elif start <= end:
+            merged.append([start, end])
+    tests = [f"`{column}` BETWEEN DATE'{start}' AND DATE'{end}'" for start, end in merged]
+    return F.expr(" OR ".join(tests) or "false")

@@ -2,7 +2,7 @@
 
 Each endpoint is tagged with the path criteria that it meets, and each request with the wanted
 parameter pairs that it carries. Requests alike in tags, resource, date and country are counted
-together, and only those counts are compared with the searches.
+together, and only those counts are joined with the searches, on equal keys.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from accesslens.functions import urls
 from accesslens.functions.arrays import contains_all, first_value_map
 from accesslens.functions.json_text import json_string_pairs
+from accesslens.functions.times import within_spans
 from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.joins import lookup
 from accesslens.operators.search import ALL
 from accesslens.operators.star import Star
 from accesslens.schemas import PARENT_KEY
-from accesslens.sources.scratch import Scratch
+from accesslens.session import run_together
+from accesslens.sources.scratch import Scratch, leaves_only_result
 
 # A pattern is tried only on paths that share its literal start, cut to one of these lengths.
-_ANCHOR_LENGTHS = [0, 4, 8, 16, 32]
+_ANCHOR_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
+_JOIN_KEY = ["scope", "country", "hook"]
+_MAX_LISTED = 500
 
 
+@leaves_only_result
 def answer_searches(star: Star, searches: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
     """Add `resource`, `status` and `matching_requests` to searches with a unique `search_id`.
 
@@ -29,25 +34,26 @@ def answer_searches(star: Star, searches: DataFrame, naming: OntologyNaming = NA
     null count, `invalid`; an invalid search does not disturb the others.
     """
     criteria = Scratch(searches.sparkSession).save(_criteria(searches, naming))
-    valid = criteria.where("valid").select("search_id", "asks.*")
+    questions = criteria.where("valid").select("question", "asks.*").distinct()
     fits = F.expr(
         """
         (start_date IS NULL OR request_date >= start_date)
         AND (end_date IS NULL OR request_date <= end_date)
-        AND (country IS NULL OR country = country_name)
         AND if(
             ontology IS NULL,
-            (pattern IS NULL OR array_contains(patterns, pattern))
-                AND (size(pairs) = 0 OR size(array_except(pairs, carried)) = 0),
+            size(pairs) = 0 OR size(array_except(pairs, carried)) = 0,
             array_contains(ontologies, ontology) OR arrays_overlap(pairs, carried)
         )
         """
     )
-    scoped = _tagged_counts(star, valid).selectExpr(
-        "*", "explode(array('all', concat('only ', resource_name))) AS scope"
-    )
-    totals = lookup(scoped, valid, "scope", condition=fits).groupBy("search_id")
-    return criteria.join(totals.agg(F.sum("count").alias("total")), "search_id", "left").selectExpr(
+    hook = """
+        CASE WHEN ontology IS NOT NULL THEN 'ontology'
+            ELSE coalesce('path ' || pattern, 'pair ' || get(pairs, 0), '') END
+    """
+    counts = _under_join_keys(_tagged_counts(_pruned(star, criteria), questions, naming))
+    keyed = questions.withColumn("hook", F.expr(hook))
+    totals = lookup(counts, keyed, _JOIN_KEY, condition=fits).groupBy("question")
+    return criteria.join(totals.agg(F.sum("count").alias("total")), "question", "left").selectExpr(
         *searches.columns,
         "resource",
         "CASE WHEN NOT valid THEN 'invalid' WHEN total > 0 THEN 'ok' ELSE 'no_match' END AS status",
@@ -55,12 +61,63 @@ def answer_searches(star: Star, searches: DataFrame, naming: OntologyNaming = NA
     )
 
 
+def _pruned(star: Star, criteria: DataFrame) -> Star:
+    """The star without the dates, resources and parameter names that no search asks about.
+
+    These filters reach the scans. One that would list over _MAX_LISTED values is left out.
+    """
+    valid = criteria.where("valid").select("resource", "asks.*")
+    with_ids = valid.join(star.resources, F.expr("resource = resource_name"), "left")
+    asked = [
+        valid.select("start_date", "end_date"),
+        with_ids.select(F.col("resource") == ALL, "resource_id"),
+        valid.select(F.explode("names")),
+    ]
+    spans, resources, names = run_together(
+        criteria.sparkSession, *(rows.distinct().limit(_MAX_LISTED + 1).collect for rows in asked)
+    )
+    if len(spans) <= _MAX_LISTED:
+        star = star.where_dated(within_spans("request_date", spans))
+    if len(resources) <= _MAX_LISTED and not any(is_all for is_all, _ in resources):
+        ids = [row.resource_id for row in resources if row.resource_id is not None]
+        star = star.replace(requests=star.requests.where(F.col("resource_id").isin(ids)))
+    if len(names) <= _MAX_LISTED:
+        is_wanted = F.col("param_name").isin([name for (name,) in names])
+        star = star.replace(request_params=star.request_params.where(is_wanted))
+    return star
+
+
+def _under_join_keys(counts: DataFrame) -> DataFrame:
+    """Each count under every resource `scope`, `country` and `hook` that a search can reach it by.
+
+    A search's hook is its first path or parameter criterion. Searches without one need no tags,
+    so they meet a single row per day.
+    """
+    hooks = """
+        concat(
+            if(size(ontologies) > 0 OR carried IS NOT NULL, array('', 'ontology'), array('')),
+            transform(nvl(patterns, array()), pattern -> 'path ' || pattern),
+            transform(nvl(carried, array()), pair -> 'pair ' || pair))
+    """
+    tags = (F.expr(f"if(hook = '', NULL, {name}) AS {name}") for name in ("ontologies", "carried"))
+    return (
+        counts.selectExpr("*", "explode(array('all', 'only ' || resource_name)) AS scope")
+        .selectExpr("*", "explode(array_compact(array('all', 'only ' || country_name))) AS country")
+        .selectExpr("*", f"explode({hooks}) AS hook")
+        .groupBy(*_JOIN_KEY, "request_date", *tags)
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def _pair_tag(name: Column, value: Column) -> Column:
     return F.concat(F.length(name), F.lit(":"), name, value)
 
 
 def _criteria(searches: DataFrame, naming: OntologyNaming) -> DataFrame:
-    """Add the `resource` label, whether the search is `valid`, and what it `asks`."""
+    """Add the `resource` label, whether the search is `valid`, and what it `asks`.
+
+    `question` is the latter as text. Searches that share it are answered together.
+    """
 
     def given(name: str) -> Column:
         return F.expr(f"nullif({name}, '')")
@@ -77,19 +134,21 @@ def _criteria(searches: DataFrame, naming: OntologyNaming) -> DataFrame:
         F.expr(f"if(resource = '{ALL}', 'all', concat('only ', resource)) AS scope"),
         "start_date",
         "end_date",
-        F.when(F.upper("country") != ALL, given("country")).alias("country"),
+        F.expr(f"if(upper(country) NOT IN ('', '{ALL}'), 'only ' || country, 'all') AS country"),
         ontology.alias("ontology"),
         F.when(ontology.isNull(), urls.prefix_pattern(given("endpoint"))).alias("pattern"),
         F.map_values(F.transform_values(pairs, _pair_tag)).alias("pairs"),
+        F.map_keys(pairs).alias("names"),
     )
     return (
         searches.withColumn("resource", F.coalesce(resource, "resource_name"))
+        .withColumn("question", F.to_json(asks))
         .withColumn("asks", asks)
         .withColumn("valid", given("resource_name").isNotNull() & F.col("asks.pairs").isNotNull())
     )
 
 
-def _tagged_counts(star: Star, valid: DataFrame) -> DataFrame:
+def _tagged_counts(star: Star, valid: DataFrame, naming: OntologyNaming) -> DataFrame:
     """Requests counted by resource, date, country, path criteria met and wanted pairs carried."""
     wanted = valid.select(F.explode("pairs").alias("pair"))
     pair = _pair_tag(F.col("param_name"), F.col("param_value")).alias("pair")
@@ -103,14 +162,14 @@ def _tagged_counts(star: Star, valid: DataFrame) -> DataFrame:
         star.requests.join(carried, PARENT_KEY, "left")
         .groupBy(*alike, "endpoint_id")
         .count()
-        .join(_endpoint_tags(star.paths, valid), "endpoint_id", "left")
+        .join(_endpoint_tags(star.paths, valid, naming.separator), "endpoint_id", "left")
         .groupBy(*alike, "patterns", "ontologies")
         .agg(F.sum("count").alias("count"))
     )
     return star.with_country_name(star.with_resource_name(counted))
 
 
-def _endpoint_tags(paths: DataFrame, valid: DataFrame) -> DataFrame:
+def _endpoint_tags(paths: DataFrame, valid: DataFrame, separator: str) -> DataFrame:
     """The searched `patterns` that each endpoint matches and the `ontologies` that it names."""
     lengths = F.lit(_ANCHOR_LENGTHS)
     start = urls.literal_start("pattern")
@@ -126,10 +185,10 @@ def _endpoint_tags(paths: DataFrame, valid: DataFrame) -> DataFrame:
 
     ontologies = valid.where("ontology IS NOT NULL").select("ontology").distinct()
     mentioning = lookup(
-        paths.withColumn("tokens", urls.tokens("endpoint_path")).selectExpr(
+        paths.withColumn("tokens", urls.tokens("endpoint_path", separator)).selectExpr(
             "endpoint_id", "tokens", "explode_outer(tokens) AS anchor"
         ),
-        ontologies.withColumn("wanted", urls.tokens("ontology")).selectExpr(
+        ontologies.withColumn("wanted", urls.tokens("ontology", separator)).selectExpr(
             "*", "get(wanted, 0) AS anchor"
         ),
         "anchor",

@@ -3,9 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from accesslens.functions.urls import KEEP_UNDERSCORE, PLAIN_SEPARATOR
 from accesslens.operators import search, search_batch
-from accesslens.reports import ontologies
+from accesslens.reports import ontologies, paths
+from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
 
 
@@ -69,3 +72,18 @@ def answer_form_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every search typed into the web form, after the form's clean-up."""
     data = Snapshot(spark, data_dir)
     return search_batch.answer_forms(data, data.table("form_searches"))
+
+
+def endpoint_search_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each endpoint's tokens under two separators, and count what every token finds."""
+    data = Snapshot(spark, data_dir)
+    plain, joined = (
+        paths.endpoint_tokens(data, separator).withColumn("token_rule", F.lit(name))
+        for name, separator in (("plain", PLAIN_SEPARATOR), ("keep_underscore", KEEP_UNDERSCORE))
+    )
+    return paths.token_traffic(data, Scratch(spark).save(plain.union(joined)), "token_rule")
+
+
+def ontology_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ontology terms that requests name, ranked within their ontology."""
+    return ontologies.ontology_term_usage(Snapshot(spark, data_dir))

@@ -136,3 +136,31 @@ searches AS (
 SELECT search_id AS form_id, ontology_id AS sent_ontology, endpoint AS sent_endpoint,
     parameters AS sent_parameters, resource, status, matching_requests
 FROM answers"""
+
+ENDPOINT_SEARCH_TOKENS = """
+WITH rules(token_rule, run) AS (VALUES ('plain', '[a-z0-9]+'), ('keep_underscore', '[a-z0-9_]+')),
+held AS (
+    SELECT DISTINCT token_rule, resource_name, endpoint_id,
+        unnest(regexp_extract_all(lower(endpoint_path), run)) AS token
+    FROM endpoints JOIN resources USING (resource_id), rules)
+SELECT token_rule, resource_name, token, count(DISTINCT endpoint_id) AS endpoints,
+    count(request_id) AS requests
+FROM held LEFT JOIN requests USING (endpoint_id) GROUP BY ALL"""
+
+ONTOLOGY_TERM_USAGE = """
+WITH texts AS (
+    SELECT request_id, endpoint_path AS text FROM requests JOIN endpoints USING (endpoint_id)
+    UNION ALL SELECT request_id, param_value FROM request_params),
+runs AS (
+    SELECT request_id, unnest(regexp_extract_all(
+        regexp_replace(regexp_replace(text, '%(25)?2F', '/', 'gi'), '%(25)?3A', ':', 'gi'),
+        '[A-Za-z0-9_:]+')) AS run
+    FROM texts),
+terms AS (
+    SELECT request_id, unnest(regexp_extract(
+        lower(run), '^([a-z][a-z0-9_]*)[_:]([0-9]{7,})$', ['ontology_id', 'term_no']))
+    FROM runs)
+SELECT ontology_id, term_no, count(DISTINCT request_id) AS requests,
+    count(DISTINCT resource_id) AS resources, count(DISTINCT country_id) AS countries,
+    rank() OVER (PARTITION BY ontology_id ORDER BY count(DISTINCT request_id) DESC)::INT AS place
+FROM terms JOIN requests USING (request_id) WHERE term_no != '' GROUP BY ontology_id, term_no"""

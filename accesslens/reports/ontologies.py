@@ -1,6 +1,8 @@
-"""The usage of all ontologies at once, each counted as a search for it would count it."""
+"""The usage of all ontologies, each counted as a search for it would be, and of their terms."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import urls
@@ -10,24 +12,29 @@ from accesslens.operators.joins import lookup
 from accesslens.operators.search import filter_resource
 from accesslens.operators.star import Star
 from accesslens.schemas import PARENT_KEY
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, leaves_only_result
 
 _FIGURES = ["path_requests", "parameter_requests", "matching_requests"]
+# A whole run such as EFO_0000123 or efo:0000123.
+_TERM = r"(?<![\w:])[A-Za-z]\w*[_:]\d{7,}+(?![\w:])"
 
 
+@leaves_only_result
 def ontology_usage_ranking(star: Star, naming: OntologyNaming = NAMING) -> DataFrame:
     """Every ontology that a path or parameter names, with its requests and its `place`."""
     scratch = Scratch(star.requests.sparkSession)
     usage = scratch.save(_usage_by_path(star, naming))
-    usage = usage.withColumn("tokens", urls.tokens("endpoint_path"))
+    tokens = partial(urls.tokens, separator=naming.separator)
+    usage = usage.withColumn("tokens", tokens("endpoint_path"))
     paths, values = usage.where("value IS NULL"), usage.where("value IS NOT NULL")
     mention = F.lower(F.coalesce("value", naming.in_path("endpoint_path")))
     ontologies = usage.select(mention.alias("ontology_id")).where("ontology_id != ''").distinct()
 
     by_token = paths.selectExpr("tokens", "requests", "explode_outer(tokens) AS token")
-    anchors = scratch.save(_rarest_tokens(ontologies, by_token))
+    wanted = ontologies.withColumn("wanted", tokens("ontology_id"))
+    anchors = scratch.save(_rarest_tokens(wanted, by_token))
     in_path = lookup(by_token, anchors, "token", condition=contains_all("tokens", "wanted"))
-    also_in_path = contains_all("tokens", urls.tokens("value"))
+    also_in_path = contains_all("tokens", tokens("value"))
     in_parameter = values.where("value = lower(value)").select(
         "value", F.lit(0), "requests", F.when(also_in_path, 0).otherwise(F.col("requests"))
     )
@@ -69,9 +76,46 @@ def _usage_by_path(star: Star, naming: OntologyNaming) -> DataFrame:
 def _rarest_tokens(ontologies: DataFrame, by_token: DataFrame) -> DataFrame:
     """Each ontology's `wanted` tokens and the rarest of them; only paths with that are tried."""
     return (
-        ontologies.withColumn("wanted", urls.tokens("ontology_id"))
-        .withColumn("token", F.explode_outer("wanted"))
+        ontologies.withColumn("token", F.explode_outer("wanted"))
         .join(by_token.groupBy("token").count(), "token", "left")
         .groupBy("ontology_id", "wanted")
         .agg(F.min(F.struct("count", "token")).token.alias("token"))
     )
+
+
+@leaves_only_result
+def ontology_term_usage(star: Star) -> DataFrame:
+    """Every term that a path or parameter value names, with its reach and `place` in its ontology.
+
+    A request counts once for each term that it names, in whichever way and however often.
+    """
+    scratch = Scratch(star.requests.sparkSession)
+    in_paths = scratch.save(star.paths.select("endpoint_id", _terms("endpoint_path")))
+    in_values = star.request_params.select(*PARENT_KEY, _terms("param_value"))
+    terms = scratch.save(
+        lookup(star.requests, in_paths, "endpoint_id")
+        .unionByName(star.requests.join(in_values, PARENT_KEY))
+        .select("term", "request_id", "resource_id", "country_id")
+        .distinct()
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("requests"),
+            F.size(F.collect_set("resource_id")).cast("bigint").alias("resources"),
+            F.size(F.collect_set("country_id")).cast("bigint").alias("countries"),
+        )
+        .selectExpr("split_part(term, ':', 1) ontology_id", "split_part(term, ':', 2) term_no", "*")
+        .drop("term")
+    )
+    # An ontology can have millions of terms, but few distinct totals, so the totals are ranked.
+    as_many = F.sum("count").over(Window.partitionBy("ontology_id").orderBy(F.desc("requests")))
+    totals = terms.groupBy("ontology_id", "requests").count()
+    places = totals.withColumn("place", (as_many - F.col("count") + 1).cast("int")).drop("count")
+    return lookup(terms, scratch.save(places), ["ontology_id", "requests"])
+
+
+def _terms(text: str) -> Column:
+    """A row per `term` in a text, as `ontology:number`. Only `/` and `:` are decoded."""
+    decoded = F.regexp_replace(F.regexp_replace(text, "%(?:25)?2[Ff]", "/"), "%(?:25)?3[Aa]", ":")
+    found = F.regexp_extract_all(decoded, F.lit(_TERM), 0)
+    alike = F.transform(found, lambda run: F.regexp_replace(F.lower(run), r"_(?=\d+\z)", ":"))
+    return F.explode(alike).alias("term")

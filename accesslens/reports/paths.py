@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.urls import join_segments, segments
+from accesslens.functions.urls import PLAIN_SEPARATOR, join_segments, segments, tokens
 from accesslens.operators.joins import lookup
 from accesslens.operators.star import Star, path_counts
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, leaves_only_result
 
 _FIRST_PASS_DEPTH = 8
 
@@ -40,6 +40,7 @@ def path_depth_rollup(star: Star, max_depth: int = 3) -> DataFrame:
     )
 
 
+@leaves_only_result
 def endpoint_templates(star: Star, max_depth: int = 5, max_variants: int = 20) -> DataFrame:
     """Collapse paths into route templates, and count the paths and requests of each.
 
@@ -75,6 +76,7 @@ def endpoint_templates(star: Star, max_depth: int = 5, max_variants: int = 20) -
     )
 
 
+@leaves_only_result
 def heavy_path_prefixes(star: Star, one_in: int = 50) -> DataFrame:
     """The prefixes, at any depth, with one in `one_in` of a resource's requests to themselves.
 
@@ -131,3 +133,19 @@ def _frequent_prefixes(star: Star, one_in: int) -> DataFrame:
             return reduce(DataFrame.unionByName, found)
         below = lookup(_with_prefixes(paths, high, high), deepest, deepest.columns, "left_semi")
         paths, low, high = below.select(*paths.columns), high + 1, 2 * high
+
+
+def endpoint_tokens(star: Star, separator: str = PLAIN_SEPARATOR) -> DataFrame:
+    """Each endpoint's `tokens`: what an ontology search with that separator finds it by."""
+    found = tokens("endpoint_path", separator).alias("tokens")
+    return star.endpoints.select("endpoint_id", "resource_id", found)
+
+
+def token_traffic(star: Star, tokenized: DataFrame, *labels: str) -> DataFrame:
+    """The `endpoints` that hold each token and their `requests`, by `labels` and resource."""
+    return star.with_resource_name(
+        tokenized.join(star.requests.groupBy("endpoint_id").count(), "endpoint_id", "left")
+        .withColumn("token", F.explode("tokens"))
+        .groupBy(*labels, "resource_id", "token")
+        .agg(F.count("*").alias("endpoints"), F.expr("coalesce(sum(count), 0) AS requests"))
+    )

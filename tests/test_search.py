@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from accesslens.functions.urls import OntologyNaming
+from accesslens.functions.urls import KEEP_UNDERSCORE, OntologyNaming
 from accesslens.operators.search import filter_endpoint, filter_path_token, list_requests, search
 from accesslens.operators.search_batch import answer_searches
 from accesslens.reports.parameters import parameter_stats
@@ -103,3 +103,10 @@ def test_statistics_with_nested_lists(star):
         ("page", 3, [(1, "0", 3)]),
         ("size", 2, [(1, "20", 1), (2, None, 1)]),
     ]
+
+
+def test_the_token_separator_is_an_option(star):
+    naming = OntologyNaming(separator=KEEP_UNDERSCORE)
+    assert search(star, "OLS", ontology_id="efo", naming=naming).collect() == [("OLS", 2)]
+    first = star.table("api_searches").where("search_id = 0")
+    assert answer_searches(star, first, naming).first().matching_requests == 2
