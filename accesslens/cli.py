@@ -8,7 +8,10 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens import schemas
+from accesslens.functions.urls import PLAIN_SEPARATOR, OntologyNaming
 from accesslens.operators import search as searching
+from accesslens.operators.entries import LoadRules
 from accesslens.operators.hits import day_window
 from accesslens.operators.integrity import ADVISORY, check_integrity
 from accesslens.operators.routing import rules_from_config
@@ -16,16 +19,19 @@ from accesslens.operators.star import Star, daily_request_stats
 from accesslens.plans import load as loading
 from accesslens.plans import maintenance, sync
 from accesslens.plans.fetch import HitSource, fetch_logs, table_source
+from accesslens.plans.merge import merge_stores
 from accesslens.plans.nightly import nightly_run
+from accesslens.plans.repair import repair_parameters
 from accesslens.queries.catalog import all_queries
 from accesslens.reports import recent
+from accesslens.reports.paths import endpoint_tokens
 from accesslens.session import build_session
 from accesslens.sources.config import read_config
 from accesslens.sources.database import SHORT_NAMES, Database
-from accesslens.sources.index_client import HttpTransport, IndexClient
-from accesslens.sources.search_index import SearchIndex
+from accesslens.sources.index_client import FTP_INDEX, WEB_INDEX, HttpTransport, IndexClient
+from accesslens.sources.search_index import SearchIndex, read_export
 from accesslens.sources.snapshot import Snapshot
-from accesslens.sources.staging import StagingFolder
+from accesslens.sources.staging import Arrivals, StagingFolder
 from accesslens.sources.store import Store
 from accesslens.sources.wide_table import WideTable
 from accesslens.streaming import ingest
@@ -49,12 +55,22 @@ _OPTIONS = {
     "hits": {"help": "snapshot folder with web_hits and ftp_hits, instead of the live indices"},
     "web-url": {"help": "address of the web log's search service"},
     "ftp-url": {"help": "address of the FTP log's search service, if it differs"},
+    "export": {"nargs": 2, "metavar": ("WEB", "FTP"), "help": "read these dumps of the indices"},
+    "web-index": {"default": WEB_INDEX, "help": "name pattern of the web log's indices"},
+    "ftp-index": {"default": FTP_INDEX, "help": "name pattern of the FTP log's indices"},
+    "connections": {"type": int, "default": SearchIndex.connections},
     "ca-file": {"help": "certificates to trust for the search service"},
     "today": {"type": date.fromisoformat, "help": "default: the current UTC day"},
     "now": {"type": datetime.fromisoformat, "help": "default: the current time"},
     "day": {"type": date.fromisoformat, "help": "day folder to read"},
     "days-back": {"type": int, "default": 1},
-    "limit": {"type": int, "help": "take only this many requests, oldest first"},
+    "limit": {"type": int, "help": "add only this many missing events, oldest first"},
+    "chunks-per-step": {"type": int, "default": sync.CHUNKS_PER_STEP},
+    "years": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "accept only these"},
+    "no-ftp-fallback": {"action": "store_true", "help": "never take a file name as the path"},
+    "separator": {"default": PLAIN_SEPARATOR, "help": "pattern that separates a path's tokens"},
+    "max-files": {"type": int, "help": "handle at most this many files in one batch"},
+    "primary-keys": {"action": "store_true", "help": "the database cannot hold a row twice"},
     "chunk-size": {"type": int, "default": sync.CHUNK_SIZE},
     "archive": {"action": "store_true", "help": "move loaded files to the archive folder"},
     "short-names": {"action": "store_true", "help": "the database calls columns id, name and path"},
@@ -70,8 +86,10 @@ _OPTIONS = {
     "parameter": {"nargs": 3, "metavar": ("RESOURCE", "NAME", "VALUE")},
     "output": {"help": "write the whole result here as Parquet instead of showing it"},
 }
-_FETCH = "config hits web-url ftp-url ca-file today days-back"
-_READ = "store short-names"
+_INDEX = "web-url ftp-url web-index ftp-index connections ca-file"
+_FETCH = f"config hits export {_INDEX} today days-back"
+_READ = "store short-names primary-keys"
+_LOAD = "store years no-ftp-fallback"
 _COMMANDS: dict[Callable, list[str]] = {}
 
 
@@ -88,13 +106,32 @@ def command(options: str) -> Callable:
 def _hit_source(spark: SparkSession, args: Arguments) -> HitSource:
     if args.hits:
         return table_source(Snapshot(spark, args.hits).logs())
+    if args.export:
+        return table_source(read_export(spark, *args.export))
     login = [os.environ.get(f"ACCESSLENS_INDEX_{part}") for part in ("USER", "PASSWORD")]
     if not (args.web_url and all(login)):
         raise ValueError(
             "give --hits, or --web-url with ACCESSLENS_INDEX_USER and ACCESSLENS_INDEX_PASSWORD"
         )
     transport = HttpTransport(args.web_url, args.ftp_url or args.web_url, *login, args.ca_file)
-    return SearchIndex(IndexClient(transport)).scan
+    client = IndexClient(transport, args.web_index, args.ftp_index)
+    return SearchIndex(client, args.connections).scan
+
+
+def _routed(spark: SparkSession, args: Arguments) -> DataFrame:
+    rules = rules_from_config(read_config(spark, args.config))
+    return _hit_source(spark, args)(rules, *day_window(args.today, args.days_back))
+
+
+def _store_to_load(spark: SparkSession, args: Arguments) -> Store:
+    rules = LoadRules(args.years, ftp_fallback=not args.no_ftp_fallback)
+    return Store(spark, args.store, rules=rules).create()
+
+
+def _follow_staging(spark: SparkSession, args: Arguments, start: Callable, table: object) -> None:
+    noted = f"{args.checkpoint}/arrivals"
+    arrivals = Arrivals(StagingFolder(spark, args.staging), noted, args.max_files)
+    arrivals.feed(start(arrivals.stream(), table, Run(f"{args.checkpoint}/stream", args.interval)))
 
 
 def _database(url: str, args: Arguments) -> Database:
@@ -105,7 +142,7 @@ def _database(url: str, args: Arguments) -> Database:
 
 def _source(spark: SparkSession, args: Arguments) -> Store | Star:
     if args.store.startswith("jdbc:"):
-        return _database(args.store, args).read(spark)
+        return _database(args.store, args).read(spark, args.primary_keys)
     store = Store(spark, args.store)
     if not store.root.exists():
         raise ValueError(f"there is no store at {args.store}")
@@ -135,26 +172,25 @@ def setup(spark: SparkSession, args: Arguments) -> None:
     WideTable(spark, args.wide).create()
 
 
-@command(f"{_FETCH} staging")
-def fetch(spark: SparkSession, args: Arguments) -> None:
-    """Stage the hits of the last days."""
+@command(f"{_FETCH} staging output")
+def fetch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage the hits of the last days that are not staged yet, and count them per pattern."""
     staging = StagingFolder(spark, args.staging)
-    fetch_logs(_hit_source(spark, args), args.config, staging, args.today, args.days_back)
+    fetched = fetch_logs(_hit_source(spark, args), args.config, staging, args.today, args.days_back)
+    return fetched.stats.orderBy("resource_name", "pattern")
 
 
-@command("staging store day archive output")
+@command(f"staging {_LOAD} day archive output")
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the staged files into the store."""
-    staging, store = StagingFolder(spark, args.staging), Store(spark, args.store).create()
+    staging, store = StagingFolder(spark, args.staging), _store_to_load(spark, args)
     return loading.load_staging(staging, store, args.day, args.archive).report
 
 
-@command(f"{_FETCH} store")
+@command(f"{_FETCH} {_LOAD}")
 def load_history(spark: SparkSession, args: Arguments) -> None:
     """Load the hits of the last days without staging them."""
-    rules = rules_from_config(read_config(spark, args.config))
-    routed = _hit_source(spark, args)(rules, *day_window(args.today, args.days_back))
-    loading.load_routed(routed, Store(spark, args.store).create())
+    loading.load_routed(_routed(spark, args), _store_to_load(spark, args))
 
 
 @command("staging wide day")
@@ -170,21 +206,21 @@ def sync_store(spark: SparkSession, args: Arguments) -> None:
     sync.sync_recent(_source(spark, args), wide, args.now, args.days_back, args.limit)
 
 
-@command(f"{_READ} wide chunk-size")
+@command(f"{_READ} wide chunk-size chunks-per-step")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Add all requests to the wide table, resuming an earlier attempt."""
     wide = WideTable(spark, args.wide)
-    sync.backfill(_source(spark, args), wide, args.chunk_size)
+    sync.backfill(_source(spark, args), wide, args.chunk_size, args.chunks_per_step)
 
 
-@command(f"{_FETCH} staging store wide archive output")
+@command(f"{_FETCH} staging {_LOAD} wide archive output")
 def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fetch, load the store and feed the wide table."""
     return nightly_run(
         _hit_source(spark, args),
         args.config,
         StagingFolder(spark, args.staging),
-        Store(spark, args.store).create(),
+        _store_to_load(spark, args),
         WideTable(spark, args.wide),
         args.today,
         args.days_back,
@@ -192,33 +228,39 @@ def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     ).orderBy("resource_name")
 
 
-@command("staging store checkpoint interval")
+@command(f"staging {_LOAD} checkpoint interval max-files")
 def stream_load(spark: SparkSession, args: Arguments) -> None:
     """Load staged files into the store as they arrive."""
-    files, store = StagingFolder(spark, args.staging).stream(), Store(spark, args.store).create()
-    ingest.ingest_stream(files, store, Run(args.checkpoint, args.interval)).awaitTermination()
+    _follow_staging(spark, args, ingest.ingest_stream, _store_to_load(spark, args))
 
 
-@command("staging wide checkpoint interval")
+@command("staging wide checkpoint interval max-files")
 def stream_sync_files(spark: SparkSession, args: Arguments) -> None:
     """Add staged files to the wide table as they arrive."""
-    files, run = StagingFolder(spark, args.staging).stream(), Run(args.checkpoint, args.interval)
-    ingest.feed_wide_from_files(files, WideTable(spark, args.wide), run).awaitTermination()
+    _follow_staging(spark, args, ingest.feed_wide_from_files, WideTable(spark, args.wide))
 
 
-@command("store wide checkpoint interval")
+@command("store wide checkpoint interval max-files")
 def stream_sync_store(spark: SparkSession, args: Arguments) -> None:
     """Add requests to the wide table as they are stored."""
     store, wide = Store(spark, args.store), WideTable(spark, args.wide)
-    requests, run = store.table("requests").stream(), Run(args.checkpoint, args.interval)
+    requests = store.table("requests").stream(args.max_files)
+    run = Run(args.checkpoint, args.interval)
     ingest.feed_wide_from_store(requests, store.read_settled, wide, run).awaitTermination()
 
 
-@command(f"{_READ} resource start end ontology country endpoint parameters output")
+@command(f"{_READ} resource start end ontology country endpoint parameters separator output")
 def search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the requests that meet some criteria."""
     criteria = args.start, args.end, args.ontology, args.country, args.endpoint, args.parameters
-    return searching.search(_star(spark, args), args.resource, *criteria)
+    naming = OntologyNaming(separator=args.separator)
+    return searching.search(_star(spark, args), args.resource, *criteria, naming)
+
+
+@command(f"{_READ} separator output")
+def tokens(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the tokens by which an ontology search finds each endpoint."""
+    return endpoint_tokens(_star(spark, args), args.separator)
 
 
 @command(f"{_READ} output")
@@ -250,10 +292,11 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
     return recent.resource_summary(wide, args.today).orderBy("place")
 
 
-@command(_READ)
+@command(f"{_READ} years")
 def check(spark: SparkSession, args: Arguments) -> None:
     """Check the store's rules, and fail if one is broken."""
-    findings = sorted(check_integrity(_star(spark, args)).where("violations > 0").collect())
+    checked = check_integrity(_star(spark, args), LoadRules(args.years))
+    findings = sorted(checked.where("violations > 0").collect())
     for finding in findings:
         log.info("%s: %s in %d rows", *finding)
     if any((table, rule) not in ADVISORY for table, rule, _ in findings):
@@ -269,6 +312,21 @@ def copy(spark: SparkSession, args: Arguments) -> None:
         maintenance.copy_star(_star_to_copy(spark, args), Store(spark, args.target).create())
 
 
+@command(f"{_READ} target")
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Add a separately loaded store to the target, matching rows by content instead of by id."""
+    target = Store(spark, _other_than(args.store, args.target)).create()
+    log.info("added %d requests", merge_stores(_star_to_copy(spark, args), target).count)
+
+
+@command(f"{_FETCH} {_READ} target output")
+def repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a copy of the store whose parameters are restored from the hits of the last days."""
+    star, target = _star_to_copy(spark, args), Store(spark, _other_than(args.store, args.target))
+    maintenance.copy_star(star, target, schemas.STORE.keys() - {"request_params"})
+    return repair_parameters(star, _routed(spark, args), target)
+
+
 @command(f"{_READ} target before drop-resource")
 def purge(spark: SparkSession, args: Arguments) -> None:
     """Write a copy of the store without old requests or those of some resources."""

@@ -4,6 +4,7 @@ A staging folder is a DataFrame of `file_path` and `file_text`, whether it was r
 file system, a stream or a table.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from accesslens.operators.tuning import compute_once
 
 STAGED_PATH = r"\A[0-9]+/[0-9]+/[0-9]+/([^/]+)/[^/]+\.json\z"
 MAX_HITS_PER_FILE = 50_000
+MAX_FILE_BYTES = 32 << 20
 
 # Verdicts. A file without entries is represented by one row at position -1.
 SOUND = "sound"
@@ -37,6 +39,22 @@ SOURCE_KEYS = {
 }
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """How a load reads entries.
+
+    With `years`, a first and a last, entries written in any other year are set aside. Without
+    `ftp_fallback`, an entry that has no URL path gets an empty one instead of its file name.
+    """
+
+    years: tuple[int, int] | None = None
+    ftp_fallback: bool = True
+
+    def out_of_range(self) -> Column:
+        """Whether `request_date` lies outside the years."""
+        return ~F.year("request_date").between(*self.years) if self.years else F.lit(False)
+
+
 def day_folder(day: date) -> str:
     """The folder, below the staging root, of a fetch that starts on `day`."""
     return f"{day.year:04}/{day.month:02}/{day.day:02}"
@@ -52,8 +70,10 @@ def files_of_day(files: DataFrame, day: date) -> DataFrame:
     return files.where(F.col("file_path").startswith(f"{day_folder(day)}/"))
 
 
-def entry_json() -> Column:
-    """The JSON text under which a hit with its time columns is staged."""
+def entry_json(hits: DataFrame) -> Column:
+    """The JSON text under which a hit is staged: its whole `document`, if the source kept that."""
+    if "document" in hits.columns:
+        return F.col("document")
     source = [F.col(column).alias(key) for column, key in SOURCE_KEYS.items()]
     return F.to_json(
         F.struct(
@@ -64,23 +84,39 @@ def entry_json() -> Column:
     )
 
 
+def hit_digest(hits: DataFrame) -> Column:
+    """What tells a hit from others. It is the same at the source and in a staged file."""
+    own_key = "hit_key" if "hit_key" in hits.columns else "array(log_kind, string(hit_id))"
+    fields = F.concat(F.expr(own_key), F.array(*SOURCE_KEYS, "country_name"))
+    return F.unhex(F.md5(F.to_json(fields)))
+
+
 def pack_files(
-    routed: DataFrame, folder: str, label: str, max_hits: int = MAX_HITS_PER_FILE
+    entries: DataFrame,
+    folder: str,
+    label: str,
+    max_hits: int = MAX_HITS_PER_FILE,
+    max_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
-    """Pack routed hits into JSON array files `folder/resource/label_*.json`.
+    """Pack saved rows of resource_name, request_timestamp, digest and entry into JSON arrays.
 
-    Files are cut per resource and input partition, so the busiest resource is spread as widely
-    as the input was, and no group holds more than `max_hits` entries.
+    The files are `folder/resource/label_*.json`. They are cut per resource and input partition,
+    so no task sorts more than one split, and end at `max_hits` entries or just past `max_bytes`.
+    A task that runs again packs the very same files.
     """
-    entries = routed.select(
-        "resource_name", F.spark_partition_id().alias("part"), entry_json().alias("entry")
+    earlier = (
+        Window.partitionBy("resource_name", "part")
+        .orderBy("request_timestamp", "digest")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    place = F.row_number().over(Window.partitionBy("resource_name", "part").orderBy("entry"))
+    size = F.coalesce(F.sum(F.octet_length("entry")).over(earlier), F.lit(0))
+    file_no = F.floor(F.count("*").over(earlier) / max_hits) + F.floor(size / max_bytes)
     path = F.format_string(
         "%s/%s/%s_%05d_%05d.json", F.lit(folder), "resource_name", F.lit(label), "part", "file_no"
     )
     return (
-        entries.withColumn("file_no", F.floor((place - 1) / max_hits))
+        entries.withColumn("part", F.spark_partition_id())
+        .withColumn("file_no", file_no)
         .groupBy("resource_name", "part", "file_no")
         .agg(F.collect_list("entry").alias("entries"))
         .select(
@@ -90,8 +126,17 @@ def pack_files(
     )
 
 
+def _leaf(path: str, kind: str = "string") -> str:
+    return f"try_variant_get(entry, '$.{path}', '{kind}')"
+
+
 def with_entry_fields(rows: DataFrame) -> DataFrame:
-    """Add the log columns in each variant `entry`, and whether it is `well_formed` as a hit."""
+    """Add the log columns in each variant `entry`, and whether it is `well_formed` as a hit.
+
+    `hit_key` is the hit's index and its id there, as text.
+    """
+    # A repeated key is valid JSON (the last one holds), but by default no variant can be built.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = "".join(f"`{key}`: string, " for key in SOURCE_KEYS.values())
     source = F.try_variant_get("entry", "$._source", f"struct<{fields}geo: variant>")
     return (
@@ -101,7 +146,8 @@ def with_entry_fields(rows: DataFrame) -> DataFrame:
             *rows.columns,
             "source IS NOT NULL AND (geo IS NOT NULL OR source.geo IS NULL"
             " OR is_variant_null(source.geo)) AS well_formed",
-            "try_variant_get(entry, '$.sort[1]', 'bigint') AS hit_id",
+            f"coalesce({_leaf('_id', 'bigint')}, {_leaf('sort[1]', 'bigint')}) AS hit_id",
+            f"array({_leaf('_index')}, coalesce({_leaf('_id')}, {_leaf('sort[1]')})) AS hit_key",
             *(f"source.`{key}` AS {column}" for column, key in SOURCE_KEYS.items()),
             "geo.country_name",
         )
@@ -113,11 +159,9 @@ def unpack_files(files: DataFrame) -> DataFrame:
 
     Each file is parsed once, into variants, so that a mistyped entry harms no other.
     """
-    # A repeated key is valid JSON (the last one holds), but by default no variant can be built.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_entry_fields(
         staged_only(files)
-        .select("file_path", "file_text", json_elements(F.col("file_text")).alias("entries"))
+        .select("file_path", "file_text", json_elements("file_text").alias("entries"))
         .select(
             "file_path",
             F.regexp_extract("file_path", STAGED_PATH, 1).alias("resource_name"),
@@ -129,8 +173,11 @@ def unpack_files(files: DataFrame) -> DataFrame:
     )
 
 
-def staged_hits(files: DataFrame) -> DataFrame:
-    """The hits that `pack_files` put into `files`, each with its `folder_date` and resource."""
+def staged_hits(files: DataFrame, *more: str) -> DataFrame:
+    """The hits that `pack_files` put into `files`, each with its `folder_date` and resource.
+
+    `more` are SQL expressions for further columns, over the whole hit as the variant `entry`.
+    """
     return (
         unpack_files(files)
         .where("pos >= 0")
@@ -141,11 +188,19 @@ def staged_hits(files: DataFrame) -> DataFrame:
             "hit_id",
             *SOURCE_KEYS,
             "country_name",
+            *more,
         )
     )
 
 
-def _store_verdict() -> Column:
+def other_fields() -> str:
+    """SQL for `other_fields`: the keys of an `entry`'s source that no load uses, as JSON."""
+    known = ", ".join(f"'{key}'" for key in [*SOURCE_KEYS.values(), "geo"])
+    source = _leaf("_source", "map<string, variant>")
+    return f"to_json(map_filter({source}, (key, value) -> key NOT IN ({known}))) AS other_fields"
+
+
+def _store_verdict(rules: LoadRules) -> Column:
     """Whether the store can take a parsed hit, or else the first reason why not."""
     limit = schemas.MAX_PARAMETER_NAME
     names = F.map_keys(urls.query_parameters("url"))
@@ -162,7 +217,7 @@ def _store_verdict() -> Column:
     )
     return (
         F.when(F.col("request_timestamp").isNull(), BAD_TIME)
-        .when(~F.year("request_date").between(schemas.FIRST_YEAR, schemas.LAST_YEAR), OUT_OF_RANGE)
+        .when(rules.out_of_range(), OUT_OF_RANGE)
         .when(too_long, TOO_LONG)
         .otherwise(SOUND)
     )
@@ -171,19 +226,24 @@ def _store_verdict() -> Column:
 _PARSED = [*schemas.REQUEST_KEY, "url", "country_name", "verdict"]
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Parse and check every entry of the staged files.
-
-    An entry is known by its `origin`, the file's path, and its `pos` there. It comes with the
-    fields of a request, a `verdict` and, unless it is sound, its `raw` JSON.
-    """
+def judge_entries(files: DataFrame, rules: LoadRules) -> DataFrame:
+    """The rows of `unpack_files`, with the fields of a request and a `verdict`."""
     verdict = (
         F.when(F.col("broken_text").isNotNull(), BAD_FILE)
         .when(F.col("pos") < 0, EMPTY_FILE)
         .when(~F.col("well_formed"), BAD_SHAPE)
-        .otherwise(_store_verdict())
+        .otherwise(_store_verdict(rules))
     )
-    return compute_once(parse_hits(unpack_files(files)), "verdict", verdict).selectExpr(
+    return compute_once(parse_hits(unpack_files(files), rules.ftp_fallback), "verdict", verdict)
+
+
+def parse_files(files: DataFrame, rules: LoadRules = LoadRules()) -> DataFrame:
+    """Parse and check every entry of the staged files.
+
+    An entry is known by its `origin`, the file's path, and its `pos` there. It comes with the
+    fields of a request, a `verdict` and, unless it is sound, its `raw` JSON.
+    """
+    return judge_entries(files, rules).selectExpr(
         "file_path AS origin",
         "pos",
         *_PARSED,
@@ -191,13 +251,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_routed(routed: DataFrame) -> DataFrame:
+def parse_routed(routed: DataFrame, rules: LoadRules = LoadRules()) -> DataFrame:
     """As `parse_files`, for hits that skip staging: `origin` is the log and `pos` the hit's id."""
-    return compute_once(parse_hits(routed), "verdict", _store_verdict()).select(
+    parsed = parse_hits(routed, rules.ftp_fallback)
+    return compute_once(parsed, "verdict", _store_verdict(rules)).select(
         F.col("log_kind").alias("origin"),
         F.col("hit_id").alias("pos"),
         *_PARSED,
-        F.when(F.col("verdict") != SOUND, entry_json()).alias("raw"),
+        F.when(F.col("verdict") != SOUND, entry_json(routed)).alias("raw"),
     )
 
 

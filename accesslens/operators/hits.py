@@ -46,9 +46,10 @@ def with_readable_time(logs: DataFrame) -> DataFrame:
     return with_request_time(logs).where("request_timestamp IS NOT NULL")
 
 
-def with_url_parts(logs: DataFrame) -> DataFrame:
-    """Add `url` (the web path, else the FTP file name, else '') and its `endpoint_path`."""
-    with_url = logs.withColumn("url", F.expr("coalesce(url_path, file_name, '')"))
+def with_url_parts(logs: DataFrame, ftp_fallback: bool = True) -> DataFrame:
+    """Add `url` (the web path, else any FTP file name if wanted, else '') and `endpoint_path`."""
+    sources = ["url_path", "file_name"] if ftp_fallback else ["url_path"]
+    with_url = logs.withColumn("url", F.coalesce(*sources, F.lit("")))
     return with_url.withColumn("endpoint_path", urls.url_path("url"))
 
 
@@ -62,9 +63,9 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": F.year("request_date"), "month": F.month("request_date")})
 
 
-def parse_hits(logs: DataFrame) -> DataFrame:
+def parse_hits(logs: DataFrame, ftp_fallback: bool = True) -> DataFrame:
     """Add everything that a request is made of. No hit is dropped."""
-    return with_country(with_url_parts(with_request_time(logs)))
+    return with_country(with_url_parts(with_request_time(logs), ftp_fallback))
 
 
 def normalize(logs: DataFrame) -> DataFrame:

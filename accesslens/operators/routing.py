@@ -82,9 +82,18 @@ def filter_rule(logs: DataFrame, host: str | None, pattern: str) -> DataFrame:
     return web if pattern == WHOLE_HOST else web.where(F.col("url_path").startswith(pattern))
 
 
+def hit_counts(routed: DataFrame) -> DataFrame:
+    """The `hits` of each resource and pattern that has any. The config bounds the result."""
+    return routed.groupBy("resource_name", "pattern").agg(F.count("*").alias("hits"))
+
+
 def fetch_stats(routed: DataFrame, config: DataFrame) -> DataFrame:
     """Hits per pattern and, with a null pattern, per resource. `silent` marks those with none."""
-    counted = routed.groupBy("resource_name", "pattern").agg(F.count("*").alias("hits"))
+    return stats_from_counts(hit_counts(routed), config)
+
+
+def stats_from_counts(counted: DataFrame, config: DataFrame) -> DataFrame:
+    """As `fetch_stats`, from the `hit_counts` of one or more parts of the log."""
     configured = config.selectExpr("resource_name", "explode_outer(patterns) AS pattern", "0L hits")
     return (
         counted.unionByName(configured)

@@ -28,11 +28,12 @@ def collect_parameters(request_params: DataFrame) -> DataFrame:
     """Per request that has any: the number of `param_rows` and the `parameters` as JSON.
 
     A repeated name keeps its latest value. Repeats are reduced first, so the collected list
-    holds one element per name, as the URL did.
+    holds one element per name, as the URL did. One shuffle serves both groupings and a join.
     """
     pairs = F.sort_array(F.collect_list(F.struct("param_name", "param_value")))
     return (
-        request_params.groupBy(*PARENT_KEY, "param_name")
+        request_params.repartition(*PARENT_KEY)
+        .groupBy(*PARENT_KEY, "param_name")
         .agg(F.count("*").alias("rows"), F.max_by("param_value", "param_id").alias("param_value"))
         .groupBy(*PARENT_KEY)
         .agg(

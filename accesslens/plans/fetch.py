@@ -1,19 +1,29 @@
 """The fetch: take the hits of the last days, assign them to resources and stage them."""
 
+import json
 import logging
+from collections import Counter
 from collections.abc import Callable
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.entries import MAX_HITS_PER_FILE, day_folder, pack_files
+from accesslens.operators import entries as staged
 from accesslens.operators.hits import day_window, filter_days
-from accesslens.operators.routing import route_logs, rules_from_config
-from accesslens.plans.progress import Progress, log_step
+from accesslens.operators.routing import (
+    hit_counts,
+    route_logs,
+    rules_from_config,
+    stats_from_counts,
+)
+from accesslens.plans.progress import COMPLETE, Progress, log_step, open_run
 from accesslens.sources.config import ConfigError, read_config
 from accesslens.sources.filesystem import Location
-from accesslens.sources.journal import Journal
+from accesslens.sources.scratch import Scratch
 from accesslens.sources.staging import StagingFolder
 
 log = logging.getLogger(__name__)
@@ -22,6 +32,8 @@ log = logging.getLogger(__name__)
 HitSource = Callable[[DataFrame, date, date], DataFrame]
 
 _NO_FOLDER_NAME = r"\A\.{0,2}\z|[/\x00]"
+_DAYS_IN_NAME = r"/([\d-]{10})_([\d-]{10})_fetched_[^/]*\z"
+_COUNTS = pa.schema({"resource_name": pa.string(), "pattern": pa.string(), "hits": pa.int64()})
 
 
 def table_source(logs: DataFrame) -> HitSource:
@@ -29,6 +41,15 @@ def table_source(logs: DataFrame) -> HitSource:
     return lambda rules, first, last: route_logs(filter_days(logs, first, last), rules)
 
 
+@dataclass(frozen=True)
+class Fetched:
+    """The `day` that a window is filed under, its hit `stats`, and entries `added` by resource."""
+
+    day: date
+    stats: DataFrame
+    added: Counter[str]
+
+
 def fetch_logs(
     source: HitSource,
     config: DataFrame | str,
@@ -36,13 +57,14 @@ def fetch_logs(
     today: date,
     days_back: int = 1,
     days_per_step: int = 15,
-    max_hits: int = MAX_HITS_PER_FILE,
+    max_hits: int = staged.MAX_HITS_PER_FILE,
     progress: Progress = log_step,
-) -> date:
-    """Stage the hits of the `days_back` days before `today`. Returns the day they are filed under.
+) -> Fetched:
+    """Stage those hits of the `days_back` days before `today` that their folder still lacks.
 
-    `config` is a table or the path of a YAML file. The window is fetched in steps, each
-    recorded below `_fetches`, so running it again stages only what is still missing.
+    `config` is a table or the path of a YAML file. The window is fetched in steps, each recorded
+    below `_fetches`, and a run that was stopped is resumed. Once it is complete, the next run asks
+    the source anew, and so picks up late hits and new rules. Archived files count as staged.
     """
     if days_per_step < 1:
         raise ValueError(f"days_per_step must be positive, got {days_per_step}")
@@ -51,23 +73,30 @@ def fetch_logs(
     rules = rules_from_config(config)
     _check_folder_names(rules)
     first_day, last_day = day_window(today, days_back)
-    folder = day_folder(first_day)
-    record = staging.root / f"_fetches/{first_day}_{last_day}"
-
-    for start, end in _steps(record, first_day, last_day, days_per_step):
-        step = record / f"{start}_{end}"
-        if not (step / "staged").exists():
-            label = f"{start}_{end}_fetched_{today}"
-            _stage(step, pack_files(source(rules, start, end), folder, label, max_hits), staging)
+    run = open_run(staging.root / f"_fetches/{first_day}_{last_day}")
+
+    counts, added = [], Counter()
+    for start, end in _steps(run, first_day, last_day, days_per_step):
+        step = run / f"{start}_{end}/staged"
+        if not step.exists():
+            routed = source(rules, start, end)
+            step.publish(json.dumps(_stage(routed, staging, first_day, start, end, max_hits)))
             progress(f"staging {start} to {end}")
+        outcome = json.loads(step.read_text())
+        counts += outcome["found"]
+        added.update(outcome["added"])
+    (run / COMPLETE).write()
 
-    _warn_about_silent(config, staging.root / folder)
-    return first_day
+    configured = config.agg(F.collect_set("resource_name")).first()[0]
+    for name in sorted(set(configured) - {count["resource_name"] for count in counts}):
+        log.warning("no hits for resource %s", name)
+    counted = staging.spark.createDataFrame(pa.Table.from_pylist(counts, _COUNTS))
+    return Fetched(first_day, stats_from_counts(counted, config), added)
 
 
-def _steps(record: Location, first: date, last: date, days: int) -> list[tuple[date, date]]:
-    """The day ranges that earlier runs began, then new ones for the rest of the window."""
-    steps = [tuple(map(date.fromisoformat, name.split("_"))) for name in record.names()]
+def _steps(run: Location, first: date, last: date, days: int) -> list[tuple[date, date]]:
+    """The day ranges that this run has recorded, then new ones for the rest of the window."""
+    steps = [tuple(map(date.fromisoformat, name.split("_"))) for name in run.names()]
     start = steps[-1][1] + timedelta(days=1) if steps else first
     while start <= last:
         steps.append((start, min(last, start + timedelta(days=days - 1))))
@@ -75,26 +104,58 @@ def _steps(record: Location, first: date, last: date, days: int) -> list[tuple[d
     return steps
 
 
-def _stage(step: Location, files: DataFrame, staging: StagingFolder) -> None:
-    """Write a step's files. If it stopped halfway before, finish with the files packed then."""
-    journal, staged = Journal(step / "pending"), step / "staged"
-    for packed in journal.unfinished():
-        staging.write(packed)
-        staged.write()
-    if not staged.exists():
-        # A row is a whole file of many megabytes, so no reader or writer may buffer many.
-        with journal.record(files, maxRecordsPerFile=2) as packed:
-            staging.write(packed)
-            staged.write()
+def _stage(
+    routed: DataFrame, staging: StagingFolder, day: date, start: date, end: date, max_hits: int
+) -> dict:
+    """Stage what is missing of one step. Returns the hits `found` and the entries `added`.
+
+    Files appear whole, so they are their own record: after a stop, the rest is simply missing.
+    """
+    with Scratch(staging.spark) as scratch:
+        entries = scratch.save(
+            routed.select(
+                "resource_name",
+                "pattern",
+                "request_timestamp",
+                staged.hit_digest(routed).alias("digest"),
+                staged.entry_json(routed).alias("entry"),
+            )
+        )
+        found = hit_counts(entries).collect()
+        added = sum((Counter({row.resource_name: row.hits}) for row in found), Counter())
+        if earlier := _earlier_files(staging, day, start, end):
+            entries = scratch.save(_not_yet_in(reduce(DataFrame.union, earlier), entries))
+            added = dict(entries.groupBy("resource_name").count().collect())
+        label = f"{start}_{end}_fetched_{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        staging.write(staged.pack_files(entries, staged.day_folder(day), label, max_hits))
+    return {"found": [row.asDict() for row in found], "added": added}
+
+
+def _earlier_files(staging: StagingFolder, day: date, start: date, end: date) -> list[DataFrame]:
+    """The staged and archived files of `day`, but for those whose names tell of other days."""
+    first, last = (F.regexp_extract("file_path", _DAYS_IN_NAME, group) for group in (1, 2))
+    may_overlap = (first == "") | ((first <= str(end)) & (last >= str(start)))
+    return [
+        folder.read(folder.staged(day).where(may_overlap))
+        for folder in (staging, staging.archive_folder)
+        if (folder.root / staged.day_folder(day)).exists()
+    ]
+
+
+def _not_yet_in(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each entry as many more times as `entries` has it than `files`."""
+    key, held = ["resource_name", "digest"], staged.unpack_files(files)
+    counted = held.groupBy("resource_name", staged.hit_digest(held).alias("digest")).count()
+    return (
+        entries.groupBy(*key, "request_timestamp")
+        .agg(F.count("*").alias("wanted"), F.min("entry").alias("entry"))
+        .join(counted, key, "left")
+        .withColumn("copy", F.expr("explode(array_repeat(true, int(wanted - nvl(count, 0))))"))
+        .select(*key, "request_timestamp", "entry")
+    )
 
 
 def _check_folder_names(rules: DataFrame) -> None:
     unusable = rules.where(F.col("resource_name").rlike(_NO_FOLDER_NAME)).first()
     if unusable:
         raise ConfigError(f"resource name {unusable.resource_name!r} cannot be a folder name")
-
-
-def _warn_about_silent(config: DataFrame, folder: Location) -> None:
-    configured = config.agg(F.collect_set("resource_name")).first()[0]
-    for name in sorted(set(configured) - set(folder.names())):
-        log.warning("no hits for resource %s", name)

@@ -82,7 +82,7 @@ def load_staging(
 def load_files(files: DataFrame, store: Store, progress: Progress = log_step) -> FilesLoaded:
     """Load staged files, given as `file_path` and `file_text`. Each is parsed once."""
     with Scratch(store.spark) as scratch:
-        return load_entries(scratch.save(staged.parse_files(files)), store, progress)
+        return load_entries(scratch.save(staged.parse_files(files, store.rules)), store, progress)
 
 
 def load_entries(entries: DataFrame, store: Store, progress: Progress = log_step) -> FilesLoaded:
@@ -98,19 +98,28 @@ def load_entries(entries: DataFrame, store: Store, progress: Progress = log_step
 def load_routed(routed: DataFrame, store: Store, progress: Progress = log_step) -> Loaded:
     """Load routed hits without staging them."""
     with Scratch(store.spark) as scratch:
-        entries = scratch.save(staged.parse_routed(routed))
+        entries = scratch.save(staged.parse_routed(routed, store.rules))
         return _load(entries, store, model.first_in_index, progress)
 
 
 def finish_stopped_loads(store: Store) -> None:
-    """Write the requests and parameters that a stopped load numbered but did not store."""
+    """Write the requests and parameters that a stopped load or merge numbered but did not store."""
     for batch in store.journal.unfinished():
         log.warning("finishing a load that was stopped")
-        sizes = day_sizes(batch)
-        store.table("requests").append_missing(batch, schemas.PARENT_KEY, sizes, keep_ids=True)
-        store.table("request_params").append_missing(
-            model.request_parameters(batch), [*schemas.PARENT_KEY, "param_name"], sizes
-        )
+        complete_batch(store, batch)
+
+
+def complete_batch(store: Store, batch: DataFrame) -> Appended:
+    """Add what is missing of numbered requests, which bring a `url` or numbered `params`."""
+    sizes, (requests, params) = day_sizes(batch), map(store.table, schemas.FACTS)
+    added = requests.append_missing(batch, schemas.PARENT_KEY, sizes, keep_ids=True)
+    if "params" in batch.columns:
+        rows = batch.select(*schemas.PARENT_KEY, F.inline("params"))
+        params.append_missing(rows, ["param_id"], sizes, keep_ids=True)
+    else:
+        key = [*schemas.PARENT_KEY, "param_name"]
+        params.append_missing(model.request_parameters(batch), key, sizes)
+    return added
 
 
 def _load(entries: DataFrame, store: Store, pick: model.Picker, progress: Progress) -> Loaded:

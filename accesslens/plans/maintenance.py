@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from accesslens import schemas
 from accesslens.operators import star as model
+from accesslens.operators.integrity import refuse_clashing_ids
 from accesslens.operators.layout import day_sizes
 from accesslens.operators.search import filter_dates, is_of_resource
 from accesslens.session import run_together
 from accesslens.sources.filesystem import Location
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, leaves_only_result
 from accesslens.sources.store import Store
 from accesslens.sources.summary import SummaryTable
 
@@ -39,8 +40,18 @@ def purge(
 
 
 def copy_star(star: model.Star, target: Store, tables: Iterable[str] = schemas.STORE) -> None:
-    """Add a star's rows to a store under their own ids, as when moving out of a database."""
-    sizes = day_sizes(star.requests)
+    """Add a star's rows to a store under their own ids, as when moving out of a database.
+
+    If the store holds one of those ids with other content, nothing is written and `ValueError` is
+    raised. `merge_stores` is for such stores.
+    """
+    tables = list(tables)
+
+    def check(name: str) -> None:
+        refuse_clashing_ids(name, target.table(name).read(), star.table(name))
+
+    checks = (partial(check, name) for name in tables)
+    sizes, *_ = run_together(target.spark, lambda: day_sizes(star.requests), *checks)
 
     def copy(name: str) -> None:
         table = target.table(name)
@@ -49,9 +60,9 @@ def copy_star(star: model.Star, target: Store, tables: Iterable[str] = schemas.S
     run_together(target.spark, *(partial(copy, name) for name in tables))
 
 
-def daily_stats_table(folder: Location) -> SummaryTable:
+def daily_stats_table(folder: Location, expire: bool = False) -> SummaryTable:
     """The written copy of the daily view."""
-    return SummaryTable(folder, schemas.DAILY_STATS, "request_date")
+    return SummaryTable(folder, schemas.DAILY_STATS, "request_date", expire)
 
 
 def write_daily_stats(
@@ -61,6 +72,7 @@ def write_daily_stats(
     table.replace(model.daily_request_stats(star if dates is None else star.on_dates(dates)), dates)
 
 
+@leaves_only_result
 def merge_staged_requests(star: model.Star, sound: DataFrame, table: SummaryTable) -> DataFrame:
     """Bring the daily table to what it will be once the `sound` entries are loaded.
 

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators import entries as staged
+from accesslens.operators.joins import missing_from
 from accesslens.plans.fetch import HitSource, fetch_logs
 from accesslens.plans.load import load_entries
 from accesslens.plans.progress import Progress, log_step
 from accesslens.plans.sync import sync_entries
 from accesslens.sources.config import read_config
 from accesslens.sources.scratch import Scratch, checkpoint
-from accesslens.sources.staging import StagingFolder
+from accesslens.sources.staging import LISTED, StagingFolder
 from accesslens.sources.store import Store
+from accesslens.sources.table import Table
 from accesslens.sources.wide_table import WideTable
 
 
@@ -31,14 +33,17 @@ def nightly_run(
 ) -> DataFrame:
     """Run the three steps in turn, and report per configured resource what each one did.
 
-    A failure ends the run, which can then be repeated. The staged files are parsed once for
-    both tables, and archived (if asked for) only after both have them.
+    A failure ends the run. Every run takes up all staged files that no run has finished with, of
+    any day, so it also makes up for failed nights and retries broken files. The files are parsed
+    once for both tables, and recorded and archived (if asked for) only after both have them.
     """
     if isinstance(config, str):
         config = read_config(store.spark, config)
-    day = fetch_logs(source, config, staging, today, days_back, progress=progress)
+    fetch_logs(source, config, staging, today, days_back, progress=progress)
+    listed, finished = staging.staged(), Table(store.root / "nightly_files", LISTED)
     with Scratch(store.spark) as scratch:
-        entries = scratch.save(staged.parse_files(staging.files(day)))
+        waiting = scratch.save(missing_from(finished.read(), listed, listed.columns))
+        entries = scratch.save(staged.parse_files(staging.read(waiting), store.rules))
         loaded = load_entries(entries, store, progress)
         synced = sync_entries(entries, wide)
         progress("wide table")
@@ -53,8 +58,9 @@ def nightly_run(
             "new_wide_rows": _count(synced.rows().withColumnRenamed("resource", "resource_name")),
         }
         report = checkpoint(_side_by_side(config.select("resource_name"), figures))
+        finished.append(waiting.join(loaded.report.where("NOT broken"), "file_path", "left_semi"))
     if archive:
-        staging.archive(loaded.report.where("NOT broken"))
+        staging.archive(listed.join(finished.read(), listed.columns, "left_semi"))
     return report
 
 

@@ -4,10 +4,21 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 
+from accesslens.sources.filesystem import Location
+
 log = logging.getLogger(__name__)
 
 Progress = Callable[[str], None]
 
+COMPLETE = "complete"
+
+
+def open_run(records: Location) -> Location:
+    """The numbered folder of a job's latest run or, if that is marked COMPLETE, of the next."""
+    latest = max((int(name) for name in records.names() if name.isdigit()), default=1)
+    is_complete = (records / f"{latest}/{COMPLETE}").exists()
+    return records / str(latest + 1 if is_complete else latest)
+
 
 def log_step(step: str) -> None:
     """The default listener. A job calls its listener whenever a step's writes are durable."""

@@ -7,22 +7,22 @@ table, as files keep the query string in the endpoint and the store does not.
 import json
 import logging
 from collections import Counter
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from accesslens.functions.times import filing_day
 from accesslens.operators import entries as staged
-from accesslens.operators.layout import day_sizes
+from accesslens.operators.layout import DaySizes, day_sizes
 from accesslens.operators.ordering import CHUNK_SIZE, chunk_plan, with_position
 from accesslens.operators.search import filter_dates
 from accesslens.operators.star import Star
-from accesslens.operators.wide import dedup_wide, denormalize, wide_from_entries
-from accesslens.plans.progress import Progress, log_step
+from accesslens.operators.wide import EVENT_COLUMNS, dedup_wide, denormalize, wide_from_entries
+from accesslens.plans.progress import COMPLETE, Progress, log_step, open_run
 from accesslens.session import run_together
-from accesslens.sources.filesystem import Location
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, releasing_scratch
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.store import Store
@@ -31,6 +31,15 @@ from accesslens.sources.wide_table import WideTable
 
 log = logging.getLogger(__name__)
 
+CHUNKS_PER_STEP = 100
+
+
+@dataclass(frozen=True)
+class Synced(Appended):
+    """What a sync added, and how many events its limit left for later runs."""
+
+    remaining: int = 0
+
 
 def sync_day(
     staging: StagingFolder | Snapshot, wide: WideTable, day: date | None = None
@@ -58,8 +67,29 @@ def sync_entries(entries: DataFrame, wide: WideTable) -> Appended:
     return added
 
 
-def sync_requests(star: Star, wide: WideTable) -> Appended:
-    """Add the events of the star's requests. Parameters of other dates and ids are not read."""
+def sync_requests(star: Star, wide: WideTable, limit: int | None = None) -> Synced:
+    """Add the events of the star's requests. Parameters of other dates and ids are not read.
+
+    With a `limit`, only that many of the missing events are added: the first by the exact time
+    and then the id of their request. Events already held never use it up, so every run advances.
+    """
+    if limit is not None and limit < 1:
+        raise ValueError(f"the limit must be positive, got {limit}")
+    events, utc_days = _events_of(star)
+    if limit is None or not utc_days:
+        added, remaining = wide.add_events(events, utc_days), 0
+    else:
+        with releasing_scratch():
+            missing = Scratch(wide.spark).save(wide.missing_events(events, utc_days))
+            ranked = with_position(missing, [], [F.asc("arrival")])
+            added = wide.insert(ranked.where(F.col("position") < limit).select(*EVENT_COLUMNS))
+            remaining = missing.count() - added.count
+    log.info("synced %d rows from the store; %d events remain", added.count, remaining)
+    return Synced(**vars(added), remaining=remaining)
+
+
+def _events_of(star: Star) -> tuple[DataFrame, DaySizes]:
+    """The distinct events of a star's requests, and the number of those on each UTC day."""
     days = (
         star.requests.groupBy("request_date", filing_day("request_timestamp").alias("utc_day"))
         .agg(F.expr("count(*) size"), F.expr("min(request_id) low"), F.expr("max(request_id) high"))
@@ -71,9 +101,7 @@ def sync_requests(star: Star, wide: WideTable) -> Appended:
     ids = [bound for day in days for bound in (day.low, day.high)] or [0]
     star = star.on_dates({day.request_date for day in days})
     params = star.request_params.where(F.col("request_id").between(min(ids), max(ids)))
-    added = wide.add_events(dedup_wide(denormalize(star.replace(request_params=params))), utc_days)
-    log.info("synced %d rows from the store", added.count)
-    return added
+    return dedup_wide(denormalize(star.replace(request_params=params))), utc_days
 
 
 def sync_recent(
@@ -82,40 +110,47 @@ def sync_recent(
     now: datetime,
     days_back: int = 1,
     limit: int | None = None,
-) -> Appended:
+) -> Synced:
     """Add the requests made after `now` (UTC if naive) less `days_back` days.
 
-    With a `limit`, only the oldest that many of them are taken.
+    With a `limit`, only the oldest that many missing events are added; repeat until none remains.
     """
+    return sync_requests(_recent(source, now, days_back), wide, limit)
+
+
+def recent_backlog(source: Store | Star, wide: WideTable, now: datetime, days_back: int = 1) -> int:
+    """How many events `sync_recent` would add without a limit."""
+    events, utc_days = _events_of(_recent(source, now, days_back))
+    return wide.missing_events(events, utc_days).count() if utc_days else 0
+
+
+def _recent(source: Store | Star, now: datetime, days_back: int) -> Star:
     now = now.astimezone(UTC) if now.tzinfo else now.replace(tzinfo=UTC)
     cutoff = now - timedelta(days=days_back)
     if isinstance(source, Store):
         # Its partitions go by written date, which is at most a day before the UTC day.
         source = filter_dates(source.read_settled(), start=cutoff.date() - timedelta(days=1))
-    requests = source.requests.where(F.col("request_timestamp") > cutoff)
-    if limit is not None:
-        ranked = with_position(requests, [], [F.asc("request_timestamp"), F.asc("request_id")])
-        requests = ranked.where(F.col("position") < limit).select(*requests.columns)
-    return sync_requests(source.replace(requests=requests), wide)
+    return source.replace(requests=source.requests.where(F.col("request_timestamp") > cutoff))
 
 
 def backfill(
     source: Store | Star,
     wide: WideTable,
     chunk_size: int = CHUNK_SIZE,
-    max_steps: int = 20,
+    chunks_per_step: int = CHUNKS_PER_STEP,
     progress: Progress = log_step,
 ) -> int:
     """Copy all requests in time order, and return how many events this call added.
 
-    Consecutive chunks are copied together, in at most `max_steps` steps of about equal size,
-    so that each step fills the cluster. The steps and their completion are recorded below
-    `_backfills`, and a backfill that was stopped is resumed with the steps that it had.
+    Each step copies `chunks_per_step` consecutive chunks side by side, so that it fills the
+    cluster, and is the most that a stop can cost. The steps and their completion are recorded
+    below `_backfills`, and a backfill that was stopped is resumed with the steps that it had.
     """
     star = source.read_settled() if isinstance(source, Store) else source
-    record = _open_backfill(wide.root / "_backfills")
+    record = open_run(wide.root / "_backfills")
     if not (record / "steps").exists():
-        (record / "steps").publish(json.dumps(_plan_steps(star.requests, chunk_size, max_steps)))
+        planned = _plan_steps(star.requests, chunk_size, chunks_per_step)
+        (record / "steps").publish(json.dumps(planned))
     steps = json.loads((record / "steps").read_text())
     total = sum(step["requests"] for step in steps)
     if steps:
@@ -128,38 +163,44 @@ def backfill(
         finished = record / f"finished-{number}"
         if not finished.exists():
             requests = star.requests.where(
-                f"request_timestamp >= timestamp_seconds({step['first_second']:d})"
+                f"request_date BETWEEN DATE'{step['first_date']}' AND DATE'{step['last_date']}'"
+                f" AND request_timestamp >= timestamp_seconds({step['first_second']:d})"
                 f" AND request_timestamp < timestamp_seconds({step['last_second'] + 1:d})"
             )
             added += sync_requests(star.replace(requests=requests), wide).count
             finished.write()
             progress(f"chunk {step['last_chunk']}: {copied} of {total} ({copied / total:.1%})")
-    (record / "complete").write()
+    (record / COMPLETE).write()
     return added
 
 
-def _open_backfill(records: Location) -> Location:
-    """The record of the latest backfill or, if that one is complete, of the next."""
-    latest = max(map(int, records.names()), default=1)
-    is_complete = (records / f"{latest}/complete").exists()
-    return records / str(latest + 1 if is_complete else latest)
-
-
-def _plan_steps(requests: DataFrame, chunk_size: int, max_steps: int) -> list[dict]:
+def _plan_steps(requests: DataFrame, chunk_size: int, chunks_per_step: int) -> list[dict]:
+    """Each step's seconds and requests, and the range of dates under which those are filed."""
+    if chunks_per_step < 1:
+        raise ValueError(f"chunks_per_step must be positive, got {chunks_per_step}")
     # Cutting between seconds keeps an event's requests together, and leaves little to shuffle.
-    second = F.timestamp_seconds(F.unix_seconds("request_timestamp"))
-    timed = requests.select(second.alias("request_timestamp"))
-    steps = (
+    second = F.unix_seconds("request_timestamp")
+    timed = requests.select(F.timestamp_seconds(second).alias("request_timestamp"))
+    steps, spans = run_together(
+        requests.sparkSession,
         chunk_plan(timed, [chunk_size])
-        .groupBy(F.ceil(F.col("progress") * max_steps).alias("step"))
+        .groupBy(F.ceil(F.col("chunk_no") / chunks_per_step).alias("step"))
         .agg(
             F.unix_seconds(F.min("first_timestamp")).alias("first_second"),
             F.unix_seconds(F.max("last_timestamp")).alias("last_second"),
             F.max("chunk_no").alias("last_chunk"),
             F.sum("requests").alias("requests"),
         )
+        .collect,
+        requests.groupBy("request_date").agg(F.min(second), F.max(second)).collect,
     )
-    return [step.asDict() for step in sorted(steps.collect())]
+
+    def dated(step: Row) -> dict:
+        first, last = step.first_second, step.last_second
+        days = [day for day, earliest, latest in spans if earliest <= last and latest >= first]
+        return step.asDict() | {"first_date": str(min(days)), "last_date": str(max(days))}
+
+    return [dated(step) for step in sorted(steps)]
 
 
 def _iso(second: int) -> str:

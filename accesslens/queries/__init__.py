@@ -7,6 +7,10 @@ against which the tests check them.
 
 from datetime import UTC, date, datetime
 
+from accesslens.operators.entries import LoadRules
+
 # The day and the time of the run that these queries describe.
 TODAY = date(2025, 3, 1)
 NOW = datetime(2025, 3, 1, 6, 30, tzinfo=UTC)
+# The years for which the store of a snapshot is set up.
+RULES = LoadRules(years=(2024, 2027))

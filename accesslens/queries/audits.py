@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators.entries import sound
+from accesslens.queries import RULES
 from accesslens.reports import audits
 from accesslens.sources.snapshot import Snapshot
 
@@ -26,4 +27,4 @@ def wide_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def natural_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different staged accesses the load merges into one request."""
-    return audits.natural_key_losses(sound(Snapshot(spark, data_dir).entries()))
+    return audits.natural_key_losses(sound(Snapshot(spark, data_dir).entries(RULES)))

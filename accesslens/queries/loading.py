@@ -17,7 +17,9 @@ from accesslens.plans import load
 from accesslens.plans.fetch import table_source
 from accesslens.plans.nightly import nightly_run
 from accesslens.plans.progress import stopping_after
-from accesslens.queries import TODAY
+from accesslens.plans.repair import repair_parameters
+from accesslens.queries import RULES, TODAY
+from accesslens.reports.parity import load_parity
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.staging import ARCHIVE_NAME, StagingFolder
@@ -27,7 +29,7 @@ from accesslens.sources.wide_table import WideTable
 
 def parse_staged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsable staged entry as a request, before any deduplication."""
-    return staged.parsable(Snapshot(spark, data_dir).entries()).select(
+    return staged.parsable(Snapshot(spark, data_dir).entries(RULES)).select(
         F.col("origin").alias("file_path"),
         "pos",
         "resource_name",
@@ -42,20 +44,20 @@ def parse_staged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the files and entries that a load would set aside, and list them with reasons."""
     quarantine = Quarantine(Scratch(spark))
-    quarantine.add(staged.rejects(Snapshot(spark, data_dir).entries()))
+    quarantine.add(staged.rejects(Snapshot(spark, data_dir).entries(RULES)))
     return quarantine.read().selectExpr("origin AS file_path", "int(pos) AS pos", "reason")
 
 
 def load_stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries read, processed and failed in each readable file, and what they name."""
-    stats = staged.load_stats(Snapshot(spark, data_dir).entries())
+    stats = staged.load_stats(Snapshot(spark, data_dir).entries(RULES))
     return stats.where("NOT broken").drop("broken")
 
 
 def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged entries under the store's ids, with the stored request if there is one."""
     data = Snapshot(spark, data_dir)
-    sound = Scratch(spark).save(staged.sound(data.entries()).drop("url"))
+    sound = Scratch(spark).save(staged.sound(data.entries(RULES)).drop("url"))
     star = data.on_dates(day_sizes(sound))
     keyed = model.resolve_keys(star, sound).drop("resource_name", "endpoint_path", "country_name")
     return model.with_stored_request(star, keyed).selectExpr(
@@ -73,7 +75,7 @@ def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged paths that the endpoint dimension does not hold yet."""
     data = Snapshot(spark, data_dir)
-    unmapped = model.unmapped_endpoints(data, staged.sound(data.entries()))
+    unmapped = model.unmapped_endpoints(data, staged.sound(data.entries(RULES)))
     return unmapped.select("resource_name", "endpoint_path", "entries")
 
 
@@ -88,26 +90,26 @@ def _with_previous_id(store: Store, table: str, *key: str) -> DataFrame:
 def upsert_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resource dimension after adding the staged resources, beside the earlier ids."""
     data = Snapshot(spark, data_dir)
-    store = Store(spark, Scratch(spark), base=data)
-    load.upsert_resources(store, data.entries())
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
+    load.upsert_resources(store, data.entries(RULES))
     return _with_previous_id(store, "resources", "resource_name")
 
 
 def upsert_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension after adding the staged countries, beside the earlier ids."""
     data = Snapshot(spark, data_dir)
-    store = Store(spark, Scratch(spark), base=data)
-    load.upsert_countries(store, data.entries())
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
+    load.upsert_countries(store, data.entries(RULES))
     return _with_previous_id(store, "countries", "country_name")
 
 
 def upsert_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoint dimension after adding the staged paths, beside the earlier ids."""
     data = Snapshot(spark, data_dir)
-    store = Store(spark, Scratch(spark), base=data)
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
     with Scratch(spark) as scratch:
         entries = scratch.save(
-            data.entries().select("resource_name", "endpoint_path", "verdict").distinct()
+            data.entries(RULES).select("resource_name", "endpoint_path", "verdict").distinct()
         )
         load.upsert_resources(store, entries)
         load.upsert_endpoints(store, entries)
@@ -127,7 +129,7 @@ def added_requests(store: Store) -> DataFrame:
 def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files into a copy of the store, and return the requests that it gained."""
     data = Snapshot(spark, data_dir)
-    store = Store(spark, Scratch(spark), base=data)
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
     load.load_files(data.files(), store)
     return added_requests(store)
 
@@ -135,14 +137,14 @@ def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_history_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all logged hits, unstaged, into a copy of the store, and return what it gained."""
     data = Snapshot(spark, data_dir)
-    store = Store(spark, Scratch(spark), base=data)
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
     load.load_routed(data.routed(), store)
     return added_requests(store)
 
 
 def first_load_into_empty_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new store, fill it from the staged files, and sum up what each resource has."""
-    store = Store(spark, Scratch(spark)).create()
+    store = Store(spark, Scratch(spark), rules=RULES).create()
     load.load_files(Snapshot(spark, data_dir).files(), store)
     star = store.register_views(prefix="new_store_")
     endpoints = star.endpoints.groupBy("resource_id").agg(F.count("*").alias("endpoints"))
@@ -164,7 +166,7 @@ def first_load_into_empty_store(spark: SparkSession, data_dir: str) -> DataFrame
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between its requests and their parameters, rerun it, and audit the tables."""
     data = Snapshot(spark, data_dir)
-    store = Store(spark, Scratch(spark), base=data)
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
     with stopping_after(load.STEPS.index("requests") + 1) as stop:
         load.load_files(data.files(), store, stop)
     load.load_files(data.files(), store)
@@ -185,7 +187,8 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the staging folder, load it twice with archiving, and give each file's fate."""
     files, work = Snapshot(spark, data_dir).table("staged_files"), Scratch(spark)
-    staging, store = StagingFolder(spark, work / "staging"), Store(spark, work / "store")
+    staging = StagingFolder(spark, work / "staging")
+    store = Store(spark, work / "store", rules=RULES)
     staging.write(files)
     first = load.load_staging(staging, store, archive=True).report
     second = load.load_staging(staging, store, archive=True).report
@@ -213,7 +216,18 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         table_source(data.logs()),
         data.table("resource_config"),
         StagingFolder(spark, work / "staging"),
-        Store(spark, work / "store", base=data),
+        Store(spark, work / "store", base=data, rules=RULES),
         WideTable(spark, work / "wide", base=data.table("wide_requests")),
         TODAY,
     )
+
+
+def load_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged requests per resource and date, and how many a row-by-row loader would keep."""
+    return load_parity(Snapshot(spark, data_dir).files(), RULES)
+
+
+def repair_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a copy of the parameter table from the logs, and return the repaired requests."""
+    data = Snapshot(spark, data_dir)
+    return repair_parameters(data, data.routed(), Store(spark, Scratch(spark), rules=RULES))

@@ -127,3 +127,31 @@ SELECT name AS resource_name,
     (SELECT count(*) FROM new_requests WHERE resource_name = name) AS new_requests,
     (SELECT count(*) FROM new_events WHERE resource_name = name) AS new_wide_rows
 FROM (SELECT DISTINCT resource_name AS name FROM resource_config)"""
+
+LOAD_PARITY_REPORT = f"""
+WITH {ENTRIES},
+flagged AS (
+    SELECT *, (split_part(coalesce(url_path, ''), '?', 1), request_timestamp) AS web_key,
+        coalesce(json_type(entry, '$._source.geo') = 'NULL'
+            OR json_type(entry, '$._source."url.path"') = 'NULL', false) AS skipped
+    FROM parsable),
+failed AS (SELECT file_path FROM flagged WHERE reason IS NOT NULL AND NOT skipped)
+SELECT resource_name, request_date, count(DISTINCT (endpoint_path, request_timestamp)) AS requests,
+    count(DISTINCT web_key) AS without_file_names,
+    count(DISTINCT web_key) FILTER (NOT skipped) AS without_null_fields,
+    count(DISTINCT web_key) FILTER (NOT skipped AND file_path NOT IN (FROM failed))
+        AS without_failed_files
+FROM flagged WHERE reason IS NULL GROUP BY resource_name, request_date"""
+
+REPAIR_REQUEST_PARAMETERS = f"""
+WITH {_CHECKED_HITS}, {STORED},
+held AS (
+    SELECT request_id, count(*) AS n,
+        {pairs_text("list({k: param_name, v: param_value})")} AS held_text
+    FROM request_params GROUP BY request_id)
+SELECT request_id, request_date, coalesce(n, 0) AS rows_before,
+    first(len(pairs) ORDER BY hit_id DESC, url) AS rows_after,
+    first(parameters ORDER BY hit_id DESC, url) AS parameters
+FROM checked JOIN stored USING ({REQUEST_KEY}) LEFT JOIN held USING (request_id)
+WHERE is_sound AND len(pairs) > 0 GROUP BY ALL
+HAVING bool_and(checked.parameters IS DISTINCT FROM held_text)"""

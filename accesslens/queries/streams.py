@@ -5,22 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from accesslens.operators.hits import union_sources
 from accesslens.operators.wide import EVENT_COLUMNS
 from accesslens.plans.maintenance import daily_stats_table
+from accesslens.queries import RULES
 from accesslens.queries.loading import added_requests
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.store import Store
 from accesslens.sources.wide_table import WideTable
 from accesslens.streaming import counters, ingest
-from accesslens.streaming.replay import replay
+from accesslens.streaming.replay import replay, replay_folder
 
 
 def stream_load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staged files as they arrive into a copy of the store, and return what it gained."""
+    """Load staged files as they reach a folder into a copy of the store, and return its gain."""
     data = Snapshot(spark, data_dir)
-    store = Store(spark, Scratch(spark), base=data)
-    replay(
-        lambda files, run: ingest.ingest_stream(files, store, run),
-        (data.table("staged_files"), "modified_at"),
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
+    replay_folder(
+        lambda files, run: ingest.ingest_stream(files, store, run), data.table("staged_files")
     )
     return added_requests(store)
 

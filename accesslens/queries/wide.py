@@ -1,9 +1,12 @@
 """Queries that fill the wide table and report on it."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from accesslens.operators.ordering import CHUNK_SIZE
 from accesslens.operators.wide import EVENT_COLUMNS
 from accesslens.plans import sync
 from accesslens.plans.progress import stopping_after
@@ -13,6 +16,8 @@ from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.wide_table import WideTable
 
+MAX_SYNC_ROWS = 500_000
+
 
 def _wide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).table("wide_requests")
@@ -49,11 +54,31 @@ def sync_wide_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.written().select(*EVENT_COLUMNS)
 
 
+def sync_wide_recent_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the last 30 days' backlog in capped runs, and return the events that each added.
+
+    The cap is a third of the backlog, or MAX_SYNC_ROWS if that is less.
+    """
+    data = Snapshot(spark, data_dir)
+    table = WideTable(spark, Scratch(spark), base=data.table("wide_requests"))
+    remaining = sync.recent_backlog(data, table, NOW, days_back=30)
+    cap, run_no = min(MAX_SYNC_ROWS, math.ceil(remaining / 3)), 0
+    runs = [F.lit(None).cast("struct<run_no: int, remaining: bigint>")]
+    while remaining:
+        synced = sync.sync_recent(data, table, NOW, days_back=30, limit=cap)
+        run_no, remaining = run_no + 1, synced.remaining
+        this = F.expr(f"struct({run_no} AS run_no, {remaining}L AS remaining)")
+        runs.insert(0, F.when(F.col("insert_no") > synced.after_id, this))
+    return table.written().select(*EVENT_COLUMNS, F.inline(F.array(F.coalesce(*runs))))
+
+
 def backfill_wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the wide table from the whole store in two runs, the first stopped halfway."""
+    """Rebuild the wide table from the whole store in two runs, the first stopped after one step."""
     data, table = Snapshot(spark, data_dir), WideTable(spark, Scratch(spark))
+    # A short history gets smaller chunks, or it would have no second step to stop before.
+    chunk_size = min(CHUNK_SIZE, data.requests.count() // (2 * sync.CHUNKS_PER_STEP) + 1)
     with stopping_after(1) as stop:
-        sync.backfill(data, table, chunk_size=500, max_steps=2, progress=stop)
+        sync.backfill(data, table, chunk_size, progress=stop)
     sync.backfill(data, table)
     return table.read().select(*EVENT_COLUMNS)
 

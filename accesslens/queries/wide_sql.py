@@ -43,6 +43,19 @@ SELECT {EVENT} FROM feed ANTI JOIN wide USING ({EVENT_KEY})
 WHERE uncut > TIMESTAMP '2025-03-01 06:30:00' - INTERVAL 30 DAY
 QUALIFY row_number() OVER (PARTITION BY {EVENT_KEY} ORDER BY uncut DESC, request_id DESC) = 1"""
 
+SYNC_WIDE_RECENT_CAPPED = f"""
+WITH {STORE_FEED}, {WIDE},
+missing AS (
+    FROM feed ANTI JOIN wide USING ({EVENT_KEY})
+    WHERE uncut > TIMESTAMP '2025-03-01 06:30:00' - INTERVAL 30 DAY
+    QUALIFY row_number() OVER (PARTITION BY {EVENT_KEY} ORDER BY uncut DESC, request_id DESC) = 1),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY uncut, request_id) AS n, count(*) OVER () AS total,
+        least(500000, (count(*) OVER () + 2) // 3) AS cap
+    FROM missing)
+SELECT {EVENT}, ((n - 1) // cap + 1)::INT AS run_no, greatest(total - run_no * cap, 0) AS remaining
+FROM numbered"""
+
 BACKFILL_WIDE_HISTORY = f"""
 WITH {STORE_FEED}
 SELECT {EVENT} FROM feed

@@ -82,8 +82,6 @@ DAILY_KEY = ["request_date", "resource_name", "endpoint_path", "country_name"]
 PARENT_KEY = ["request_id", "request_date"]
 
 # What the store accepts. Lengths are in code points.
-FIRST_YEAR = 2024
-LAST_YEAR = 2027
 MAX_RESOURCE_NAME = 100
 MAX_PARAMETER_NAME = 100
 MAX_COUNTRY_NAME = 255

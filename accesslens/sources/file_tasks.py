@@ -47,13 +47,18 @@ def list_files(root_uri: str, batches: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(found, _LISTED)
 
 
-def read_files(root_uri: str, batches: Batches) -> Batches:
+def read_files(root_uri: str, archive_uri: str, batches: Batches) -> Batches:
     """Add the bytes at each `file_path` as `content`, a few megabytes at a time."""
     system, root = open_root(root_uri)
+    archive = open_root(archive_uri)[1]
     for batch in batches:
         contents, size = [], 0
         for done, path in enumerate(batch.column("file_path").to_pylist(), 1):
-            with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            try:
+                stream = system.open_input_stream(f"{root}/{path}", compression=None)
+            except FileNotFoundError:
+                stream = system.open_input_stream(f"{archive}/{path}", compression=None)
+            with stream:
                 contents.append(stream.readall())
             size += len(contents[-1])
             if size >= _READ_BATCH_BYTES or done == len(batch):

@@ -9,20 +9,23 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Sends a search body to the "web" or "ftp" indices and returns the decoded answer.
-Transport = Callable[[str, dict], dict]
+# Sends a request (method, path, body) to the "web" or "ftp" service and decodes the answer.
+Transport = Callable[[str, str, str, dict | None], dict]
 
-# The index name patterns and the searchable fields of the log service.
-INDEX_PATTERNS = {"web": "live*", "ftp": "ftplogs*"}
+# The usual index name patterns, and the searchable fields of the log service.
+WEB_INDEX = "live*"
+FTP_INDEX = "ftplogs*"
 TIME_FIELD = "@timestamp"
 HOST_FIELD = "destination.address"
 PATH_FIELD = "url.path.keyword"
 FILE_FIELD = "file_name"
+KEEP_ALIVE = "10m"
 
 
 class IndexUnavailable(Exception):
@@ -40,12 +43,13 @@ class HttpTransport:
     ca_file: str | None = None
     timeout: float = 120
 
-    def __call__(self, log_kind: str, body: dict) -> dict:
+    def __call__(self, log_kind: str, method: str, path: str, body: dict | None) -> dict:
         base = self.ftp_url if log_kind == "ftp" else self.web_url
         request = urllib.request.Request(
-            f"{base.rstrip('/')}/{INDEX_PATTERNS[log_kind]}/_search",
-            json.dumps(body).encode(),
+            f"{base.rstrip('/')}/{path}",
+            None if body is None else json.dumps(body).encode(),
             {"Content-Type": "application/json"},
+            method=method,
         )
         login = base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
         request.add_unredirected_header("Authorization", f"Basic {login}")
@@ -63,30 +67,34 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class IndexClient:
-    """Counts and pages through slices: a rule's hits from `start_ms` to before `end_ms`.
-
-    `tiebreaker` is a numeric field that orders hits of the same millisecond. The default is
-    unique only within a shard; name a unique field where the indices have one.
-    """
+    """Counts and pages through slices: a rule's hits from `start_ms` to before `end_ms`."""
 
     transport: Transport
+    web_index: str = WEB_INDEX
+    ftp_index: str = FTP_INDEX
     page_size: int = 5_000
     slice_hits: int = 500_000
-    tiebreaker: str = "_doc"
     attempts: int = 5
     first_pause: float = 1.0
 
     def search(self, log_kind: str, body: dict) -> dict:
+        """Search a log's indices as they are now."""
+        return self._send(log_kind, "POST", f"{self._index(log_kind)}/_search", body)
+
+    def _index(self, log_kind: str) -> str:
+        return self.ftp_index if log_kind == "ftp" else self.web_index
+
+    def _send(self, log_kind: str, *request: object) -> dict:
         """A complete answer. Passing failures are retried with growing pauses."""
         for attempt in range(1, self.attempts):
             try:
-                return self._search_once(log_kind, body)
+                return self._send_once(log_kind, *request)
             except IndexUnavailable:
                 time.sleep(self.first_pause * 2 ** (attempt - 1))
-        return self._search_once(log_kind, body)
+        return self._send_once(log_kind, *request)
 
-    def _search_once(self, log_kind: str, body: dict) -> dict:
-        answer = self.transport(log_kind, body)
+    def _send_once(self, log_kind: str, *request: object) -> dict:
+        answer = self.transport(log_kind, *request)
         if answer.get("timed_out") or answer.get("_shards", {}).get("failed"):
             raise IndexUnavailable(f"the {log_kind} index gave a partial answer")
         return answer
@@ -111,30 +119,50 @@ class IndexClient:
             yield pa.RecordBatch.from_pylist(ready, batch.schema)
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Page by page, repeat each slice's row for every hit in it, with that `hit` as JSON."""
+        """Page by page, repeat each slice's row for every hit in it, as a JSON `document`."""
         for batch in batches:
             for row, part in enumerate(batch.to_pylist()):
                 for page in self._pages(part):
                     hits = pa.array(map(json.dumps, page), pa.string())
-                    yield batch.take([row] * len(page)).append_column("hit", hits)
+                    yield batch.take([row] * len(page)).append_column("document", hits)
 
     def _pages(self, part: dict) -> Iterator[list[dict]]:
+        """Page through a point in time, where `_shard_doc` orders ties across all shards."""
+        kind = part["log_kind"]
+        opening = f"{self._index(kind)}/_pit?keep_alive={KEEP_ALIVE}"
+        view = self._send(kind, "POST", opening, None)["id"]
         body = {
             "size": self.page_size,
-            "track_total_hits": False,
             "query": _filters(part),
-            "sort": [{TIME_FIELD: "desc"}, {self.tiebreaker: "desc"}],
+            "sort": [{TIME_FIELD: "desc"}, {"_shard_doc": "desc"}],
         }
-        while page := self.search(part["log_kind"], body)["hits"]["hits"]:
-            yield page
-            body = body | {"search_after": page[-1]["sort"]}
+        cursor, counted, returned = {"track_total_hits": True}, None, 0
+        try:
+            while True:
+                pit = {"pit": {"id": view, "keep_alive": KEEP_ALIVE}}
+                answer = self._send(kind, "POST", "_search", body | pit | cursor)
+                view = answer.get("pit_id", view)
+                if counted is None:
+                    counted = answer["hits"]["total"]["value"]
+                if not (page := answer["hits"]["hits"]):
+                    break
+                returned += len(page)
+                yield page
+                cursor = {"track_total_hits": False, "search_after": page[-1]["sort"]}
+        finally:
+            # A view that cannot be closed expires by itself.
+            with suppress(IndexUnavailable, RuntimeError):
+                self.transport(kind, "DELETE", "_pit", {"id": view})
+        if returned != counted:
+            raise IndexUnavailable(f"the {kind} index returned {returned} of {counted} hits")
 
 
 def _filters(part: dict) -> dict:
     span = {"gte": part["start_ms"], "lt": part["end_ms"], "format": "epoch_millis"}
     terms = {"range": {TIME_FIELD: span}}
     if part["log_kind"] == "ftp":
-        terms["match_phrase_prefix"] = {FILE_FIELD: part["prefix"]}
+        # Only whole folders are asked for, as a partial word is expanded to a limited few.
+        terms["match_phrase"] = {FILE_FIELD: part["prefix"].rpartition("/")[0]}
     else:
         terms["match_phrase"] = {HOST_FIELD: part["host"]}
         if part["prefix"]:

@@ -13,17 +13,17 @@ class Journal:
     """A folder in which a batch is saved before it is applied.
 
     Plain files have no transactions. A later run that finds a saved batch completes it from the
-    saved rows, so neither ids nor file names can come out differently the second time.
+    saved rows, so no id can come out differently the second time.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
 
     @contextmanager
-    def record(self, rows: DataFrame, **options: object) -> Iterator[DataFrame]:
+    def record(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Save `rows` and hand out the saved copy. It is kept if the block does not complete."""
         entry = Scratch(self.folder.spark, self.folder)
-        saved = entry.save(rows, "rows", **options)
+        saved = entry.save(rows, "rows")
         (entry / "saved").write()
         yield saved
         (entry / "applied").write()

@@ -7,21 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accesslens.functions.json_text import json_elements
 from accesslens.functions.times import utc_midnight
 from accesslens.operators.entries import SOURCE_KEYS, with_entry_fields
-from accesslens.operators.hits import filter_days
+from accesslens.operators.hits import FTP, WEB, filter_days
 from accesslens.operators.routing import RULE_KEY, matches_rule
+from accesslens.operators.tuning import compute_once
 from accesslens.sources.index_client import IndexClient
 from accesslens.sources.scratch import checkpoint
 
-_LOG_FIELDS = ["log_kind", "hit_id", *SOURCE_KEYS, "country_name"]
+_LOG_FIELDS = ["log_kind", "hit_id", *SOURCE_KEYS, "country_name", "hit_key", "document"]
 
 
 def read_exported_hits(spark: SparkSession, path: str, log_kind: str) -> DataFrame:
-    """A dump of an index, one search hit per line, as a log. A line that is no JSON fails."""
-    lines = spark.read.text(path).where("trim(value) != ''")
-    entries = lines.select(F.lit(log_kind).alias("log_kind"), F.parse_json("value").alias("entry"))
-    return with_entry_fields(entries).select(*_LOG_FIELDS)
+    """A dump of an index, one search hit per line, as a log that keeps each whole `document`."""
+    lines = spark.read.text(path).where("trim(value) != ''").toDF("document")
+    return _parse_documents(lines.withColumn("log_kind", F.lit(log_kind))).select(*_LOG_FIELDS)
+
+
+def read_export(spark: SparkSession, web_path: str, ftp_path: str) -> DataFrame:
+    """The dumps of both indices as one log."""
+    return read_exported_hits(spark, web_path, WEB).union(read_exported_hits(spark, ftp_path, FTP))
+
+
+def _parse_documents(rows: DataFrame) -> DataFrame:
+    """Add the log columns in each `document`. One that is not JSON fails the job."""
+    complaint = F.raise_error(F.concat(F.lit("not JSON: "), F.substring("document", 1, 80)))
+    entry = F.coalesce(F.get(json_elements("document"), 0), complaint)
+    return with_entry_fields(compute_once(rows, "entry", entry))
 
 
 @dataclass(frozen=True)
@@ -54,8 +67,8 @@ class SearchIndex:
             whole.repartition(self.connections).mapInArrow(self.client.split, whole.schema)
         )
         fetched = slices.repartition(self.connections).mapInArrow(
-            self.client.read, StructType(list(whole.schema)).add("hit", "string")
+            self.client.read, StructType(list(whole.schema)).add("document", "string")
         )
-        hits = with_entry_fields(fetched.withColumn("entry", F.parse_json("hit")))
+        hits = _parse_documents(fetched)
         matching = filter_days(hits.where(matches_rule()), first_day, last_day)
         return matching.select(*RULE_KEY, *_LOG_FIELDS, "request_timestamp", "request_date")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import schemas
-from accesslens.operators.entries import files_of_day, parse_files
+from accesslens.operators.entries import LoadRules, files_of_day, parse_files
 from accesslens.operators.hits import union_sources
 from accesslens.operators.routing import route_logs, rules_from_config
 from accesslens.operators.star import Star
@@ -39,9 +39,9 @@ class Snapshot(Star):
         files = self.table("staged_files")
         return spread(files_of_day(files, day) if day else files, "file_path")
 
-    def entries(self) -> DataFrame:
+    def entries(self, rules: LoadRules = LoadRules()) -> DataFrame:
         """The parsed and checked entries of the staged files."""
-        return parse_files(self.files())
+        return parse_files(self.files(), rules)
 
 
 def export_star(star: Star, folder: Location) -> Snapshot:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import schemas
+from accesslens.operators.entries import LoadRules
 from accesslens.operators.star import Star, daily_request_stats
 from accesslens.sources.filesystem import Location
 from accesslens.sources.journal import Journal
@@ -35,10 +36,18 @@ class Store:
     """The five tables below `root`, the two fact tables partitioned by `request_date`.
 
     With a `base`, the store is a copy of that star which holds only what is added to it.
+    Every load into it reads and checks entries by its `rules`.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Location, base: Star | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | Location,
+        base: Star | None = None,
+        rules: LoadRules = LoadRules(),
+    ):
         self.spark = spark
+        self.rules = rules
         self.root = Location(spark, str(root))
         self.base = base
         self.journal = Journal(self.root / "_pending")

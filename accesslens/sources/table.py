@@ -1,13 +1,15 @@
 """Append-only Parquet tables. Each expects one writer at a time; any tool can read them."""
 
+import json
 import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +30,17 @@ def read_folders(root: Location, folders: list[str], schema: StructType) -> Data
     return reader.parquet(*folders).select(*schema.names)
 
 
+def _dense_number(saved: DataFrame) -> Column | None:
+    """Each row's number from 0, from the sizes of the partitions; None if there are no rows."""
+    sizes = dict(saved.groupBy(F.spark_partition_id()).count().collect())
+    if not sizes:
+        return None
+    starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes))), initial=0))
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.spark_partition_id()]
+    # The lower 33 bits count the rows of a partition.
+    return start + F.monotonically_increasing_id() % (1 << 33)
+
+
 @dataclass(frozen=True)
 class Appended:
     """What one append did: the rows it wrote, their dates, and the id that new ids came after."""
@@ -58,6 +71,7 @@ class Table:
         date_column: str | None = None,
         sort_by: Sequence[str] = (),
         base: DataFrame | None = None,
+        rows_per_file: int | None = None,
     ):
         self.spark = folder.spark
         self.folder = folder
@@ -66,6 +80,7 @@ class Table:
         self.date_column = date_column
         self.sort_by = sort_by
         self.base = base
+        self.rows_per_file = rows_per_file
 
     def create(self) -> None:
         """Make the folder, with a schema file for other readers. Existing data is kept."""
@@ -95,12 +110,14 @@ class Table:
         wanted = {f"{self.date_column}={day}" for day in dates}
         return [f"{self.folder}/{name}" for name in sorted(names & wanted)]
 
-    def stream(self) -> DataFrame:
-        """The table's own files as a stream: those there now, then each one as it is appended."""
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The table's own files as a stream, now and as they come, `max_files` to a batch."""
         files = f"{self.folder}/{self.date_column}=*" if self.date_column else self.folder.uri
         # Batches bring the partition column last, even if the stream began on an empty table.
         fields = StructType(sorted(self.schema, key=lambda field: field.name == self.date_column))
         reader = self.spark.readStream.schema(fields).option("basePath", self.folder.uri)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(files).select(*self.schema.names)
 
     def last_id(self) -> int:
@@ -124,16 +141,19 @@ class Table:
     def append(
         self, rows: DataFrame, sizes: DaySizes | None = None, keep_ids: bool = False
     ) -> Appended:
-        """Add rows under new ids, or under their own. Rough `sizes` help to balance the write."""
+        """Add rows under new ids, or under their own. Rough `sizes` help to balance the write.
+
+        In a table without dates, such as a dimension, new ids are consecutive.
+        """
         if self.date_column:
-            rows = by_date(rows, self.date_column, sizes)
-        elif (rows := checkpoint(rows)).isEmpty():
+            rows, number = by_date(rows, self.date_column, sizes), F.monotonically_increasing_id()
+        elif (number := _dense_number(rows := checkpoint(rows))) is None:
             # Spark would write an empty file, and a stream would pile those up.
             return Appended(self)
         last_id = self.last_id() if self.id_column else 0
         partitioning = [self.date_column] if self.date_column else []
         if self.id_column and not keep_ids:
-            rows = self.with_new_ids(rows)
+            rows = rows.withColumn(self.id_column, number + (last_id + 1))
         seen = Observation()
         rows = rows.select(*self.schema.names).observe(
             seen,
@@ -147,7 +167,8 @@ class Table:
         self._record_last_id(None)
         # Under a shared attempt number, this commit would also publish a killed job's output.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        rows.write.options(**attempt).parquet(self.folder.uri, "append", partitioning)
+        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file or 0, **attempt)
+        writer.parquet(self.folder.uri, "append", partitioning)
         written = seen.get
         self._record_last_id(max(last_id, written["last_id"]) if written["count"] else last_id)
         dates = [date(1970, 1, 1) + timedelta(days=day) for day in sorted(written["days"])]

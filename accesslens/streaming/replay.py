@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslens.operators.entries import staged_only
 from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch
+from accesslens.sources.staging import Arrivals, StagingFolder
 from accesslens.streaming.runner import Run
 
 
@@ -32,16 +34,34 @@ def replay(
             start(*(feed.stream() for feed in feeds), run).awaitTermination()
 
 
+def replay_folder(
+    start: Callable[[DataFrame, Run], StreamingQuery], files: DataFrame, deliveries: int = 3
+) -> None:
+    """As `replay`, for staged files: they are restored to a real folder, which the job follows."""
+    with Scratch(files.sparkSession) as scratch:
+        staging = StagingFolder(files.sparkSession, scratch / "staging")
+        arrivals, run = Arrivals(staging, f"{scratch}/arrivals"), Run(f"{scratch}/checkpoint")
+        part = _part(files, "modified_at", deliveries)
+        for delivery in range(deliveries):
+            staging.write(staged_only(files).where(part == delivery))
+            start(arrivals.stream(), run).awaitTermination()
+
+
+def _part(rows: DataFrame, arrival: str, parts: int) -> Column:
+    """Which of that many about equal parts a row is in, by its order of `arrival`."""
+    position = F.col(arrival).cast("long")
+    shares = [part / parts for part in range(1, parts + 1)]
+    ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    return sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
 class _Feed:
     """A table cut into parts of about equal size, which enter an inbox one at a time."""
 
     def __init__(self, rows: DataFrame, arrival: str, parts: int, folder: Location):
         self.rows = rows
         self.waiting, self.inbox = folder / "waiting", folder / "inbox"
-        position = F.col(arrival).cast("long")
-        shares = [part / parts for part in range(1, parts + 1)]
-        ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-        part = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+        part = _part(rows, arrival, parts)
         rows.withColumn("part", part).write.partitionBy("part").parquet(self.waiting.uri)
         self.inbox.mkdir()
 

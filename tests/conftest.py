@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from accesslens.operators.tuning import SMALL_INPUT_SETTING
 from accesslens.session import build_session
 from accesslens.sources.filesystem import Location
 from accesslens.sources.snapshot import Snapshot
@@ -35,9 +36,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def no_broadcast(spark):
+    """A session in which every table counts as large, so that the plans for scale are run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(SMALL_INPUT_SETTING, "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Snapshot folders by name: the given ones, one full of odd rows, and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{name: str(given / name) for name in ("sf0.001", "sf0.01", "sf0.1")},

@@ -1,5 +1,6 @@
 """The commands, from raw hits to reports."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from accesslens.cli import main
 from accesslens.plans import nightly
 from accesslens.sources.database import embedded_database
 from accesslens.sources.wide_table import WideTable
-from tests.support import put, tree, write_snapshot
+from tests.support import entry, put, tree, write_snapshot
 
 CONFIG = "resources: [{name: OLS, destination-host: h, endpoints: [/ols4/]}, {name: IDLE}]"
 URLS = ["/ols4/ontologies/efo?lang=en", "/ols4/x", "/ols4/x", f"/ols4/?{'k' * 101}=1", "/other"]
@@ -38,7 +39,7 @@ def run(spark, tmp_path):
 def test_nightly_run_then_questions(run, tmp_path):
     idle = ("IDLE", 0, 0, 0, 0, 0)
     assert run(f"{NIGHTLY} --output") == [idle, ("OLS", 4, 1, 2, 2, 3)]
-    assert run(f"{NIGHTLY} --archive --output") == [idle, ("OLS", 4, 1, 0, 0, 0)]
+    assert run(f"{NIGHTLY} --archive --output") == [idle, ("OLS", 0, 0, 0, 0, 0)]
     assert not tree(tmp_path / "staging") and len(tree(tmp_path / "processed-logs")) == 1
 
     assert run("search --store {0}/store --resource OLS --ontology efo --output") == [("OLS", 1)]
@@ -59,7 +60,10 @@ def test_the_steps_one_by_one(spark, run, tmp_path):
         "sync-files --staging {0}/staging --wide {0}/a --day 2025-02-28",
         "sync-store --store {0}/store --wide {0}/b --now 2025-03-01T06:30 --days-back 2",
         "purge --store {0}/store --target {0}/purged --before 2025-01-01",
-        "backfill --store {0}/purged --wide {0}/c",
+        "merge --store {0}/purged --target {0}/merged",
+        f"repair {FETCH} --store {{0}}/merged --target {{0}}/repaired",
+        "tokens --store {0}/repaired --separator /",
+        "backfill --store {0}/repaired --wide {0}/c",
         "compact --wide {0}/a --target {0}/d",
     ]:
         assert run(line) == 0
@@ -89,7 +93,7 @@ def test_moving_a_store_through_a_database(spark, run):
     ]
 
 
-def test_a_failed_load_stops_the_later_steps(run, tmp_path, monkeypatch):
+def test_a_failed_night_stops_early_and_the_next_makes_up_for_it(run, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk lost")
 
@@ -98,6 +102,15 @@ def test_a_failed_load_stops_the_later_steps(run, tmp_path, monkeypatch):
         run(f"{NIGHTLY} --archive")
     assert len(tree(tmp_path / "staging")) == 1 and not (tmp_path / "wide").exists()
 
+    monkeypatch.undo()
+    next_night = f"{NIGHTLY} --today 2025-03-02 --output"
+    # A cut file, made up for the test, that is repaired a night later.
+    text = json.dumps(entry("2025-01-01", "/ols4/old"))
+    put(tmp_path / "staging", "2025/01/01/OLS/old.json", text[:9])
+    assert run(next_night)[1] == ("OLS", 4, 1, 2, 2, 3)
+    put(tmp_path / "staging", "2025/01/01/OLS/old.json", text)
+    assert run(next_night)[1] == ("OLS", 1, 0, 1, 1, 1)
+
 
 def test_mistakes_give_a_failing_status(run, caplog):
     assert run("fetch --config {0}/absent.yaml --hits {0} --staging {0}/staging") == 1

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from accesslens.operators.entries import parse_files
+from accesslens.operators.entries import pack_files, parse_files
 from accesslens.operators.routing import RULE_KEY, filter_rule
 from accesslens.plans.fetch import fetch_logs, table_source
 from accesslens.plans.progress import stopping_after
@@ -89,6 +89,33 @@ def test_a_step_that_failed_between_files_is_completed(spark, snapshot, config,
     assert staged_ids(tmp_path) == list(range(9))
 
 
+def test_a_refetch_stages_late_hits_and_new_resources_once(spark, snapshot, tmp_path, caplog):
+    staging = StagingFolder(spark, tmp_path / "staging")
+
+    def fetch(hits: list[tuple], *names: str):
+        config = [(name, "www.example.org", ["/*"]) for name in names]
+        data = snapshot(web_hits=hits, resource_config=config)
+        return fetch_logs(table_source(data.logs()), data.table("resource_config"), staging, TODAY)
+
+    assert fetch(web_hits(2), "A").added == {"A": 2}
+    staging.archive(staging.staged())
+    later = web_hits(3) + web_hits(1)
+    second, third = fetch(later, "A", "B"), fetch(later, "A", "B")
+
+    assert (second.added, third.added) == ({"A": 2, "B": 4}, {})
+    assert staged_ids(tmp_path / "staging") == [0, 0, 0, 1, 2, 2]
+    assert bag(third.stats) == bag((name, rule, 4, False) for name in "AB" for rule in ("/*", None))
+    assert "no hits" not in caplog.text
+
+
+def test_files_are_also_cut_by_size(spark):
+    entries = spark.range(10, numPartitions=1).selectExpr(
+        "'A' resource_name", "0 request_timestamp", "id digest", "repeat('1', 40) entry"
+    )
+    texts = column(pack_files(entries, "day", "hits", max_bytes=100), "file_text")
+    assert sorted(len(json.loads(text)) for text in texts) == [2, 2, 3, 3]
+
+
 @pytest.mark.parametrize("name", ["a/b", "..", ""])
 def test_a_resource_name_must_be_a_folder_name(spark, snapshot, tmp_path, name):
     data = snapshot(web_hits=web_hits(1), resource_config=[(name, "www.example.org", ["/*"])])

@@ -76,7 +76,7 @@ def test_json_elements_accept_exactly_what_is_json(spark):
         return len(value) if isinstance(value, list) else 1
 
     texts = random_texts([*'[[]]{},, "1', '"a"', '"a":', "null", "NaN", "'b'"], 6)
-    sizes = apply(spark, lambda text: F.array_size(json_text.json_elements(text)), texts)
+    sizes = apply(spark, lambda _: F.array_size(json_text.json_elements("text")), texts)
     assert sizes == list(map(expected, texts))
     assert {None, 0, 1} <= set(sizes)
 

@@ -2,12 +2,13 @@
 
 import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark import TaskContext
 
 from accesslens import schemas
+from accesslens.operators.entries import LoadRules, parse_files
 from accesslens.operators.integrity import ADVISORY, check_integrity
 from accesslens.plans import load
 from accesslens.plans.progress import stopping_after
@@ -128,6 +129,41 @@ def test_files_are_archived_only_after_their_rows_are_stored(spark, tmp_path):
     assert sorted(tree(archive).values()) == sorted([*good.values(), "archived earlier"])
 
 
+@pytest.mark.parametrize(
+    "rules, paths",
+    [
+        (LoadRules(), ["/future", "/pub/f"]),
+        (LoadRules(years=(2024, 2027), ftp_fallback=False), [""]),
+    ],
+)
+def test_years_and_the_file_name_fallback_are_options(spark, snapshot, work, rules, paths):
+    download = {"_source": {"@timestamp": NOON, "file_name": "/pub/f"}}
+    files = [staged("2025/01/15/A/1.json", entry("2028-01-01", "/future"), download)]
+    store = Store(spark, work, rules=rules)
+    load.load_files(snapshot(staged_files=files).files(), store)
+    assert column(store.read().endpoints, "endpoint_path") == paths
+
+
+def test_an_extreme_value_costs_no_entry_of_its_file(snapshot):
+    # The extreme and the damaged values are made up for the test.
+    deep = '"x": ' + "[" * 1100 + '"]"' + "]" * 1100
+    members = {
+        "deep": f'{deep}, "y": ' + '{"a":' * 1100 + "1" + "}" * 1100,
+        "number": '"x": -' + "7" * 1200 + ".5",
+        "name": '"' + "k" * 60_000 + '" : 1',
+        "damaged": f'{deep}, "y": 0' + "7" * 1200,
+    }
+    good = json.dumps(entry(NOON, "/good"))
+    files = [
+        (f"2025/01/15/{name}/1.json", f"[{good}, {{{member}, {good[1:]}]", datetime(2025, 3, 1))
+        for name, member in members.items()
+    ]
+    parsed = parse_files(snapshot(staged_files=files).files())
+    expected = [(name, "sound", "/good") for name in ("deep", "number", "name")] * 2
+    found = bag(parsed.select("resource_name", "verdict", "endpoint_path"))
+    assert found == bag([*expected, ("damaged", "bad_file", "")])
+
+
 def test_an_empty_store_is_readable_by_anyone(spark, work):
     Store(spark, work).create().register_views("empty_")
     assert spark.table("empty_daily_request_stats").count() == 0
@@ -158,6 +194,19 @@ def test_ids_stay_unique_when_tasks_are_run_again(spark, work):
     assert table.read().distinct().count() == table.read().count() == 80
 
 
+def test_dimension_ids_are_dense_over_many_partitions_and_a_retried_task(spark, work):
+    def lose_one_attempt(batches):
+        yield from batches
+        if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (0, 0):
+            raise OSError("executor lost")
+
+    retried = spark.range(7, numPartitions=1).mapInArrow(lose_one_attempt, "id bigint")
+    rows = retried.union(spark.range(600, numPartitions=199).where("id % 12 > 5"))
+    table = Table(work, "id bigint", id_column="id", base=spark.range(1, 4))
+    table.append(rows)
+    assert column(table.read(), "id") == list(range(1, 311))
+
+
 def test_ids_stay_unique_when_the_recorded_last_id_is_lost(spark, work):
     table = Table(work, "id bigint", id_column="id", base=spark.range(100, 103))
     table.append(spark.range(0, 50, numPartitions=5))

@@ -1,6 +1,7 @@
 """Every ready-made query, on given, odd and empty tables.
 
-A query is compared with its SQL if it has any, and otherwise with a brute-force check.
+A query is compared with its SQL if it has any, and otherwise with a brute-force check. The odd
+tables are also run as if they were large: without broadcasts or any shortcut for small inputs.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -10,13 +11,16 @@ import pytest
 from tests import brute_force
 from tests.support import QUERIES, bag, records, run_sql, sql_of
 
+AS_LARGE = "_as_large"
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, no_broadcast, folders):
     """The selected cases, run a few at a time, since none of them fills the cores."""
 
     def run(name: str, data: str) -> list[dict]:
-        return records(QUERIES[name](spark, folders[data]))
+        session = no_broadcast if data.endswith(AS_LARGE) else spark
+        return records(QUERIES[name](session, folders[data.removesuffix(AS_LARGE)]))
 
     items = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
@@ -26,11 +30,11 @@ def results(request, spark, folders):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
+@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty", f"awkward{AS_LARGE}"])
 def test_query(name, data, results, folders):
-    rows = results[name, data].result()
+    rows, folder = results[name, data].result(), folders[data.removesuffix(AS_LARGE)]
     if sql := sql_of(name):
-        assert bag(rows) == bag(run_sql(folders[data], sql))
+        assert bag(rows) == bag(run_sql(folder, sql))
     else:
-        getattr(brute_force, name)(rows, lambda sql: run_sql(folders[data], sql))
+        getattr(brute_force, name)(rows, lambda sql: run_sql(folder, sql))
     assert rows or data == "empty"

@@ -1,34 +1,27 @@
 """What keeps the jobs fast on large and skewed tables: pruning, salting and balanced tasks."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from accesslens.operators import hits
+from accesslens.operators import hits, search_batch
 from accesslens.operators.joins import lookup, missing_from
 from accesslens.operators.layout import by_date, day_sizes
 from accesslens.operators.ordering import page_cursors, with_position
 from accesslens.operators.search import search
+from accesslens.plans import sync
 from accesslens.plans.maintenance import copy_star
 from accesslens.queries import logs_sql
 from accesslens.reports.recent import count_ontology_recent
+from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch, shared_root
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.store import Store
 from accesslens.sources.wide_table import WideTable
-from tests.support import QUERIES, bag, column, plan, records, run_sql, sql_of
-
-
-@pytest.fixture(scope="module")
-def no_broadcast(spark):
-    """A session in which every table counts as too large to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+from tests.support import QUERIES, bag, column, plan, records, run_sql
 
 
 def task_sizes(df) -> list[int]:
@@ -56,14 +49,6 @@ def test_identical_hot_rows_are_joined_by_many_tasks(no_broadcast):
     assert task_sizes(joined)[-1] < 90_000 / 3
 
 
-@pytest.mark.parametrize(
-    "name", ["load_staged_files", "answer_searches", "route_hits", "resolve_request_keys"]
-)
-def test_jobs_need_no_broadcast(no_broadcast, folders, name):
-    rows = records(QUERIES[name](no_broadcast, folders["awkward"]))
-    assert bag(rows) == bag(run_sql(folders["awkward"], sql_of(name)))
-
-
 def test_a_small_batch_is_checked_without_shuffling_the_table(spark):
     missing = missing_from(spark.range(5_000_000), spark.range(-2, 3), ["id"])
     assert "BroadcastHashJoin LeftSemi" in plan(missing)
@@ -111,6 +96,54 @@ def test_searches_and_reports_prune_partitions(spark, folders, work):
     assert pruned.search(reported) and "EqualTo(ontology_id,efo)" in reported
 
 
+@pytest.fixture
+def three_days(spark, snapshot, work):
+    """A written store with one request and one parameter on each of three days."""
+    days, store = [date(2025, 2, day) for day in (1, 2, 3)], Store(spark, work / "store")
+    data = snapshot(
+        resources=[(7, "A")],
+        endpoints=[(1, "/", 7)],
+        requests=[(d.day, d, 7, 1, datetime(2025, 2, d.day), None) for d in days],
+        request_params=[(d.day, d.day, d, "page", "0") for d in days],
+    )
+    copy_star(data, store)
+    return store
+
+
+def test_a_batch_of_searches_reads_only_what_it_asks_about(three_days, snapshot, monkeypatch):
+    days = [date(2025, 2, 1), date(2025, 2, 3), date(2025, 2, 3)]
+    asked = [(n, "A", day, day, None, None, None, '{"page":"0"}') for n, day in enumerate(days)]
+    plans, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda into, df: plans.append(plan(df)) or save(into, df))
+    searches = snapshot(api_searches=asked).table("api_searches")
+    answers = search_batch.answer_searches(three_days.read(), searches)
+    assert column(answers, "matching_requests") == [1, 1, 1]
+    pruned = re.findall(r"PartitionFilters: .*2025-02-01.*2025-02-03", plans[-1])
+    assert len(pruned) == len(re.findall(r"Location: .*/store/request", plans[-1])) >= 2
+    assert "EqualTo(param_name,page)" in plans[-1] and "EqualTo(resource_id,7)" in plans[-1]
+
+
+def test_a_backfill_step_reads_only_its_dates(spark, three_days, work, monkeypatch):
+    filters = []
+
+    def note(star, wide):
+        filters.extend(re.findall(r"PartitionFilters: .*>= (\S{10}).*<= \1", plan(star.requests)))
+        return SimpleNamespace(count=0)
+
+    monkeypatch.setattr(sync, "sync_requests", note)
+    sync.backfill(three_days, WideTable(spark, work), chunk_size=1, chunks_per_step=1)
+    assert filters == ["2025-02-01", "2025-02-02", "2025-02-03"]
+
+
+@pytest.mark.parametrize("name", ["heavy_path_prefixes", "index_page_cursors"])
+def test_a_report_leaves_only_its_result_behind(no_broadcast, folders, name):
+    shared = Location(no_broadcast, shared_root(no_broadcast))
+    before = set(shared.names())
+    result = QUERIES[name](no_broadcast, folders["awkward"])
+    (left,) = set(shared.names()) - before
+    assert len((shared / left).names()) == 1 and all(left in file for file in result.inputFiles())
+
+
 def test_the_day_window_reaches_the_scan(spark, folders):
     window = hits.filter_day_window(Snapshot(spark, folders["sf0.001"]).logs(), date(2025, 3, 1))
     assert "GreaterThanOrEqual(ts_text,2025-02-27), LessThan(ts_text,2025-03-02)" in plan(window)
@@ -118,7 +151,8 @@ def test_the_day_window_reaches_the_scan(spark, folders):
 
 def test_staged_files_and_times_are_parsed_once_inside_the_jvm(spark, folders):
     text = plan(QUERIES["natural_key_losses"](spark, folders["sf0.001"]))
-    assert text.count("from_json(") == text.count(" as timestamp)") == 1
+    # The second `from_json` is only reached by files that the first one refused.
+    assert (text.count("from_json("), text.count(" as timestamp)")) == (2, 1)
     assert "Python" not in text
 
 

@@ -17,7 +17,7 @@ from accesslens.sources.index_client import HttpTransport, IndexClient, IndexUna
 from accesslens.sources.search_index import SearchIndex, read_exported_hits
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.store import Store
-from tests.support import bag, put
+from tests.support import bag, put, tree
 
 DAY = date(2025, 2, 28)
 MIDNIGHT = int(datetime(2025, 2, 28, tzinfo=UTC).timestamp() * 1000)
@@ -27,7 +27,13 @@ LOGIN = "ann", "sesame"
 
 def document(number: int, millis: int, **fields: str) -> dict:
     time = datetime.fromtimestamp(millis / 1000, UTC).isoformat()
-    return {"_source": {"@timestamp": time, **fields}, "sort": [millis, number]}
+    source = {"@timestamp": time, "unused": [number], **fields}
+    kind = "ftp" if "file_name" in fields else "web"
+    return {"_index": kind, "_id": str(number), "_source": source}
+
+
+def millis_of(hit: dict) -> int:
+    return round(datetime.fromisoformat(hit["_source"]["@timestamp"]).timestamp() * 1000)
 
 
 def web(number: int, millis: int, host: str = "example.org", path: str = "/a/") -> dict:
@@ -47,7 +53,7 @@ INDEX = {
 
 
 def stand_in(index: dict):
-    """A transport over `index`. It matches hosts loosely, and fails every other call."""
+    """A transport over `index` in three shards. It matches loosely, and fails every other call."""
     calls = []
 
     def meets(hit: dict, kind: str, field: str, wanted) -> bool:
@@ -56,11 +62,16 @@ def stand_in(index: dict):
         text = hit["_source"][field.removesuffix(".keyword")]
         return wanted in text if kind == "match_phrase" else text.startswith(wanted)
 
-    def transport(log_kind: str, body: dict) -> dict:
+    def transport(log_kind: str, method: str, path: str, body: dict | None) -> dict:
         calls.append(body)
         if len(calls) % 2:
             return {"_shards": {"failed": 1}, "hits": {"hits": []}}
-        hits = sorted(index[log_kind], key=lambda hit: hit["sort"], reverse=True)
+        if "_pit" in path:
+            return {"id": "view"}
+        # Outside a point in time, a document's number is only unique within its shard.
+        shards = 1 if "pit" in body and "_shard_doc" in body["sort"][1] else 3
+        hits = [hit | {"sort": [at, n // shards]} for n, (at, hit) in enumerate(timed[log_kind])]
+        hits.sort(key=lambda hit: hit["sort"], reverse=True)
         for clause in body["query"].get("bool", {}).get("filter", []):
             for kind, term in clause.items():
                 hits = [hit for hit in hits if meets(hit, kind, *next(iter(term.items())))]
@@ -72,28 +83,51 @@ def stand_in(index: dict):
             "aggregations": {f.__name__: {"value": f(times, default=None)} for f in (min, max)},
         }
 
+    timed = {kind: [(millis_of(hit), hit) for hit in hits] for kind, hits in index.items()}
     return transport
 
 
-def test_fetching_from_the_index(spark, snapshot, work):
+def first_seconds() -> pa.RecordBatch:
+    rule = {"log_kind": "web", "host": "example.org", "prefix": "/a/"}
+    return pa.RecordBatch.from_pylist([rule | {"start_ms": MIDNIGHT, "end_ms": MIDNIGHT + 9000}])
+
+
+def test_whole_documents_are_fetched_despite_ties_across_shards(spark, snapshot, work, tmp_path):
     data = snapshot(
         resource_config=[("A", "Example.org", ["/a/", "/pub/databases/a*"]), ("B", None, ["/b/"])]
     )
     index = SearchIndex(IndexClient(stand_in(INDEX), page_size=4, slice_hits=5, first_pause=0), 2)
     staging = StagingFolder(spark, work / "staging")
-    fetch_logs(index.scan, data.table("resource_config"), staging, date(2025, 3, 1))
+    for _ in range(2):
+        fetch_logs(index.scan, data.table("resource_config"), staging, date(2025, 3, 1))
 
     hits = staged_hits(staging.files()).select("resource_name", "log_kind", "hit_id")
     assert bag(hits) == bag([("A", "ftp", 0), *(("A", "web", n) for n in range(30))])
+    entries = [hit for text in tree(tmp_path / "staging").values() for hit in json.loads(text)]
+    wanted = INDEX["web"][:30] + INDEX["ftp"]
+    assert bag(hit["_source"] for hit in entries) == bag(hit["_source"] for hit in wanted)
     loaded = load_routed(index.scan(data.rules(), DAY, DAY), Store(spark, work / "store"))
     assert loaded.requests.count == 5
 
 
+def test_a_slice_that_comes_back_short_fails_and_closes_its_view():
+    calls, complete = [], stand_in(INDEX)
+
+    def forgetful(log_kind: str, method: str, path: str, body: dict | None) -> dict:
+        calls.append((method, path))
+        if body and "search_after" in body:
+            return {"hits": {"hits": []}}
+        return complete(log_kind, method, path, body)
+
+    client = IndexClient(forgetful, web_index="logs-*", page_size=4, first_pause=0)
+    with pytest.raises(IndexUnavailable, match="returned 4 of 31 hits"):
+        list(client.read([first_seconds()]))
+    assert (calls[0], calls[-1]) == (("POST", "logs-*/_pit?keep_alive=10m"), ("DELETE", "_pit"))
+
+
 def test_a_busy_rule_is_split_into_slices():
     client = IndexClient(stand_in(INDEX), slice_hits=10, first_pause=0)
-    rule = {"log_kind": "web", "host": "example.org", "prefix": "/a/"}
-    whole = pa.RecordBatch.from_pylist([rule | {"start_ms": MIDNIGHT, "end_ms": MIDNIGHT + 9000}])
-    assert [len(slices) for slices in client.split([whole])] == [4]
+    assert [len(slices) for slices in client.split([first_seconds()])] == [4]
 
 
 def test_retries_are_bounded():
@@ -110,7 +144,7 @@ def test_http_requests_carry_the_login(monkeypatch):
         urllib.request, "urlopen", lambda request, **_: sent.append(request) or io.BytesIO(b"{}")
     )
     transport = HttpTransport("https://web.example/", "https://ftp.example", *LOGIN)
-    assert transport("ftp", {"size": 1}) == {}
+    assert transport("ftp", "POST", "ftplogs*/_search", {"size": 1}) == {}
     assert sent[0].full_url == "https://ftp.example/ftplogs*/_search"
     assert base64.b64decode(sent[0].get_header("Authorization").split()[1]) == b"ann:sesame"
     assert "sesame" not in repr(transport)
@@ -123,11 +157,11 @@ def test_only_passing_http_errors_are_worth_a_retry(monkeypatch, status, failure
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     with pytest.raises(failure, match=str(status)):
-        HttpTransport("https://web.example", "", *LOGIN)("web", {})
+        HttpTransport("https://web.example", "", *LOGIN)("web", "POST", "_search", {})
 
 
 def test_reading_an_exported_index(spark, tmp_path):
-    put(tmp_path, "dump.json", json.dumps(web(7, MIDNIGHT)) + "\n\n")
-    assert read_exported_hits(spark, str(tmp_path), "web").collect() == [
-        ("web", 7, "2025-02-28T00:00:00+00:00", "example.org", "/a/", None, None)
+    put(tmp_path, "dump.json", (line := json.dumps(web(7, MIDNIGHT))) + "\n\n")
+    assert read_exported_hits(spark, str(tmp_path), "web").drop("hit_key").collect() == [
+        ("web", 7, "2025-02-28T00:00:00+00:00", "example.org", "/a/", None, None, line)
     ]

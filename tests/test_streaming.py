@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from accesslens import schemas
 from accesslens.operators.hits import WEB, as_log
-from accesslens.plans.load import load_files
+from accesslens.plans.load import load_files, load_staging
 from accesslens.plans.maintenance import daily_stats_table
-from accesslens.sources.staging import StagingFolder
+from accesslens.sources.staging import Arrivals, StagingFolder
 from accesslens.sources.store import Store
 from accesslens.sources.summary import SummaryTable
 from accesslens.sources.wide_table import WideTable
@@ -60,7 +60,7 @@ def test_each_staged_file_is_taken_once_however_late(spark, work, tmp_path):
     store, wide = Store(spark, work / "store"), WideTable(spark, work / "wide")
 
     def catch_up():
-        files = StagingFolder(spark, root).stream()
+        files = Arrivals(StagingFolder(spark, root), f"{work}/arrivals").stream()
         loading = ingest.ingest_stream(files, store, Run(f"{work}/loaded"))
         feeding = ingest.feed_wide_from_files(files, wide, Run(f"{work}/fed"))
         loading.awaitTermination()
@@ -82,6 +82,26 @@ def test_each_staged_file_is_taken_once_however_late(spark, work, tmp_path):
     assert column(reports, "file_path") == sorted(tree(root))
 
 
+def test_a_stream_of_odd_files_equals_a_batch_load(spark, work, tmp_path):
+    root = tmp_path / "staging"
+    for name in ("a", "_b", ".c"):
+        put(root, f"2025/02/28/A/{name}.json", json.dumps(entry(str(NOON), f"/{name}")))
+    put(root, "2025/02/28/A/empty.json", "")
+    staging = StagingFolder(spark, root)
+    at_once, streamed = Store(spark, work / "at_once"), Store(spark, work / "streamed")
+    load_staging(staging, at_once)
+    arrivals = Arrivals(staging, f"{work}/arrivals", max_files=3)
+    query = ingest.ingest_stream(arrivals.stream(), streamed, Run(f"{work}/loaded"))
+    arrivals.feed(query)
+
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == [1, 3]
+    assert bag(streamed.quarantine.read()) == bag(at_once.quarantine.read()) != bag([])
+    for store in (at_once, streamed):
+        assert column(store.read().endpoints, "endpoint_path") == ["/.c", "/_b", "/a"]
+    put(root, "2025/02/28/A/empty.json", "[]")
+    assert [arrivals.look(), arrivals.look()] == [1, 0]
+
+
 def test_the_wide_table_follows_a_store_from_when_it_is_empty(spark, snapshot, work):
     store, wide = Store(spark, work / "store").create(), WideTable(spark, work / "wide")
     requests, run = store.table("requests").stream(), Run(f"{work}/fed", "200 milliseconds")
@@ -140,6 +160,7 @@ def test_parameters_may_come_before_or_after_their_requests(star, arrive, work):
 
     assert count({1: (1, 1)}, named_by=[2, 3, 4]) == []
     assert count({2: (1, 1), 3: (1, 2), 4: (2, 2), 5: (1, 2)}, named_by=[1, 2]) == [(DAY, 4)]
+    assert count({6: (1, 1)}, named_by=[1, 3, 5]) == [(DAY, 4)]
 
 
 def test_late_requests_split_and_withdraw_silences(star, arrive, work):
@@ -159,9 +180,24 @@ def test_late_requests_split_and_withdraw_silences(star, arrive, work):
 def test_a_summary_refuses_a_stream_that_started_over(spark, work):
     table = SummaryTable(work, "day date, n bigint", "day")
     rows = spark.sql(f"SELECT DATE'{DAY}' AS day, 1L AS n")
-    table.add(rows, "n", [DAY], batch_id=5)
+    table.add(rows, "n", batch_id=5)
     with pytest.raises(RuntimeError, match="another checkpoint"):
-        table.add(rows, "n", [DAY], batch_id=0)
+        table.add(rows, "n", batch_id=0)
+
+
+def test_a_batch_writes_only_its_own_rows_until_its_date_is_folded(spark, work):
+    table = SummaryTable(work, "day date, path string, n bigint", "day", expire=True)
+
+    def add(batch_id: int) -> None:
+        paths = f"explode(array('/', '/{batch_id}')) AS path"
+        table.add(spark.sql(f"SELECT DATE'{DAY}' AS day, {paths}, 1L AS n"), "n", batch_id, 20)
+
+    for batch_id in range(20):
+        add(batch_id)
+    assert spark.read.parquet(work.uri).count() == 2 * 20
+    assert column(table.read(), "n") == [1] * 20 + [20]
+    add(20)
+    assert column(spark.read.parquet(work.uri), "n") == column(table.read(), "n") == [1] * 21 + [21]
 
 
 def test_a_summary_is_unchanged_by_a_failed_write(spark, work):

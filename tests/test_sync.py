@@ -5,15 +5,18 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from accesslens import schemas
-from accesslens.operators.entries import sound
-from accesslens.operators.integrity import check_integrity
+from accesslens.operators.entries import LoadRules, sound
+from accesslens.operators.integrity import ADVISORY, check_integrity
 from accesslens.operators.star import daily_request_stats
-from accesslens.operators.wide import EVENT_COLUMNS
+from accesslens.operators.wide import EVENT_COLUMNS, denormalize
 from accesslens.plans import maintenance, sync
 from accesslens.plans.load import load_files
+from accesslens.plans.merge import merge_stores
 from accesslens.plans.progress import stopping_after
+from accesslens.plans.repair import repair_parameters
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.store import Store
+from accesslens.sources.table import Appended, Table
 from accesslens.sources.wide_table import WideTable
 from tests.support import bag, column, entry, staged
 
@@ -42,12 +45,16 @@ def test_backfill_ignores_chunk_size_and_stops(spark, star, work):
     whole, pieces = WideTable(spark, work / "whole"), WideTable(spark, work / "pieces")
     assert sync.backfill(star, whole) == 23
     with stopping_after(1) as stop:
-        sync.backfill(star, pieces, chunk_size=1, max_steps=10, progress=stop)
-    assert pieces.read().count() == 2
+        sync.backfill(star, pieces, chunk_size=1, chunks_per_step=1, progress=stop)
+    assert pieces.read().count() == 1
 
     reported = []
-    assert sync.backfill(star, pieces, progress=reported.append) == 21
-    assert reported == ["chunk 3: 3 of 24 (12.5%)", "chunk 4: 24 of 24 (100.0%)"]
+    assert sync.backfill(star, pieces, progress=reported.append) == 22
+    assert reported == [
+        "chunk 2: 2 of 24 (8.3%)",
+        "chunk 3: 3 of 24 (12.5%)",
+        "chunk 4: 24 of 24 (100.0%)",
+    ]
     events = bag(pieces.read().select(*EVENT_COLUMNS))
     assert events == bag(whole.read().select(*EVENT_COLUMNS))
     assert (DAY, NOON, "A", "/0", "France", "{}") in events
@@ -65,6 +72,23 @@ def test_recent_sync_is_strict_capped_on_request_and_repeatable(spark, star, wor
     assert len(set(column(wide.read(), "insert_no"))) == 22
 
 
+def test_the_steps_of_a_backfill_grow_with_the_history(spark, snapshot, work, monkeypatch):
+    requests = [(n, DAY, 1, 1, NOON + timedelta(seconds=n), None) for n in range(100)]
+    monkeypatch.setattr(sync, "sync_requests", lambda star, wide: Appended(wide))
+    steps = []
+    sync.backfill(snapshot(requests=requests), WideTable(spark, work), 2, 1, steps.append)
+    assert len(steps) == 50 and steps[0] == "chunk 1: 2 of 100 (2.0%)"
+
+
+def test_capped_syncs_split_ties_and_end_like_an_uncapped_one(spark, star, work):
+    capped, whole = WideTable(spark, work / "capped"), WideTable(spark, work / "whole")
+    assert sync.recent_backlog(star, whole, NOON, 3) == 22
+    assert sync.sync_recent(star, whole, NOON, 3).remaining == 0
+    runs = [sync.sync_recent(star, capped, NOON, 3, limit=10) for _ in range(4)]
+    assert [(run.count, run.remaining) for run in runs] == [(10, 12), (10, 2), (2, 0), (0, 0)]
+    assert bag(capped.read().drop("insert_no")) == bag(whole.read().drop("insert_no"))
+
+
 def test_an_event_is_known_under_any_written_date(spark, snapshot, work):
     wide = WideTable(spark, work)
     for time, added in [("2025-03-01T04:00:00+18:00", 1), ("2025-02-27T22:00:00-12:00", 0)]:
@@ -126,6 +150,68 @@ def test_purging_twice_equals_purging_once(spark, star, work, resources, request
     assert sizes == [1, 1, 20, requests, params]
 
 
+@pytest.fixture
+def other_star(snapshot):
+    """A store whose ids mean other rows than those of `star`, with which it shares one request."""
+    return snapshot(
+        resources=[(1, "B"), (2, "A"), (3, "unused")],
+        countries=[(1, "Peru")],
+        endpoints=[(1, "/new", 1), (2, "/5", 2)],
+        requests=[(5, DAY, 1, 1, NOON, 1), (1, DAY, 2, 2, NOON, 1)],
+        request_params=[(2, 5, DAY, "b", "last"), (1, 5, DAY, "b", "old"), (3, 1, DAY, "c", "x")],
+    )
+
+
+def test_a_copy_under_clashing_ids_writes_nothing(spark, star, other_star, work):
+    with pytest.raises(ValueError, match="merge the stores instead"):
+        maintenance.copy_star(other_star, Store(spark, work, base=star))
+    assert work.names() == []
+
+
+def test_a_merge_matches_by_content_and_resumes(spark, star, other_star, work, monkeypatch):
+    store, append = Store(spark, work, base=star), Table.append
+
+    def lose_parameters(table, *args):
+        if table.id_column == "param_id":
+            raise OSError("disk lost")
+        return append(table, *args)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "append", lose_parameters)
+        merge_stores(other_star, store)
+    assert merge_stores(other_star, store).count == 0
+
+    before, after = (bag(denormalize(s).select(*EVENT_COLUMNS)) for s in (star, store.read()))
+    assert after == before + bag([(DAY, NOON, "B", "/new", "Peru", '{"b":"last"}')])
+    assert [store.table(name).read().count() for name in schemas.STORE] == [3, 2, 21, 25, 4]
+    findings = check_integrity(store.read()).where("violations > 0").drop("violations")
+    assert set(bag(findings)) <= ADVISORY
+
+
+def test_a_repair_restores_only_what_no_hit_confirms(spark, snapshot, work):
+    urls = ["/0?a=1", "/0?a=2&b=3", "/1?a=1", "/1?a=2", "/2?a=1", "/3", "/4?a=1"]
+    held = [(1, "1"), (2, None), (3, "stray"), (4, "1"), (4, "1")]
+    data = snapshot(
+        resource_config=[("A", "h", ["/*"])],
+        web_hits=[(n, str(NOON), "h", url, None, NOON) for n, url in enumerate(urls)],
+        resources=[(1, "A")],
+        endpoints=[(n, f"/{n}", 1) for n in range(5)],
+        requests=[(n, DAY, 1, n, NOON, None) for n in range(5)],
+        request_params=[(n, request, DAY, "a", value) for n, (request, value) in enumerate(held)],
+    )
+    target = Store(spark, work / "repaired")
+    with stopping_after(2) as stop:
+        repair_parameters(data, data.routed(), target, stop)
+    assert sorted(repair_parameters(data, data.routed(), target).collect()) == [
+        (0, DAY, 0, 2, '{"a":"2","b":"3"}'),
+        (2, DAY, 1, 1, '{"a":"1"}'),
+        (4, DAY, 2, 1, '{"a":"1"}'),
+    ]
+    mended = data.replace(request_params=target.read().request_params)
+    assert len(set(column(mended.request_params, "param_id"))) == mended.request_params.count() == 6
+    assert repair_parameters(mended, data.routed(), Store(spark, work / "again")).isEmpty()
+
+
 def test_every_integrity_rule_finds_its_violations(snapshot):
     # A store damaged on purpose, made up for the test.
     damaged = snapshot(
@@ -146,7 +232,8 @@ def test_every_integrity_rule_finds_its_violations(snapshot):
             (3, 1, DAY, None, "v"),
         ],
     )
-    found = {(table, rule): count for table, rule, count in check_integrity(damaged).collect()}
+    checked = check_integrity(damaged, LoadRules(years=(2024, 2027)))
+    found = {(table, rule): count for table, rule, count in checked.collect()}
     unused = {(table, "unused"): 3 for table in ("resources", "countries", "endpoints")}
     assert len(found) == 25
     assert found == dict.fromkeys(found, 1) | unused | {("requests", "dangling"): 2}
