@@ -12,7 +12,7 @@ from accesslens.llm.mixing import cyclic_weights, mix_documents
 from accesslens.llm.pseudonyms import pseudonymize
 from accesslens.llm.quality import filter_quality
 from accesslens.llm.simhash import drop_near_duplicates
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, releasing_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +53,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply STAGES to the snapshot's documents, writing each result as Parquet and rereading it.
 
-    A stage's result is discarded as soon as the next one is written.
+    A stage's intermediate tables, and the result before its own, go as soon as that is written.
     """
     docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         written = Scratch(spark)
-        docs = written.save(stage(spark, docs, sf_dir), name)
+        with releasing_scratch():
+            docs = written.save(stage(spark, docs, sf_dir), name)
         if previous:
             previous.discard()
         previous = written
