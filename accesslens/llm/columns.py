@@ -1,7 +1,6 @@
 """Column expressions and DataFrame helpers that the corpus operators share."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +28,6 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def stash(df: DataFrame, **columns: Column) -> DataFrame:
     """Set all columns aside under a prefix and add `columns`, so that no name can clash."""
     names = (_STASHED + name for name in df.columns)

@@ -15,7 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.columns import bind, stash, unstash
+from accesslens.functions.arrays import bind
+from accesslens.llm.columns import stash, unstash
 from accesslens.operators.tuning import compute_once
 
 ROUNDS = 10

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import golay
 from accesslens.llm.arrays import Batches, flat, list_sizes, numbers, offsets_of, runs
-from accesslens.llm.columns import lower_ascii, stash, text_or_empty, unstash, words
+from accesslens.llm.columns import lower_ascii, stash, task_count, text_or_empty, unstash, words
 from accesslens.llm.components import connected_components, local_roots
 from accesslens.operators.joins import lookup
 from accesslens.operators.ordering import top_per_group
@@ -28,6 +28,7 @@ BUCKET_ROWS = 1024
 _KEYED = "key bigint, doc_id bigint, fingerprint bigint, agreed bigint"
 _VERIFIED = "doc_id bigint, linked_id bigint, fingerprint bigint, agreed bigint"
 _VOTES_AT_ONCE = 1 << 15
+_FINGERPRINTS_PER_TASK = 200_000
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -104,13 +105,15 @@ def drop_near_duplicates(
 
 def _near_links(classes: DataFrame, distance: int, bucket_rows: int, work: Scratch) -> DataFrame:
     """Edges between the doc_ids of distinct fingerprints that connect all the near ones."""
-    keyed = classes.mapInArrow(
+    # Each fingerprint becomes some fifty rows, so file splits would make the tasks far too large.
+    tasks = task_count(classes.sparkSession, classes.count(), _FINGERPRINTS_PER_TASK)
+    keyed = classes.repartition(tasks, "fingerprint").mapInArrow(
         partial(_fuzzy_keys, golay.layouts(distance), golay.Decoder()), _KEYED
     )
     links = []
     while True:
         verified = work.save(
-            keyed.repartition("key")
+            keyed.repartition(tasks, "key")
             .sortWithinPartitions("key")
             .mapInArrow(partial(_verify_buckets, distance, bucket_rows), _VERIFIED)
         )

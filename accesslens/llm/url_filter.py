@@ -11,10 +11,11 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.functions.arrays import bind
 from accesslens.llm.bloom import BITS_PER_KEY, BlockedBloomFilter
-from accesslens.llm.columns import bind, lower_ascii, stash, unstash
+from accesslens.llm.columns import lower_ascii, stash, unstash
 from accesslens.operators.joins import lookup
-from accesslens.operators.tuning import compute_once
+from accesslens.operators.tuning import compute_once, fits_broadcast
 from accesslens.sources.scratch import Scratch
 
 # Query parameters that only record where a visitor came from.
@@ -23,6 +24,7 @@ TRACKING = r"(?i)^(?:utm_[a-z]+|gclid|fbclid|msclkid|mc_cid|mc_eid)(?:=|$)"
 UNRESERVED = string.ascii_letters + string.digits + "-._~"
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+_HASHED_PER_TASK = 1_000_000
 
 
 class Rule(NamedTuple):
@@ -96,7 +98,7 @@ def judge_urls(
     rows = compute_once(rows, "canonical_url", canonical_url(url))
     rows = bloom.probe(compute_once(rows, "rule", _best_rule(rules)), "canonical_url")
     doubtful = F.col("rule").isNull() & F.col("possible")
-    exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
+    exact = _for_hash_join(listed.withColumn("listed", F.lit(True)))
     checked = lookup(rows.where(doubtful), exact, "canonical_url", "left", costly=True)
     by_rule = (F.when(F.col("rule") == rule.name, rule.verdict) for rule in rules)
     verdict = F.coalesce(*by_rule, F.when(F.col("listed"), "block"), F.lit("allow"))
@@ -105,6 +107,14 @@ def judge_urls(
     return unstash(judged, "host", "path", "rule", "verdict", "canonical_url")
 
 
+def _for_hash_join(listed: DataFrame) -> DataFrame:
+    """Ask for a shuffled hash join, unless the list is broadcast or its shares are too large."""
+    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(listed) or listed.count() > partitions * _HASHED_PER_TASK:
+        return listed
+    return listed.hint("shuffle_hash")
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 

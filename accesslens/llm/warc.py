@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.columns import bind
+from accesslens.functions.arrays import bind
 from accesslens.llm.warc_files import FIELDS, field_values
 from accesslens.operators.joins import lookup
 from accesslens.sources.scratch import Scratch
