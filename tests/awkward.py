@@ -53,7 +53,7 @@ PATHS = [
     "//ols4//x/",
     "/ols4/ontologies/efo",
     "/ols4/ontologies//ols4/ontologies/Vex_Core/terms",
-    "/ols4/api/EFO_0001",
+    "/ols4/api/EFO_0000001",
     "/ols4/core/efo2/vex",
     "/OLS4/ontologies/--",
     "/gwas/api/v1/a_b",
