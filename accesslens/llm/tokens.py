@@ -2,22 +2,25 @@
 
 import json
 import os
-from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from accesslens.llm.arrays import Batches, joined_bytes, offsets_of, portions, ranges, split_bytes
 from accesslens.llm.columns import text_or_empty
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PORTION_BYTES = 16 << 20
-_ENCODED_AT_ONCE = 1 << 16
+_PORTION_BYTES = 2 << 20
+_REMEMBERED_BYTES = 32 << 20
+_ENCODED_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE = 200
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -34,55 +37,99 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast((definition, _token_sizes(definition)))
 
     def encode(batches: Batches) -> Batches:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shipped.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = _Encoder(*shipped.value, end_id)
         for batch in batches:
             for part in portions(batch["text"], _PORTION_BYTES):
-                encoded = _encode(tokenizer, batch["text"][part], end_id, by_word)
-                yield from _cut(batch["doc_id"][part], encoded, capacity)
+                yield _cut(batch["doc_id"][part], encoder.encode(batch["text"][part]), capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(encode, _PIECES)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token can reach from a visible character into the white space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+def _token_sizes(definition: str) -> np.ndarray | None:
+    """The bytes that each id stands for, if the tokenizer is a plain byte-level BPE.
+
+    No token of such a one reaches from a visible character into the white space after it.
+    """
+    parts = json.loads(definition)
+    splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    is_plain = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
+        and not (splitter.get("add_prefix_space") or parts.get("normalizer"))
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+        and all(token["special"] for token in parts.get("added_tokens", []))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
+    if not is_plain:
+        return None
+    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(int)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int, by_word: bool) -> pa.Array:
-    """The ids of each text. With `by_word`, each distinct word is encoded only once."""
-    data, offsets = joined_bytes(texts)
-    cuts = offsets
-    if by_word:
-        spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-        follows_visible = (data[spaces] > ord(" ")) & (data[spaces] <= ord("~"))
-        cuts = np.sort(np.concatenate([offsets, spaces[follows_visible] + 1]), kind="stable")
-    words = split_bytes(data, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.string())
-    known = []
-    for part in portions(distinct, _ENCODED_AT_ONCE):
-        encoded = tokenizer.encode_batch_fast(distinct[part].to_pylist(), add_special_tokens=False)
-        known.append(_as_bytes([encoding.ids for encoding in encoded]))
-    known = pa.concat_arrays([*known, _as_bytes([[end_id]])])
-    ends = np.searchsorted(cuts, offsets[1:])
-    ids, places = joined_bytes(known.take(np.insert(words.indices.to_numpy(), ends, len(distinct))))
-    return split_bytes(ids, places[np.append(0, ends + np.arange(1, len(ends) + 1))])
+class _Encoder:
+    """Encodes texts. Given `token_sizes`, it encodes each distinct word once and remembers it."""
+
+    def __init__(self, definition: str, token_sizes: np.ndarray | None, end_id: int):
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.token_sizes, self.end = token_sizes, _as_bytes([[end_id]])
+        self.words = self.ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, followed by the end id."""
+        if self.token_sizes is None:
+            return pc.binary_join_element_wise(self._tokenize(texts), self.end[0], b"")
+        data, offsets = joined_bytes(texts)
+        cuts = np.sort(np.concatenate([offsets, _word_ends(data)]), kind="stable")
+        words = split_bytes(data, cuts).dictionary_encode()
+        known = pa.concat_arrays([self._recall(words.dictionary), self.end])
+        ends = np.searchsorted(cuts, offsets[1:])
+        in_order = np.insert(words.indices.to_numpy(), ends, len(known) - 1)
+        ids, at = joined_bytes(known.take(in_order))
+        return split_bytes(ids, at[np.append(0, ends + np.arange(1, len(ends) + 1))])
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some words, of which only the new ones are encoded."""
+        if self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        wanted_at = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        slots = np.full(len(distinct), -1)
+        slots[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        if len(new := distinct.filter(slots < 0)):
+            slots[slots < 0] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, self._tokenize_words(new)])
+            pa.default_memory_pool().release_unused()
+        return self.ids.take(slots)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in runs where that is safe, as it is twice as fast, and cut by size."""
+        data, offsets = joined_bytes(words)
+        starts_run = ~np.isin(offsets, _word_ends(data))
+        starts_run[::_WORDS_AT_ONCE] = True
+        ids, _ = joined_bytes(self._tokenize(split_bytes(data, offsets[starts_run])))
+        token_starts = offsets_of(self.token_sizes[ids.view("<u4")])
+        return split_bytes(ids, 4 * np.searchsorted(token_starts, offsets))
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        texts, done = texts.cast(pa.string()), []
+        for part in portions(texts, _ENCODED_AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(texts[part].tolist(), add_special_tokens=False)
+            done.append(_as_bytes([encoding.ids for encoding in found]))
+        return pa.concat_arrays(done)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The places where a space or line break follows a visible ASCII character."""
+    before = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    return before[(data[before] > ord(" ")) & (data[before] <= ord("~"))] + 1
 
 
 def _as_bytes(id_lists: list[list[int]]) -> pa.Array:
@@ -90,20 +137,19 @@ def _as_bytes(id_lists: list[list[int]]) -> pa.Array:
     return split_bytes(ids.view(np.uint8), 4 * offsets_of(list(map(len, id_lists))))
 
 
-def _cut(doc_ids: pa.Array, encoded: pa.Array, capacity: int) -> Iterator[pa.RecordBatch]:
-    for part in portions(encoded, 1 << 22):
-        ids, offsets = joined_bytes(encoded[part])
-        totals = np.diff(offsets) // 4
-        counts = -(-totals // capacity)
-        rows, piece = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-        ends = totals[rows] - (counts[rows] - 1 - piece) * capacity
-        lengths = np.minimum(ends, capacity)
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids[part].take(rows),
-                "piece": piece.astype(np.int32),
-                "start": ends - lengths,
-                "length": lengths,
-                "ids": split_bytes(ids, 4 * offsets_of(lengths)),
-            }
-        )
+def _cut(doc_ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBatch:
+    ids, offsets = joined_bytes(encoded)
+    totals = np.diff(offsets) // 4
+    counts = -(-totals // capacity)
+    rows, piece = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+    ends = totals[rows] - (counts[rows] - 1 - piece) * capacity
+    lengths = np.minimum(ends, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "piece": piece.astype(np.int32),
+            "start": ends - lengths,
+            "length": lengths,
+            "ids": split_bytes(ids, 4 * offsets_of(lengths)),
+        }
+    )

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from accesslens.llm import tokens
 from accesslens.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack_pieces
 from accesslens.llm.tokens import tokenize_pieces
 from tests.llm.support import odd_texts, prose, table
@@ -90,6 +91,18 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert bag(tokenize_pieces(rows, tokenizer_file(name), 64, 2)) == bag(expected)
 
 
+@pytest.mark.parametrize("memory", [1000, 1 << 20])
+def test_remembering_and_forgetting_words_changes_no_id(spark, monkeypatch, memory):
+    monkeypatch.setattr(tokens, "_PORTION_BYTES", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", memory)
+    rng, bits = random.Random(7), [*"  \n\n\tab1.'é\u00a0\x1c", "'s", "the", "\U0001f600"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(2000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    pieces = tokenize_pieces(table(spark, enumerate(texts)), tokenizer_file(), 999, 2).collect()
+    found = [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(pieces)]
+    assert found == [[*tokenizer.encode(text).ids, 2] for text in texts]
+
+
 def test_sequences_hold_every_piece_at_its_offset(spark):
     docs = table(spark, [(n, prose(n, n)) for n in range(50)])
     packed = pack_pieces(tokenize_pieces(docs, tokenizer_file(), 64, 2), 64)
