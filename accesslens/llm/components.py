@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import Rows, numbers, runs, scramble
-from accesslens.llm.columns import task_count
 from accesslens.sources.scratch import Scratch
 
 EDGES_PER_TASK = 500_000
@@ -28,7 +27,8 @@ def connected_components(edges: DataFrame, work: Scratch) -> DataFrame:
     edges = edges.toDF("child", "parent").where("child != parent")
     if not (count := edges.count()):
         return edges.toDF("node", "component_id").limit(0)
-    parts = task_count(edges.sparkSession, count, EDGES_PER_TASK)
+    # A root gets an edge from every part, and fewer parts also settle sooner.
+    parts = max(edges.sparkSession.sparkContext.defaultParallelism, count // EDGES_PER_TASK + 1)
     forest = edges.mapInArrow(
         lambda batches: (out for rows in batches for out in _small_star(rows, parts).to_batches()),
         _FOREST,
