@@ -43,6 +43,18 @@ def unstash(df: DataFrame, *added: str) -> DataFrame:
     return df.select(*(chosen | {name: F.col(name) for name in added}).values())
 
 
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most `size` rows: those whose `keys` hash lowest, on any partitioning.
+
+    A plain top-k would send `size` rows from every task to a single one. So the rows are counted
+    first, and only about twice as many as are wanted get that far.
+    """
+    rank, share = F.xxhash64(*keys), (2 * size + 100) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(rank < int(share * 2**64) - 2**63)
+    return rows.orderBy(rank).limit(size)
+
+
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     """Enough tasks to give each `per_task` of `amount`, and at least one per shuffle partition."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-amount // per_task))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import Batches, joined_bytes, list_sizes, numbers, portions, scramble
-from accesslens.llm.columns import WORD, stash, text_or_empty, unstash
+from accesslens.llm.columns import WORD, bounded_sample, stash, text_or_empty, unstash
 
 BUCKETS = 1 << 16
 MAX_TRUSTED = 2_000_000
@@ -49,7 +49,7 @@ def fit_log_ratios(
     broadcast. Without any trusted text all ratios are 0. Repeats count as often as they occur.
     """
     ids = trusted.select("doc_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("mark", F.lit(True))
+    sample = bounded_sample(ids, max_trusted, "doc_id").withColumn("mark", F.lit(True))
     totals = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(sample), "doc_id", "left")

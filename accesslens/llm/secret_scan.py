@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import portions
 from accesslens.llm.char_network import CharNetwork, Window, sigmoid
-from accesslens.llm.columns import stash, text_or_empty, unstash
+from accesslens.llm.columns import bounded_sample, stash, text_or_empty, unstash
 
 # Each kind's pattern, whose last group is the secret, and the secret's least length.
 BASE_KINDS = {
@@ -89,13 +89,8 @@ def train_detector(
         F.substr(text, end + 1, F.lit(AFTER)).alias("after"),
         F.col("is_secret").cast("boolean"),
     )
-    rows = (
-        examples.distinct()
-        .orderBy(F.xxhash64(*examples.columns))
-        .limit(max_findings)
-        .withColumn("held_out", F.xxhash64("span") % 4 == 0)
-        .collect()
-    )
+    sample = bounded_sample(examples.distinct(), max_findings, *examples.columns)
+    rows = sample.withColumn("held_out", F.xxhash64("span") % 4 == 0).collect()
 
     def part(held_out: bool) -> tuple[list[Window], np.ndarray]:
         own = [row for row in rows if row.held_out == held_out]
