@@ -57,10 +57,12 @@ def load_stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged entries under the store's ids, with the stored request if there is one."""
     data = Snapshot(spark, data_dir)
-    sound = Scratch(spark).save(staged.sound(data.entries(RULES)).drop("url"))
-    star = data.on_dates(day_sizes(sound))
-    keyed = model.resolve_keys(star, sound).drop("resource_name", "endpoint_path", "country_name")
-    return model.with_stored_request(star, keyed).selectExpr(
+    with Scratch(spark) as scratch:
+        sound = scratch.save(staged.sound(data.entries(RULES)).drop("url"))
+        star, names = data.on_dates(day_sizes(sound)), ("resource_name", "country_name")
+        keyed = model.resolve_keys(star, sound).drop("endpoint_path", *names)
+        resolved = model.with_stored_request(star, keyed)
+    return resolved.selectExpr(
         "origin AS file_path",
         "pos",
         "resource_id",
