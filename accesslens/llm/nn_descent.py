@@ -5,8 +5,9 @@ Each round compares neighbours of neighbours and keeps the improvements. A list
 links is doubled, so a link is never pushed out. Recall is audited against brute force after every
 round, and more trees are drawn while it falls short. The edges above the threshold are the result.
 
-Copies cost nothing: equal vectors are one node, and the pairs inside a large, tight group are
-counted by the triangle inequality instead of being listed.
+Hot groups would make the lists quadratic, so they are split off first. Equal vectors are one node.
+A tight group too large for one tile is a *clique*: the pairs inside it are counted by the triangle
+inequality, and its links to the vectors around it are counted tile by tile. Neither is listed.
 """
 
 import logging
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 _BLOCK_VALUES = 1 << 20
 _TASK_VALUES = 1 << 24
+_MIN_SAMPLED = 3
 
 
 @dataclass(frozen=True)
@@ -105,14 +107,17 @@ class _Search:
 
     def __init__(self, distinct: DataFrame, settings: Settings, work: Scratch):
         self.settings, self.work, self.spark = settings, work, distinct.sparkSession
-        self.values = distinct.select(F.sum(F.size("vector"))).first()[0] or 0
+        self.is_link = F.col("cosine") >= settings.min_cosine
+        count, self.values = distinct.selectExpr("count(*)", "nvl(sum(size(vector)), 0)").first()
         sample = distinct.orderBy(F.xxhash64("node")).limit(settings.sample_rows).toArrow()
-        centres = vectors.find_centres(sample, settings.min_cosine)
+        min_members = max(_MIN_SAMPLED, settings.tile_rows * len(sample) / max(count, 1))
+        centres = vectors.find_centres(sample, settings.min_cosine, min_members)
         label = partial(vectors.label_cliques, centres, settings.min_cosine)
-        schema = distinct.withColumn("clique", F.lit(0).cast("bigint")).schema
-        self.nodes = work.save(distinct.mapInArrow(label, schema))
+        schema = distinct.selectExpr("*", "node AS clique", "array(node) AS borders").schema
+        self.labelled = work.save(distinct.mapInArrow(label, schema))
+        self.in_clique = F.col("clique") != vectors.NO_CLIQUE
+        self.nodes = self.labelled.where(~self.in_clique).select("node", "copies", "vector")
         self.truth = work.save(self._true_links())
-        self.is_link = F.col("cosine") >= settings.min_cosine
 
     def run(self) -> tuple[DataFrame, list[float]]:
         """The links as edges in both directions, and the recall after each round."""
@@ -136,20 +141,19 @@ class _Search:
 
     def describe(self, links: DataFrame) -> DataFrame:
         """Each `digest` with its `n_links` and `component_id`, counting copies and cliques."""
-        nodes = self.nodes.drop("vector")
-        cliques = (
-            nodes.where(F.col("clique") != vectors.NO_CLIQUE)
-            .groupBy("clique")
-            .agg(F.min("node").alias("leader"), F.sum("copies").alias("members"))
-        )
+        members = self.labelled.where(self.in_clique)
+        totals = F.min("node").alias("leader"), F.sum("copies").alias("members")
         # There are fewer cliques than sampled rows.
-        nodes = nodes.join(F.broadcast(cliques), "clique", "left")
+        cliques = F.broadcast(self.work.save(members.groupBy("clique").agg(*totals)))
+        across = self.work.save(self._across_borders())
+        attached = members.select("clique", "node").union(across.drop("copies"))
         edges = links.where("node > other").select("node", "other")
-        edges = self.work.save(edges.union(nodes.select("node", "leader").dropna()))
-        outside = links.groupBy("node").agg(F.sum("copies").alias("outside"))
+        edges = edges.union(attached.join(cliques, "clique").select("node", "leader"))
+        outside = links.select("node", "copies").union(across.drop("clique")).groupBy("node")
         return (
-            nodes.join(outside, "node", "left")
-            .join(connected_components(edges, self.work), "node", "left")
+            self.labelled.join(cliques, "clique", "left")
+            .join(outside.agg(F.sum("copies").alias("outside")), "node", "left")
+            .join(connected_components(self.work.save(edges), self.work), "node", "left")
             .selectExpr(
                 "digest",
                 "coalesce(members, copies) - 1 + coalesce(outside, 0) AS n_links",
@@ -157,11 +161,38 @@ class _Search:
             )
         )
 
+    def _across_borders(self) -> DataFrame:
+        """Per `clique` and `node`, the `copies` that it links to on the other side of the border.
+
+        Both sides are cut into chunks, and each chunk of one meets each of the other in a tile.
+        """
+        roles = F.posexplode(F.array_prepend("borders", F.col("clique"))).alias("side", "clique")
+        sides = self.labelled.select("node", "copies", "vector", roles)
+        sides = sides.where(self.in_clique).withColumn("is_member", F.col("side") == 0)
+        rows, threshold = self.settings.tile_rows, self.settings.min_cosine
+        chunks = sides.groupBy("clique").agg(
+            F.expr(f"ceil(count_if(is_member) / {rows:d}) AS inside"),
+            F.expr(f"ceil(count_if(NOT is_member) / {rows:d}) AS around"),
+        )
+        return (
+            sides.join(F.broadcast(chunks.where("inside > 0 AND around > 0")), "clique")
+            .withColumn("own", F.expr("pmod(xxhash64(node), if(is_member, inside, around))"))
+            .withColumn("other", F.expr("explode(sequence(0, if(is_member, around, inside) - 1))"))
+            .withColumn("tile", F.expr("if(is_member, own * around + other, other * around + own)"))
+            .groupBy("clique", "tile")
+            .applyInArrow(
+                lambda tile: vectors.count_across(tile, threshold),
+                "clique bigint, node bigint, copies bigint",
+            )
+            .groupBy("clique", "node")
+            .agg(F.sum("copies").alias("copies"))
+        )
+
     def _true_links(self) -> DataFrame:
         queries = self.nodes.orderBy(F.xxhash64("node")).limit(self.settings.sample_rows)
-        asked = self.spark.sparkContext.broadcast(queries.drop("digest").toArrow())
+        asked = self.spark.sparkContext.broadcast(queries.toArrow())
         threshold = self.settings.min_cosine
-        counts = self.nodes.select("node", "clique", "vector").mapInArrow(
+        counts = self.nodes.mapInArrow(
             lambda batches: vectors.count_true_links(asked.value, threshold, batches),
             "node bigint, links bigint",
         )
@@ -194,7 +225,7 @@ class _Search:
     def _from_trees(self, trees: range) -> DataFrame:
         """Edges among vectors that share a leaf. Leaves are equally full, whatever the data."""
         settings = self.settings
-        nodes = self.nodes.drop("digest").withColumn("floor", F.lit(-1.0))
+        nodes = self.nodes.withColumn("floor", F.lit(-1.0))
         schema = nodes.withColumn("code", F.col("node")).schema
         tasks = task_count(self.spark, self.values * len(trees), _TASK_VALUES)
         join = partial(
@@ -224,7 +255,6 @@ class _Search:
         seats = (
             lists.select(pool.alias("pool"), "members")
             .select("pool", F.explode("members").alias("node"))
-            .repartition("pool")
             .distinct()
             .withColumn("chunks", F.greatest(chunks, F.lit(2)))
             .withColumn("own", F.pmod(F.xxhash64("node"), "chunks"))
@@ -238,7 +268,7 @@ class _Search:
             return vectors.join_tiles(pa.Table.from_batches(batches), nearest, threshold)
 
         return (
-            seats.join(self.nodes.drop("digest").join(lists.drop("members"), "node"), "node")
+            seats.join(self.nodes.join(lists.drop("members"), "node"), "node")
             .withColumn("block", F.pmod("tile", F.lit(blocks)))
             .groupBy("block")
             .applyInArrow(join, vectors.EDGES)

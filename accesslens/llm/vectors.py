@@ -5,13 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from accesslens.llm.arrays import Batches, Rows, flat, list_sizes, numbers, runs
+from accesslens.llm.arrays import Batches, Rows, flat, list_sizes, lists, numbers, offsets_of, runs
 
 EDGES = "node bigint, other bigint, copies bigint, cosine double"
 NO_CLIQUE = -1
 
 _CODE_BITS = 40
-_MIN_CLIQUE_SAMPLE = 4
 _ROWS_AT_ONCE = 1024
 
 Centres = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -27,14 +26,14 @@ def unit_blocks(rows: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield own, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def find_centres(sample: pa.Table, min_cosine: float) -> Centres:
-    """The middles of the dense spots of a sample, as numbers and a matrix per vector length."""
+def find_centres(sample: pa.Table, min_cosine: float, min_members: float) -> Centres:
+    """The middles of a sample's large groups, as numbers and a matrix per vector length."""
     centres = {}
     for own, units in unit_blocks(sample):
         near = units @ units.T >= min_cosine
         seeds, middles, free = [], [], np.ones(len(own), bool)
         for seed in np.argsort(-near.sum(axis=1), kind="stable"):
-            if (members := near[seed] & free).sum() >= _MIN_CLIQUE_SAMPLE:
+            if (members := near[seed] & free).sum() >= min_members:
                 middle = units[members].sum(axis=0)
                 seeds.append(own[seed])
                 middles.append(middle / np.linalg.norm(middle))
@@ -45,20 +44,33 @@ def find_centres(sample: pa.Table, min_cosine: float) -> Centres:
 
 
 def label_cliques(centres: Centres, min_cosine: float, batches: Batches) -> Batches:
-    """Add `clique`: the nearest centre within half the linking angle, or NO_CLIQUE.
+    """Add `clique`, the nearest centre within half the linking angle, and the `borders` touched.
 
-    By the triangle inequality, any two vectors with the same centre are linked.
+    By the triangle inequality, any two members of a clique are linked, and only vectors within one
+    and a half times that angle of its centre can link to one. Those are on its border. Between two
+    cliques, only the members of the lower one count as such, so that no pair is met twice.
     """
-    reach = np.sqrt((1 + min_cosine) / 2) + 1e-9
+    angle = np.arccos(min_cosine)
     for batch in batches:
-        cliques = np.full(len(batch), NO_CLIQUE)
         for own, units in unit_blocks(batch):
-            if units.shape[1] in centres:
-                labels, middles = centres[units.shape[1]]
-                cosines = units @ middles.T
-                inside = cosines.max(axis=1) >= reach
-                cliques[own[inside]] = labels[cosines[inside].argmax(axis=1)]
-        yield batch.append_column("clique", pa.array(cliques))
+            labels, middles = centres.get(units.shape[1], (own[:0], units[:0]))
+            cosines = units @ middles.T
+            or_none = np.column_stack([np.full(len(own), np.cos(angle / 2) + 1e-9), cosines])
+            cliques = np.append(NO_CLIQUE, labels)[or_none.argmax(axis=1)]
+            near = (cosines >= np.cos(1.5 * angle) - 1e-9) & (labels > cliques[:, None])
+            borders = lists(offsets_of(near.sum(axis=1)), labels[np.nonzero(near)[1]])
+            rows = batch.take(own).append_column("clique", pa.array(cliques))
+            yield rows.append_column("borders", borders)
+
+
+def count_across(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Compare some members of a `clique` with some of its border: the `copies` each links to."""
+    nodes, copies, is_member = numbers(tile, "node", "copies", "is_member")
+    ((_, units),) = unit_blocks(tile)
+    linked = units[is_member] @ units[~is_member].T >= min_cosine
+    found = np.empty_like(copies)
+    found[is_member], found[~is_member] = linked @ copies[~is_member], copies[is_member] @ linked
+    return pa.table({"clique": tile["clique"], "node": nodes, "copies": found}).filter(found > 0)
 
 
 def tree_codes(trees: range, batches: Batches) -> Batches:
@@ -86,19 +98,17 @@ def join_leaves(leaf_rows: int, nearest: int, min_cosine: float, batches: Batche
 def join_tiles(rows: Rows, nearest: int, min_cosine: float) -> Batches:
     """Compare the nodes of each `tile`, and propose edges that would improve their lists.
 
-    Those are all links, and a node's `nearest` others that beat its `floor`. Pairs inside a
-    clique are known already and never proposed.
+    Those are all links, and a node's `nearest` others that beat its `floor`.
     """
     rows = rows.sort_by([("tile", "ascending"), ("node", "ascending")])
-    columns = numbers(rows, "tile", "node", "copies", "clique", "floor")
+    columns = numbers(rows, "tile", "node", "copies", "floor")
     for own, units in unit_blocks(rows):
-        tiles, nodes, copies, cliques, floors = (column[own] for column in columns)
-        kin = np.where(cliques == NO_CLIQUE, -1 - np.unique_inverse(nodes)[1], cliques)
+        tiles, nodes, copies, floors = (column[own] for column in columns)
         found = []
         for start, size in zip(*runs(tiles)):
             tile = slice(start, start + size)
             cosines = units[tile] @ units[tile].T
-            cosines[kin[tile, None] == kin[tile]] = -np.inf
+            cosines[nodes[tile, None] == nodes[tile]] = -np.inf
             wanted = cosines >= min_cosine
             best = np.argpartition(cosines, max(size - nearest, 0), axis=1)[:, -nearest:]
             each = np.arange(size)[:, None]
@@ -112,19 +122,18 @@ def join_tiles(rows: Rows, nearest: int, min_cosine: float) -> Batches:
 
 
 def count_true_links(queries: pa.Table, min_cosine: float, batches: Batches) -> Batches:
-    """By brute force, how many of these rows each query `node` links to, outside its clique."""
-    nodes, cliques = numbers(queries, "node", "clique")
+    """By brute force, how many of these rows each query `node` links to."""
+    nodes = queries["node"].to_numpy()
     asked = {units.shape[1]: (own, units) for own, units in unit_blocks(queries)}
     links = np.zeros(len(nodes), np.int64)
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
-            their_nodes, their_cliques = numbers(rows, "node", "clique")
+            their_nodes = rows["node"].to_numpy()
             for theirs, units in unit_blocks(rows):
                 if units.shape[1] in asked:
                     own, questions = asked[units.shape[1]]
                     left, right = np.nonzero(questions @ units.T >= min_cosine)
                     left, right = own[left], theirs[right]
-                    apart = (cliques[left] != their_cliques[right]) | (cliques[left] == NO_CLIQUE)
-                    np.add.at(links, left[apart & (nodes[left] != their_nodes[right])], 1)
+                    np.add.at(links, left[nodes[left] != their_nodes[right]], 1)
     yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})

@@ -30,6 +30,15 @@ def test_copies_tight_groups_and_saturated_lists_equal_brute_force(spark):
     assert found == cosine_groups(vectors) and recalls[-1] == 1
 
 
+def test_hot_groups_and_the_vectors_around_them_are_counted_exactly(spark):
+    # Two tight groups that partly link to each other, and a thin arc of vectors across both.
+    rng = np.random.default_rng(1)
+    angles = np.concatenate([[0.0] * 300, [0.5] * 200, np.linspace(-1.5, 2, 30)])
+    rows = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((len(angles), 6))])
+    vectors = dict(enumerate(rng.permutation(rows + rng.normal(0, 0.02, rows.shape)).tolist() * 2))
+    assert search(spark, vectors, tile_rows=64, min_gain=0)[0] == cosine_groups(vectors)
+
+
 def test_descent_and_more_trees_mend_a_poor_start(spark):
     vectors = planted(*[(40, 0.3)] * 6, *[(2, 0.25)] * 150)
     found, recalls = search(spark, vectors, trees=1, tile_rows=32, neighbours=4, sample_rows=200)
