@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm import vectors
-from accesslens.llm.columns import task_count
+from accesslens.llm.columns import bounded_sample, task_count
 from accesslens.llm.components import connected_components
 from accesslens.operators.joins import lookup
 from accesslens.sources.scratch import Scratch
@@ -109,7 +109,7 @@ class _Search:
         self.settings, self.work, self.spark = settings, work, distinct.sparkSession
         self.is_link = F.col("cosine") >= settings.min_cosine
         count, self.values = distinct.selectExpr("count(*)", "nvl(sum(size(vector)), 0)").first()
-        sample = distinct.orderBy(F.xxhash64("node")).limit(settings.sample_rows).toArrow()
+        sample = bounded_sample(distinct, settings.sample_rows, "node").toArrow()
         min_members = max(_MIN_SAMPLED, settings.tile_rows * len(sample) / max(count, 1))
         centres = vectors.find_centres(sample, settings.min_cosine, min_members)
         label = partial(vectors.label_cliques, centres, settings.min_cosine)
@@ -189,7 +189,7 @@ class _Search:
         )
 
     def _true_links(self) -> DataFrame:
-        queries = self.nodes.orderBy(F.xxhash64("node")).limit(self.settings.sample_rows)
+        queries = bounded_sample(self.nodes, self.settings.sample_rows, "node")
         asked = self.spark.sparkContext.broadcast(queries.toArrow())
         threshold = self.settings.min_cosine
         counts = self.nodes.mapInArrow(
