@@ -129,6 +129,7 @@ class _Job:
 
         A crowded anchor would overload its bucket, so its windows go singly, by their own hash.
         """
+        rows = _in_order(rows)
         data, offsets = joined_bytes(rows["content"])
         places, counts, anchors, _ = self._excerpts(data, offsets)
         shared, is_crowded = flat(wanted["anchors"]).view(np.uint64), flat(wanted["crowded"])
@@ -178,6 +179,7 @@ class _Job:
 
     def cut_documents(self, rows: pa.Table, reports: pa.Table) -> pa.Table:
         """Remove the windows that an earlier document has, in this shard or by report."""
+        rows = _in_order(rows)
         data, offsets = joined_bytes(rows["content"])
         places, starts, sizes = sorted_windows(data, offsets, self.width)
         # Documents get odd ranks. A reported window stands for a copy just before its document.
@@ -294,6 +296,11 @@ def _hashes(data: np.ndarray, width: int, places: np.ndarray | slice) -> np.ndar
     return hashes
 
 
+def _in_order(rows: pa.Table) -> pa.Table:
+    """A shard's rows in a fixed order, so that a place means the same byte in every stage."""
+    return rows.sort_by([("doc_id", "ascending"), ("content", "ascending")])
+
+
 def _owners(rows: pa.Table) -> np.ndarray:
     return rows["doc_id"].fill_null(_LAST_ID).to_numpy()
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from accesslens.llm.passages import remove_repeated_passages
 from accesslens.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.llm.brute_force import cut_repeats
-from tests.llm.support import odd_texts, prose, table
+from tests.llm.support import DOCS, odd_texts, prose, table
 from tests.support import bag
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"ab" * 40, b"\xff" * 9])).map(b"".join)
@@ -55,6 +55,17 @@ def test_a_passage_in_thousands_of_different_surroundings(spark):
     assert bag(found) == bag(cut_repeats(docs))
 
 
+def test_rows_may_reach_each_stage_in_another_order(spark):
+    # On a cluster, shuffled rows arrive in any order. Here every read deals them anew instead.
+    session = spark.newSession()
+    session.conf.set("spark.sql.exchange.reuse", "false")
+    docs = [(n // 2, f"{prose(n, n % 23)} {prose(-(n % 9), 20)} {n}") for n in range(120)]
+    rows = table(session, docs).mapInArrow(
+        lambda batches: (b.take(np.random.default_rng().permutation(len(b))) for b in batches), DOCS
+    )
+    assert bag(remove_repeated_passages(rows, shard_bytes=4000)) == bag(cut_repeats(docs))
+
+
 def test_odd_rows(spark):
     docs = [*enumerate(odd_texts()), (20, "x" * 49), (21, "x" * 50), (22, "y" * 30), (23, "y" * 30)]
     docs += [(30, prose(5)), (30, prose(5)), (None, prose(5)), (None, prose(6)), (31, "é" * 99)]
