@@ -11,16 +11,19 @@ Merging every shard with every other would be quadratic, so the merge is routed
 4. Each shard spreads the reports over its own suffix array and cuts its documents.
 
 Hashes only decide where bytes are compared, never whether they are equal, so the result is exact.
+A document longer than a shard goes through these steps as overlapping *segments*, in shards of
+their own, and is cut once their spans have been put together.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import (
@@ -46,6 +49,7 @@ SHARD_BYTES = 1 << 20
 _SHARDS_PER_TASK = 16
 _SHARDS_PER_ANCHOR_BUCKET = 16
 _SHARDS_PER_MERGE_BUCKET = 4
+_SEGMENTS_PER_SHARD = 8
 _VARIANTS = 256
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -56,6 +60,10 @@ _EXCERPTS = (
     "content binary"
 )
 _REPORTS = "shard int, places array<int>, counts array<int>"
+_MARKED = (
+    "doc_id bigint, version string, start int, content binary, begins array<bigint>, "
+    "ends array<bigint>"
+)
 _RESULT = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
@@ -70,45 +78,81 @@ def remove_repeated_passages(
     bytes as `kept`; a cut can fall inside a character. A null text is empty. Nothing is cut for
     repeating within a document or among rows with one doc_id, and null ids come last. Other
     columns are ignored. A task needs about 100 times the size of a shard, which is `shard_bytes`
-    on average and holds all the rows of its ids.
+    on average, or a few copies of the longest document if that is more.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, got {min_bytes}")
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("content")
     texts = docs.select(F.col("doc_id").cast("bigint"), content)
-    total = texts.select(F.sum(F.length("content") + 8)).first()[0] or 0
-    job = _Job(min_bytes, shard_bytes, total // shard_bytes + 1)
+    is_long = F.length("content") > shard_bytes
+    sizes = dict(texts.groupBy(is_long).agg(F.sum(F.length("content") + 8)).collect())
+    for_texts = range(sizes.get(False, 0) // shard_bytes + 1)
+    for_segments = range(for_texts.stop, for_texts.stop + -(-sizes.get(True, 0) // shard_bytes))
+    job = _Job(min_bytes, shard_bytes, for_segments.stop)
     tasks = task_count(docs.sparkSession, job.shards, _SHARDS_PER_TASK)
 
-    def by(key: str, rows: DataFrame):
-        return rows.repartition(tasks, key).groupBy(key)
+    def by(key: str, *parts: DataFrame) -> GroupedData:
+        return reduce(DataFrame.union, parts).repartition(tasks, key).groupBy(key)
 
-    # The three uses of the shards read the same shuffle.
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(job.shards)).cast("int")
-    shards = by("shard", texts.withColumn("shard", shard))
-    anchors = shards.applyInArrow(lambda rows: job.list_anchors(rows), _ANCHORS)
-    shared = by("bucket", anchors).applyInArrow(_shared_anchors, _SHARED)
-    excerpts = shards.cogroup(by("shard", shared)).applyInArrow(
-        lambda rows, wanted: job.send_excerpts(rows, wanted), _EXCERPTS
-    )
+    def dealt(rows: DataFrame, shards: range) -> GroupedData:
+        shard = shards.start + F.pmod(F.xxhash64(*rows.columns), F.lit(len(shards)))
+        return by("shard", rows.withColumn("shard", shard.cast("int")))
+
+    def anchors(shards: GroupedData) -> DataFrame:
+        return shards.applyInArrow(lambda rows: job.list_anchors(rows), _ANCHORS)
+
+    def excerpts(shards: GroupedData) -> DataFrame:
+        return shards.cogroup(shared).applyInArrow(
+            lambda rows, wanted: job.send_excerpts(rows, wanted), _EXCERPTS
+        )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return job.merge_excerpts(batches)
 
-    reports = by("bucket", excerpts).applyInArrow(merge, _REPORTS)
-    return shards.cogroup(by("shard", reports)).applyInArrow(
-        lambda rows, reported: job.cut_documents(rows, reported), _RESULT
+    # The three uses of each kind of shard read the same shuffle.
+    kinds = [dealt(texts.where(~is_long), for_texts)]
+    if for_segments:
+        kinds.append(dealt(job.segments(texts.where(is_long)), for_segments))
+    shared = by("shard", by("bucket", *map(anchors, kinds)).applyInArrow(_shared_anchors, _SHARED))
+    reports = by("shard", by("bucket", *map(excerpts, kinds)).applyInArrow(merge, _REPORTS))
+    reported = [shards.cogroup(reports) for shards in kinds]
+    cut = reported[0].applyInArrow(lambda rows, found: job.cut_documents(rows, found), _RESULT)
+    if not for_segments:
+        return cut
+    return cut.union(
+        reported[1]
+        .applyInArrow(lambda rows, found: job.mark_segments(rows, found), _MARKED)
+        .groupBy("doc_id", "version")
+        .applyInArrow(lambda rows: job.cut_segments(rows), _RESULT)
     )
 
 
 @dataclass(frozen=True)
 class _Job:
-    """What tasks do with one shard or bucket. An *origin* is `shard << 32 | place in it`."""
+    """What tasks do with one shard or bucket. An *origin* is `shard << 32 | place in it`.
+
+    Shards of documents and of segments share their mail, so a step may get some without any rows.
+    """
 
     width: int
     shard_bytes: int
     shards: int
 
+    @property
+    def stride(self) -> int:
+        """How far apart the segments of a document begin."""
+        return -(-self.shard_bytes // _SEGMENTS_PER_SHARD)
+
+    def segments(self, texts: DataFrame) -> DataFrame:
+        """Cut texts so that each window is in one segment. `version` tells an id's texts apart."""
+        size = F.lit(self.stride + self.width - 1)
+        segments = F.transform(
+            F.sequence(F.lit(0), F.length("content") - 1, F.lit(self.stride)),
+            lambda at: F.struct(at, F.substring("content", at + 1, size)),
+        )
+        versions = texts.withColumn("version", F.sha2("content", 256))
+        return versions.select("doc_id", "version", F.inline(segments).alias("start", "content"))
+
     def list_anchors(self, rows: pa.Table) -> pa.Table:
         """A shard's anchors by bucket, each with one byte of hash for every excerpt around it."""
         _, _, anchors, variants = self._excerpts(*joined_bytes(rows["content"]))
@@ -150,7 +194,7 @@ class _Job:
         return pa.table(
             {
                 "bucket": buckets,
-                "shard": pa.repeat(rows["shard"][0], len(buckets)),
+                "shard": rows["shard"].take(np.zeros_like(buckets)),
                 "places": lists(bundles, places[sent].astype(np.int32)),
                 "sizes": lists(bundles, sizes[sent].astype(np.int32)),
                 "owners": lists(bundles, owners[sent]),
@@ -161,25 +205,50 @@ class _Job:
     def merge_excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Report the windows of one bucket that an earlier document has too.
 
-        Copies of an excerpt are settled as they stream in, so only distinct ones are held.
+        Later copies of an excerpt are settled as they stream in, so only the earliest are held.
         """
         held = []
         for batch in batches:
             excerpts = pa.concat_tables([*held, _unpack(batch)])
             owners, origins, sizes = numbers(excerpts, "owner", "origin", "size")
-            earliest, later = _earliest_copies(excerpts["content"], owners)
+            later = _earliest_copies(excerpts["content"], owners)[1]
             yield _report(origins[later], sizes[later] - self.width + 1)
-            held = [excerpts.take(earliest)]
+            held = [excerpts.take(np.delete(np.arange(len(excerpts)), later))]
         merged = _MergedWindows(self.width)
         for excerpts in held:
             for run in portions(excerpts["content"], self.shard_bytes):
-                beaten = np.sort(merged.add(excerpts[run]))
-                starts, counts = runs(beaten - np.arange(len(beaten)))
-                yield _report(beaten[starts], counts)
+                yield _report_windows(merged.add(excerpts[run]))
+        yield _report_windows(merged.beaten_ties())
 
     def cut_documents(self, rows: pa.Table, reports: pa.Table) -> pa.Table:
-        """Remove the windows that an earlier document has, in this shard or by report."""
+        """The result for a shard of whole documents."""
         rows = _in_order(rows)
+        return _cut(rows["doc_id"], *joined_bytes(rows["content"]), *self._repeats(rows, reports))
+
+    def mark_segments(self, rows: pa.Table, reports: pa.Table) -> pa.Table:
+        """Add to each segment where its repeats begin and end, counted in its document."""
+        rows = _in_order(rows)
+        begins, ends = self._repeats(rows, reports)
+        offsets = joined_bytes(rows["content"])[1]
+        per_row = np.searchsorted(begins, offsets)
+        shift = np.repeat(rows["start"].to_numpy() - offsets[:-1], np.diff(per_row))
+        rows = rows.drop_columns("shard").append_column("begins", lists(per_row, begins + shift))
+        return rows.append_column("ends", lists(per_row, ends + shift))
+
+    def cut_segments(self, rows: pa.Table) -> pa.Table:
+        """The result for one document's marked segments, as often as its row was given."""
+        _, firsts, copies = np.unique(rows["start"], return_index=True, return_counts=True)
+        rows = rows.take(firsts)
+        data, offsets = joined_bytes(pc.binary_slice(rows["content"], 0, self.stride))
+        begins, ends = flat(rows["begins"]), flat(rows["ends"])
+        touching = np.flatnonzero(begins[1:] <= ends[:-1])
+        spans = np.delete(begins, touching + 1), np.delete(ends, touching)
+        return _cut(rows["doc_id"][:1], data, offsets[[0, -1]], *spans).take([0] * copies[0])
+
+    def _repeats(self, rows: pa.Table, reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The spans of windows that an earlier document has, in this shard or by report."""
+        if not len(rows):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         data, offsets = joined_bytes(rows["content"])
         places, starts, sizes = sorted_windows(data, offsets, self.width)
         # Documents get odd ranks. A reported window stands for a copy just before its document.
@@ -192,20 +261,7 @@ class _Job:
 
         row = np.searchsorted(offsets, repeats, "right") - 1
         firsts, counts = runs(row, np.cumsum(np.diff(repeats, prepend=0) > self.width))
-        row, begins, ends = row[firsts], repeats[firsts], repeats[firsts + counts - 1] + self.width
-        per_row = np.searchsorted(row, np.arange(len(offsets)))
-        spans = pa.StructArray.from_arrays(
-            [begins - offsets[row], ends - offsets[row]], ["start", "end"]
-        )
-        kept = np.delete(data, ranges(begins, ends - begins))
-        return pa.table(
-            {
-                "doc_id": rows["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "spans": lists(per_row, spans),
-                "kept": split_bytes(kept, offsets - offsets_of(ends - begins)[per_row]),
-            }
-        )
+        return repeats[firsts], repeats[firsts + counts - 1] + self.width
 
     def _excerpts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each excerpt's place, number of windows, anchor (`bucket << 32 | hash`) and variant."""
@@ -227,11 +283,15 @@ class _Job:
 
 
 class _MergedWindows:
-    """The distinct windows of the runs so far, sorted, each with its earliest occurrence."""
+    """The distinct windows of the runs so far, sorted, each with its earliest occurrence.
+
+    Further occurrences in that same document are set aside, as a later run may still beat them.
+    """
 
     def __init__(self, width: int):
         self.windows = np.empty(0, f"S{width}")
         self.owners = self.origins = np.empty(0, np.int64)
+        self.ties = [(self.windows, self.owners, self.origins)]
 
     def add(self, excerpts: pa.Table) -> np.ndarray:
         """Merge in one run, and return the origins of the windows that it shows to be repeats."""
@@ -244,6 +304,8 @@ class _MergedWindows:
         earliest, later = _earliest_in_runs(owners, starts, counts)
         beaten = origins[later]
         every_window = np.ndarray(len(data) - width + 1, self.windows.dtype, data, strides=(1,))
+        tied = np.delete(np.arange(len(places)), np.concatenate([earliest, later]))
+        self.ties.append((every_window[places[tied]], owners[tied], origins[tied]))
         windows = every_window[places[earliest]]
         owners, origins = owners[earliest], origins[earliest]
 
@@ -252,6 +314,8 @@ class _MergedWindows:
         known[known] = self.windows[slots[known]] == windows[known]
         theirs, ours = slots[known], np.flatnonzero(known)
         lose, win = owners[ours] > self.owners[theirs], owners[ours] < self.owners[theirs]
+        tied = ours[~lose & ~win]
+        self.ties.append((windows[tied], owners[tied], origins[tied]))
         beaten = np.concatenate([beaten, origins[ours[lose]], self.origins[theirs[win]]])
         self.owners[theirs[win]], self.origins[theirs[win]] = owners[ours[win]], origins[ours[win]]
         self.windows = np.insert(self.windows, slots[~known], windows[~known])
@@ -259,6 +323,11 @@ class _MergedWindows:
         self.origins = np.insert(self.origins, slots[~known], origins[~known])
         return beaten
 
+    def beaten_ties(self) -> np.ndarray:
+        """After the last run, the origins of the windows set aside that are repeats after all."""
+        windows, owners, origins = map(np.concatenate, zip(*self.ties))
+        return origins[owners > self.owners[np.searchsorted(self.windows, windows)]]
+
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
     """Tell each shard which of its anchors another shard has too.
@@ -285,6 +354,25 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
     )
 
 
+def _cut(
+    ids: pa.Array, data: np.ndarray, offsets: np.ndarray, begins: np.ndarray, ends: np.ndarray
+) -> pa.Table:
+    """Remove ascending, disjoint spans from the texts between `offsets`."""
+    per_row = np.searchsorted(begins, offsets)
+    base = np.repeat(offsets[:-1], np.diff(per_row))
+    spans = pa.StructArray.from_arrays([begins - base, ends - base], ["start", "end"])
+    stretches = np.diff(np.column_stack([begins, ends]).ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+    return pa.table(
+        {
+            "doc_id": ids,
+            "n_bytes": np.diff(offsets),
+            "spans": lists(per_row, spans),
+            "kept": split_bytes(kept, offsets - offsets_of(ends - begins)[per_row]),
+        }
+    )
+
+
 def _hashes(data: np.ndarray, width: int, places: np.ndarray | slice) -> np.ndarray:
     """A hash of the `width` bytes at each of `places`."""
     words = words_at_every_byte(data, width)
@@ -298,7 +386,7 @@ def _hashes(data: np.ndarray, width: int, places: np.ndarray | slice) -> np.ndar
 
 def _in_order(rows: pa.Table) -> pa.Table:
     """A shard's rows in a fixed order, so that a place means the same byte in every stage."""
-    return rows.sort_by([("doc_id", "ascending"), ("content", "ascending")])
+    return rows.sort_by([(name, "ascending") for name in rows.column_names])
 
 
 def _owners(rows: pa.Table) -> np.ndarray:
@@ -352,6 +440,13 @@ def _unpack(bundles: pa.RecordBatch) -> pa.Table:
     )
 
 
+def _report_windows(origins: np.ndarray) -> pa.RecordBatch:
+    """`_report` single windows, with neighbouring ones taken together."""
+    origins = np.sort(origins)
+    starts, counts = runs(origins - np.arange(len(origins)))
+    return _report(origins[starts], counts)
+
+
 def _report(origins: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Tell each shard that `counts` windows from these origins on are repeats."""
     order = np.argsort(origins)

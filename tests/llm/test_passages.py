@@ -66,6 +66,22 @@ def test_rows_may_reach_each_stage_in_another_order(spark):
     assert bag(remove_repeated_passages(rows, shard_bytes=4000)) == bag(cut_repeats(docs))
 
 
+@pytest.mark.parametrize("shard_bytes", [200, 3000])
+def test_documents_longer_than_a_shard_are_cut_across_their_segments(spark, shard_bytes):
+    book, other = prose(7, 1500), prose(8, 900)
+    edited = "#".join(book[at : at + 40 + at % 37] for at in range(0, len(book), 61))
+    docs = [(1, book[700:830]), (2, book), (3, edited), (4, book + other), (5, other[-60:])]
+    docs += [(3, edited), (3, other[::-1]), (None, other), (None, other), (None, prose(9, 700))]
+    found = remove_repeated_passages(table(spark, docs), shard_bytes=shard_bytes)
+    assert bag(found) == bag(cut_repeats(docs))
+
+
+def test_a_table_of_long_documents_only(spark):
+    docs = [(2, prose(1, 400)), (1, prose(1, 300))]
+    found = remove_repeated_passages(table(spark, docs), shard_bytes=1000)
+    assert bag(found) == bag(cut_repeats(docs))
+
+
 def test_odd_rows(spark):
     docs = [*enumerate(odd_texts()), (20, "x" * 49), (21, "x" * 50), (22, "y" * 30), (23, "y" * 30)]
     docs += [(30, prose(5)), (30, prose(5)), (None, prose(5)), (None, prose(6)), (31, "é" * 99)]
