@@ -215,7 +215,7 @@ class _Job:
             yield _report(origins[later], sizes[later] - self.width + 1)
             held = [excerpts.take(np.delete(np.arange(len(excerpts)), later))]
         merged = _MergedWindows(self.width)
-        for excerpts in held:
+        for excerpts in map(self._with_rivals, held):
             for run in portions(excerpts["content"], self.shard_bytes):
                 yield _report_windows(merged.add(excerpts[run]))
         yield _report_windows(merged.beaten_ties())
@@ -245,6 +245,15 @@ class _Job:
         spans = np.delete(begins, touching + 1), np.delete(ends, touching)
         return _cut(rows["doc_id"][:1], data, offsets[[0, -1]], *spans).take([0] * copies[0])
 
+    def _with_rivals(self, excerpts: pa.Table) -> pa.Table:
+        """The excerpts with a window that hashes like another. The rest can match nothing."""
+        data, offsets = joined_bytes(excerpts["content"])
+        counts = np.diff(offsets) - self.width + 1
+        hashes = _hashes(data, self.width, ranges(offsets[:-1], counts))
+        ordered = np.sort(hashes)
+        repeated = _among(hashes, ordered[1:][ordered[1:] == ordered[:-1]])
+        return excerpts.filter(np.logical_or.reduceat(repeated, offsets_of(counts)[:-1]))
+
     def _repeats(self, rows: pa.Table, reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The spans of windows that an earlier document has, in this shard or by report."""
         if not len(rows):
