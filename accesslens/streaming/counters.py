@@ -162,6 +162,7 @@ class Silences:
 
     No silence fits inside a slot of that length, so the stream's state is only the first and
     last request of each resource and slot: it grows with the calendar, not with the traffic.
+    A batch writes only the months whose silences it changes.
     """
 
     def __init__(self, folder: Location, seconds: int = HOUR):
@@ -196,5 +197,11 @@ class Silences:
             ((F.unix_micros(next_seen) - F.unix_micros("last")) / 1e6).alias("silent_seconds"),
             F.trunc(filing_day("last"), "month").alias("month"),
         )
-        silences = pauses.where(F.col("silent_seconds") > self.seconds)
-        self._current.replace(star.with_resource_name(silences))
+        silences = star.with_resource_name(pauses.where(F.col("silent_seconds") > self.seconds))
+        held = self._current.read()
+        with Scratch(held.sparkSession) as scratch:
+            found = scratch.save(silences.select(*held.columns))
+            changes = found.exceptAll(held).union(held.exceptAll(found))
+            if months := day_sizes(changes, "month"):
+                is_changed = F.col("month").cast("string").isin(*map(str, months))
+                self._current.replace(found.where(is_changed), months)

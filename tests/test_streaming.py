@@ -177,6 +177,20 @@ def test_late_requests_split_and_withdraw_silences(star, arrive, work):
     assert watch(1, 121) == []
 
 
+def test_only_months_whose_silences_changed_are_written(star, arrive, work, tmp_path):
+    silences = counters.Silences(work / "silences")
+
+    def watch(*days):
+        rows = [(n, DAY, 1, 1, NOON + timedelta(days=n), None) for n in days]
+        run = Run(f"{work}/checkpoint")
+        silences.start(arrive("requests", *rows), lambda: star, run).awaitTermination()
+        return sorted(folder.name[-5:-3] for folder in tmp_path.glob("silences/*/month=*"))
+
+    assert watch(-40, -10, -5) == ["01", "02"]
+    assert watch(0) == watch(-5) == ["01", "02", "02"]
+    assert column(silences.current(), "silent_seconds") == [n * 86_400 for n in (5, 5, 30)]
+
+
 def test_a_summary_refuses_a_stream_that_started_over(spark, work):
     table = SummaryTable(work, "day date, n bigint", "day")
     rows = spark.sql(f"SELECT DATE'{DAY}' AS day, 1L AS n")
