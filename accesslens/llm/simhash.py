@@ -80,6 +80,7 @@ def link_fingerprints(
             hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
         )
         links = _near_links(classes, max_distance, bucket_rows, work)
+        links = links.union(work.save(_shared_id_links(hashed, classes)))
         roots = connected_components(links, work).withColumnRenamed("node", "doc_id")
         labels = classes.join(roots, "doc_id", "left").select(
             "fingerprint", F.coalesce("component_id", "doc_id").alias("label")
@@ -124,6 +125,17 @@ def _near_links(classes: DataFrame, distance: int, bucket_rows: int, work: Scrat
         keyed = crowded.distinct().mapInArrow(partial(_finer_keys, distance), _KEYED)
 
 
+def _shared_id_links(hashed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Edges from each doc_id that has several fingerprints to the first doc_id of each."""
+    pairs = hashed.dropna().distinct()
+    several = pairs.groupBy("doc_id").count().where("count > 1")
+    return (
+        pairs.join(several, "doc_id", "left_semi")
+        .join(classes.withColumnRenamed("doc_id", "linked_id"), "fingerprint")
+        .select("doc_id", "linked_id")
+    )
+
+
 def _majority_bits(hashes: pa.Array) -> pa.Array:
     octets = flat(hashes).view(np.uint8).reshape(-1, 8)
     sizes = list_sizes(hashes)

@@ -58,6 +58,12 @@ def test_no_link_is_lost_in_crowded_buckets(spark, bucket_rows):
     assert 100 < len(set(expected.values())) < 450
 
 
+def test_rows_that_share_an_id_are_linked_even_if_neither_is_first(spark):
+    rows = [(1, 0), (5, 0), (5, -1), (2, -1), (7, 0xFFFF)]
+    found = link_fingerprints(table(spark, rows, "doc_id bigint, fingerprint bigint"))
+    assert bag(found) == bag((n, bits, 7 if n == 7 else 1) for n, bits in rows)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     rows = [(5, prose(1), "a", 0), *[(3, prose(1), "b", 1)] * 2, (None, prose(1), None, 2)]
     rows += [(8, None, "c", 3), (9, "", "d", 4), (4, prose(2), "e", None)]
