@@ -6,9 +6,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import mixing, packing, pseudonyms, quality, secret_scan, simhash, warc
+from accesslens.llm import merkle, mixing, packing, pseudonyms, quality, secret_scan, simhash, warc
+from accesslens.llm.language_id import fit_languages, identify_languages
 from accesslens.llm.nn_descent import near_duplicate_embeddings
 from accesslens.llm.passages import remove_repeated_passages
+from accesslens.llm.prefix_trie import build_trie
 from accesslens.llm.tokens import tokenize_pieces
 from accesslens.llm.url_filter import Rule, judge_urls
 from accesslens.llm.warc_files import read_archives, write_archives
@@ -19,6 +21,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
@@ -140,3 +143,50 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     with Scratch(spark) as archives:
         write_archives(warc.page_records(read_table(spark, folder, "pages"), CAPTURED_AT), archives)
         return warc.archive_manifest(read_archives(archives))
+
+
+def manifest_report(docs: DataFrame) -> DataFrame:
+    """Commit to `docs` in a manifest, and check by its proofs each one's `received_text`."""
+    received = ("received_text" if name == "text" else name for name in merkle.FIELDS)
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        merkle.leaf_digest().alias("leaf"),
+        merkle.leaf_digest(*received).alias("received_leaf"),
+    )
+    folded = (
+        merkle.build_manifest(leaves)
+        .proofs()
+        .select(
+            "doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            merkle.proof_digest("proof").alias("proof_sha256"),
+            merkle.folded_root("received_leaf", "proof").alias("folded_root"),
+        )
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language, by a model that never saw those `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    model = fit_languages(docs.where("NOT held_out").select("text", "lang"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each with a digest of the ids that end there."""
+    trie = build_trie(turns, conv_ids)
+    return trie.nodes.join(trie.end_digests(), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

@@ -1,7 +1,9 @@
 """What the corpus operators must return, in the plainest Python."""
 
 import re
+import unicodedata
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -95,3 +97,88 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def hashed(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(fields) -> str:
+    return hashed(*("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def hash_tree(leaves: list[str], fan_out: int = 3) -> tuple[str, list[list[tuple]]]:
+    """The root, and for each leaf its siblings to the left and right on every level."""
+    level, width, proofs = leaves, 1, [[] for _ in leaves]
+    while len(level) > 1:
+        for rank, proof in enumerate(proofs):
+            at = rank // width
+            first = at - at % fan_out
+            proof.append((level[first:at], level[at + 1 : first + fan_out]))
+        level = [hashed(*level[at : at + fan_out]) for at in range(0, len(level), fan_out)]
+        width *= fan_out
+    return level[0], proofs
+
+
+def manifest(docs: list[tuple], fan_out: int = 3) -> list[tuple]:
+    """(row, leaf, subroot, root, proof) for each row of doc_id, source, lang, n_chars and text."""
+    by_source = defaultdict(list)
+    for row in sorted(docs, key=lambda row: (row[0] is not None, row[0], leaf_of(row))):
+        by_source[row[1]].append(row)
+    sources = sorted(by_source, key=lambda name: (name is not None, (name or "").encode()))
+    trees = [hash_tree(list(map(leaf_of, by_source[name])), fan_out) for name in sources]
+    root, above = hash_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (row, leaf_of(row), subroot, root, proof + rest)
+        for name, (subroot, proofs), rest in zip(sources, trees, above)
+        for row, proof in zip(by_source[name], proofs)
+    ]
+
+
+def checked_manifest(docs: list[tuple], received) -> list[tuple]:
+    """The rows of the manifest report, given the text that is `received` for each row."""
+    results = []
+    for row, leaf, subroot, root, proof in manifest(docs):
+        folded = leaf_of([*row[:-1], received(row)])
+        for left, right in proof:
+            folded = hashed(*left, folded, *right)
+        siblings = hashed(*(digest for left, right in proof for digest in left + right))
+        results.append((row[0], leaf, subroot, root, siblings, folded, folded == root))
+    return results
+
+
+def presence_kernel(left: str, right: str, longest: int) -> float:
+    def ngrams(text: str) -> set[str]:
+        chars = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in f" {text} ")
+        read = re.sub(" +", " ", "".join(chars))
+        return {read[at : at + n + 1] for at in range(len(read)) for n in range(longest)} - {" "}
+
+    a, b = ngrams(left), ngrams(right)
+    return len(a & b) / max(len(a) * len(b), 1) ** 0.5
+
+
+def ordered_conversations(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    conversations = defaultdict(list)
+    filled = [(n, at is not None, at or 0, role or "", text or "") for n, at, role, text in rows]
+    for conv_id, _, _, role, text in sorted(row for row in filled if row[0] is not None):
+        conversations[conv_id].append((role, text))
+    return dict(conversations)
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The rows of the trie report."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, leaves, saved = Counter(node[:-1] for node in members if node), Counter(), Counter()
+    for node, own in members.items():
+        for above in (node[:depth] for depth in range(len(node) + 1)):
+            leaves[above] += not children[node]
+            saved[above] += (len(own) - 1) * len(node[-1][1]) if node else 0
+    return [
+        (own[0], len(node), members[node[:-1]][0] if node else None, len(own), children[node])
+        + (leaves[node], saved[node])
+        + (hashed(",".join(str(n) for n in own if len(conversations[n]) == len(node))),)
+        for node, own in members.items()
+    ]

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from accesslens.llm import queries
+from accesslens.llm import merkle, queries
 from tests.llm import brute_force
 from tests.llm.support import words
+from tests.support import bag
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,30 @@ def test_archived_pages(spark, folder):
     assert sorted(row[:3] for row in queries.archived_pages(spark, folder).collect()) == [
         (n, len(data), b32encode(sha1(data).digest()).decode()) for n, data in sorted(pages.items())
     ]
+
+
+def test_manifest_report(spark, folder):
+    docs = queries.read_table(spark, folder, "documents").select(*merkle.FIELDS)
+    # Every third text is corrupted on purpose, for the test.
+    received = docs.selectExpr("*", "if(doc_id % 3 = 0, text || '.', text) AS received_text")
+    expected = brute_force.checked_manifest(
+        docs.collect(), lambda row: row.text + "." * (row.doc_id % 3 == 0)
+    )
+    assert bag(queries.manifest_report(received)) == bag(expected)
+    assert {(row[0] % 3 == 0, row[-1]) for row in expected} == {(True, False), (False, True)}
+
+
+def test_document_languages(spark, folders):
+    langs = pairs(folders["sf0.01"], "documents", "doc_id", "lang")
+    rows = queries.document_languages(spark, folders["sf0.01"]).collect()
+    assert sorted(row[:2] for row in rows) == [
+        (n, zlib.crc32(str(n).encode()) % 4 == 2) for n in sorted(langs)
+    ]
+    assert np.mean([row.lang_pred == langs[row.doc_id] for row in rows if row.held_out]) >= 0.97
+    assert all(0 <= row.score <= 1 for row in rows)
+
+
+def test_trie_report(spark, folder):
+    turns = queries.read_table(spark, folder, "conversations")
+    expected = brute_force.trie_nodes(brute_force.ordered_conversations(turns.collect()))
+    assert bag(queries.trie_report(turns)) == bag(expected)
