@@ -163,8 +163,9 @@ class Forest:
         others = (F.first(name).alias(name) for name in nodes.columns if name not in key)
         return (
             nodes.join(ancestors, contains, "left")
+            .withColumn("step", step)
             .groupBy(*key)
-            .agg(*others, F.sort_array(F.collect_list(step))["siblings"].alias("steps"))
+            .agg(*others, F.sort_array(F.collect_list("step"))["siblings"].alias("steps"))
         )
 
 
