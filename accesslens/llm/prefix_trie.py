@@ -10,9 +10,7 @@ is. Texts are hashed where they lie, and a common opening is aggregated before i
 """
 
 import hashlib
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,10 +23,10 @@ from accesslens.operators.ordering import with_position
 from accesslens.sources.scratch import Scratch, releasing_scratch
 
 BLOCK_TURNS = 8
-SEGMENT_BLOCKS = 1 << 14
+SEGMENT_TURNS = 1 << 17
 
 # The parts of an id, each with the aggregate that accumulates it along a path.
-_PARTS = {"high": F.bit_xor, "low": F.bit_xor, "chars": F.sum}
+_PARTS = {"high": "bit_xor", "low": "bit_xor", "chars": "sum"}
 _IDS_PER_CHUNK = 1 << 16
 
 
@@ -75,7 +73,7 @@ def build_trie(
     turns: DataFrame,
     conv_ids: DataFrame | None = None,
     block_turns: int = BLOCK_TURNS,
-    segment_blocks: int = SEGMENT_BLOCKS,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> Trie:
     """The trie of `turns` (conv_id, turn, role, text). `conv_ids` may name turnless ones too.
 
@@ -84,31 +82,46 @@ def build_trie(
     that ties by role and then text. A null role or text is empty, and texts count whole, however
     long. A repeated row is a further turn. Rows without a conv_id belong to no conversation, and
     without any conversation there is not even a root. Other columns are ignored.
+
+    A conversation of more than `segment_turns` is shared among several tasks.
     """
-    if not 1 <= block_turns <= 32 or segment_blocks < 1:
-        raise ValueError("block_turns must be from 1 to 32, and segment_blocks positive")
-    layout, kept = _Layout(block_turns), Scratch(turns.sparkSession)
+    if not 1 <= block_turns <= min(32, segment_turns):
+        raise ValueError("block_turns must be from 1 to 32, and at most segment_turns")
+    kept = Scratch(turns.sparkSession)
     with releasing_scratch():
-        blocks = layout.blocks(_positioned(turns), conv_ids)
-        blocks = kept.save(layout.anchored(Scratch(kept.spark).save(blocks), segment_blocks))
-    nodes = kept.save(
-        layout.roll_up(
-            blocks,
-            F.min("conv_id").alias("conv_id"),
-            F.count("*").alias("n_convs"),
-            F.max("n_turns").alias("deepest"),
-        )
-    )
+        light, order, longest = _without_texts(turns)
+        layout = _Layout(block_turns, segment_turns, longest)
+        positioned = with_turn_position(light, order, longest, segment_turns)
+        blocks = kept.save(layout.anchored(layout.blocks(positioned, conv_ids)))
+    measures = "min(conv_id) AS conv_id", "count(*) AS n_convs", "max(n_turns) AS deepest"
+    nodes = kept.save(layout.roll_up(blocks, *measures))
+    last = blocks.where(f"n_turns <= (block + 1) * {block_turns}")
+    ends = last.selectExpr("conv_id", f"{layout.end()} AS node")
+
     children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    described = nodes.join(_subtree_totals(layout, blocks, nodes), "node")
-    described = described.join(children, "node", "left").fillna({"n_children": 0})
     # Below a node with a single member, that member is the smallest of every parent.
     shared = nodes.where("n_convs > 1").selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    parents = lookup(nodes.select("node", "parent"), shared, "parent").drop("parent")
-    parent_conv_id = F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id"))
-    described = described.join(parents, "node", "left").withColumn("parent_conv_id", parent_conv_id)
-    last = blocks.where(F.col("n_turns") <= (F.col("block") + 1) * block_turns)
-    return Trie(described.drop("deepest"), last.select("conv_id", layout.end().alias("node")))
+    described = (
+        lookup(nodes, shared, "parent", "left")
+        .withColumn("parent_conv_id", F.expr("if(depth > 0, nvl(parent_conv_id, conv_id), NULL)"))
+        .join(_subtree_totals(layout, blocks, nodes, ends), "node")
+        .join(children, "node", "left")
+    )
+    return Trie(described.fillna({"n_children": 0}).drop("deepest"), ends)
+
+
+def with_turn_position(
+    rows: DataFrame, order: list[Column], longest: int, segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
+    """Add each row's `position` in its `conv_id`, from 0, and that conversation's `group_size`.
+
+    Conversations are numbered whole if the `longest` fits a task, and otherwise in ranges.
+    """
+    if longest > segment_turns:
+        return with_position(rows, ["conv_id"], order)
+    own = Window.partitionBy("conv_id")
+    position = F.row_number().over(own.orderBy(*order)).cast("bigint") - 1
+    return rows.withColumns({"position": position, "group_size": F.count("*").over(own)})
 
 
 @dataclass(frozen=True)
@@ -116,143 +129,154 @@ class _Layout:
     """Conversations as rows of conv_id, n_turns, block, anchor and `width` turn-id columns."""
 
     width: int
+    segment_turns: int
+    longest: int
 
     @property
     def columns(self) -> list[str]:
         return [f"turn_{place}" for place in range(self.width)]
 
+    @property
+    def is_segmented(self) -> bool:
+        return self.longest > self.segment_turns
+
     def blocks(self, positioned: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
         """The blocks without their anchors. Columns past a conversation's end are null."""
         if conv_ids is not None:
-            known = conv_ids.select(F.col("conv_id").cast("bigint")).dropna()
+            known = conv_ids.selectExpr("bigint(conv_id) AS conv_id").dropna()
             positioned = positioned.unionByName(known, allowMissingColumns=True)
-        placed = F.struct((F.col("position") % self.width).cast("int"), "turn_id")
-        by_place = F.map_from_entries(F.collect_list(F.when(F.col("turn_id").isNotNull(), placed)))
+        columns = (f"turns[{place}] AS {name}" for place, name in enumerate(self.columns))
+        placed = f"if(position IS NULL, NULL, struct(position % {self.width}, turn_id))"
         return (
             positioned.groupBy("conv_id", F.expr(f"nvl(position div {self.width}, 0) AS block"))
-            .agg(F.expr("nvl(max(group_size), 0) AS n_turns"), by_place.alias("turns"))
-            .withColumns({name: F.col("turns")[place] for place, name in enumerate(self.columns)})
-            .drop("turns")
+            .agg(
+                F.expr("nvl(max(group_size), 0) AS n_turns"),
+                F.expr(f"map_from_entries(collect_list({placed})) AS turns"),
+            )
+            .selectExpr("* EXCEPT (turns)", *columns)
         )
 
-    def anchored(self, blocks: DataFrame, segment_blocks: int) -> DataFrame:
-        """Add `anchor`, by a prefix sum in segments, so no task takes a long conversation alone."""
-
-        def total(window: Window | None = None) -> Column:
-            sums = (add(f"own.{part}") for part, add in _PARTS.items())
-            return _id(*(F.nvl(own.over(window) if window else own, F.lit(0)) for own in sums))
-
-        def earlier(order: str, *group: str) -> Window:
-            window = Window.partitionBy("conv_id", *group).orderBy(order)
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        own = blocks.withColumns(
-            {"own": _combined(self._steps()), "segment": F.expr(f"block div {segment_blocks}")}
-        )
-        carried = (
-            own.where(F.col("n_turns") > segment_blocks * self.width)
-            .groupBy("conv_id", "segment")
-            .agg(total().alias("own"))
-            .select("conv_id", "segment", total(earlier("segment")).alias("carried"))
-        )
-        return (
-            own.withColumn("within", total(earlier("block", "segment")))
-            .join(carried, ["conv_id", "segment"], "left")
-            .select(*blocks.columns, _combined([F.col("carried"), F.col("within")]).alias("anchor"))
-        )
-
-    def end(self) -> Column:
+    def anchored(self, blocks: DataFrame) -> DataFrame:
+        """Add `anchor`: the sum of the earlier segments, and of this one's earlier blocks."""
+
+        def total(window: str = "") -> str:
+            return _id(*(f"nvl({add}(own.{part}) {window}, 0)" for part, add in _PARTS.items()))
+
+        def earlier(group: str, order: str) -> str:
+            frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            return total(f"OVER (PARTITION BY {group} ORDER BY {order} {frame})")
+
+        segment = f"block * {self.width} div {self.segment_turns} AS segment"
+        own = blocks.selectExpr("*", f"{_sum(*self._steps())} AS own", segment)
+        anchored = own.selectExpr("*", f"{earlier('conv_id, segment', 'block')} AS anchor")
+        if self.is_segmented:
+            carried = (
+                own.where(f"n_turns > {self.segment_turns}")
+                .groupBy("conv_id", "segment")
+                .agg(F.expr(f"{total()} AS own"))
+                .selectExpr("conv_id", "segment", f"{earlier('conv_id', 'segment')} AS carried")
+            )
+            anchored = anchored.join(carried, ["conv_id", "segment"], "left")
+            anchored = anchored.withColumn("anchor", F.expr(_sum("carried", "anchor")))
+        return anchored.drop("own", "segment")
+
+    def end(self) -> str:
         """The node reached from the anchor by the turn-id columns that are not null."""
-        return _combined([F.col("anchor"), *self._steps()])
+        return _sum("anchor", *self._steps())
 
-    def roll_up(self, blocks: DataFrame, *measures: Column) -> DataFrame:
+    def roll_up(self, blocks: DataFrame, *measures: str) -> DataFrame:
         """Every node, with `measures` over its members, its parent, depth and last turn."""
-        start = F.struct("block", "anchor").alias("start")
-        groups = blocks.select("*", start).rollup("start", *self.columns)
-        rolled = groups.agg(*measures, F.grouping_id().alias("rolled_up"))
+        rolled = (
+            blocks.selectExpr("*", "struct(block, anchor) AS start")
+            .rollup("start", *self.columns)
+            .agg(*map(F.expr, measures), F.grouping_id().alias("rolled_up"))
+        )
         figures = rolled.columns[self.width + 1 : -1]
-        length = self.width - F.bit_count("rolled_up")
-        depth = F.col("block") * self.width + length
-        last_turn = F.get(F.array(*self.columns), length - 1)
-        undone = _step(F.col("last_turn"), F.col("depth") - 1, -1)
+        undone = _step("last_turn", "depth - 1", "-")
         return (
-            rolled.select("*", "start.*")
+            rolled.selectExpr("*", "start.*", f"{self.width} - bit_count(rolled_up) AS turns")
+            .selectExpr(
+                f"{self.end()} AS node",
+                f"block * {self.width} + turns AS depth",
+                f"get(array({', '.join(self.columns)}), turns - 1) AS last_turn",
+                *figures,
+            )
             # Not nodes: the grand total, later anchors, and prefixes longer than a conversation.
-            .where(last_turn.isNotNull() | (depth == 0))
-            .withColumns({"node": self.end(), "depth": depth, "last_turn": last_turn})
-            .withColumn("parent", F.when(F.col("depth") > 0, _combined([F.col("node"), undone])))
-            .select("node", "parent", "depth", "last_turn", *figures)
+            .where("last_turn IS NOT NULL OR depth = 0")
+            .selectExpr("*", f"if(depth > 0, {_sum('node', undone)}, NULL) AS parent")
         )
 
-    def _steps(self) -> list[Column]:
-        first = F.col("block") * self.width
-        return [_step(F.col(name), first + place) for place, name in enumerate(self.columns)]
+    def _steps(self) -> list[str]:
+        return [_step(name, f"block * {self.width} + {n}") for n, name in enumerate(self.columns)]
 
 
-def _subtree_totals(layout: _Layout, blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+def _subtree_totals(
+    layout: _Layout, blocks: DataFrame, nodes: DataFrame, ends: DataFrame
+) -> DataFrame:
     """`n_leaves` and `saved_tokens` of every node, as sums over its members in a second ROLLUP.
 
     A leaf is counted by its smallest member. A conversation saves the turns that it shares with
     any smaller one, which are a prefix of it. Below a node, the smallest member saves nothing, and
     each of the others saves that prefix less what lies above the node.
     """
-    above = F.nvl("parent.chars", F.lit(0))
-    first_in = nodes.groupBy("conv_id").agg(
-        F.min(above).alias("shared"), F.bool_or(F.col("deepest") == F.col("depth")).alias("leaf")
-    )
-    whole = blocks.where(F.col("n_turns") <= (F.col("block") + 1) * layout.width)
-    facts = whole.join(first_in, "conv_id", "left").select(
-        "conv_id", F.coalesce("shared", layout.end()["chars"]).alias("shared"), "leaf"
+    above = "nvl(parent.chars, 0)"
+    facts = (
+        nodes.selectExpr("conv_id", f"{above} AS shared", "deepest = depth AS leaf")
+        .union(ends.selectExpr("conv_id", "node.chars", "false"))
+        .groupBy("conv_id")
+        .agg(F.expr("min(shared) AS shared"), F.expr("bool_or(leaf) AS leaf"))
     )
     return layout.roll_up(
-        lookup(blocks, facts, "conv_id"),
-        F.count_if("leaf").alias("n_leaves"),
-        (F.sum("shared") - F.min_by("shared", "conv_id")).alias("shared"),
-        (F.count("*") - 1).alias("others"),
-    ).select("node", "n_leaves", (F.col("shared") - F.col("others") * above).alias("saved_tokens"))
+        lookup(blocks, facts, "conv_id") if layout.is_segmented else blocks.join(facts, "conv_id"),
+        "count_if(leaf) AS n_leaves",
+        "sum(shared) - min_by(shared, conv_id) AS by_others",
+        "count(*) - 1 AS others",
+    ).selectExpr("node", "n_leaves", f"by_others - others * {above} AS saved_tokens")
 
 
 def _with_turn_id(turns: DataFrame) -> DataFrame:
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", role, text)
-    hashes = (F.xxhash64(F.lit(part), "role", "text") for part in ("high", "low"))
-    return rows.where("conv_id IS NOT NULL").withColumn("turn_id", _id(*hashes, F.length("text")))
+    turn_id = _id("xxhash64(0, role, text)", "xxhash64(1, role, text)", "bigint(length(text))")
+    return rows.where("conv_id IS NOT NULL").selectExpr("*", f"{turn_id} AS turn_id")
 
 
-def _positioned(turns: DataFrame) -> DataFrame:
-    """Each `turn_id` with its `position` in its conversation, which has `group_size` turns.
+def _without_texts(turns: DataFrame) -> tuple[DataFrame, list[Column], int]:
+    """The turn ids, what orders them, and the size of the longest conversation.
 
-    A text is only shuffled if it is needed to order different turns that have one number.
+    A text is only kept where it is needed to order different turns that have one number.
     """
-    work, rows = Scratch(turns.sparkSession), _with_turn_id(turns)
+    work = Scratch(turns.sparkSession)
     # As a struct, the key also matches where the turn is null.
-    rows = rows.withColumn("slot", F.struct("conv_id", "turn"))
-    light = work.save(rows.select("slot", "turn_id"))
-    ties = work.save(light.distinct().groupBy("slot").count().where("count > 1"))
-    order = [F.asc("slot.turn")]
-    if not ties.isEmpty():
-        content = F.when(F.col("count").isNotNull(), F.struct("role", "text")).alias("content")
-        light = work.save(lookup(rows, ties, "slot", "left").select("slot", "turn_id", content))
-        order.append(F.asc("content"))
-    positioned = with_position(light.select("*", "slot.conv_id"), ["conv_id"], order)
-    return positioned.select("conv_id", "position", "group_size", "turn_id")
+    rows = _with_turn_id(turns).selectExpr("*", "struct(conv_id, turn) AS slot")
+    light = work.save(rows.select("conv_id", "turn", "turn_id"))
+    slots = light.groupBy(F.expr("struct(conv_id, turn) AS slot")).agg(
+        F.expr("count(*) AS size"), F.expr("min(turn_id.high) < max(turn_id.high) AS tied")
+    )
+    sizes = slots.groupBy("slot.conv_id").agg(F.expr("sum(size) size"), F.expr("any(tied) tied"))
+    longest, has_ties = sizes.selectExpr("nvl(max(size), 0)", "any(tied)").first()
+    if not has_ties:
+        return light, [F.asc("turn")], longest
+    marked = lookup(rows, work.save(slots.where("tied")), "slot", "left")
+    content = "if(tied, struct(role, text), NULL) AS content"
+    light = work.save(marked.selectExpr("conv_id", "turn", "turn_id", content))
+    return light, [F.asc("turn"), F.asc("content")], longest
 
 
-def _id(*parts: Column) -> Column:
-    return F.struct(*(part.cast("bigint").alias(name) for part, name in zip(parts, _PARTS)))
+def _id(high: str, low: str, chars: str) -> str:
+    return f"named_struct('high', {high}, 'low', {low}, 'chars', {chars})"
 
 
-def _step(turn_id: Column, position: Column, sign: int = 1) -> Column:
-    """What a turn at a position adds to a node's id, or with `sign` -1 takes away again."""
-    mixed = (F.xxhash64(position, turn_id[part]) for part in ("high", "low"))
-    return F.when(turn_id.isNotNull(), _id(*mixed, sign * turn_id["chars"]))
+def _step(turn_id: str, position: str, sign: str = "") -> str:
+    """What a turn at a position adds to a node's id, or with the sign `-` takes away again."""
+    mixed = (f"xxhash64({position}, {turn_id}.{part})" for part in ("high", "low"))
+    return _id(*(f"if({turn_id} IS NULL, 0, {own})" for own in mixed), f"{sign}{turn_id}.chars")
 
 
-def _combined(ids: Sequence[Column]) -> Column:
+def _sum(*ids: str) -> str:
     """The sum of some ids, of which null ones are none."""
-    high, low, chars = ([F.nvl(own[part], F.lit(0)) for own in ids] for part in _PARTS)
-    mixed = (reduce(lambda a, b: a.bitwiseXOR(b), part) for part in (high, low))
-    return _id(*mixed, sum(chars[1:], chars[0]))
+    high, low, chars = ([f"coalesce({own}.{part}, 0)" for own in ids] for part in _PARTS)
+    return _id(" ^ ".join(high), " ^ ".join(low), " + ".join(chars))
 
 
 def _digest_runs(batches: Batches) -> Batches:

@@ -26,11 +26,11 @@ def forking_conversations(count: int) -> list[tuple]:
     return [(n, 2 * at, *turn) for n, turns in zip(ids, said) for at, turn in enumerate(turns)]
 
 
-@pytest.mark.parametrize("block_turns, segment_blocks", [(8, 1000), (3, 2)])
-def test_nodes_equal_brute_force_across_blocks(no_broadcast, block_turns, segment_blocks):
+@pytest.mark.parametrize("block_turns, segment_turns", [(8, 1000), (3, 7)])
+def test_nodes_equal_brute_force_across_blocks(no_broadcast, block_turns, segment_turns):
     rows = forking_conversations(120)
     expected = brute_force.trie_nodes(brute_force.ordered_conversations(rows))
-    trie = build_trie(table(no_broadcast, rows[::-1], TURNS), None, block_turns, segment_blocks)
+    trie = build_trie(table(no_broadcast, rows[::-1], TURNS), None, block_turns, segment_turns)
     assert max(depth for _, depth, _, members, *_ in expected if members > 1) > 2 * block_turns
     assert bag(trie.nodes.select(*FIGURES)) == bag(row[:-1] for row in expected)
     assert "spark_grouping_id" in plan(trie.nodes) and "Python" not in plan(trie.nodes)
