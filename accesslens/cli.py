@@ -19,20 +19,25 @@ from accesslens.operators.star import Star, daily_request_stats
 from accesslens.plans import load as loading
 from accesslens.plans import maintenance, sync
 from accesslens.plans.fetch import HitSource, fetch_logs, table_source
+from accesslens.plans.in_place import dedup_in_place, purge_in_place
 from accesslens.plans.merge import merge_stores
 from accesslens.plans.nightly import nightly_run
+from accesslens.plans.rename import rename_resources
 from accesslens.plans.repair import repair_parameters
+from accesslens.plans.restore import restore_from_wide
+from accesslens.plans.salvage import salvage as salvage_store
 from accesslens.queries.catalog import all_queries
 from accesslens.reports import recent
 from accesslens.reports.paths import endpoint_tokens
 from accesslens.session import build_session
 from accesslens.sources.config import read_config
 from accesslens.sources.database import SHORT_NAMES, Database
+from accesslens.sources.filesystem import Location
 from accesslens.sources.index_client import FTP_INDEX, WEB_INDEX, HttpTransport, IndexClient
-from accesslens.sources.search_index import SearchIndex, read_export
+from accesslens.sources.search_index import SearchIndex, import_export
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.staging import Arrivals, StagingFolder
-from accesslens.sources.store import Store
+from accesslens.sources.store import Quarantine, Store
 from accesslens.sources.wide_table import WideTable
 from accesslens.streaming import ingest
 from accesslens.streaming.runner import Run
@@ -73,6 +78,9 @@ _OPTIONS = {
     "primary-keys": {"action": "store_true", "help": "the database cannot hold a row twice"},
     "chunk-size": {"type": int, "default": sync.CHUNK_SIZE},
     "archive": {"action": "store_true", "help": "move loaded files to the archive folder"},
+    "archive-folder": {"help": "default: processed-logs, beside the staging folder"},
+    "buckets": {"type": int, "help": "split a new store's facts by request id into this many"},
+    "new-name": {"nargs": 2, "action": "append", "required": True, "metavar": ("OLD", "NEW")},
     "short-names": {"action": "store_true", "help": "the database calls columns id, name and path"},
     "interval": {"help": "keep running, e.g. '5 minutes'; default: stop when caught up"},
     "before": {"type": date.fromisoformat, "help": "purge requests dated before this day"},
@@ -90,6 +98,7 @@ _INDEX = "web-url ftp-url web-index ftp-index connections ca-file"
 _FETCH = f"config hits export {_INDEX} today days-back"
 _READ = "store short-names primary-keys"
 _LOAD = "store years no-ftp-fallback"
+_STAGING = "staging archive-folder"
 _COMMANDS: dict[Callable, list[str]] = {}
 
 
@@ -103,11 +112,21 @@ def command(options: str) -> Callable:
     return register
 
 
+def _staging(spark: SparkSession, args: Arguments) -> StagingFolder:
+    return StagingFolder(spark, args.staging, args.archive_folder)
+
+
+def _written_folder(args: Arguments) -> str:
+    return next(getattr(args, name) for name in ("staging", "target", "store") if name in args)
+
+
 def _hit_source(spark: SparkSession, args: Arguments) -> HitSource:
     if args.hits:
         return table_source(Snapshot(spark, args.hits).logs())
     if args.export:
-        return table_source(read_export(spark, *args.export))
+        window = day_window(args.today, args.days_back)
+        quarantine = Quarantine(Location(spark, _written_folder(args)) / "quarantine")
+        return table_source(import_export(*args.export, *window, quarantine))
     login = [os.environ.get(f"ACCESSLENS_INDEX_{part}") for part in ("USER", "PASSWORD")]
     if not (args.web_url and all(login)):
         raise ValueError(
@@ -125,13 +144,12 @@ def _routed(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _store_to_load(spark: SparkSession, args: Arguments) -> Store:
     rules = LoadRules(args.years, ftp_fallback=not args.no_ftp_fallback)
-    return Store(spark, args.store, rules=rules).create()
+    return Store(spark, args.store, rules=rules).create().keep_tokens()
 
 
-def _follow_staging(spark: SparkSession, args: Arguments, start: Callable, table: object) -> None:
-    noted = f"{args.checkpoint}/arrivals"
-    arrivals = Arrivals(StagingFolder(spark, args.staging), noted, args.max_files)
-    arrivals.feed(start(arrivals.stream(), table, Run(f"{args.checkpoint}/stream", args.interval)))
+def _arrivals(spark: SparkSession, args: Arguments) -> tuple[Arrivals, Run]:
+    arrivals = Arrivals(_staging(spark, args), f"{args.checkpoint}/notes", args.max_files)
+    return arrivals, Run(f"{args.checkpoint}/batches", args.interval)
 
 
 def _database(url: str, args: Arguments) -> Database:
@@ -143,6 +161,10 @@ def _database(url: str, args: Arguments) -> Database:
 def _source(spark: SparkSession, args: Arguments) -> Store | Star:
     if args.store.startswith("jdbc:"):
         return _database(args.store, args).read(spark, args.primary_keys)
+    return _existing_store(spark, args)
+
+
+def _existing_store(spark: SparkSession, args: Arguments) -> Store:
     store = Store(spark, args.store)
     if not store.root.exists():
         raise ValueError(f"there is no store at {args.store}")
@@ -161,29 +183,29 @@ def _star_to_copy(spark: SparkSession, args: Arguments) -> Star:
 
 def _other_than(source: str, target: str) -> str:
     if target.rstrip("/") == source.rstrip("/"):
-        raise ValueError("nothing is changed in place; give another folder as --target")
+        raise ValueError("this command writes a copy; give another folder as --target")
     return target
 
 
-@command("store wide")
+@command("store wide buckets separator")
 def setup(spark: SparkSession, args: Arguments) -> None:
-    """Create the store and the wide table, keeping any data."""
-    Store(spark, args.store).create()
+    """Create the store with its path tokens, and the wide table, keeping any data."""
+    Store(spark, args.store).create(args.buckets).keep_tokens(args.separator)
     WideTable(spark, args.wide).create()
 
 
-@command(f"{_FETCH} staging output")
+@command(f"{_FETCH} {_STAGING} output")
 def fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage the hits of the last days that are not staged yet, and count them per pattern."""
-    staging = StagingFolder(spark, args.staging)
+    staging = _staging(spark, args)
     fetched = fetch_logs(_hit_source(spark, args), args.config, staging, args.today, args.days_back)
     return fetched.stats.orderBy("resource_name", "pattern")
 
 
-@command(f"staging {_LOAD} day archive output")
+@command(f"{_STAGING} {_LOAD} day archive output")
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the staged files into the store."""
-    staging, store = StagingFolder(spark, args.staging), _store_to_load(spark, args)
+    staging, store = _staging(spark, args), _store_to_load(spark, args)
     return loading.load_staging(staging, store, args.day, args.archive).report
 
 
@@ -193,10 +215,10 @@ def load_history(spark: SparkSession, args: Arguments) -> None:
     loading.load_routed(_routed(spark, args), _store_to_load(spark, args))
 
 
-@command("staging wide day")
+@command(f"{_STAGING} wide day")
 def sync_files(spark: SparkSession, args: Arguments) -> None:
     """Add one day's staged files, by default yesterday's, to the wide table."""
-    sync.sync_day(StagingFolder(spark, args.staging), WideTable(spark, args.wide), args.day)
+    sync.sync_day(_staging(spark, args), WideTable(spark, args.wide), args.day)
 
 
 @command(f"{_READ} wide now days-back limit")
@@ -213,13 +235,13 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     sync.backfill(_source(spark, args), wide, args.chunk_size, args.chunks_per_step)
 
 
-@command(f"{_FETCH} staging {_LOAD} wide archive output")
+@command(f"{_FETCH} {_STAGING} {_LOAD} wide archive output")
 def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fetch, load the store and feed the wide table."""
     return nightly_run(
         _hit_source(spark, args),
         args.config,
-        StagingFolder(spark, args.staging),
+        _staging(spark, args),
         _store_to_load(spark, args),
         WideTable(spark, args.wide),
         args.today,
@@ -228,16 +250,19 @@ def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     ).orderBy("resource_name")
 
 
-@command(f"staging {_LOAD} checkpoint interval max-files")
+@command(f"{_STAGING} {_LOAD} checkpoint interval max-files archive")
 def stream_load(spark: SparkSession, args: Arguments) -> None:
     """Load staged files into the store as they arrive."""
-    _follow_staging(spark, args, ingest.ingest_stream, _store_to_load(spark, args))
+    arrivals, run = _arrivals(spark, args)
+    archive = arrivals.staging.archive_folder.root if args.archive else None
+    ingest.ingest_stream(arrivals, _store_to_load(spark, args), run, archive).awaitTermination()
 
 
-@command("staging wide checkpoint interval max-files")
+@command(f"{_STAGING} wide checkpoint interval max-files")
 def stream_sync_files(spark: SparkSession, args: Arguments) -> None:
     """Add staged files to the wide table as they arrive."""
-    _follow_staging(spark, args, ingest.feed_wide_from_files, WideTable(spark, args.wide))
+    arrivals, run = _arrivals(spark, args)
+    ingest.feed_wide_from_folder(arrivals, WideTable(spark, args.wide), run).awaitTermination()
 
 
 @command("store wide checkpoint interval max-files")
@@ -303,13 +328,14 @@ def check(spark: SparkSession, args: Arguments) -> None:
         raise ValueError("the store breaks its rules")
 
 
-@command(f"{_READ} target")
+@command(f"{_READ} target buckets")
 def copy(spark: SparkSession, args: Arguments) -> None:
     """Copy a store between folders and databases, adding only the ids that the target lacks."""
     if args.target.startswith("jdbc:"):
         _database(args.target, args).write(_star_to_copy(spark, args))
     else:
-        maintenance.copy_star(_star_to_copy(spark, args), Store(spark, args.target).create())
+        target = Store(spark, args.target).create(args.buckets)
+        maintenance.copy_star(_star_to_copy(spark, args), target)
 
 
 @command(f"{_READ} target")
@@ -341,6 +367,38 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     sync.compact(WideTable(spark, args.wide).read(), target)
 
 
+@command("store before drop-resource")
+def delete(spark: SparkSession, args: Arguments) -> None:
+    """Remove old requests, or those of some resources, from the store where it lies."""
+    purge_in_place(_existing_store(spark, args), args.before, args.drop_resource)
+
+
+@command("wide day")
+def dedup(spark: SparkSession, args: Arguments) -> None:
+    """Remove repeated events from the wide table where it lies: all, or those around one day."""
+    dedup_in_place(WideTable(spark, args.wide), args.day and [args.day])
+
+
+@command("store wide new-name")
+def rename(spark: SparkSession, args: Arguments) -> None:
+    """Rename or merge resources throughout the store and the wide table."""
+    wide = WideTable(spark, args.wide)
+    rename_resources(_existing_store(spark, args), wide, dict(args.new_name))
+
+
+@command(f"wide {_LOAD}")
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Add to the store the requests that only the wide table still has."""
+    restore_from_wide(WideTable(spark, args.wide).read(), _store_to_load(spark, args))
+
+
+@command(f"{_READ} target years output")
+def salvage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write what is sound of a damaged store to another, and list the rows that were set aside."""
+    target = Store(spark, _other_than(args.store, args.target), rules=LoadRules(args.years))
+    return salvage_store(_star(spark, args), target.create())
+
+
 @command("name data output")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a snapshot."""

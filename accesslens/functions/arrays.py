@@ -11,6 +11,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def let(body: str, **values: str) -> str:
+    """`bind` for SQL text. Each value can use the names of those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def first_value_map(pairs: Column) -> Column:
     """An array of (key, value) structs as a map sorted by key. A key's first value holds."""
     ordered = F.sort_array(

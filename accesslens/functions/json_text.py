@@ -1,9 +1,10 @@
 """Strict JSON reading, and the one canonical spelling of a set of parameters."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.arrays import bind, first_value_map
+from accesslens.functions.json_grammar import split_elements
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -11,11 +12,6 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_TOKEN = rf"(?s){_JSON_STRING}(?:[ \t\r\n]*+:)?|[\w.+-]++|[\s,:]++|."
-# Safely inside what the parser accepts: 1,000 levels, 1,000 digits and names of 50,000 characters.
-_MAX_DEPTH = 200
-_LONG_NUMBER = r"\A(?=.{500})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
-_LONG_NAME = r'(?s)\A"(?=.{10000})(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"\s*:'
 _AT_MOST_ONE_PLAIN_PAIR = r'\A\{(?:"[^"\\\x00-\x1f]*":"[^"\\\x00-\x1f]*")?\}\z'
 
 
@@ -33,39 +29,30 @@ def _parse_whole(text: Column, value_type: str, guard_format: str) -> Column:
     )
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A repeated key is valid JSON (the last one holds), but by default no variant can be built."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_elements(column: str) -> Column:
     """The elements of a JSON array, or its one value if it is no array; null if not JSON.
 
-    The parser refuses a whole text for one extreme value in it. So a text that fails although it
-    is not cut off gets a second try without such values, and they cost no element but their own.
-    """
-    text = F.col(column)
-    second_try = bind(_without_extremes(column), _elements)
-    return F.coalesce(_elements(text), F.when(text.rlike(r"[\]}]\s*+\z"), second_try))
-
-
-def _without_extremes(column: str) -> Column:
-    """Very long numbers become strings, and very long names and very deep values empty ones."""
-    # The tokens at which the text goes too deep and comes back, in turn.
-    edges = f"""
-        aggregate(
-            transform(tokens, t -> int(t IN ('[', '{{')) - int(t IN (']', '}}'))),
-            struct(0 AS depth, 0 AS i, cast(array() AS array<int>) AS edges),
-            (s, step) -> struct(
-                s.depth + step AS depth,
-                s.i + 1 AS i,
-                if(step != 0 AND least(s.depth, s.depth + step) = {_MAX_DEPTH},
-                    array_append(s.edges, s.i), s.edges) AS edges)).edges
-    """
-    tamed = f"""
-        CASE WHEN size(filter(edges, e -> e < i)) % 2 = 1 AND NOT array_contains(edges, i) THEN ''
-            WHEN t RLIKE r'{_LONG_NUMBER}' THEN concat('"', t, '"')
-            WHEN t RLIKE r'{_LONG_NAME}' THEN '"":'
-            ELSE t END
+    Each is a variant `entry`. Spark's parser refuses a whole text for one extreme value in it, so
+    a refused text is split and checked by the grammar, and parsed an element at a time. Only an
+    element that is itself extreme is tamed for its `entry`, and brings its own text as `verbatim`.
     """
-    rebuilt = f"transform(array({edges}), edges -> transform(tokens, (t, i) -> {tamed}))[0]"
-    tokens = f"regexp_extract_all(try_validate_utf8({column}), r'{_TOKEN}', 0)"
-    return F.expr(f"array_join(transform(array({tokens}), tokens -> {rebuilt})[0], '')")
+
+    def plain(entry: Column) -> Column:
+        return F.struct(entry.alias("entry"), F.lit(None).cast("string").alias("verbatim"))
+
+    def alone(element: Column) -> Column:
+        tamed = F.get(bind(F.concat(F.lit("["), element["tamed"], F.lit("]")), _elements), 0)
+        extreme = F.struct(tamed.alias("entry"), element["text"].alias("verbatim"))
+        parsed = F.try_parse_json(element["text"])
+        return bind(parsed, lambda entry: F.when(entry.isNull(), extreme).otherwise(plain(entry)))
+
+    whole = F.transform(_elements(F.col(column)), plain)
+    return F.coalesce(whole, F.transform(split_elements(column), alone))
 
 
 def _elements(text: Column) -> Column:

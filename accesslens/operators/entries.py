@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from accesslens import schemas
 from accesslens.functions import urls
-from accesslens.functions.json_text import json_elements
+from accesslens.functions.json_text import allow_repeated_keys, json_elements
 from accesslens.operators.hits import parse_hits
 from accesslens.operators.tuning import compute_once
+from accesslens.schemas import STAGED_PATH
 
-STAGED_PATH = r"\A[0-9]+/[0-9]+/[0-9]+/([^/]+)/[^/]+\.json\z"
 MAX_HITS_PER_FILE = 50_000
 MAX_FILE_BYTES = 32 << 20
 
@@ -84,11 +84,24 @@ def entry_json(hits: DataFrame) -> Column:
     )
 
 
-def hit_digest(hits: DataFrame) -> Column:
-    """What tells a hit from others. It is the same at the source and in a staged file."""
-    own_key = "hit_key" if "hit_key" in hits.columns else "array(log_kind, string(hit_id))"
-    fields = F.concat(F.expr(own_key), F.array(*SOURCE_KEYS, "country_name"))
-    return F.unhex(F.md5(F.to_json(fields)))
+def hit_digest() -> Column:
+    """What tells a parsed hit from others: its key and all its content, in one spelling.
+
+    Only its rank in a search, `sort` and `_score`, is left out, as that varies between fetches.
+    """
+    members = "try_cast(entry AS map<string, variant>)"
+    content = f"to_json(map_filter({members}, (key, value) -> key NOT IN ('sort', '_score')))"
+    return F.expr(f"unhex(md5(to_json(hit_key) || coalesce(verbatim, {content}, '')))")
+
+
+def source_digest(hits: DataFrame) -> Column:
+    """The `hit_digest` that each hit will have once its `entry_json` is staged."""
+    if "digest" in hits.columns:
+        return F.col("digest")
+    fields = {key: column for column, key in SOURCE_KEYS.items()} | {"geo": "struct(country_name)"}
+    source = ", ".join(f"'{key}', {value}" for key, value in sorted(fields.items()))
+    content = f"to_json(named_struct('_index', log_kind, '_source', named_struct({source})))"
+    return F.expr(f"unhex(md5(to_json(array(log_kind, string(hit_id))) || {content}))")
 
 
 def pack_files(
@@ -102,7 +115,7 @@ def pack_files(
 
     The files are `folder/resource/label_*.json`. They are cut per resource and input partition,
     so no task sorts more than one split, and end at `max_hits` entries or just past `max_bytes`.
-    A task that runs again packs the very same files.
+    A task that runs again packs the very same files. Each lists the time and digest of its `hits`.
     """
     earlier = (
         Window.partitionBy("resource_name", "part")
@@ -118,10 +131,14 @@ def pack_files(
         entries.withColumn("part", F.spark_partition_id())
         .withColumn("file_no", file_no)
         .groupBy("resource_name", "part", "file_no")
-        .agg(F.collect_list("entry").alias("entries"))
+        .agg(
+            F.collect_list("entry").alias("entries"),
+            F.collect_list(F.struct("request_timestamp", "digest")).alias("hits"),
+        )
         .select(
             path.alias("file_path"),
             F.concat(F.lit("["), F.array_join("entries", ",\n"), F.lit("]\n")).alias("file_text"),
+            "hits",
         )
     )
 
@@ -135,8 +152,7 @@ def with_entry_fields(rows: DataFrame) -> DataFrame:
 
     `hit_key` is the hit's index and its id there, as text.
     """
-    # A repeated key is valid JSON (the last one holds), but by default no variant can be built.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(rows.sparkSession)
     fields = "".join(f"`{key}`: string, " for key in SOURCE_KEYS.values())
     source = F.try_variant_get("entry", "$._source", f"struct<{fields}geo: variant>")
     return (
@@ -157,19 +173,24 @@ def with_entry_fields(rows: DataFrame) -> DataFrame:
 def unpack_files(files: DataFrame) -> DataFrame:
     """One row per entry of a staged file, with its raw fields under the names of the log.
 
-    Each file is parsed once, into variants, so that a mistyped entry harms no other.
+    Each file is parsed once, into variants, so that a mistyped entry harms no other. A row with a
+    `first_pos` is a piece of a file, whose entries count on from there.
     """
+    first_pos = F.col("first_pos") if "first_pos" in files.columns else F.lit(0).alias("first_pos")
     return with_entry_fields(
         staged_only(files)
-        .select("file_path", "file_text", json_elements("file_text").alias("entries"))
+        .select("file_path", "file_text", first_pos, json_elements("file_text").alias("entries"))
         .select(
             "file_path",
             F.regexp_extract("file_path", STAGED_PATH, 1).alias("resource_name"),
             F.expr("if(entries IS NULL, make_valid_utf8(file_text), NULL) AS broken_text"),
+            "first_pos",
             "entries",
         )
-        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, entry)")
-        .fillna({"pos": -1})
+        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (place, element)")
+        .selectExpr(
+            "* EXCEPT (first_pos, place, element)", "nvl(first_pos + place, -1) AS pos", "element.*"
+        )
     )
 
 
@@ -200,20 +221,26 @@ def other_fields() -> str:
     return f"to_json(map_filter({source}, (key, value) -> key NOT IN ({known}))) AS other_fields"
 
 
-def _store_verdict(rules: LoadRules) -> Column:
-    """Whether the store can take a parsed hit, or else the first reason why not."""
+def _has_long_name() -> Column:
     limit = schemas.MAX_PARAMETER_NAME
     names = F.map_keys(urls.query_parameters("url"))
     # Decoding never lengthens a name, so only URLs with a long raw name are decoded here.
-    long_name = (
+    return (
         (F.octet_length("url") > limit)
         & F.col("url").rlike(f"[?&][^&=]{{{limit + 1}}}")
         & F.exists(names, lambda name: F.length(name) > limit)
     )
+
+
+def store_verdict(rules: LoadRules, long_name: Column | None = None) -> Column:
+    """Whether the store can take a parsed hit, or else the first reason why not.
+
+    `long_name` tells whether a parameter's name is too long, if those are not in a `url`.
+    """
     too_long = (
         (F.length("resource_name") > schemas.MAX_RESOURCE_NAME)
         | (F.length("country_name") > schemas.MAX_COUNTRY_NAME)
-        | long_name
+        | (_has_long_name() if long_name is None else long_name)
     )
     return (
         F.when(F.col("request_timestamp").isNull(), BAD_TIME)
@@ -232,7 +259,7 @@ def judge_entries(files: DataFrame, rules: LoadRules) -> DataFrame:
         F.when(F.col("broken_text").isNotNull(), BAD_FILE)
         .when(F.col("pos") < 0, EMPTY_FILE)
         .when(~F.col("well_formed"), BAD_SHAPE)
-        .otherwise(_store_verdict(rules))
+        .otherwise(store_verdict(rules))
     )
     return compute_once(parse_hits(unpack_files(files), rules.ftp_fallback), "verdict", verdict)
 
@@ -247,14 +274,14 @@ def parse_files(files: DataFrame, rules: LoadRules = LoadRules()) -> DataFrame:
         "file_path AS origin",
         "pos",
         *_PARSED,
-        f"if(verdict = '{SOUND}', NULL, coalesce(broken_text, to_json(entry))) AS raw",
+        f"if(verdict = '{SOUND}', NULL, coalesce(broken_text, verbatim, to_json(entry))) AS raw",
     )
 
 
 def parse_routed(routed: DataFrame, rules: LoadRules = LoadRules()) -> DataFrame:
     """As `parse_files`, for hits that skip staging: `origin` is the log and `pos` the hit's id."""
     parsed = parse_hits(routed, rules.ftp_fallback)
-    return compute_once(parsed, "verdict", _store_verdict(rules)).select(
+    return compute_once(parsed, "verdict", store_verdict(rules)).select(
         F.col("log_kind").alias("origin"),
         F.col("hit_id").alias("pos"),
         *_PARSED,

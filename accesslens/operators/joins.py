@@ -1,15 +1,20 @@
 """Joins for sides of very different sizes, and for keys that hold a large part of the rows."""
 
+import uuid
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.tuning import fits_broadcast
+from accesslens.operators.tuning import fits_broadcast, repays_bloom_filter
+from accesslens.session import session_with
 from accesslens.sources.scratch import Scratch
 
 HOT_SHARE = 0.002
+BLOOM_BITS_PER_KEY = 10
+MAX_BLOOM_KEYS = 50_000_000
+
 _PROBE_FRACTION = 0.02
 
 
@@ -20,12 +25,15 @@ def lookup(
     how: str = "inner",
     condition: Column | None = None,
     costly: bool = False,
+    keys_from: DataFrame | None = None,
+    hash_tasks: int | None = None,
 ) -> DataFrame:
     """Join `facts` to `dimension` on `keys` without sending a hot key to one task.
 
     A dimension within the session's broadcast threshold is broadcast. A larger one is joined
     by shuffle with the hot keys salted, which costs one more pass over the keys of `facts`;
-    if they are `costly` to compute, they are saved first.
+    if they are `costly` to compute, they are saved first, unless that pass can take the
+    `keys_from` a cheaper table. With `hash_tasks`, that many tasks do it as a hash join.
     `how` is inner, left, left_semi or left_anti; `condition` narrows the matches further.
     """
     keys = [keys] if isinstance(keys, str) else keys
@@ -34,8 +42,12 @@ def lookup(
     else:
         if costly:
             facts = Scratch(facts.sparkSession).save(facts)
-        facts, dimension = _salt_hot_keys(facts, dimension, keys)
+        probed = facts if keys_from is None else keys_from
+        facts, dimension = _salt_hot_keys(facts, dimension, keys, probed)
         keys = [*keys, "_salt"]
+        if hash_tasks:
+            facts = facts.repartition(hash_tasks, *keys)
+            dimension = dimension.repartition(hash_tasks, *keys).hint("shuffle_hash")
     theirs = {key: f"_their_{key}" for key in keys}
     terms = [F.col(key) == F.col(theirs[key]) for key in keys]
     if condition is not None:
@@ -47,18 +59,58 @@ def lookup(
 def missing_from(
     held: DataFrame, rows: DataFrame, keys: list[str], repeats: bool = False
 ) -> DataFrame:
-    """The `rows` whose `keys` are not in `held`. A small batch spares a large table the shuffle.
+    """The `rows` whose `keys` are not in `held`, of which only `possible_matches` are shuffled.
 
     If `held` may have many `repeats` of a key, they are collapsed before the join.
     """
-    held, wanted = held.select(*keys), rows.select(*keys)
-    if not fits_broadcast(held) and fits_broadcast(wanted):
-        held = held.join(F.broadcast(wanted), keys, "left_semi")
+    held = held.select(*keys)
+    if repays_bloom_filter(held) and not fits_broadcast(rows):
+        rows = Scratch(rows.sparkSession).save(rows)
+    held = possible_matches(held, rows, keys)
     return rows.join(held.distinct() if repeats else held, keys, "left_anti")
 
 
+def possible_matches(held: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut a large table down, where it lies, to some rows that include all with `keys` in `batch`.
+
+    A small batch is broadcast. A larger one becomes a Bloom filter of up to MAX_BLOOM_KEYS, and
+    beyond that the table stays whole. `batch` is read once more for this.
+    """
+    if fits_broadcast(held):
+        return held
+    wanted = batch.select(*(F.col(key).cast(held.schema[key].dataType) for key in keys))
+    if fits_broadcast(wanted):
+        return held.join(F.broadcast(wanted), keys, "left_semi")
+    return _bloom_filtered(held, wanted) if repays_bloom_filter(held) else held
+
+
+def _bloom_filtered(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi-join on a hash of the keys, ahead of whose shuffle Spark puts its runtime filter.
+
+    Spark builds that filter only from a scan with a condition, and sizes it by session settings.
+    So the hashes are saved and counted, and the join runs in a session that is set up for them.
+    """
+    spark, fingerprint = held.sparkSession, F.xxhash64(*wanted.columns).alias("_fingerprint")
+    scratch = Scratch(spark)
+    hashes = scratch.save(wanted.groupBy(fingerprint).count())
+    if (count := hashes.count() + 1) > MAX_BLOOM_KEYS:
+        return held
+    sizes = {"creationSideThreshold": 32 * MAX_BLOOM_KEYS, "applicationSideScanSizeThreshold": 0}
+    sizes |= dict.fromkeys(["expectedNumItems", "maxNumItems"], count)
+    sizes |= dict.fromkeys(["numBits", "maxNumBits"], count * BLOOM_BITS_PER_KEY)
+    sized = session_with(
+        spark, {f"spark.sql.optimizer.runtime.bloomFilter.{name}": n for name, n in sizes.items()}
+    )
+    view = f"held_{uuid.uuid4().hex}"
+    held.select("*", fingerprint).createGlobalTempView(view)
+    shared = sized.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    matching = shared.join(hashes.where("count > 0"), "_fingerprint", "left_semi")
+    return scratch.save(matching.drop("_fingerprint"))
+
+
 def _salt_hot_keys(
-    facts: DataFrame, dimension: DataFrame, keys: list[str]
+    facts: DataFrame, dimension: DataFrame, keys: list[str], probed: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to both sides: hot facts are spread over it, their dimension rows copied.
 
@@ -69,7 +121,7 @@ def _salt_hot_keys(
     # Equal values of different types hash differently, so both sides hash the common type.
     common = facts.select(*keys).union(dimension.select(*keys)).dtypes
     fingerprint = f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, kind in common)})"
-    probe = facts.sample(_PROBE_FRACTION, seed=0).selectExpr(f"{fingerprint} AS key")
+    probe = probed.sample(_PROBE_FRACTION, seed=0).selectExpr(f"{fingerprint} AS key")
     hot = ", ".join(f"{key}L" for key in probe.stat.freqItems(["key"], HOT_SHARE).first()[0])
     is_hot = F.expr(f"{fingerprint} IN ({hot})") if hot else F.lit(False)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

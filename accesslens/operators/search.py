@@ -14,7 +14,7 @@ from accesslens.functions import urls
 from accesslens.functions.arrays import contains_all
 from accesslens.functions.urls import NAMING, PLAIN_SEPARATOR, OntologyNaming
 from accesslens.operators.joins import lookup
-from accesslens.operators.star import Star
+from accesslens.operators.star import Star, join_on_request
 from accesslens.schemas import PARENT_KEY
 from accesslens.sources.scratch import leaves_only_result
 
@@ -53,9 +53,9 @@ def filter_country(star: Star, name: str | None) -> Star:
     return _where(star, F.col("country_id") == country.select("country_id").scalar())
 
 
-def _filter_paths(star: Star, wanted: Column) -> Star:
-    endpoints = star.endpoints.where(wanted).select("endpoint_id")
-    return star.replace(requests=lookup(star.requests, endpoints, "endpoint_id", "left_semi"))
+def _filter_paths(star: Star, endpoints: DataFrame) -> Star:
+    wanted = endpoints.select("endpoint_id")
+    return star.replace(requests=lookup(star.requests, wanted, "endpoint_id", "left_semi"))
 
 
 def _path_starts(prefix: str) -> Column:
@@ -67,7 +67,7 @@ def _path_starts(prefix: str) -> Column:
 
 def filter_endpoint(star: Star, prefix: str | None) -> Star:
     """Keep paths that start with `prefix`: `%` is any run, `_` one character, `\\` escapes."""
-    return _filter_paths(star, _path_starts(prefix)) if prefix else star
+    return _filter_paths(star, star.endpoints.where(_path_starts(prefix))) if prefix else star
 
 
 def path_names(term: str, separator: str = PLAIN_SEPARATOR) -> Column:
@@ -75,9 +75,20 @@ def path_names(term: str, separator: str = PLAIN_SEPARATOR) -> Column:
     return contains_all(*(urls.tokens(text, separator) for text in ("endpoint_path", F.lit(term))))
 
 
+def endpoints_naming(star: Star, term: str, separator: str = PLAIN_SEPARATOR) -> DataFrame:
+    """The `endpoint_id` of each path that `path_names` the term, by its written tokens if any."""
+    if (written := star.written_tokens(separator)) is None:
+        return star.endpoints.where(path_names(term, separator)).select("endpoint_id")
+    # As literals, the tokens reach the scan, which skips the row groups of all others.
+    one_row = written.sparkSession.sql("VALUES 0")
+    wanted = one_row.select(urls.tokens(F.lit(term), separator)).first()[0]
+    found = written.where(F.col("token").isin(wanted)).groupBy("endpoint_id").count()
+    return found.where(F.col("count") == len(wanted)).select("endpoint_id")
+
+
 def filter_path_token(star: Star, term: str, separator: str = PLAIN_SEPARATOR) -> Star:
     """Keep paths that hold all tokens of `term`: `efo` matches `/efo/` and `EFO_1`, not `efo2`."""
-    return _filter_paths(star, path_names(term, separator))
+    return _filter_paths(star, endpoints_naming(star, term, separator))
 
 
 def _carrying(star: Star, pairs: Mapping[str, str]) -> DataFrame:
@@ -96,23 +107,25 @@ def filter_parameters(star: Star, pairs: Mapping[str, str] | None) -> Star:
     """Keep the requests that carry every one of the name and value `pairs`."""
     if not pairs:
         return star
-    carrying = star.requests.join(_carrying(star, pairs), PARENT_KEY, "left_semi")
+    carrying = join_on_request(star.requests, _carrying(star, pairs), "left_semi")
     return star.replace(requests=carrying)
 
 
 def _with_parameter_flag(star: Star, ontology_id: str, naming: OntologyNaming) -> DataFrame:
     """The ontology resource's requests, and whether each names the ontology as a parameter."""
-    named = _carrying(star, {naming.parameter: ontology_id})
-    return (
-        filter_resource(star, naming.resource)
-        .requests.join(named.withColumn("in_parameter", F.lit(True)), PARENT_KEY, "left")
-        .fillna({"in_parameter": False})
-    )
+    named = _carrying(star, {naming.parameter: ontology_id}).withColumn("in_parameter", F.lit(True))
+    requests = filter_resource(star, naming.resource).requests
+    return join_on_request(requests, named, "left").fillna({"in_parameter": False})
 
 
 def ontology_requests(star: Star, ontology_id: str, naming: OntologyNaming = NAMING) -> DataFrame:
     """The requests that name an ontology, once each, flagged `in_path` and `in_parameter`."""
-    paths = star.paths.withColumn("in_path", path_names(ontology_id, naming.separator))
+    if star.written_tokens(naming.separator) is None:
+        paths = star.paths.withColumn("in_path", path_names(ontology_id, naming.separator))
+    else:
+        found = endpoints_naming(star, ontology_id, naming.separator)
+        paths = star.paths.join(found.selectExpr("*", "true AS in_path"), "endpoint_id", "left")
+        paths = paths.fillna({"in_path": False})
     return (
         lookup(_with_parameter_flag(star, ontology_id, naming), paths, "endpoint_id")
         .where("in_path OR in_parameter")
@@ -130,7 +143,7 @@ def count_ontology_usage(
 ) -> DataFrame:
     """Count the requests that name an ontology in their path or as a parameter."""
     flagged = _with_parameter_flag(star, ontology_id, naming)
-    naming_it = star.endpoints.where(path_names(ontology_id, naming.separator))
+    naming_it = endpoints_naming(star, ontology_id, naming.separator)
     paths = naming_it.selectExpr("endpoint_id", "true AS in_path")
     matching = (
         flagged.groupBy("endpoint_id", "in_parameter")

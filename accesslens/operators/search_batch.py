@@ -1,29 +1,37 @@
 """A table of searches, answered with one pass over the requests and one over the parameters.
 
-Each endpoint is tagged with the path criteria that it meets, and each request with the wanted
-parameter pairs that it carries. Requests alike in tags, resource, date and country are counted
-together, and only those counts are joined with the searches, on equal keys.
+Each endpoint is tagged with the patterns that it matches and the wanted tokens that it holds, and
+each request with the wanted parameter pairs that it carries. Requests alike in tags, resource, date
+and country are counted together. Searches that differ only in their dates form a *series*. The
+counts are joined with the series on equal keys and accumulated over the days, and then any search
+is the difference of two running totals.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions import urls
-from accesslens.functions.arrays import contains_all, first_value_map
+from accesslens.functions.arrays import first_value_map
 from accesslens.functions.json_text import json_string_pairs
 from accesslens.functions.times import within_spans
 from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.joins import lookup
+from accesslens.operators.like_join import like_join, pattern_keys
+from accesslens.operators.ordering import top_per_group
+from accesslens.operators.range_sums import running_totals, sum_between
 from accesslens.operators.search import ALL
-from accesslens.operators.star import Star
+from accesslens.operators.star import Star, join_on_request
+from accesslens.operators.tuning import fits_broadcast, gather
 from accesslens.schemas import PARENT_KEY
-from accesslens.session import run_together
 from accesslens.sources.scratch import Scratch, leaves_only_result
 
-# A pattern is tried only on paths that share its literal start, cut to one of these lengths.
-_ANCHOR_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
-_JOIN_KEY = ["scope", "country", "hook"]
+_JOIN_KEY = ["scope", "place", "hook"]
 _MAX_LISTED = 500
+_FEW_PATTERNS = 64
+_PAIR_TAG = "concat(length(param_name), ':', param_name, param_value)"
 
 
 @leaves_only_result
@@ -34,177 +42,185 @@ def answer_searches(star: Star, searches: DataFrame, naming: OntologyNaming = NA
     null count, `invalid`; an invalid search does not disturb the others.
     """
     criteria = Scratch(searches.sparkSession).save(_criteria(searches, naming))
-    questions = criteria.where("valid").select("question", "asks.*").distinct()
-    fits = F.expr(
-        """
-        (start_date IS NULL OR request_date >= start_date)
-        AND (end_date IS NULL OR request_date <= end_date)
-        AND if(
-            ontology IS NULL,
-            size(pairs) = 0 OR size(array_except(pairs, carried)) = 0,
-            array_contains(ontologies, ontology) OR arrays_overlap(pairs, carried)
-        )
-        """
-    )
-    hook = """
-        CASE WHEN ontology IS NOT NULL THEN 'ontology'
-            ELSE coalesce('path ' || pattern, 'pair ' || get(pairs, 0), '') END
-    """
-    counts = _under_join_keys(_tagged_counts(_pruned(star, criteria), questions, naming))
-    keyed = questions.withColumn("hook", F.expr(hook))
-    totals = lookup(counts, keyed, _JOIN_KEY, condition=fits).groupBy("question")
-    return criteria.join(totals.agg(F.sum("count").alias("total")), "question", "left").selectExpr(
+    valid = gather(criteria).where("series IS NOT NULL")
+    valid = valid.select("series", "resource", "start_date", "end_date", "asks.*")
+    counts = _tagged_counts(star, valid, _listed(star, valid), naming.separator)
+    running = running_totals(_by_series(counts, valid), "series", "request_date", "requests")
+    if fits_broadcast(criteria):
+        answers = criteria.join(running, "series", "left")
+    else:
+        answers = lookup(criteria, running, "series", "left")
+    return answers.withColumn("total", sum_between("start_date", "end_date")).selectExpr(
         *searches.columns,
         "resource",
-        "CASE WHEN NOT valid THEN 'invalid' WHEN total > 0 THEN 'ok' ELSE 'no_match' END AS status",
-        "if(valid, coalesce(total, 0), NULL) AS matching_requests",
-    )
-
-
-def _pruned(star: Star, criteria: DataFrame) -> Star:
-    """The star without the dates, resources and parameter names that no search asks about.
-
-    These filters reach the scans. One that would list over _MAX_LISTED values is left out.
-    """
-    valid = criteria.where("valid").select("resource", "asks.*")
-    with_ids = valid.join(star.resources, F.expr("resource = resource_name"), "left")
-    asked = [
-        valid.select("start_date", "end_date"),
-        with_ids.select(F.col("resource") == ALL, "resource_id"),
-        valid.select(F.explode("names")),
-    ]
-    spans, resources, names = run_together(
-        criteria.sparkSession, *(rows.distinct().limit(_MAX_LISTED + 1).collect for rows in asked)
+        "if(series IS NULL, 'invalid', if(total > 0, 'ok', 'no_match')) AS status",
+        "if(series IS NULL, NULL, total) AS matching_requests",
     )
-    if len(spans) <= _MAX_LISTED:
-        star = star.where_dated(within_spans("request_date", spans))
-    if len(resources) <= _MAX_LISTED and not any(is_all for is_all, _ in resources):
-        ids = [row.resource_id for row in resources if row.resource_id is not None]
-        star = star.replace(requests=star.requests.where(F.col("resource_id").isin(ids)))
-    if len(names) <= _MAX_LISTED:
-        is_wanted = F.col("param_name").isin([name for (name,) in names])
-        star = star.replace(request_params=star.request_params.where(is_wanted))
-    return star
 
 
-def _under_join_keys(counts: DataFrame) -> DataFrame:
-    """Each count under every resource `scope`, `country` and `hook` that a search can reach it by.
+def _criteria(searches: DataFrame, naming: OntologyNaming) -> DataFrame:
+    """Add the `resource` label, what a search `asks` apart from its dates, and its `series`.
 
-    A search's hook is its first path or parameter criterion. Searches without one need no tags,
-    so they meet a single row per day.
+    That is a digest of what it asks, or null if the search is invalid.
     """
-    hooks = """
-        concat(
-            if(size(ontologies) > 0 OR carried IS NOT NULL, array('', 'ontology'), array('')),
-            transform(nvl(patterns, array()), pattern -> 'path ' || pattern),
-            transform(nvl(carried, array()), pair -> 'pair ' || pair))
+    upper_name = F.upper("resource_name")
+    ontology = F.when(upper_name == naming.resource.upper(), F.expr("nullif(ontology_id, '')"))
+    for_ontology = F.col("ontology").isNotNull()
+    resource = F.when(for_ontology, naming.resource).when(upper_name == ALL, ALL)
+    pairs = F.when(for_ontology, F.create_map(F.lit(naming.parameter), "ontology"))
+    pattern = urls.prefix_pattern(F.expr("if(ontology IS NULL, nullif(endpoint, ''), NULL)"))
+    asks = f"""
+        if(resource = '{ALL}', 'all', 'only ' || resource) AS scope,
+        if(upper(country) NOT IN ('', '{ALL}'), 'only ' || country, 'all') AS place,
+        words,
+        pattern,
+        map_values(transform_values(pairs, (param_name, param_value) -> {_PAIR_TAG})) AS pairs
     """
-    tags = (F.expr(f"if(hook = '', NULL, {name}) AS {name}") for name in ("ontologies", "carried"))
     return (
-        counts.selectExpr("*", "explode(array('all', 'only ' || resource_name)) AS scope")
-        .selectExpr("*", "explode(array_compact(array('all', 'only ' || country_name))) AS country")
-        .selectExpr("*", f"explode({hooks}) AS hook")
-        .groupBy(*_JOIN_KEY, "request_date", *tags)
-        .agg(F.sum("count").alias("count"))
+        searches.withColumn("ontology", ontology)
+        .withColumns(
+            {
+                "resource": F.coalesce(resource, "resource_name"),
+                "words": urls.tokens("ontology", naming.separator),
+                "pattern": pattern,
+                "pairs": pairs.otherwise(
+                    json_string_pairs(F.expr("coalesce(nullif(parameters, ''), '{}')"))
+                ),
+            }
+        )
+        .selectExpr(
+            *searches.columns,
+            "resource",
+            f"struct({asks}, map_keys(pairs) AS names, {pattern_keys('pattern')} AS keys) AS asks",
+            f"if(resource != '' AND pairs IS NOT NULL, md5(to_json(struct({asks}))), NULL) series",
+        )
     )
 
 
-def _pair_tag(name: Column, value: Column) -> Column:
-    return F.concat(F.length(name), F.lit(":"), name, value)
+def _listed(star: Star, valid: DataFrame) -> dict[str, list[str | None] | None]:
+    """The distinct values of each kind of criterion, or None where there are over _MAX_LISTED."""
+    resource = f"if(resource = '{ALL}', NULL, nvl(string(resource_id), ''))"
+    values = f"""
+        explode(map(
+            'spans', array(format_string('%s %s', string(start_date), string(end_date))),
+            'resources', array({resource}),
+            'names', names,
+            'words', words,
+            'patterns', array_compact(array(pattern)),
+            'key_sizes', cast(array_distinct(keys.size) AS array<string>))) AS (kind, values)
+    """
+    with_ids = valid.join(star.resources, F.expr("resource = resource_name"), "left")
+    distinct = with_ids.selectExpr(values).selectExpr("kind", "explode(values) AS value").distinct()
+    listed = defaultdict(list)
+    for kind, value, _ in top_per_group(distinct, ["kind"], ["value"], _MAX_LISTED + 1).collect():
+        listed[kind].append(value)
+    return listed | {kind: None for kind, own in listed.items() if len(own) > _MAX_LISTED}
 
 
-def _criteria(searches: DataFrame, naming: OntologyNaming) -> DataFrame:
-    """Add the `resource` label, whether the search is `valid`, and what it `asks`.
+def _among(rows: DataFrame, column: str, values: list | None) -> DataFrame:
+    """A filter that reaches the scan, unless there are too many values to list."""
+    return rows if values is None else rows.where(F.col(column).isin(values))
 
-    `question` is the latter as text. Searches that share it are answered together.
-    """
 
-    def given(name: str) -> Column:
-        return F.expr(f"nullif({name}, '')")
-
-    upper_name = F.upper("resource_name")
-    ontology = F.when(upper_name == naming.resource.upper(), given("ontology_id"))
-    resource = F.when(ontology.isNotNull(), naming.resource).when(upper_name == ALL, ALL)
-    pairs = (
-        F.when(ontology.isNotNull(), F.create_map(F.lit(naming.parameter), ontology))
-        .when(given("parameters").isNull(), F.create_map())
-        .otherwise(json_string_pairs(F.col("parameters")))
-    )
-    asks = F.struct(
-        F.expr(f"if(resource = '{ALL}', 'all', concat('only ', resource)) AS scope"),
-        "start_date",
-        "end_date",
-        F.expr(f"if(upper(country) NOT IN ('', '{ALL}'), 'only ' || country, 'all') AS country"),
-        ontology.alias("ontology"),
-        F.when(ontology.isNull(), urls.prefix_pattern(given("endpoint"))).alias("pattern"),
-        F.map_values(F.transform_values(pairs, _pair_tag)).alias("pairs"),
-        F.map_keys(pairs).alias("names"),
-    )
-    return (
-        searches.withColumn("resource", F.coalesce(resource, "resource_name"))
-        .withColumn("question", F.to_json(asks))
-        .withColumn("asks", asks)
-        .withColumn("valid", given("resource_name").isNotNull() & F.col("asks.pairs").isNotNull())
+def _pruned(star: Star, listed: dict) -> Star:
+    """The star without the dates, resources and parameter names that no search asks about."""
+    if listed["spans"] is not None:
+        spans = [
+            [None if end == "null" else date.fromisoformat(end) for end in span.split()]
+            for span in listed["spans"]
+        ]
+        star = star.where_dated(within_spans("request_date", spans))
+    ids = listed["resources"]
+    ids = None if ids is None or None in ids else [int(own) for own in ids if own]
+    return star.replace(
+        requests=_among(star.requests, "resource_id", ids),
+        request_params=_among(star.request_params, "param_name", listed["names"]),
     )
 
 
-def _tagged_counts(star: Star, valid: DataFrame, naming: OntologyNaming) -> DataFrame:
-    """Requests counted by resource, date, country, path criteria met and wanted pairs carried."""
-    wanted = valid.select(F.explode("pairs").alias("pair"))
-    pair = _pair_tag(F.col("param_name"), F.col("param_value")).alias("pair")
+def _tagged_counts(star: Star, valid: DataFrame, listed: dict, separator: str) -> DataFrame:
+    """`requests` by resource, date, country, `patterns`, `tokens` and `carried` pairs."""
+    star = _pruned(star, listed)
+    pairs = star.request_params.selectExpr(*PARENT_KEY, f"{_PAIR_TAG} AS pair")
     carried = (
-        lookup(star.request_params.select(*PARENT_KEY, pair), wanted, "pair", "left_semi")
+        lookup(pairs, valid.selectExpr("explode(pairs) AS pair").distinct(), "pair", "left_semi")
         .groupBy(*PARENT_KEY)
-        .agg(F.sort_array(F.collect_set("pair")).alias("carried"))
+        .agg(F.expr("sort_array(collect_set(pair)) AS carried"))
     )
     alike = ["resource_id", "request_date", "country_id", "carried"]
     counted = (
-        star.requests.join(carried, PARENT_KEY, "left")
+        join_on_request(star.requests, carried, "left")
         .groupBy(*alike, "endpoint_id")
         .count()
-        .join(_endpoint_tags(star.paths, valid, naming.separator), "endpoint_id", "left")
-        .groupBy(*alike, "patterns", "ontologies")
-        .agg(F.sum("count").alias("count"))
+        .join(_endpoint_tags(star, valid, listed, separator), "endpoint_id", "left")
+        .groupBy(*alike, "patterns", "tokens")
+        .agg(F.expr("sum(count) AS requests"))
     )
+    # Each join that cannot broadcast samples its input first, which would join the facts again.
+    if not all(map(fits_broadcast, (valid, star.resources, star.countries))):
+        counted = Scratch(valid.sparkSession).save(counted)
     return star.with_country_name(star.with_resource_name(counted))
 
 
-def _endpoint_tags(paths: DataFrame, valid: DataFrame, separator: str) -> DataFrame:
-    """The searched `patterns` that each endpoint matches and the `ontologies` that it names."""
-    lengths = F.lit(_ANCHOR_LENGTHS)
-    start = urls.literal_start("pattern")
-    anchor_length = F.array_max(F.filter(lengths, lambda length: length <= F.length(start)))
-    patterns = valid.select("pattern", F.left("pattern", anchor_length).alias("anchor"))
-    starts = F.array_distinct(F.transform(lengths, lambda length: F.left("endpoint_path", length)))
-    matching = lookup(
-        paths.withColumn("anchor", F.explode(starts)),
-        patterns.where("pattern IS NOT NULL").distinct(),
-        "anchor",
-        condition=F.like("endpoint_path", "pattern"),
-    )
-
-    ontologies = valid.where("ontology IS NOT NULL").select("ontology").distinct()
-    mentioning = lookup(
-        paths.withColumn("tokens", urls.tokens("endpoint_path", separator)).selectExpr(
-            "endpoint_id", "tokens", "explode_outer(tokens) AS anchor"
-        ),
-        ontologies.withColumn("wanted", urls.tokens("ontology", separator)).selectExpr(
-            "*", "get(wanted, 0) AS anchor"
-        ),
-        "anchor",
-        condition=contains_all("tokens", "wanted"),
+def _endpoint_tags(star: Star, valid: DataFrame, listed: dict, separator: str) -> DataFrame:
+    """Of what is searched for, the `patterns` that each endpoint matches and its `tokens`."""
+    tokens = _among(star.tokens(separator), "token", listed["words"])
+    if listed["words"] is None:
+        words = valid.selectExpr("explode(words) AS token").distinct()
+        tokens = lookup(tokens, words, "token", "left_semi")
+    matching = like_join(
+        star.paths,
+        "endpoint_path",
+        valid.where("pattern IS NOT NULL"),
+        list(map(int, listed["key_sizes"])),
+        by_rarity=listed["patterns"] is None or len(listed["patterns"]) > _FEW_PATTERNS,
     )
     return (
         matching.select("endpoint_id", "pattern")
-        .unionByName(mentioning.select("endpoint_id", "ontology"), allowMissingColumns=True)
+        .unionByName(tokens, allowMissingColumns=True)
         .groupBy("endpoint_id")
         .agg(
-            F.sort_array(F.collect_list("pattern")).alias("patterns"),
-            F.sort_array(F.collect_list("ontology")).alias("ontologies"),
+            F.expr("sort_array(collect_list(pattern)) AS patterns"),
+            F.expr("sort_array(collect_list(token)) AS tokens"),
         )
     )
 
 
+def _by_series(counts: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each count, once for every `series` whose criteria it meets.
+
+    They are joined on resource `scope`, country `place` and a `hook`, which is a series' first
+    criterion on paths or parameters. An ontology has two hooks, and no count passes by both.
+    """
+    own_hooks = """
+        if(words IS NULL,
+            array(coalesce('path ' || pattern, 'pair ' || get(pairs, 0), '')),
+            array_compact(array('word ' || get(words, 0), 'pair ' || get(pairs, 0))))
+    """
+    series = valid.selectExpr(
+        "series", "scope", "place", "words", "pairs", f"explode_outer({own_hooks}) AS hook"
+    ).distinct()
+    hooks = """
+        concat(
+            array(''),
+            transform(nvl(patterns, array()), pattern -> 'path ' || pattern),
+            transform(nvl(tokens, array()), token -> 'word ' || token),
+            transform(nvl(carried, array()), pair -> 'pair ' || pair))
+    """
+    keyed = (
+        counts.selectExpr("*", "explode(array('all', 'only ' || resource_name)) AS scope")
+        .selectExpr("*", "explode(array('all', 'only ' || country_name)) AS place")
+        .selectExpr("*", f"explode_outer({hooks}) AS hook")
+    )
+    fits = """
+        if(words IS NULL,
+            size(pairs) = 0 OR array_size(array_except(pairs, carried)) = 0,
+            startswith(hook, 'word ')
+                = (size(words) > 0 AND array_size(array_except(words, tokens)) <=> 0))
+    """
+    return lookup(keyed, series, _JOIN_KEY, condition=F.expr(fits))
+
+
 def searches_from_forms(forms: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
     """What the web form sends for each filled-in form.
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens import schemas
 from accesslens.functions import urls
+from accesslens.functions.json_text import json_pairs
 from accesslens.functions.times import on_dates
 from accesslens.operators.entries import BAD_FILE
 from accesslens.operators.joins import lookup
@@ -20,10 +21,18 @@ Picker = Callable[[DataFrame], DataFrame]
 
 
 class Star:
-    """The five tables of a store as DataFrames, each opened when it is first used."""
+    """The five tables of a store as DataFrames, each opened when it is first used.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    `written_tokens` gives the `path_tokens` that the store keeps for a separator, if it does.
+    """
+
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        written_tokens: Callable[[str], DataFrame | None] = lambda separator: None,
+    ):
         self.table = cache(open_table)
+        self.written_tokens = cache(written_tokens)
 
     @property
     def resources(self) -> DataFrame:
@@ -50,9 +59,15 @@ class Star:
         """The endpoints without their resource; a request's resource is the one it names itself."""
         return self.endpoints.select("endpoint_id", "endpoint_path")
 
+    def tokens(self, separator: str) -> DataFrame:
+        """The `path_tokens` of all endpoints: the written ones, or else cut now."""
+        written = self.written_tokens(separator)
+        return path_tokens(self.endpoints, separator) if written is None else written
+
     def replace(self, **tables: DataFrame) -> "Star":
         """This star with some tables exchanged."""
-        return Star(lambda name: tables[name] if name in tables else self.table(name))
+        tokens = [] if "endpoints" in tables else [self.written_tokens]
+        return Star(lambda name: tables[name] if name in tables else self.table(name), *tokens)
 
     def where_dated(self, wanted: Column) -> "Star":
         """This star with a condition on `request_date` applied to both fact tables."""
@@ -61,7 +76,7 @@ class Star:
             table = self.table(name)
             return table.where(wanted) if name in schemas.FACTS else table
 
-        return Star(pruned)
+        return Star(pruned, self.written_tokens)
 
     def on_dates(self, dates: Iterable[date]) -> "Star":
         """This star with only the facts of some request dates."""
@@ -78,10 +93,31 @@ class Star:
         return named.select(*({"country_id": "country_name"}.get(c, c) for c in rows.columns))
 
 
-def named_requests(star: Star, country: bool = True) -> DataFrame:
-    """Every request with its resource name, path and, if asked for, nullable country name."""
-    named = lookup(lookup(star.requests, star.paths, "endpoint_id"), star.resources, "resource_id")
-    return lookup(named, star.countries, "country_id", "left") if country else named
+def path_tokens(endpoints: DataFrame, separator: str) -> DataFrame:
+    """A row of `token` and `endpoint_id` for every distinct token of every path."""
+    token = F.explode_outer(urls.tokens("endpoint_path", separator)).alias("token")
+    return endpoints.select(token, "endpoint_id").where("token IS NOT NULL")
+
+
+def join_on_request(requests: DataFrame, children: DataFrame, how: str) -> DataFrame:
+    """Join by request id and date, with only the id as the key that rows are partitioned by.
+
+    Facts that are bucketed by that id then meet without a shuffle.
+    """
+    theirs = children.withColumnsRenamed({"request_id": "_id", "request_date": "_date"})
+    same = F.expr("request_id = _id AND datediff(request_date, _date) = 0")
+    return requests.join(theirs, same, how).drop("_id", "_date")
+
+
+def named_requests(star: Star, country: bool = True, rows: DataFrame | None = None) -> DataFrame:
+    """Every request with its resource name, path and, if asked for, nullable country name.
+
+    `rows` may stand in for the requests, if it is those with further columns.
+    """
+    named = partial(lookup, keys_from=star.requests)
+    rows = named(star.requests if rows is None else rows, star.paths, "endpoint_id")
+    rows = named(rows, star.resources, "resource_id")
+    return named(rows, star.countries, "country_id", "left") if country else rows
 
 
 def path_counts(star: Star, **measures: Column) -> DataFrame:
@@ -194,9 +230,10 @@ def new_requests(star: Star, requests: DataFrame) -> DataFrame:
 
 
 def request_parameters(requests: DataFrame) -> DataFrame:
-    """One child row per parameter in the `url` of each numbered request."""
-    parameters = F.explode(urls.query_parameters("url")).alias("param_name", "param_value")
-    return requests.select(*PARENT_KEY, parameters)
+    """One child row per parameter of each numbered request, from its `url` or JSON `parameters`."""
+    has_url = "url" in requests.columns
+    pairs = urls.query_parameters("url") if has_url else json_pairs(F.col("parameters"))
+    return requests.select(*PARENT_KEY, F.explode(pairs).alias("param_name", "param_value"))
 
 
 def delete_requests(star: Star, doomed: Column) -> Star:

@@ -1,16 +1,38 @@
 """Size checks and evaluation hints. Nothing here changes a result."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = 32 << 20
 SMALL_INPUT_SETTING = "spark.accesslens.smallInputBytes"
+BLOOM_SCAN_SETTING = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of `df`."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(df) <= limit
+
+
+def repays_bloom_filter(df: DataFrame) -> bool:
+    """Whether `df` is as large as the session wants a scan to be before it is Bloom-filtered."""
+    conf = df.sparkSession._jsparkSession.sessionState().conf()
+    least = df.sparkSession.conf.get(BLOOM_SCAN_SETTING)
+    least = df.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(least)
+    return conf.runtimeFilterBloomFilterEnabled() and estimated_bytes(df) >= least
+
+
+def is_bucketed_by(df: DataFrame, column: str) -> bool:
+    """Whether `df` can be read already partitioned by a hash of that column."""
+    layout = df._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    return re.match(rf"hashpartitioning\({column}#\w+, \d+\)", layout) is not None
 
 
 def has_small_input(df: DataFrame) -> bool:
@@ -27,6 +49,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def gather(df: DataFrame) -> DataFrame:
+    """Keep a small input in one task, so that grouping it needs no shuffle."""
+    return df.coalesce(1) if has_small_input(df) and fits_broadcast(df) else df
+
+
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that filters on it read it instead of recomputing it.
 

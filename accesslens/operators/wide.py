@@ -1,5 +1,6 @@
 """Rows of the wide reporting table: its two feeds, computed columns and deduplication."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import urls
 from accesslens.functions.json_text import json_pairs, parameter_text
-from accesslens.functions.times import to_millis
+from accesslens.functions.times import filing_day, to_millis
 from accesslens.functions.urls import NAMING, OntologyNaming
 from accesslens.operators.hits import with_calendar
-from accesslens.operators.star import Star, named_requests
+from accesslens.operators.layout import DaySizes
+from accesslens.operators.star import Star, join_on_request, named_requests
+from accesslens.operators.tuning import is_bucketed_by
 from accesslens.schemas import EVENT_KEY, PARENT_KEY
 
 NO_COUNTRY = "Unknown"
@@ -28,12 +31,14 @@ def collect_parameters(request_params: DataFrame) -> DataFrame:
     """Per request that has any: the number of `param_rows` and the `parameters` as JSON.
 
     A repeated name keeps its latest value. Repeats are reduced first, so the collected list
-    holds one element per name, as the URL did. One shuffle serves both groupings and a join.
+    holds one element per name, as the URL did. One shuffle serves both groupings and a join, and
+    a bucketed table needs none.
     """
+    if not is_bucketed_by(request_params, "request_id"):
+        request_params = request_params.repartition("request_id")
     pairs = F.sort_array(F.collect_list(F.struct("param_name", "param_value")))
     return (
-        request_params.repartition(*PARENT_KEY)
-        .groupBy(*PARENT_KEY, "param_name")
+        request_params.groupBy(*PARENT_KEY, "param_name")
         .agg(F.count("*").alias("rows"), F.max_by("param_value", "param_id").alias("param_value"))
         .groupBy(*PARENT_KEY)
         .agg(
@@ -45,13 +50,13 @@ def collect_parameters(request_params: DataFrame) -> DataFrame:
 
 def with_parameters(requests: DataFrame, request_params: DataFrame) -> DataFrame:
     """Add `param_rows` and `parameters` to every request; 0 and `{}` where it has none."""
-    joined = requests.join(collect_parameters(request_params), PARENT_KEY, "left")
+    joined = join_on_request(requests, collect_parameters(request_params), "left")
     return joined.fillna({"param_rows": 0, "parameters": "{}"})
 
 
 def denormalize(star: Star) -> DataFrame:
     """The store feed: one wide row per request. `arrival` orders the rows of one event."""
-    return with_parameters(named_requests(star), star.request_params).select(
+    return named_requests(star, rows=with_parameters(star.requests, star.request_params)).select(
         "request_date",
         to_millis("request_timestamp").alias("request_timestamp"),
         F.col("resource_name").alias("resource"),
@@ -62,6 +67,25 @@ def denormalize(star: Star) -> DataFrame:
     )
 
 
+def distinct_events(star: Star) -> tuple[DataFrame, DaySizes]:
+    """The distinct events of a star's requests, and the number of those on each UTC day.
+
+    Parameters of other dates and ids are not read.
+    """
+    days = (
+        star.requests.groupBy("request_date", filing_day("request_timestamp").alias("utc_day"))
+        .agg(F.expr("count(*) size"), F.expr("min(request_id) low"), F.expr("max(request_id) high"))
+        .collect()
+    )
+    utc_days = Counter()
+    for day in days:
+        utc_days[day.utc_day] += day.size
+    ids = [bound for day in days for bound in (day.low, day.high)] or [0]
+    star = star.on_dates({day.request_date for day in days})
+    params = star.request_params.where(F.col("request_id").between(min(ids), max(ids)))
+    return dedup_wide(denormalize(star.replace(request_params=params))), utc_days
+
+
 def wide_from_entries(parsable: DataFrame) -> DataFrame:
     """The file feed: one wide row per entry. Here the endpoint keeps its query string."""
     return parsable.select(

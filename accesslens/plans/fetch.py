@@ -6,10 +6,9 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators import entries as staged
@@ -24,6 +23,7 @@ from accesslens.plans.progress import COMPLETE, Progress, log_step, open_run
 from accesslens.sources.config import ConfigError, read_config
 from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch
+from accesslens.sources.slice_digests import SliceDigests
 from accesslens.sources.staging import StagingFolder
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def _stage(
 ) -> dict:
     """Stage what is missing of one step. Returns the hits `found` and the entries `added`.
 
-    Files appear whole, so they are their own record: after a stop, the rest is simply missing.
+    Files appear whole, so after a stop the rest is simply missing.
     """
     with Scratch(staging.spark) as scratch:
         entries = scratch.save(
@@ -117,42 +117,26 @@ def _stage(
                 "resource_name",
                 "pattern",
                 "request_timestamp",
-                staged.hit_digest(routed).alias("digest"),
+                staged.source_digest(routed).alias("digest"),
                 staged.entry_json(routed).alias("entry"),
             )
         )
         found = hit_counts(entries).collect()
         added = sum((Counter({row.resource_name: row.hits}) for row in found), Counter())
-        if earlier := _earlier_files(staging, day, start, end):
-            entries = scratch.save(_not_yet_in(reduce(DataFrame.union, earlier), entries))
+        digests = SliceDigests(staging, day)
+        if (missing := digests.missing(entries, _may_hold(start, end), scratch)) is not None:
+            entries = scratch.save(missing)
             added = dict(entries.groupBy("resource_name").count().collect())
         label = f"{start}_{end}_fetched_{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        staging.write(staged.pack_files(entries, staged.day_folder(day), label, max_hits))
+        if added:
+            digests.write(staged.pack_files(entries, staged.day_folder(day), label, max_hits))
     return {"found": [row.asDict() for row in found], "added": added}
 
 
-def _earlier_files(staging: StagingFolder, day: date, start: date, end: date) -> list[DataFrame]:
-    """The staged and archived files of `day`, but for those whose names tell of other days."""
+def _may_hold(start: date, end: date) -> Column:
+    """Whether a file may hold hits of these days: any whose name does not tell of others."""
     first, last = (F.regexp_extract("file_path", _DAYS_IN_NAME, group) for group in (1, 2))
-    may_overlap = (first == "") | ((first <= str(end)) & (last >= str(start)))
-    return [
-        folder.read(folder.staged(day).where(may_overlap))
-        for folder in (staging, staging.archive_folder)
-        if (folder.root / staged.day_folder(day)).exists()
-    ]
-
-
-def _not_yet_in(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each entry as many more times as `entries` has it than `files`."""
-    key, held = ["resource_name", "digest"], staged.unpack_files(files)
-    counted = held.groupBy("resource_name", staged.hit_digest(held).alias("digest")).count()
-    return (
-        entries.groupBy(*key, "request_timestamp")
-        .agg(F.count("*").alias("wanted"), F.min("entry").alias("entry"))
-        .join(counted, key, "left")
-        .withColumn("copy", F.expr("explode(array_repeat(true, int(wanted - nvl(count, 0))))"))
-        .select(*key, "request_timestamp", "entry")
-    )
+    return (first == "") | ((first <= str(end)) & (last >= str(start)))
 
 
 def _check_folder_names(rules: DataFrame) -> None:

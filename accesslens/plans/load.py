@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from accesslens import schemas
 from accesslens.operators import entries as staged
 from accesslens.operators import star as model
+from accesslens.operators.joins import possible_matches
 from accesslens.operators.layout import day_sizes
 from accesslens.operators.tuning import fits_broadcast
 from accesslens.plans.progress import Progress, log_step
 from accesslens.session import run_together
-from accesslens.sources.scratch import Scratch
+from accesslens.sources.scratch import Scratch, releasing_scratch
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.store import Store
 from accesslens.sources.table import Appended
@@ -89,7 +90,7 @@ def load_entries(entries: DataFrame, store: Store, progress: Progress = log_step
     """Load the saved result of `parse_files`, and write a report below `load_reports`."""
     added, report = run_together(
         store.spark,
-        lambda: _load(entries, store, model.first_in_files, progress),
+        lambda: load_parsed(entries, store, model.first_in_files, progress),
         lambda: _write_report(entries, store),
     )
     return FilesLoaded(added, report)
@@ -99,18 +100,19 @@ def load_routed(routed: DataFrame, store: Store, progress: Progress = log_step)
     """Load routed hits without staging them."""
     with Scratch(store.spark) as scratch:
         entries = scratch.save(staged.parse_routed(routed, store.rules))
-        return _load(entries, store, model.first_in_index, progress)
+        return load_parsed(entries, store, model.first_in_index, progress)
 
 
 def finish_stopped_loads(store: Store) -> None:
-    """Write the requests and parameters that a stopped load or merge numbered but did not store."""
+    """Write the tokens, requests and parameters that a stopped load or merge did not store."""
+    store.update_tokens()
     for batch in store.journal.unfinished():
         log.warning("finishing a load that was stopped")
         complete_batch(store, batch)
 
 
 def complete_batch(store: Store, batch: DataFrame) -> Appended:
-    """Add what is missing of numbered requests, which bring a `url` or numbered `params`."""
+    """Add what is missing of numbered requests, which bring their parameters along."""
     sizes, (requests, params) = day_sizes(batch), map(store.table, schemas.FACTS)
     added = requests.append_missing(batch, schemas.PARENT_KEY, sizes, keep_ids=True)
     if "params" in batch.columns:
@@ -122,7 +124,8 @@ def complete_batch(store: Store, batch: DataFrame) -> Appended:
     return added
 
 
-def _load(entries: DataFrame, store: Store, pick: model.Picker, progress: Progress) -> Loaded:
+def load_parsed(entries: DataFrame, store: Store, pick: model.Picker, progress: Progress) -> Loaded:
+    """Load saved entries like those of `parse_files`, with a `url` or else JSON `parameters`."""
     finish_stopped_loads(store)
     sound = staged.sound(entries)
     endpoints, requests, params = map(store.table, ("endpoints", *schemas.FACTS))
@@ -138,16 +141,19 @@ def _load(entries: DataFrame, store: Store, pick: model.Picker, progress: Progre
     if not sizes:
         return Loaded(Appended(endpoints), Appended(requests))
 
-    with Scratch(store.spark) as scratch:
-        star = _with_endpoints_of(sound, store.read(sizes), scratch)
+    with releasing_scratch():
+        scratch = Scratch(store.spark)
+        star = _narrowed_to(sound, store.read(sizes), scratch)
         new_endpoints = endpoints.append(model.unmapped_endpoints(star, sound))
         progress("endpoints")
+        store.update_tokens()
 
         if new_endpoints.count:
             known = star.endpoints.unionByName(new_endpoints.rows())
             star = star.replace(endpoints=known if fits_broadcast(known) else scratch.save(known))
         fresh = model.new_requests(star, pick(model.resolve_keys(star, sound)))
-        numbered = requests.with_new_ids(fresh).select(*requests.schema.names, "url")
+        parameters = "url" if "url" in fresh.columns else "parameters"
+        numbered = requests.with_new_ids(fresh).select(*requests.schema.names, parameters)
         with store.journal.record(numbered) as batch:
             new_requests = requests.append(batch, sizes, keep_ids=True)
             progress("requests")
@@ -158,12 +164,14 @@ def _load(entries: DataFrame, store: Store, pick: model.Picker, progress: Progre
     return Loaded(new_endpoints, new_requests)
 
 
-def _with_endpoints_of(sound: DataFrame, star: model.Star, scratch: Scratch) -> model.Star:
-    """Cut the endpoints of all history down to this load's paths, so they are searched once."""
+def _narrowed_to(sound: DataFrame, star: model.Star, scratch: Scratch) -> model.Star:
+    """Cut the stored requests down to this load's instants, and the endpoints to its paths."""
+    star = star.replace(requests=possible_matches(star.requests, sound, ["request_timestamp"]))
     if fits_broadcast(star.endpoints):
         return star
-    needed = star.endpoints.join(sound.select("endpoint_path").distinct(), "endpoint_path", "semi")
-    return star.replace(endpoints=scratch.save(needed))
+    paths = scratch.save(sound.select("endpoint_path").distinct())
+    needed = possible_matches(star.endpoints, paths, paths.columns)
+    return star.replace(endpoints=scratch.save(needed.join(paths, "endpoint_path", "semi")))
 
 
 def _write_report(entries: DataFrame, store: Store) -> DataFrame:

@@ -58,6 +58,7 @@ def copy_star(star: model.Star, target: Store, tables: Iterable[str] = schemas.S
         table.append_missing(star.table(name), [table.id_column], sizes, keep_ids=True)
 
     run_together(target.spark, *(partial(copy, name) for name in tables))
+    target.update_tokens()
 
 
 def daily_stats_table(folder: Location, expire: bool = False) -> SummaryTable:

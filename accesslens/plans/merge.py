@@ -35,6 +35,7 @@ def merge_stores(source: model.Star, target: Store) -> Appended:
         theirs = source.with_resource_name(source.endpoints)
         theirs = scratch.save(lookup(theirs, resources.read(), "resource_name"))
         endpoints.append_missing(theirs, _ENDPOINT_KEY)
+        target.update_tokens()
         star = target.read(sizes)
         ours = star.endpoints.withColumnRenamed("endpoint_id", "our_id")
         our_ids = scratch.save(theirs.join(ours, _ENDPOINT_KEY).select("endpoint_id", "our_id"))

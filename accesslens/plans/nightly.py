@@ -12,9 +12,10 @@ from accesslens.plans.fetch import HitSource, fetch_logs
 from accesslens.plans.load import load_entries
 from accesslens.plans.progress import Progress, log_step
 from accesslens.plans.sync import sync_entries
+from accesslens.schemas import LISTED_FILES
 from accesslens.sources.config import read_config
 from accesslens.sources.scratch import Scratch, checkpoint
-from accesslens.sources.staging import LISTED, StagingFolder
+from accesslens.sources.staging import StagingFolder
 from accesslens.sources.store import Store
 from accesslens.sources.table import Table
 from accesslens.sources.wide_table import WideTable
@@ -40,7 +41,7 @@ def nightly_run(
     if isinstance(config, str):
         config = read_config(store.spark, config)
     fetch_logs(source, config, staging, today, days_back, progress=progress)
-    listed, finished = staging.staged(), Table(store.root / "nightly_files", LISTED)
+    listed, finished = staging.staged(), Table(store.root / "nightly_files", LISTED_FILES)
     with Scratch(store.spark) as scratch:
         waiting = scratch.save(missing_from(finished.read(), listed, listed.columns))
         entries = scratch.save(staged.parse_files(staging.read(waiting), store.rules))

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
+
+from pyspark.errors import StreamingQueryException
 
 from accesslens.sources.filesystem import Location
 
@@ -40,5 +42,9 @@ def stopping_after(steps: int) -> Iterator[Progress]:
         if len(finished) >= steps:
             raise Stopped(step)
 
-    with suppress(Stopped):
+    try:
         yield listener
+    except (Stopped, StreamingQueryException):
+        # A stream wraps whatever its batch raised.
+        if len(finished) < steps:
+            raise

@@ -6,7 +6,6 @@ table, as files keep the query string in the endpoint and the store does not.
 
 import json
 import logging
-from collections import Counter
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -15,14 +14,15 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.times import filing_day
 from accesslens.operators import entries as staged
-from accesslens.operators.layout import DaySizes, day_sizes
-from accesslens.operators.ordering import CHUNK_SIZE, chunk_plan, with_position
+from accesslens.operators.layout import day_sizes
+from accesslens.operators.ordering import CHUNK_SIZE, chunk_plan
 from accesslens.operators.search import filter_dates
 from accesslens.operators.star import Star
-from accesslens.operators.wide import EVENT_COLUMNS, dedup_wide, denormalize, wide_from_entries
+from accesslens.operators.wide import dedup_wide, distinct_events, wide_from_entries
+from accesslens.plans.backlog import Backlog
 from accesslens.plans.progress import COMPLETE, Progress, log_step, open_run
 from accesslens.session import run_together
-from accesslens.sources.scratch import Scratch, releasing_scratch
+from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.store import Store
@@ -67,41 +67,11 @@ def sync_entries(entries: DataFrame, wide: WideTable) -> Appended:
     return added
 
 
-def sync_requests(star: Star, wide: WideTable, limit: int | None = None) -> Synced:
-    """Add the events of the star's requests. Parameters of other dates and ids are not read.
-
-    With a `limit`, only that many of the missing events are added: the first by the exact time
-    and then the id of their request. Events already held never use it up, so every run advances.
-    """
-    if limit is not None and limit < 1:
-        raise ValueError(f"the limit must be positive, got {limit}")
-    events, utc_days = _events_of(star)
-    if limit is None or not utc_days:
-        added, remaining = wide.add_events(events, utc_days), 0
-    else:
-        with releasing_scratch():
-            missing = Scratch(wide.spark).save(wide.missing_events(events, utc_days))
-            ranked = with_position(missing, [], [F.asc("arrival")])
-            added = wide.insert(ranked.where(F.col("position") < limit).select(*EVENT_COLUMNS))
-            remaining = missing.count() - added.count
-    log.info("synced %d rows from the store; %d events remain", added.count, remaining)
-    return Synced(**vars(added), remaining=remaining)
-
-
-def _events_of(star: Star) -> tuple[DataFrame, DaySizes]:
-    """The distinct events of a star's requests, and the number of those on each UTC day."""
-    days = (
-        star.requests.groupBy("request_date", filing_day("request_timestamp").alias("utc_day"))
-        .agg(F.expr("count(*) size"), F.expr("min(request_id) low"), F.expr("max(request_id) high"))
-        .collect()
-    )
-    utc_days = Counter()
-    for day in days:
-        utc_days[day.utc_day] += day.size
-    ids = [bound for day in days for bound in (day.low, day.high)] or [0]
-    star = star.on_dates({day.request_date for day in days})
-    params = star.request_params.where(F.col("request_id").between(min(ids), max(ids)))
-    return dedup_wide(denormalize(star.replace(request_params=params))), utc_days
+def sync_requests(star: Star, wide: WideTable) -> Appended:
+    """Add the events of the star's requests."""
+    added = wide.add_events(*distinct_events(star))
+    log.info("synced %d rows from the store", added.count)
+    return added
 
 
 def sync_recent(
@@ -114,23 +84,29 @@ def sync_recent(
     """Add the requests made after `now` (UTC if naive) less `days_back` days.
 
     With a `limit`, only the oldest that many missing events are added; repeat until none remains.
+    Events already held never use it up, and only the first such run looks at the whole `Backlog`.
     """
-    return sync_requests(_recent(source, now, days_back), wide, limit)
+    cutoff = _cutoff(now, days_back)
+    if limit is not None:
+        backlog = Backlog(source, wide, cutoff)
+        added = backlog.take(limit)
+        log.info("synced %d rows from the store; %d events remain", added.count, backlog.remaining)
+        return Synced(**vars(added), remaining=backlog.remaining)
+    if isinstance(source, Store):
+        # Its partitions go by written date, which is at most a day before the UTC day.
+        source = filter_dates(source.read_settled(), start=cutoff.date() - timedelta(days=1))
+    recent = source.requests.where(F.col("request_timestamp") > cutoff)
+    return Synced(**vars(sync_requests(source.replace(requests=recent), wide)))
 
 
 def recent_backlog(source: Store | Star, wide: WideTable, now: datetime, days_back: int = 1) -> int:
     """How many events `sync_recent` would add without a limit."""
-    events, utc_days = _events_of(_recent(source, now, days_back))
-    return wide.missing_events(events, utc_days).count() if utc_days else 0
+    return Backlog(source, wide, _cutoff(now, days_back)).remaining
 
 
-def _recent(source: Store | Star, now: datetime, days_back: int) -> Star:
+def _cutoff(now: datetime, days_back: int) -> datetime:
     now = now.astimezone(UTC) if now.tzinfo else now.replace(tzinfo=UTC)
-    cutoff = now - timedelta(days=days_back)
-    if isinstance(source, Store):
-        # Its partitions go by written date, which is at most a day before the UTC day.
-        source = filter_dates(source.read_settled(), start=cutoff.date() - timedelta(days=1))
-    return source.replace(requests=source.requests.where(F.col("request_timestamp") > cutoff))
+    return now - timedelta(days=days_back)
 
 
 def backfill(

@@ -18,11 +18,12 @@ from accesslens.plans.fetch import table_source
 from accesslens.plans.nightly import nightly_run
 from accesslens.plans.progress import stopping_after
 from accesslens.plans.repair import repair_parameters
+from accesslens.plans.restore import restore_from_wide
 from accesslens.queries import RULES, TODAY
 from accesslens.reports.parity import load_parity
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
-from accesslens.sources.staging import ARCHIVE_NAME, StagingFolder
+from accesslens.sources.staging import ARCHIVE_NAME, WHOLE_FILE_BYTES, StagingFolder
 from accesslens.sources.store import Quarantine, Store
 from accesslens.sources.wide_table import WideTable
 
@@ -41,6 +42,21 @@ def parse_staged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parse_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the staging folder, and judge all of it with the larger files read in pieces."""
+    files = Snapshot(spark, data_dir).table("staged_files")
+    largest = files.agg(F.max(F.octet_length("file_text"))).first()[0] or 0
+    staging = StagingFolder(spark, Scratch(spark), whole_bytes=min(WHOLE_FILE_BYTES, largest // 4))
+    staging.write(files)
+    return staged.parse_files(staging.files(), RULES).selectExpr(
+        "origin AS file_path",
+        "pos",
+        "verdict",
+        f"if(verdict = '{staged.SOUND}', url, NULL) AS url",
+        f"if(verdict = '{staged.SOUND}', request_timestamp, NULL) AS request_timestamp",
+    )
+
+
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the files and entries that a load would set aside, and list them with reasons."""
     quarantine = Quarantine(Scratch(spark))
@@ -233,3 +249,11 @@ def repair_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend a copy of the parameter table from the logs, and return the repaired requests."""
     data = Snapshot(spark, data_dir)
     return repair_parameters(data, data.routed(), Store(spark, Scratch(spark), rules=RULES))
+
+
+def restore_store_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to a copy of the store what only the wide table has, and return those requests."""
+    data = Snapshot(spark, data_dir)
+    store = Store(spark, Scratch(spark), base=data, rules=RULES)
+    restore_from_wide(data.table("wide_requests"), store)
+    return added_requests(store)

@@ -7,6 +7,7 @@ from accesslens.queries.shared_sql import (
     STAGED_REQUESTS,
     STORED,
     WIDE,
+    json_pairs,
     millis,
     pairs_text,
 )
@@ -25,6 +26,15 @@ SELECT file_path, pos, resource_name, endpoint_path, request_timestamp, request_
     country AS country_name, parameters
 FROM parsable"""
 
+PARSE_SPLIT_FILES = f"""
+WITH {ENTRIES}
+SELECT file_path, pos, coalesce(reason, 'sound') AS verdict, if(reason IS NULL, url, NULL) AS url,
+    if(reason IS NULL, request_timestamp, NULL) AS request_timestamp
+FROM entries
+UNION ALL
+SELECT file_path, -1, if(broken, 'bad_file', 'empty_file'), NULL, NULL
+FROM staged ANTI JOIN entries USING (file_path)"""
+
 STAGING_REJECTS = f"""
 WITH {ENTRIES}
 SELECT file_path, pos, reason FROM entries WHERE reason IS NOT NULL
@@ -155,3 +165,21 @@ SELECT request_id, request_date, coalesce(n, 0) AS rows_before,
 FROM checked JOIN stored USING ({REQUEST_KEY}) LEFT JOIN held USING (request_id)
 WHERE is_sound AND len(pairs) > 0 GROUP BY ALL
 HAVING bool_and(checked.parameters IS DISTINCT FROM held_text)"""
+
+RESTORE_STORE_FROM_WIDE = f"""
+WITH {STORED},
+accesses AS (
+    SELECT resource AS resource_name, split_part(endpoint, '?', 1) AS endpoint_path, request_date,
+        {millis("w.request_timestamp")} AS request_timestamp,
+        if(country IN ('', 'Unknown'), NULL, country) AS country_name, parameters, insert_no
+    FROM wide_requests w),
+missing AS (
+    SELECT *, {json_pairs("parameters")} AS pairs
+    FROM accesses ANTI JOIN (
+        SELECT * REPLACE ({millis("request_timestamp")} AS request_timestamp) FROM stored
+    ) USING ({REQUEST_KEY})
+    QUALIFY insert_no = max(insert_no) OVER (PARTITION BY {REQUEST_KEY}))
+SELECT {REQUEST_KEY}, country_name, {pairs_text("pairs")} AS parameters FROM missing
+WHERE year(request_date) BETWEEN 2024 AND 2027 AND length(resource_name) <= 100
+    AND coalesce(length(country_name), 0) <= 255
+    AND len(list_filter(pairs, lambda p: length(p.k) > 100)) = 0"""

@@ -1,15 +1,21 @@
 """Queries that answer usage questions, singly and in batches."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.functions.urls import KEEP_UNDERSCORE, PLAIN_SEPARATOR
+from accesslens.functions.urls import KEEP_UNDERSCORE, NAMING, PLAIN_SEPARATOR
 from accesslens.operators import search, search_batch
+from accesslens.operators.star import Star
+from accesslens.plans.load import load_files
+from accesslens.queries import RULES
 from accesslens.reports import ontologies, paths
+from accesslens.session import run_together
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
+from accesslens.sources.store import Store
 
 
 def list_resources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +80,32 @@ def answer_form_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_batch.answer_forms(data, data.table("form_searches"))
 
 
+def page_name_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 most requested page names, and the requests that have each anywhere in a path."""
+    return paths.page_name_usage(Snapshot(spark, data_dir))
+
+
+def search_with_stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the ontology searches from a store's written tokens, before and after a load."""
+    data = Snapshot(spark, data_dir)
+    store = Store(spark, Scratch(spark), base=data, rules=RULES).keep_tokens()
+    is_for_ontology = (F.upper("resource_name") == NAMING.resource) & (F.col("ontology_id") != "")
+    asked = data.table("api_searches").where(is_for_ontology)
+
+    def answers(figure: str, star: Star) -> DataFrame:
+        found = search_batch.answer_searches(star, asked)
+        return found.select("search_id", F.col("matching_requests").alias(figure))
+
+    before = answers("requests_before", store.read())
+    added = load_files(data.files(), store).added.endpoints
+    after = store.read()
+    by_path = after.replace(request_params=after.request_params.limit(0))
+    to_added = by_path.replace(requests=after.requests.where(F.col("endpoint_id") > added.after_id))
+    stars = {"requests_after": after, "path_requests": by_path, "new_endpoint_requests": to_added}
+    figures = run_together(spark, *(partial(answers, *named) for named in stars.items()))
+    return reduce(lambda left, right: left.join(right, "search_id"), figures, before)
+
+
 def endpoint_search_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each endpoint's tokens under two separators, and count what every token finds."""
     data = Snapshot(spark, data_dir)

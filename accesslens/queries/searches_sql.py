@@ -1,6 +1,8 @@
 """The results of `searches`, stated in DuckDB's SQL."""
 
 from accesslens.queries.shared_sql import (
+    REQUEST_KEY,
+    STAGED_REQUESTS,
     STORED,
     carries,
     first_of_each,
@@ -137,6 +139,42 @@ SELECT search_id AS form_id, ontology_id AS sent_ontology, endpoint AS sent_endp
     parameters AS sent_parameters, resource, status, matching_requests
 FROM answers"""
 
+PAGE_NAME_USAGE = r"""
+WITH paths AS (
+    SELECT endpoint_path, count(*) AS n FROM requests JOIN endpoints USING (endpoint_id)
+    GROUP BY ALL),
+names AS (
+    SELECT regexp_extract(endpoint_path, '/([^/]+)\z', 1) AS page_name, sum(n)::BIGINT AS requests
+    FROM paths WHERE page_name != '' GROUP BY ALL ORDER BY requests DESC, page_name LIMIT 1000)
+SELECT page_name, requests, sum(n)::BIGINT AS matching_requests
+FROM names JOIN paths ON contains(endpoint_path, '/' || page_name) GROUP BY ALL"""
+
+SEARCH_WITH_STORED_TOKENS = f"""
+WITH {STAGED_REQUESTS}, {STORED},
+served AS (
+    SELECT request_date, country_name, endpoint_path, false AS is_new, false AS has_new_endpoint,
+        (SELECT list(param_value) FROM request_params p
+            WHERE p.request_id = s.request_id AND param_name = 'ontologyId') AS named
+    FROM stored s WHERE resource_name = 'OLS'
+    UNION ALL
+    SELECT request_date, country_name, endpoint_path, true,
+        endpoint_path NOT IN (
+            SELECT endpoint_path FROM endpoints JOIN resources USING (resource_id)
+            WHERE resource_name = 'OLS'),
+        [parameters ->> 'ontologyId']
+    FROM staged_requests ANTI JOIN stored USING ({REQUEST_KEY}) WHERE resource_name = 'OLS'),
+asked AS (FROM api_searches WHERE upper(resource_name) = 'OLS' AND ontology_id != ''),
+found AS (
+    SELECT search_id, is_new, has_new_endpoint, list_contains(named, ontology_id) AS in_parameter,
+        {names_in_path("endpoint_path", "ontology_id")} AS in_path
+    FROM asked JOIN served ON request_date
+        BETWEEN coalesce(start_date, request_date) AND coalesce(end_date, request_date)
+        AND (upper(coalesce(country, '')) IN ('', 'ALL') OR country = country_name))
+SELECT search_id, count(*) FILTER (NOT is_new) AS requests_before, count(is_new) AS requests_after,
+    count(*) FILTER (in_path) AS path_requests,
+    count(*) FILTER (in_path AND has_new_endpoint) AS new_endpoint_requests
+FROM asked LEFT JOIN (FROM found WHERE in_path OR in_parameter) USING (search_id) GROUP BY ALL"""
+
 ENDPOINT_SEARCH_TOKENS = """
 WITH rules(token_rule, run) AS (VALUES ('plain', '[a-z0-9]+'), ('keep_underscore', '[a-z0-9_]+')),
 held AS (

@@ -7,6 +7,7 @@ from accesslens.queries.shared_sql import (
     STORED,
     utc,
 )
+from accesslens.queries.wide_sql import EVENT, STORE_FEED
 
 DAILY_REQUEST_STATS = f"""
 WITH {STORED}
@@ -113,3 +114,31 @@ SELECT resource_name, request_date, count(DISTINCT request_id) AS requests,
     coalesce(sum(length(param_value)), 0)::BIGINT AS value_chars,
     min(request_timestamp) AS first_timestamp, max(request_timestamp) AS last_timestamp
 FROM stored LEFT JOIN request_params USING (request_id, request_date) GROUP BY ALL"""
+
+PURGE_STORE_IN_PLACE = DELETE_REQUESTS_CASCADE
+
+DENORMALIZE_BUCKETED_STORE = f"WITH {STORE_FEED} SELECT request_id, {EVENT} FROM feed"
+
+RENAME_RESOURCES = """
+WITH names(old, new) AS (
+    VALUES ('STRAINS_DEV', 'STRAINS'), ('TERM_MAPPER', 'Toolbox'), ('COLONY', 'COLONY_WEB')),
+renamed AS (
+    SELECT resource_id, coalesce(new, resource_name) AS resource_name
+    FROM resources LEFT JOIN names ON old = resource_name),
+merged AS (
+    SELECT endpoint_id, resource_name, endpoint_path,
+        min(endpoint_id) OVER (PARTITION BY resource_name, endpoint_path) AS lowest_id
+    FROM endpoints JOIN renamed USING (resource_id)),
+kept AS (
+    SELECT lowest_id, min(request_id) AS request_id
+    FROM requests JOIN renamed r USING (resource_id) JOIN merged USING (endpoint_id)
+    GROUP BY lowest_id, r.resource_name, request_date, request_timestamp),
+wide AS (
+    SELECT coalesce(new, resource) AS name, split_part(endpoint, '?', 1) AS path
+    FROM wide_requests LEFT JOIN names ON old = resource)
+SELECT endpoint_id, resource_name, endpoint_path,
+    (SELECT count(*) FROM kept WHERE kept.lowest_id = endpoint_id) AS requests,
+    (SELECT count(*) FROM kept JOIN request_params USING (request_id)
+        WHERE kept.lowest_id = endpoint_id) AS param_rows,
+    (SELECT count(*) FROM wide WHERE name = resource_name AND path = endpoint_path) AS wide_rows
+FROM merged WHERE endpoint_id = lowest_id"""

@@ -1,18 +1,26 @@
 """Queries that replay the snapshot through a streaming job, with restarts, and read its table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from accesslens.operators import entries as staged
 from accesslens.operators.hits import union_sources
+from accesslens.operators.star import named_requests
 from accesslens.operators.wide import EVENT_COLUMNS
+from accesslens.plans.load import STEPS
 from accesslens.plans.maintenance import daily_stats_table
+from accesslens.plans.progress import stopping_after
 from accesslens.queries import RULES
 from accesslens.queries.loading import added_requests
+from accesslens.schemas import REQUEST_KEY
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
+from accesslens.sources.staging import ARCHIVE_NAME, Arrivals, StagingFolder
 from accesslens.sources.store import Store
 from accesslens.sources.wide_table import WideTable
 from accesslens.streaming import counters, ingest
-from accesslens.streaming.replay import replay, replay_folder
+from accesslens.streaming.replay import arrival_part, replay, replay_folder
+from accesslens.streaming.runner import Run
 
 
 def stream_load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +28,48 @@ def stream_load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = Store(spark, Scratch(spark), base=data, rules=RULES)
     replay_folder(
-        lambda files, run: ingest.ingest_stream(files, store, run), data.table("staged_files")
+        lambda folder, run: ingest.ingest_stream(folder, store, run), data.table("staged_files")
     )
     return added_requests(store)
 
 
+def stream_load_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and archive files as they reach a folder, and tell what became of each.
+
+    The stream is stopped once its first batch is stored but not yet archived. More files arrive
+    before it is started again.
+    """
+    files, work = Snapshot(spark, data_dir).table("staged_files"), Scratch(spark)
+    staging, archive = StagingFolder(spark, work / "staging"), work / ARCHIVE_NAME
+    store = Store(spark, work / "store", rules=RULES)
+    arrivals = Arrivals(staging, f"{work}/arrivals", max_files=files.count() // 3 + 1)
+    job = arrivals, store, Run(f"{work}/checkpoint"), archive
+    is_early = arrival_part(files, "modified_at", 2) == 0
+    staging.write(files.where(is_early))
+    with stopping_after(len(STEPS)) as stop:
+        ingest.ingest_stream(*job, stop)
+    staging.write(files.where(~is_early))
+    ingest.ingest_stream(*job)
+
+    found = staging.contents().selectExpr("*", "file_path AS final_path")
+    moved = staging.archive_folder.contents().selectExpr("*", f"'{ARCHIVE_NAME}/' || file_path")
+    outcome = F.expr("if(bool_or(broken), 'failed', 'processed') AS outcome")
+    entries = staged.sound(staged.parse_files(moved, RULES))
+    stored = (
+        entries.selectExpr("origin AS file_path", *REQUEST_KEY)
+        .distinct()
+        .join(named_requests(store.read(), country=False), REQUEST_KEY)
+    )
+    return (
+        found.union(moved)
+        .selectExpr("file_path", "final_path", "bigint(length(file_text)) AS text_chars")
+        .join(store.load_reports().groupBy("file_path").agg(outcome), "file_path", "left")
+        .join(stored.groupBy("file_path").count(), "file_path", "left")
+        .fillna({"outcome": "ignored", "count": 0})
+        .selectExpr("file_path", "outcome", "final_path", "text_chars", "count AS stored_requests")
+    )
+
+
 def stream_wide_file_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed staged files as they arrive to an empty wide table, and return its events."""
     table = WideTable(spark, Scratch(spark))

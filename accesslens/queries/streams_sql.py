@@ -1,7 +1,7 @@
 """The results of `streams` that no order of arrival can change, stated in DuckDB's SQL."""
 
 from accesslens.queries.searches_sql import EFO_REQUESTS
-from accesslens.queries.shared_sql import ROUTED, STORED
+from accesslens.queries.shared_sql import ENTRIES, REQUEST_KEY, ROUTED, STORED
 from accesslens.queries.store_sql import DAILY_REQUEST_STATS
 
 STREAM_DAILY_REQUEST_STATS = DAILY_REQUEST_STATS
@@ -24,3 +24,13 @@ FROM (
         OVER (PARTITION BY resource_name ORDER BY request_timestamp) AS next_seen
     FROM stored)
 WHERE silent_seconds > 3600"""
+
+STREAM_LOAD_AND_ARCHIVE = f"""
+WITH {ENTRIES},
+named AS (SELECT file_path, count(DISTINCT ({REQUEST_KEY})) AS requests FROM sound GROUP BY ALL)
+SELECT file_path,
+    CASE WHEN broken IS NULL THEN 'ignored' WHEN broken THEN 'failed' ELSE 'processed' END
+        AS outcome,
+    if(NOT broken, 'processed-logs/' || file_path, file_path) AS final_path,
+    length(f.file_text) AS text_chars, coalesce(requests, 0) AS stored_requests
+FROM staged_files f LEFT JOIN staged USING (file_path) LEFT JOIN named USING (file_path)"""

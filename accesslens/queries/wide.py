@@ -4,8 +4,8 @@ import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from accesslens import schemas
 from accesslens.operators.ordering import CHUNK_SIZE
 from accesslens.operators.wide import EVENT_COLUMNS
 from accesslens.plans import sync
@@ -14,6 +14,7 @@ from accesslens.queries import NOW, TODAY
 from accesslens.reports import recent
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
+from accesslens.sources.table import Table
 from accesslens.sources.wide_table import WideTable
 
 MAX_SYNC_ROWS = 500_000
@@ -63,13 +64,12 @@ def sync_wide_recent_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     table = WideTable(spark, Scratch(spark), base=data.table("wide_requests"))
     remaining = sync.recent_backlog(data, table, NOW, days_back=30)
     cap, run_no = min(MAX_SYNC_ROWS, math.ceil(remaining / 3)), 0
-    runs = [F.lit(None).cast("struct<run_no: int, remaining: bigint>")]
+    runs = Table(Scratch(spark), f"{schemas.WIDE_REQUESTS}, run_no int, remaining bigint")
     while remaining:
         synced = sync.sync_recent(data, table, NOW, days_back=30, limit=cap)
         run_no, remaining = run_no + 1, synced.remaining
-        this = F.expr(f"struct({run_no} AS run_no, {remaining}L AS remaining)")
-        runs.insert(0, F.when(F.col("insert_no") > synced.after_id, this))
-    return table.written().select(*EVENT_COLUMNS, F.inline(F.array(F.coalesce(*runs))))
+        runs.append(synced.rows().selectExpr("*", f"{run_no} run_no", f"{remaining}L remaining"))
+    return runs.read().drop("insert_no")
 
 
 def backfill_wide_history(spark: SparkSession, data_dir: str) -> DataFrame:

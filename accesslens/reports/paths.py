@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.urls import PLAIN_SEPARATOR, join_segments, segments, tokens
 from accesslens.operators.joins import lookup
+from accesslens.operators.search import ALL
+from accesslens.operators.search_batch import answer_searches
 from accesslens.operators.star import Star, path_counts
 from accesslens.sources.scratch import Scratch, leaves_only_result
 
@@ -149,3 +151,23 @@ def token_traffic(star: Star, tokenized: DataFrame, *labels: str) -> DataFrame:
         .groupBy(*labels, "resource_id", "token")
         .agg(F.count("*").alias("endpoints"), F.expr("coalesce(sum(count), 0) AS requests"))
     )
+
+
+@leaves_only_result
+def page_name_usage(star: Star, k: int = 1000) -> DataFrame:
+    """The `k` most requested last segments of paths, each searched for in all paths.
+
+    `requests` end in that `page_name`, and `matching_requests` have a segment that starts with it.
+    """
+    name = F.regexp_extract("endpoint_path", r"/([^/]+)\z", 1).alias("page_name")
+    totals = path_counts(star).groupBy(name).agg(F.sum("requests").alias("requests"))
+    top = totals.where("page_name != ''").orderBy(F.desc("requests"), "page_name").limit(k)
+    searches = top.selectExpr(
+        "*",
+        "page_name AS search_id",
+        f"'{ALL}' AS resource_name",
+        r"'%/' || regexp_replace(page_name, r'[%_\\]', r'\\$0') AS endpoint",
+        *(f"date(NULL) AS {unset}" for unset in ("start_date", "end_date")),
+        *(f"'' AS {unset}" for unset in ("ontology_id", "country", "parameters")),
+    )
+    return answer_searches(star, searches).select(*top.columns, "matching_requests")

@@ -10,6 +10,9 @@ FTP_HITS = (
 )
 RESOURCE_CONFIG = "resource_name string, dest_host string, patterns array<string>"
 STAGED_FILES = "file_path string, file_text string, modified_at timestamp"
+LISTED_FILES = "file_path string, size bigint, modified_at timestamp"
+# Where a staged file lies: year/month/day/resource/name.json.
+STAGED_PATH = r"\A[0-9]+/[0-9]+/[0-9]+/([^/]+)/[^/]+\.json\z"
 
 RESOURCES = "resource_id bigint, resource_name string"
 COUNTRIES = "country_id bigint, country_name string"
@@ -21,6 +24,7 @@ REQUESTS = (
 REQUEST_PARAMS = (
     "param_id bigint, request_id bigint, request_date date, param_name string, param_value string"
 )
+PATH_TOKENS = "token string, endpoint_id bigint"
 
 WIDE_REQUESTS = (
     "insert_no bigint, request_date date, request_timestamp timestamp, resource string, "
@@ -38,6 +42,7 @@ FORM_SEARCHES = (
 )
 
 QUARANTINE = "origin string, pos bigint, resource_name string, reason string, raw string"
+SALVAGED = "table_name string, row_id bigint, reason string, raw string"
 FILE_REPORT = (
     "file_path string, resource_name string, broken boolean, total_entries bigint, "
     "processed bigint, failed bigint, unique_endpoints bigint, unique_countries bigint"

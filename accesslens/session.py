@@ -26,6 +26,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("accesslens").config(map=chosen).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like `spark` but for some `settings`, which no other job will notice."""
+    sibling = spark.newSession()
+    changed = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for name, value in {**dict(changed), **settings}.items():
+        if name in settings or sibling.conf.isModifiable(name):
+            sibling.conf.set(name, str(value))
+    return sibling
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other at once, so small ones leave no cores idle.
 

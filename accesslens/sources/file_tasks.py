@@ -19,6 +19,7 @@ _READ_BATCH_BYTES = 16 << 20
 _LISTED = pa.schema(
     {"file_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 )
+_opened: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def open_root(uri: str) -> tuple[fs.FileSystem, str]:
@@ -26,40 +27,51 @@ def open_root(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    if uri not in _opened:
+        _opened[uri] = fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return _opened[uri]
 
 
 def _exists(system: fs.FileSystem, path: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def open_staged(root_uri: str, archive_uri: str, path: str) -> pa.NativeFile:
+    """Open a file of the staging folder, or of the archive if it was moved there meanwhile."""
+    system, root = open_root(root_uri)
+    try:
+        return system.open_input_file(f"{root}/{path}")
+    except FileNotFoundError:
+        return system.open_input_file(f"{open_root(archive_uri)[1]}/{path}")
+
+
+def listing_of(system: fs.FileSystem, root: str, folder: str) -> pa.RecordBatch:
+    """The `file_path`, `size` and `modified_at` of every file below a folder, if it is one."""
+    top = system.get_file_info(f"{root}/{folder}".rstrip("/"))
+    is_folder = top.type == fs.FileType.Directory
+    below = system.get_file_info(fs.FileSelector(top.path, recursive=True)) if is_folder else []
+    found = [
+        {"file_path": f.path[len(root) + 1 :], "size": f.size, "modified_at": f.mtime}
+        for f in below
+        if f.is_file
+    ]
+    return pa.RecordBatch.from_pylist(found, _LISTED)
+
+
 def list_files(root_uri: str, batches: Batches) -> Batches:
-    """`folder` -> the `file_path`, `size` and `modified_at` of every file below it."""
+    """The `listing_of` each `folder`."""
     system, root = open_root(root_uri)
     for folder in (name for batch in batches for name in batch.column("folder").to_pylist()):
-        top = system.get_file_info(f"{root}/{folder}")
-        if top.type == fs.FileType.Directory:
-            found = [
-                {"file_path": f.path[len(root) + 1 :], "size": f.size, "modified_at": f.mtime}
-                for f in system.get_file_info(fs.FileSelector(top.path, recursive=True))
-                if f.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(found, _LISTED)
+        yield listing_of(system, root, folder)
 
 
 def read_files(root_uri: str, archive_uri: str, batches: Batches) -> Batches:
     """Add the bytes at each `file_path` as `content`, a few megabytes at a time."""
-    system, root = open_root(root_uri)
-    archive = open_root(archive_uri)[1]
     for batch in batches:
         contents, size = [], 0
         for done, path in enumerate(batch.column("file_path").to_pylist(), 1):
-            try:
-                stream = system.open_input_stream(f"{root}/{path}", compression=None)
-            except FileNotFoundError:
-                stream = system.open_input_stream(f"{archive}/{path}", compression=None)
-            with stream:
-                contents.append(stream.readall())
+            with open_staged(root_uri, archive_uri, path) as file:
+                contents.append(file.readall())
             size += len(contents[-1])
             if size >= _READ_BATCH_BYTES or done == len(batch):
                 listed = batch.slice(done - len(contents), len(contents))
@@ -83,20 +95,23 @@ def write_files(root_uri: str, batches: Batches) -> Batches:
                 stream.write(text.as_buffer())
             system.create_dir(posixpath.dirname(target))
             system.move(draft, target)
-        yield batch.select(["file_path"])
+        yield batch.drop_columns("file_text")
 
 
 def archive_files(root_uri: str, archive_uri: str, batches: Batches) -> Batches:
     """Move each `file_path` to the same place in the archive, never onto an archived file.
 
-    A file that is gone was moved by an earlier attempt of this task.
+    A file that is gone was moved by an earlier attempt of this task. If a `size` and `modified_at`
+    are given, a file that has others by now stays, as it is no longer the one that was read.
     """
     system, root = open_root(root_uri)
     archive = open_root(archive_uri)[1]
     for batch in batches:
-        for path in batch.column("file_path").to_pylist():
-            source, target = f"{root}/{path}", f"{archive}/{path}"
-            if not _exists(system, source):
+        for row in batch.to_pylist():
+            source, target = (f"{top}/{row['file_path']}" for top in (root, archive))
+            found = system.get_file_info(source)
+            version = row.get("size", found.size), row.get("modified_at", found.mtime)
+            if not found.is_file or version != (found.size, found.mtime):
                 continue
             if _exists(system, target):
                 stem, extension = posixpath.splitext(target)

@@ -1,5 +1,6 @@
 """Folder listings and small marker files, on whatever file system Spark is set up for."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,13 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> object:
+        """The value in this file; None if there is no file, or a stop has cut it off."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except ValueError:
+            return None
+
     def write(self, content: str | bytes = b"") -> None:
         """Create this file, or replace its content."""
         stream = self._fs.create(self._path)

@@ -1,40 +1,97 @@
-"""Hits straight from the live web and FTP search indices, fetched by the executors."""
+"""Hits from dumps of the web and FTP search indices, or fetched live by the executors."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accesslens.functions.json_grammar import split_elements
 from accesslens.functions.json_text import json_elements
 from accesslens.functions.times import utc_midnight
-from accesslens.operators.entries import SOURCE_KEYS, with_entry_fields
+from accesslens.operators.entries import SOURCE_KEYS, hit_digest, with_entry_fields
 from accesslens.operators.hits import FTP, WEB, filter_days
 from accesslens.operators.routing import RULE_KEY, matches_rule
 from accesslens.operators.tuning import compute_once
 from accesslens.sources.index_client import IndexClient
-from accesslens.sources.scratch import checkpoint
+from accesslens.sources.scratch import Scratch, checkpoint
+from accesslens.sources.store import Quarantine
 
-_LOG_FIELDS = ["log_kind", "hit_id", *SOURCE_KEYS, "country_name", "hit_key", "document"]
+BAD_LINE = "bad_line"
+
+_LOG_FIELDS = ["log_kind", "hit_id", *SOURCE_KEYS, "country_name", "digest", "document"]
 
 
 def read_exported_hits(spark: SparkSession, path: str, log_kind: str) -> DataFrame:
-    """A dump of an index, one search hit per line, as a log that keeps each whole `document`."""
-    lines = spark.read.text(path).where("trim(value) != ''").toDF("document")
-    return _parse_documents(lines.withColumn("log_kind", F.lit(log_kind))).select(*_LOG_FIELDS)
+    """A dump of an index as a log that keeps each whole `document`.
+
+    A line holds one search hit, or an array of them. One that is not JSON fails the job.
+    """
+    return _strictly(_parse_lines(spark, path, log_kind)).select(*_LOG_FIELDS)
 
 
 def read_export(spark: SparkSession, web_path: str, ftp_path: str) -> DataFrame:
-    """The dumps of both indices as one log."""
+    """The dumps of both indices as one log, parsed whenever it is used."""
     return read_exported_hits(spark, web_path, WEB).union(read_exported_hits(spark, ftp_path, FTP))
 
 
+def import_export(
+    web_path: str, ftp_path: str, first_day: date, last_day: date, quarantine: Quarantine
+) -> DataFrame:
+    """As `read_export`, but parsed once and saved, for all the steps of a fetch of those UTC days.
+
+    Lines that are not JSON go to the `quarantine`, under their file and a hash of their text.
+    """
+    spark = quarantine.spark
+    lines = _parse_lines(spark, web_path, WEB).union(_parse_lines(spark, ftp_path, FTP))
+    # A time's text starts with its written date, which is at most a day off its UTC day.
+    near = str(first_day - timedelta(days=1)), str(last_day + timedelta(days=2))
+    wanted = lines.where(~F.col("is_json") | F.col("ts_text").between(*near))
+    wanted = wanted.select(*_LOG_FIELDS, "is_json", "origin")
+    saved = Scratch(spark).save(wanted.sortWithinPartitions("ts_text"))
+    quarantine.add(
+        saved.where("NOT is_json").selectExpr(
+            "origin",
+            "xxhash64(document) AS pos",
+            "'' AS resource_name",
+            f"'{BAD_LINE}' AS reason",
+            "make_valid_utf8(document) AS raw",
+        )
+    )
+    return saved.where("is_json").select(*_LOG_FIELDS)
+
+
+def _parse_lines(spark: SparkSession, path: str, log_kind: str) -> DataFrame:
+    line = F.col("value")
+    elements = F.when(line.rlike(r"\A\s*\["), split_elements("value")["text"])
+    lines = spark.read.text(path).where(line.rlike(r"\S"))
+    return _parse_documents(
+        lines.select(
+            F.lit(log_kind).alias("log_kind"),
+            F.col("_metadata.file_path").alias("origin"),
+            F.explode(F.coalesce(elements, F.array(line))).alias("document"),
+        )
+    )
+
+
 def _parse_documents(rows: DataFrame) -> DataFrame:
-    """Add the log columns in each `document`. One that is not JSON fails the job."""
+    """Add the log columns in each `document`, its `digest`, and whether it `is_json` at all."""
+    alone = compute_once(rows, "alone", F.expr("'[' || document || ']'"))
+    parsed = compute_once(alone, "elements", json_elements("alone")).selectExpr(
+        *rows.columns,
+        "array_size(elements) <=> 1 AS is_json",
+        "get(elements, 0).entry AS entry",
+        "get(elements, 0).verbatim AS verbatim",
+    )
+    return with_entry_fields(parsed).withColumn("digest", hit_digest())
+
+
+def _strictly(parsed: DataFrame) -> DataFrame:
+    """Fail on a document that is not JSON, before any filter on its fields could drop it."""
     complaint = F.raise_error(F.concat(F.lit("not JSON: "), F.substring("document", 1, 80)))
-    entry = F.coalesce(F.get(json_elements("document"), 0), complaint)
-    return with_entry_fields(compute_once(rows, "entry", entry))
+    failure = F.when(~F.col("is_json"), complaint)
+    return parsed.withColumns({name: failure.otherwise(F.col(name)) for name in SOURCE_KEYS})
 
 
 @dataclass(frozen=True)
@@ -69,6 +126,6 @@ class SearchIndex:
         fetched = slices.repartition(self.connections).mapInArrow(
             self.client.read, StructType(list(whole.schema)).add("document", "string")
         )
-        hits = _parse_documents(fetched)
+        hits = _strictly(_parse_documents(fetched))
         matching = filter_days(hits.where(matches_rule()), first_day, last_day)
         return matching.select(*RULE_KEY, *_LOG_FIELDS, "request_timestamp", "request_date")

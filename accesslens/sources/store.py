@@ -3,15 +3,19 @@
 import time
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import schemas
+from accesslens.functions.urls import PLAIN_SEPARATOR
 from accesslens.operators.entries import LoadRules
 from accesslens.operators.star import Star, daily_request_stats
+from accesslens.sources.bucketed import BucketedTable
 from accesslens.sources.filesystem import Location
 from accesslens.sources.journal import Journal
 from accesslens.sources.table import Appended, Table
+from accesslens.sources.token_index import TokenIndex
 
 # Files are sorted by what searches filter on, so Parquet statistics stand in for indexes.
 _SORT_BY = {
@@ -52,9 +56,14 @@ class Store:
         self.base = base
         self.journal = Journal(self.root / "_pending")
         self.quarantine = Quarantine(self.root / "quarantine")
+        self.tokens = TokenIndex(self.root / "path_tokens")
+        self.buckets: int | None = (self.root / "_buckets").read_json()
 
     def table(self, name: str) -> Table:
-        return Table(
+        kind = Table
+        if self.buckets and name in schemas.FACTS:
+            kind = partial(BucketedTable, bucket_column="request_id", buckets=self.buckets)
+        return kind(
             self.root / name,
             schemas.STORE[name],
             id_column=schemas.ID_COLUMN[name],
@@ -63,15 +72,35 @@ class Store:
             base=self.base.table(name) if self.base else None,
         )
 
-    def create(self) -> "Store":
-        """Create the tables that do not exist yet."""
+    def create(self, buckets: int | None = None) -> "Store":
+        """Create the tables that do not exist yet.
+
+        With `buckets`, both fact tables are also split by a hash of the request id, so that
+        requests meet their parameters without a shuffle. That many tasks then share such a join,
+        and every load writes that many files per date. They must be chosen before the first load.
+        """
+        if buckets is not None and buckets != self.buckets:
+            has_facts = any(self.table(name).own_folders(None) for name in schemas.FACTS)
+            if buckets < 1 or self.buckets or has_facts:
+                raise ValueError(f"this store cannot have {buckets} buckets; copy it to a new one")
+            (self.root / "_buckets").publish(str(buckets))
+            self.buckets = buckets
         for name in schemas.STORE:
             self.table(name).create()
         return self
 
+    def keep_tokens(self, separator: str = PLAIN_SEPARATOR) -> "Store":
+        """Write every endpoint's tokens, which loads then keep current and searches read."""
+        self.tokens.keep(separator, self.table("endpoints"))
+        return self
+
+    def update_tokens(self) -> None:
+        """Give new endpoints their tokens. Jobs do so before they store any request to them."""
+        self.tokens.update(self.table("endpoints"))
+
     def read(self, dates: Collection[date] | None = None) -> Star:
         """The store as a star, with the facts of all dates or of the given ones."""
-        return Star(lambda name: self.table(name).read(dates))
+        return Star(lambda name: self.table(name).read(dates), self.tokens.read)
 
     def read_settled(self, timeout: float = 3600) -> Star:
         """As `read`, but every request has its parameters, even while a load is running.
@@ -86,6 +115,10 @@ class Store:
             time.sleep(1)
         return self.read().replace(requests=requests)
 
+    def load_reports(self) -> DataFrame:
+        """A row for every file that any load took up."""
+        return Table(self.root / "load_reports", schemas.FILE_REPORT).read()
+
     def additions(self) -> Star:
         """Only the rows that were added to the base."""
         return Star(lambda name: self.table(name).written())

@@ -1,4 +1,4 @@
-"""Append-only Parquet tables. Each expects one writer at a time; any tool can read them."""
+"""Parquet tables that grow by appends. Each expects one writer at a time; any tool reads them."""
 
 import json
 import secrets
@@ -18,7 +18,7 @@ from accesslens.functions.times import on_dates
 from accesslens.operators.joins import missing_from
 from accesslens.operators.layout import DaySizes, by_date
 from accesslens.sources.filesystem import Location
-from accesslens.sources.scratch import checkpoint
+from accesslens.sources.scratch import checkpoint, releasing_scratch
 
 
 def read_folders(root: Location, folders: list[str], schema: StructType) -> DataFrame:
@@ -71,7 +71,6 @@ class Table:
         date_column: str | None = None,
         sort_by: Sequence[str] = (),
         base: DataFrame | None = None,
-        rows_per_file: int | None = None,
     ):
         self.spark = folder.spark
         self.folder = folder
@@ -80,7 +79,6 @@ class Table:
         self.date_column = date_column
         self.sort_by = sort_by
         self.base = base
-        self.rows_per_file = rows_per_file
 
     def create(self) -> None:
         """Make the folder, with a schema file for other readers. Existing data is kept."""
@@ -92,7 +90,7 @@ class Table:
 
     def written(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows in this table's own files. Given `dates`, no other partition is even listed."""
-        return read_folders(self.folder, self._own_folders(dates), self.schema)
+        return read_folders(self.folder, self.own_folders(dates), self.schema)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table as it is now or, if it is partitioned, the given dates of it."""
@@ -101,9 +99,10 @@ class Table:
         base = self.base
         if dates is not None and self.date_column:
             base = base.where(on_dates(self.date_column, dates))
-        return self.written(dates).unionByName(base) if self._own_folders(dates) else base
+        return self.written(dates).unionByName(base) if self.own_folders(dates) else base
 
-    def _own_folders(self, dates: Iterable[date] | None) -> list[str]:
+    def own_folders(self, dates: Iterable[date] | None) -> list[str]:
+        """What to read for the table's own rows on some dates, or on all."""
         names = {name for name in self.folder.names() if not name.startswith(("_", "."))}
         if dates is None or not self.date_column:
             return [self.folder.uri] if names else []
@@ -146,7 +145,7 @@ class Table:
         In a table without dates, such as a dimension, new ids are consecutive.
         """
         if self.date_column:
-            rows, number = by_date(rows, self.date_column, sizes), F.monotonically_increasing_id()
+            rows, number = self._lay_out(rows, sizes), F.monotonically_increasing_id()
         elif (number := _dense_number(rows := checkpoint(rows))) is None:
             # Spark would write an empty file, and a stream would pile those up.
             return Appended(self)
@@ -167,8 +166,7 @@ class Table:
         self._record_last_id(None)
         # Under a shared attempt number, this commit would also publish a killed job's output.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file or 0, **attempt)
-        writer.parquet(self.folder.uri, "append", partitioning)
+        self._write(rows, attempt)
         written = seen.get
         self._record_last_id(max(last_id, written["last_id"]) if written["count"] else last_id)
         dates = [date(1970, 1, 1) + timedelta(days=day) for day in sorted(written["days"])]
@@ -178,7 +176,14 @@ class Table:
         self, rows: DataFrame, key: list[str], sizes: DaySizes | None = None, keep_ids: bool = False
     ) -> Appended:
         """Add the rows whose `key` the table lacks. Given `sizes`, only those days are compared."""
-        return self.append(missing_from(self.read(sizes), rows, key), sizes, keep_ids)
+        with releasing_scratch():
+            return self.append(missing_from(self.read(sizes), rows, key), sizes, keep_ids)
+
+    def _lay_out(self, rows: DataFrame, sizes: DaySizes | None) -> DataFrame:
+        return by_date(rows, self.date_column, sizes)
+
+    def _write(self, rows: DataFrame, options: dict[str, object]) -> None:
+        rows.write.options(**options).parquet(self.folder.uri, "append", self.date_column)
 
     def _record_last_id(self, last_id: int | None) -> None:
         if self.id_column:

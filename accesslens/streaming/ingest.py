@@ -7,24 +7,62 @@ remembered by the tables themselves, so a batch that comes again adds nothing.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators.star import Star
 from accesslens.operators.tuning import spread
 from accesslens.plans.load import load_files
+from accesslens.plans.progress import Progress, log_step
 from accesslens.plans.sync import sync_files, sync_requests
+from accesslens.sources.filesystem import Location
+from accesslens.sources.scratch import Scratch
+from accesslens.sources.staging import Arrivals, StagingFolder
 from accesslens.sources.store import Store
 from accesslens.sources.wide_table import WideTable
 from accesslens.streaming.runner import Run
 
 
-def ingest_stream(files: DataFrame, store: Store, run: Run) -> StreamingQuery:
-    """Load a stream of staged files into the store."""
-    return run.start(files, lambda batch, _: load_files(spread(batch, "file_path"), store))
+def ingest_stream(
+    arrivals: Arrivals,
+    store: Store,
+    run: Run,
+    archive: str | Location | None = None,
+    progress: Progress = log_step,
+) -> StreamingQuery:
+    """Load files into the store as they arrive in a staging folder.
+
+    With an `archive` folder, each file is moved there once its rows are stored. A batch that a stop
+    cut short comes again, finds its files in either place, and moves the rest. Broken files stay,
+    and arrive again when they are mended.
+    """
+    staging = arrivals.staging
+    if archive:
+        staging = StagingFolder(staging.spark, staging.root, archive, staging.whole_bytes)
+
+    def load(batch: DataFrame, _: int) -> None:
+        with Scratch(store.spark) as scratch:
+            listed = scratch.save(_last_versions(batch))
+            report = load_files(staging.read(listed), store, progress).report
+            if archive:
+                staging.archive(listed.join(report.where("NOT broken"), "file_path", "left_semi"))
+                progress("archiving")
+
+    return run.follow(arrivals.stream(), load)
+
+
+def feed_wide_from_folder(arrivals: Arrivals, wide: WideTable, run: Run) -> StreamingQuery:
+    """Add files to the wide table as they arrive in a staging folder. They stay where they are."""
+
+    def feed(batch: DataFrame, _: int) -> None:
+        with Scratch(wide.spark) as scratch:
+            sync_files(arrivals.staging.read(scratch.save(_last_versions(batch))), wide)
+
+    return run.follow(arrivals.stream(), feed)
 
 
 def feed_wide_from_files(files: DataFrame, wide: WideTable, run: Run) -> StreamingQuery:
-    """Add a stream of staged files to the wide table. The files stay where they are."""
+    """Add a stream of rows with a `file_path` and `file_text` to the wide table."""
     return run.start(files, lambda batch, _: sync_files(spread(batch, "file_path"), wide))
 
 
@@ -39,3 +77,8 @@ def feed_wide_from_store(
     return run.start(
         requests, lambda batch, _: sync_requests(current_star().replace(requests=batch), wide)
     )
+
+
+def _last_versions(listed: DataFrame) -> DataFrame:
+    last = F.max(F.struct("modified_at", "size")).alias("last")
+    return listed.groupBy("file_path").agg(last).select("file_path", "last.*")

@@ -35,19 +35,19 @@ def replay(
 
 
 def replay_folder(
-    start: Callable[[DataFrame, Run], StreamingQuery], files: DataFrame, deliveries: int = 3
+    start: Callable[[Arrivals, Run], StreamingQuery], files: DataFrame, deliveries: int = 3
 ) -> None:
     """As `replay`, for staged files: they are restored to a real folder, which the job follows."""
     with Scratch(files.sparkSession) as scratch:
         staging = StagingFolder(files.sparkSession, scratch / "staging")
         arrivals, run = Arrivals(staging, f"{scratch}/arrivals"), Run(f"{scratch}/checkpoint")
-        part = _part(files, "modified_at", deliveries)
+        part = arrival_part(files, "modified_at", deliveries)
         for delivery in range(deliveries):
             staging.write(staged_only(files).where(part == delivery))
-            start(arrivals.stream(), run).awaitTermination()
+            start(arrivals, run).awaitTermination()
 
 
-def _part(rows: DataFrame, arrival: str, parts: int) -> Column:
+def arrival_part(rows: DataFrame, arrival: str, parts: int) -> Column:
     """Which of that many about equal parts a row is in, by its order of `arrival`."""
     position = F.col(arrival).cast("long")
     shares = [part / parts for part in range(1, parts + 1)]
@@ -61,7 +61,7 @@ class _Feed:
     def __init__(self, rows: DataFrame, arrival: str, parts: int, folder: Location):
         self.rows = rows
         self.waiting, self.inbox = folder / "waiting", folder / "inbox"
-        part = _part(rows, arrival, parts)
+        part = arrival_part(rows, arrival, parts)
         rows.withColumn("part", part).write.partitionBy("part").parquet(self.waiting.uri)
         self.inbox.mkdir()
 

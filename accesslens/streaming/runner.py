@@ -1,7 +1,7 @@
 """Starting a stream whose batches are handled by a function."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -30,3 +30,17 @@ class Run:
             .trigger(**trigger)
             .start()
         )
+
+    def follow(self, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """As `start`, for a source that hands out a backlog in portions but cannot tell its end.
+
+        Without an `interval`, this returns once a poll has found nothing and the query has ended.
+        """
+        if self.interval:
+            return self.start(rows, handle)
+        query = replace(self, interval="0 seconds").start(rows, handle)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query

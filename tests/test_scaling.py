@@ -12,16 +12,18 @@ from accesslens.operators.joins import lookup, missing_from
 from accesslens.operators.layout import by_date, day_sizes
 from accesslens.operators.ordering import page_cursors, with_position
 from accesslens.operators.search import search
+from accesslens.operators.tuning import BLOOM_SCAN_SETTING
 from accesslens.plans import sync
 from accesslens.plans.maintenance import copy_star
 from accesslens.queries import logs_sql
 from accesslens.reports.recent import count_ontology_recent
+from accesslens.session import session_with
 from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch, shared_root
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.store import Store
 from accesslens.sources.wide_table import WideTable
-from tests.support import QUERIES, bag, column, plan, records, run_sql
+from tests.support import QUERIES, bag, column, plan, records, run_sql, sql_of
 
 
 def task_sizes(df) -> list[int]:
@@ -55,6 +57,29 @@ def test_a_small_batch_is_checked_without_shuffling_the_table(spark):
     assert column(missing, "id") == [-2, -1]
 
 
+@pytest.fixture
+def bloom_session(no_broadcast):
+    return session_with(no_broadcast, {BLOOM_SCAN_SETTING: 0})
+
+
+def test_a_large_batch_is_checked_through_a_bloom_filter(bloom_session, work, monkeypatch):
+    scratch, plans, save = Scratch(bloom_session, work), [], Scratch.save
+    held = scratch.save(bloom_session.range(200_000))
+    batch = scratch.save(bloom_session.range(-2, 1000))
+    monkeypatch.setattr(Scratch, "save", lambda into, df: plans.append(df) or save(into, df))
+    assert column(missing_from(held, batch, ["id"]), "id") == [-2, -1]
+
+    assert "might_contain" in plan(reduced := plans[-1]) and len(reduced.collect()) == 1000
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(reduced))
+    assert 1000 <= max(map(float, shuffled)) < 5000
+
+
+@pytest.mark.parametrize("name", ["load_staged_files", "sync_wide_recent"])
+def test_bloom_filters_change_no_result(bloom_session, folders, name):
+    rows = records(QUERIES[name](bloom_session, folders["awkward"]))
+    assert bag(rows) == bag(run_sql(folders["awkward"], sql_of(name)))
+
+
 def test_a_hot_date_is_written_by_many_tasks(spark):
     day = "date_from_unix_date(int(if(id % 2 = 0, 0, id % 10))) AS request_date"
     rows = spark.range(400_000).selectExpr("id", day)

@@ -162,6 +162,6 @@ def test_only_passing_http_errors_are_worth_a_retry(monkeypatch, status, failure
 
 def test_reading_an_exported_index(spark, tmp_path):
     put(tmp_path, "dump.json", (line := json.dumps(web(7, MIDNIGHT))) + "\n\n")
-    assert read_exported_hits(spark, str(tmp_path), "web").drop("hit_key").collect() == [
+    assert read_exported_hits(spark, str(tmp_path), "web").drop("digest").collect() == [
         ("web", 7, "2025-02-28T00:00:00+00:00", "example.org", "/a/", None, None, line)
     ]

@@ -55,16 +55,18 @@ def arrive(spark, snapshot, work):
     return append
 
 
+def batch_sizes(query) -> list[int]:
+    return [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+
+
 def test_each_staged_file_is_taken_once_however_late(spark, work, tmp_path):
     root = tmp_path / "staging"
     store, wide = Store(spark, work / "store"), WideTable(spark, work / "wide")
 
     def catch_up():
-        files = Arrivals(StagingFolder(spark, root), f"{work}/arrivals").stream()
-        loading = ingest.ingest_stream(files, store, Run(f"{work}/loaded"))
-        feeding = ingest.feed_wide_from_files(files, wide, Run(f"{work}/fed"))
-        loading.awaitTermination()
-        feeding.awaitTermination()
+        to_load, to_feed = (Arrivals(StagingFolder(spark, root), f"{work}/{n}") for n in "ab")
+        ingest.ingest_stream(to_load, store, Run(f"{work}/loaded"))
+        ingest.feed_wide_from_folder(to_feed, wide, Run(f"{work}/fed"))
 
     text = json.dumps([entry(str(NOON), "/a")])
     put(root, "2025/02/28/A é%20/1.json", text)
@@ -91,15 +93,14 @@ def test_a_stream_of_odd_files_equals_a_batch_load(spark, work, tmp_path):
     at_once, streamed = Store(spark, work / "at_once"), Store(spark, work / "streamed")
     load_staging(staging, at_once)
     arrivals = Arrivals(staging, f"{work}/arrivals", max_files=3)
-    query = ingest.ingest_stream(arrivals.stream(), streamed, Run(f"{work}/loaded"))
-    arrivals.feed(query)
+    query = ingest.ingest_stream(arrivals, streamed, Run(f"{work}/loaded"))
 
-    assert sorted(batch.numInputRows for batch in query.recentProgress) == [1, 3]
+    assert batch_sizes(query) == [3, 1]
     assert bag(streamed.quarantine.read()) == bag(at_once.quarantine.read()) != bag([])
     for store in (at_once, streamed):
         assert column(store.read().endpoints, "endpoint_path") == ["/.c", "/_b", "/a"]
     put(root, "2025/02/28/A/empty.json", "[]")
-    assert [arrivals.look(), arrivals.look()] == [1, 0]
+    assert batch_sizes(ingest.ingest_stream(arrivals, streamed, Run(f"{work}/loaded"))) == [1]
 
 
 def test_the_wide_table_follows_a_store_from_when_it_is_empty(spark, snapshot, work):
