@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.joins import lookup
 from accesslens.sources.scratch import Scratch
 
 WORDS = 8
@@ -24,6 +25,7 @@ class BlockedBloomFilter:
 
     blocks: DataFrame
     size: int
+    max_blocks: int = MAX_BLOCKS
 
     @classmethod
     def build(
@@ -31,22 +33,29 @@ class BlockedBloomFilter:
     ) -> "BlockedBloomFilter":
         """Enter all values of a one-column table, which is read twice.
 
-        The filter is broadcast, so it never exceeds `max_blocks` of 64 bytes. More keys than that
-        has room for are still all entered; the filter then lets more false positives through.
+        The filter grows with them, so its rate of false positives does not.
         """
-        size = min(int(keys.count() * bits_per_key) // (64 * WORDS) + 1, max_blocks)
+        size = int(keys.count() * bits_per_key) // (64 * WORDS) + 1
         block, masks = _address(keys[0], size)
         words = [F.bit_or(mask).alias(f"word_{i}") for i, mask in enumerate(masks)]
         blocks = keys.groupBy(block.alias("block")).agg(*words)
-        return cls(Scratch(keys.sparkSession).save(blocks), size)
+        return cls(Scratch(keys.sparkSession).save(blocks), size, max_blocks)
 
     def probe(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add `possible`, which is false only where the column `key` was never entered."""
-        block, masks = _address(rows[key], self.size)
-        words = [self.blocks[f"word_{i}"] for i in range(WORDS)]
-        all_set = reduce(and_, (word.bitwiseAND(mask) != 0 for word, mask in zip(words, masks)))
-        joined = rows.join(F.broadcast(self.blocks), block == self.blocks["block"], "left")
-        return joined.select(rows["*"], F.coalesce(all_set, F.lit(False)).alias("possible"))
+        """Add `possible`, which is false only where the column `key` was never entered.
+
+        A filter of up to `max_blocks`, of 64 bytes each, is broadcast. A larger one stays spread
+        over the tasks by block, and the rows go to their blocks.
+        """
+        block, masks = _address(F.col(key), self.size)
+        words = [f"word_{i}" for i in range(WORDS)]
+        all_set = reduce(and_, (mask.bitwiseAND(F.col(w)) != 0 for w, mask in zip(words, masks)))
+        addressed = rows.withColumn("block", block)
+        if self.size <= self.max_blocks:
+            joined = addressed.join(F.broadcast(self.blocks), "block", "left")
+        else:
+            joined = lookup(addressed, self.blocks, "block", "left", costly=True)
+        return joined.withColumn("possible", all_set.eqNullSafe(True)).drop("block", *words)
 
 
 def _address(key: Column, size: int) -> tuple[Column, list[Column]]:

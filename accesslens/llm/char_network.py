@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from accesslens.llm.arrays import offsets_of
+from accesslens.llm.arrays import offsets_of, runs
 
 KERNEL = 5
 EMBEDDING = 12
 FILTERS = 40
 HIDDEN = 24
+MAX_CHARS = 1 << 14
 
 _CLASSES = [string.digits, "abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_uppercase]
 _CLASS_OF = np.array(
@@ -50,10 +51,16 @@ class CharNetwork:
         for name in ("filters", "hidden", "output"):
             self.weights[f"{name}_bias"] = np.zeros(shapes[name][1], np.float32)
 
-    def logits(self, windows: Sequence[Window], batch_size: int = 256) -> np.ndarray:
-        starts = range(0, len(windows), batch_size)
-        parts = [self._forward(windows[at : at + batch_size])["logits"] for at in starts]
-        return np.concatenate([np.empty(0), *parts])
+    def logits(self, windows: Sequence[Window], max_chars: int = MAX_CHARS) -> np.ndarray:
+        """About `max_chars` are convolved at once. A longer window is pooled chunk by chunk."""
+        sizes = np.array([sum(map(len, window)) + len(_GAP) for window in windows], np.int64)
+        logits, short = np.empty(len(windows)), np.flatnonzero(sizes <= max_chars)
+        for start, size in zip(*runs(np.cumsum(sizes[short]) // max_chars)):
+            batch = short[start : start + size]
+            logits[batch] = self._forward([windows[at] for at in batch])["logits"]
+        for at in np.flatnonzero(sizes > max_chars):
+            (logits[at],) = self._head(self._pool_in_chunks(windows[at], max_chars))["logits"]
+        return logits
 
     def fit(
         self, windows: Sequence[Window], labels: np.ndarray, steps: int, batch_size: int = 48
@@ -94,34 +101,46 @@ class CharNetwork:
         return slopes
 
     def _forward(self, windows: Sequence[Window]) -> dict[str, np.ndarray]:
-        w = self.weights
         parts = [part for before, span, after in windows for part in (_GAP + before, span, after)]
         sizes = np.array([len(part) for part in parts]).reshape(-1, 3)
-        text = "".join([*parts, _GAP]).encode("utf-32-le", "replace")
-        characters = np.minimum(np.frombuffer(text, "<u4"), len(_CLASS_OF) - 1)
         zone = np.repeat(np.tile([0, 1, 2], len(windows)), sizes.ravel())
-        classes = 3 * _CLASS_OF[characters] + np.pad(zone, (0, len(_GAP)))
         window = np.repeat(np.arange(len(windows)), sizes.sum(axis=1))
         starts = offsets_of(sizes.sum(axis=1))[:-1]
         share = ((zone == 1) / np.maximum(sizes[window, 1], 1)).astype(np.float32)[:, None]
-
+        seen = self._convolve("".join([*parts, _GAP]), np.pad(zone, (0, len(_GAP))))
+        peaks = np.maximum.reduceat(seen["maps"], starts)
+        means = np.add.reduceat(seen["maps"] * share, starts)
+        return seen | {"window": window, "share": share} | self._head(np.hstack([peaks, means]))
+
+    def _pool_in_chunks(self, window: Window, size: int) -> np.ndarray:
+        """Chunks overlap by the kernel's reach, and their maxima and sums merge exactly."""
+        parts = _GAP + window.before, window.span, window.after, _GAP
+        offsets = offsets_of(list(map(len, parts)))
+        peaks, sums = np.zeros((2, FILTERS))
+        for start in range(0, offsets[3], size):
+            end = min(start + size + len(_GAP), offsets[4])
+            cut = (p[max(start - at, 0) : max(end - at, 0)] for p, at in zip(parts, offsets))
+            zone = (np.searchsorted(offsets, np.arange(start, end), "right") - 1) % 3
+            maps = self._convolve("".join(cut), zone)["maps"]
+            peaks = np.maximum(peaks, maps.max(axis=0))
+            sums += (zone[: len(maps)] == 1).astype(np.float32) @ maps
+        return np.hstack([peaks, sums / max(len(window.span), 1)])[None]
+
+    def _convolve(self, text: str, zone: np.ndarray) -> dict[str, np.ndarray]:
+        w, codes = self.weights, np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+        characters = np.minimum(codes, len(_CLASS_OF) - 1)
+        classes = 3 * _CLASS_OF[characters] + zone
         embedded = w["characters"][characters] + w["classes"][classes]
-        taps = np.hstack([embedded[shift : shift + len(zone)] for shift in range(KERNEL)])
+        places = len(text) - len(_GAP)
+        taps = np.hstack([embedded[shift : shift + places] for shift in range(KERNEL)])
         maps = np.maximum(taps @ w["filters"] + w["filters_bias"], 0)
-        peaks, means = np.maximum.reduceat(maps, starts), np.add.reduceat(maps * share, starts)
-        pooled = np.hstack([peaks, means])
+        return {"characters": characters, "classes": classes, "taps": taps, "maps": maps}
+
+    def _head(self, pooled: np.ndarray) -> dict[str, np.ndarray]:
+        w = self.weights
         hidden = np.maximum(pooled @ w["hidden"] + w["hidden_bias"], 0)
-        return {
-            "characters": characters,
-            "classes": classes,
-            "window": window,
-            "share": share,
-            "taps": taps,
-            "maps": maps,
-            "pooled": pooled,
-            "hidden": hidden,
-            "logits": (hidden @ w["output"] + w["output_bias"]).ravel(),
-        }
+        logits = (hidden @ w["output"] + w["output_bias"]).ravel()
+        return {"pooled": pooled, "hidden": hidden, "logits": logits}
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.columns import SPACE, WORD, stash, text_or_empty, unstash, words
-from accesslens.sources.scratch import Scratch
+from accesslens.operators.joins import lookup
+from accesslens.operators.tuning import compute_once
+from accesslens.sources.scratch import Scratch, releasing_scratch
 
 MAX_EPOCHS = 3
 
@@ -79,14 +81,14 @@ def plan_mix(
 
     A null source is a source, and a null size is 0. Every row counts, also with a null or
     repeated doc_id. Other columns pass through, except those named like the new ones. `sized` is
-    read twice, and the result is the same on every run.
+    read twice, and the result is the same on every run. A very long document is cut like any
+    other, and an empty table stays empty.
     """
     spark = sized.sparkSession
     ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0))
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"), size)
     # As a struct, the source also matches where it is null.
-    keyed = stash(sized, origin=F.struct("source"), size=size, key=key).withColumn(
+    keyed = stash(sized, origin=F.struct("source"), size=size, key=_key(seed, size)).withColumn(
         "range", F.shiftright("key", 64 - ranges.bit_length())
     )
     with Scratch(spark) as work:
@@ -122,11 +124,27 @@ def mix_documents(
 
     A row comes once for each epoch that reads it, under the same doc_id. Where a budget ends
     inside a text, that copy ends after its last word taken. Texts without words are not taken.
+    The plan is made from sizes alone, and each text then only needs to know its source's cut.
     """
     needed = {name: F.col(name) for name in ("doc_id", "source", "text")}
-    sized = stash(docs, **needed, size=word_count())
+    rows, kept = stash(docs, **needed, origin=F.struct("source")), Scratch(docs.sparkSession)
+    with releasing_scratch():
+        sizes = rows.select("doc_id", "source", word_count().alias("size"))
+        planned = plan_mix(Scratch(kept.spark).save(sizes), weight, total, max_epochs, seed)
+        cuts = kept.save(_cuts(planned, seed))
+    rows = compute_once(lookup(rows, cuts, "origin"), "size", word_count())
+    # Only copies of the row at the cut must meet, to share what is left there.
+    may_tie = F.col("doc_id").eqNullSafe(F.col("cut.place.doc_id"))
+    earlier = F.row_number().over(Window.partitionBy("origin", "size").orderBy("text")) - 1
+    tied = rows.where(may_tie).withColumn("earlier", earlier)
+    last = (
+        F.when(_place(seed) < F.col("cut.place"), F.col("size"))
+        .when(_place(seed) > F.col("cut.place"), 0)
+        .otherwise(F.expr("least(size, greatest(cut.left - earlier * size, 0))"))
+    )
     copies = (
-        plan_mix(sized, weight, total, max_epochs, seed)
+        tied.union(rows.where(~may_tie).withColumn("earlier", F.lit(0)))
+        .withColumn("taken", F.col("cut.epochs") * F.col("size") + last)
         .where("taken > 0")
         .withColumn("wanted", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
     )
@@ -134,3 +152,25 @@ def mix_documents(
     start = F.array_join(F.slice(spaced, 1, F.col("wanted").cast("int")), "")
     text = F.when(F.col("wanted") < F.col("size"), start).otherwise(F.col("text"))
     return unstash(copies.withColumn("text", text), "text")
+
+
+def _key(seed: int, size: Column) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), size)
+
+
+def _place(seed: int) -> Column:
+    return F.struct(_key(seed, F.col("size")).alias("key"), "size", "doc_id")
+
+
+def _cuts(planned: DataFrame, seed: int) -> DataFrame:
+    """Each source's whole `epochs`, the `place` where the last ends, and what is `left` there."""
+    epochs = F.expr("bigint(round(target)) div source_size")
+    return (
+        planned.where("size > 0")
+        .withColumns({"origin": F.struct("source"), "place": _place(seed), "epochs": epochs})
+        .groupBy("origin", "place", "epochs")
+        .agg(F.expr("sum(taken - epochs * size) AS left"), F.sum("size").alias("whole"))
+        .where("left < whole")
+        .groupBy("origin")
+        .agg(F.min(F.struct("place", "epochs", "left")).alias("cut"))
+    )

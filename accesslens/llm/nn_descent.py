@@ -8,6 +8,7 @@ round, and more trees are drawn while it falls short. The edges above the thresh
 Hot groups would make the lists quadratic, so they are split off first. Equal vectors are one node.
 A tight group too large for one tile is a *clique*: the pairs inside it are counted by the triangle
 inequality, and its links to the vectors around it are counted tile by tile. Neither is listed.
+The looser rest of such a group is a *crowd*, whose tiles give only counts and spanning edges.
 """
 
 import logging
@@ -54,10 +55,13 @@ class Settings:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """`groups` has vec_id, n_links, component_id and kept. `recalls` has each round's audit."""
+    """`groups` has vec_id, n_links, component_id and kept. `recalls` has each round's audit.
+
+    That is None if links are so rare that the audit's sample had none.
+    """
 
     groups: DataFrame
-    recalls: list[float]
+    recalls: list[float | None]
 
 
 def near_duplicate_embeddings(
@@ -69,7 +73,7 @@ def near_duplicate_embeddings(
     and whether that is its own. A link below the threshold is never made. Vectors that are null,
     empty or zero, hold a null or non-finite value, or have no id link with nothing, and neither do
     vectors of different lengths. Of rows with one vec_id, the greatest vector counts. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < settings.min_cosine <= 1:
         raise ValueError(f"min_cosine must be above 0 and at most 1, got {settings.min_cosine}")
@@ -112,14 +116,17 @@ class _Search:
         sample = bounded_sample(distinct, settings.sample_rows, "node").toArrow()
         min_members = max(_MIN_SAMPLED, settings.tile_rows * len(sample) / max(count, 1))
         centres = vectors.find_centres(sample, settings.min_cosine, min_members)
-        label = partial(vectors.label_cliques, centres, settings.min_cosine)
-        schema = distinct.selectExpr("*", "node AS clique", "array(node) AS borders").schema
+        label = partial(vectors.label_groups, centres, settings.min_cosine)
+        labels = "node clique", "array(node) borders", "node crowd", "array(node) fringes"
+        schema = distinct.selectExpr("*", *labels).schema
         self.labelled = work.save(distinct.mapInArrow(label, schema))
-        self.in_clique = F.col("clique") != vectors.NO_CLIQUE
-        self.nodes = self.labelled.where(~self.in_clique).select("node", "copies", "vector")
+        self.in_clique = F.col("clique") != vectors.NO_GROUP
+        self.in_crowd = F.col("crowd") != vectors.NO_GROUP
+        self.has_groups, self.is_sampled = bool(centres), count > settings.sample_rows
+        self.nodes = self.labelled.where(~self.in_crowd).select("node", "copies", "vector")
         self.truth = work.save(self._true_links())
 
-    def run(self) -> tuple[DataFrame, list[float]]:
+    def run(self) -> tuple[DataFrame, list[float | None]]:
         """The links as edges in both directions, and the recall after each round."""
         trees = range(self.settings.trees)
         graph = self._keep_best(self._from_trees(trees))
@@ -128,9 +135,9 @@ class _Search:
             graph = self._keep_best(graph.union(self._from_neighbours(graph, len(recalls))))
             before, links = links, graph.where(self.is_link).count()
             recalls.append(self._audit(graph))
-            log.info("round %d: %d links, recall %.3f", len(recalls), links // 2, recalls[-1])
+            log.info("round %d: %d links, recall %s", len(recalls), links // 2, recalls[-1])
             is_last = len(recalls) >= self.settings.max_rounds
-            if recalls[-1] >= self.settings.min_recall:
+            if recalls[-1] is None or recalls[-1] >= self.settings.min_recall:
                 if is_last or links - before <= self.settings.min_gain * links:
                     return graph.where(self.is_link), recalls
             elif is_last:
@@ -149,10 +156,14 @@ class _Search:
         attached = members.select("clique", "node").union(across.drop("copies"))
         edges = links.where("node > other").select("node", "other")
         edges = edges.union(attached.join(cliques, "clique").select("node", "leader"))
-        outside = links.select("node", "copies").union(across.drop("clique")).groupBy("node")
+        outside = links.select("node", "copies").union(across.drop("clique"))
+        if self.has_groups:
+            crowded = self.work.save(self._in_crowds())
+            edges = edges.union(crowded.drop("copies"))
+            outside = outside.union(crowded.drop("parent"))
         return (
             self.labelled.join(cliques, "clique", "left")
-            .join(outside.agg(F.sum("copies").alias("outside")), "node", "left")
+            .join(outside.groupBy("node").agg(F.sum("copies").alias("outside")), "node", "left")
             .join(connected_components(self.work.save(edges), self.work), "node", "left")
             .selectExpr(
                 "digest",
@@ -188,6 +199,35 @@ class _Search:
             .agg(F.sum("copies").alias("copies"))
         )
 
+    def _in_crowds(self) -> DataFrame:
+        """Spanning edges (node, parent) of the links that crowds have, and their `copies`.
+
+        Members fill the first chunks and the fringe the later ones. Each chunk of members meets
+        every chunk in a tile, so all pairs of a crowd are still compared, but none is listed.
+        """
+        roles = F.posexplode(F.array_prepend("fringes", F.col("crowd"))).alias("side", "crowd")
+        sides = self.labelled.where(~self.in_clique).select("node", "copies", "vector", roles)
+        sides = sides.where(self.in_crowd)
+        rows, threshold = self.settings.tile_rows, self.settings.min_cosine
+        chunks = sides.groupBy("crowd").agg(
+            F.expr(f"ceil(count_if(side = 0) / {rows:d}) AS inside"),
+            F.expr(f"ceil(count_if(side > 0) / {rows:d}) AS around"),
+        )
+        own = "if(side = 0, pmod(xxhash64(node), inside), inside + pmod(xxhash64(node), around))"
+        return (
+            sides.join(F.broadcast(chunks.where("inside > 0")), "crowd")
+            .withColumn("own", F.expr(own))
+            .selectExpr("*", "explode(sequence(0, inside + if(side = 0, around, 0) - 1)) AS other")
+            .withColumn("tile", F.expr("greatest(own, other) * inside + least(own, other)"))
+            .groupBy("crowd", "tile")
+            .applyInArrow(
+                lambda tile: vectors.count_in_crowd(tile, threshold),
+                "node bigint, parent bigint, copies bigint",
+            )
+            .groupBy("node", "parent")
+            .agg(F.sum("copies").alias("copies"))
+        )
+
     def _true_links(self) -> DataFrame:
         queries = bounded_sample(self.nodes, self.settings.sample_rows, "node")
         asked = self.spark.sparkContext.broadcast(queries.toArrow())
@@ -198,14 +238,15 @@ class _Search:
         )
         return counts.groupBy("node").agg(F.sum("links").alias("links"))
 
-    def _audit(self, graph: DataFrame) -> float:
+    def _audit(self, graph: DataFrame) -> float | None:
         """The share of the sample's true links that were found, by link or by node if lower."""
         audited = graph.where(self.is_link).join(F.broadcast(self.truth), "node", "left_semi")
         found = F.least(F.coalesce("count", F.lit(0)), "links")
         shares = self.truth.join(audited.groupBy("node").count(), "node", "left").select(
             F.least(F.try_divide(F.sum(found), F.sum("links")), F.avg(found / F.col("links")))
         )
-        return 1.0 if (recall := shares.first()[0]) is None else recall
+        (recall,) = shares.first()
+        return 1.0 if recall is None and not self.is_sampled else recall
 
     def _keep_best(self, edges: DataFrame) -> DataFrame:
         """Each node's best edges. Its list is doubled until the links leave room in it."""

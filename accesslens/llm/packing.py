@@ -9,6 +9,7 @@ and pack them again, for as long as that saves any.
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from accesslens.sources.scratch import Scratch
 
 CAPACITY = 1024
 PARTITION_PIECES = 16_384
-MAX_EXCHANGES = 3
 ROUNDING_STEPS = 20
 
 _PLACED = (
@@ -34,18 +34,20 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = CAPACITY,
     partition_pieces: int = PARTITION_PIECES,
-    max_exchanges: int = MAX_EXCHANGES,
+    max_exchanges: int | None = None,
 ) -> DataFrame:
     """Give every row of `pieces` (length) a `sequence_id` and its `offset` there, without gaps.
 
     `certified` tells whether the partition that made the sequence was proven optimal. Repeated
     rows are separate pieces, and a null length is 0. A length that is negative or over `capacity`
-    is an error. Other columns pass through, except those named like the new ones.
+    is an error. An empty table stays empty. Other columns pass through, except those named like
+    the new ones. Exchanges go on until one saves nothing, unless `max_exchanges` is given.
     """
-    spark = pieces.sparkSession
+    kept = Scratch(spark := pieces.sparkSession)
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
     with Scratch(spark) as work:
-        numbered = work.save(stash(pieces, piece_no=F.monotonically_increasing_id(), length=length))
+        numbered = stash(pieces, piece_no=F.monotonically_increasing_id(), length=length)
+        numbered = kept.save(numbered, compression="zstd")
         waiting, misfits = numbered.select(
             F.count_if(F.col("length") < capacity),
             F.count_if(~F.col("length").between(0, capacity)),
@@ -64,7 +66,7 @@ def pack_pieces(
         is_open = ~F.col("certified") & (F.col("filled") < capacity)
         is_head = F.col("piece_no") == F.col("sequence_id")
         settled, sequences = [], waiting
-        for turn in range(1 + max_exchanges):
+        for turn in count():
             if not waiting:
                 break
             settled.append(placed.where(~is_open))
@@ -80,11 +82,10 @@ def pack_pieces(
             after, waiting, sequences = placed.select(
                 F.count_if(is_head), F.count_if(is_open), F.count_if(is_open & is_head)
             ).first()
-            if after == before or partitions == 1:
+            if after == before or partitions == 1 or turn == max_exchanges:
                 break
-        places = reduce(DataFrame.unionByName, settled, placed).drop("length")
-        packed = Scratch(spark).save(numbered.join(places, "piece_no"))
-        return unstash(packed, "sequence_id", "offset", "certified")
+        places = kept.save(reduce(DataFrame.unionByName, settled, placed).drop("length"))
+    return unstash(numbered.join(places, "piece_no"), "sequence_id", "offset", "certified")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

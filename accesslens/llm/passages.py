@@ -78,7 +78,7 @@ def remove_repeated_passages(
     bytes as `kept`; a cut can fall inside a character. A null text is empty. Nothing is cut for
     repeating within a document or among rows with one doc_id, and null ids come last. Other
     columns are ignored. A task needs about 100 times the size of a shard, which is `shard_bytes`
-    on average, or a few copies of the longest document if that is more.
+    on average, or a few copies of the longest document if that is more. No rows give no rows.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, got {min_bytes}")

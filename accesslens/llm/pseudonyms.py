@@ -6,11 +6,11 @@ original, equal values stay equal across documents and runs, different ones stay
 the key undoes it all. Whoever holds the key can do that too: this is not anonymisation.
 """
 
+import calendar
 import hmac
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,31 @@ from accesslens.llm.columns import stash, unstash
 from accesslens.operators.tuning import compute_once
 
 ROUNDS = 10
-FIRST_DAY = date(1900, 1, 1)
-# Their product is the number of days from 1900 through 2099.
-DAY_RADICES = (17, 4297)
-# How year, month and day are written with each separator.
-DATE_FORMATS = {"-": "%1$d-%2$02d-%3$02d", ".": "%3$02d.%2$02d.%1$d", "/": "%2$02d/%3$02d/%1$d"}
+YEARS = range(1900, 2100)
+LEAP_YEARS = range(1904, 2100, 4)
+# The countries whose account numbers have each length (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
-# A character is only ever replaced by one of the same alphabet.
+# A character is only ever replaced by one of the same alphabet. That of any other letter is made
+# of the letters with its case in its block of 128 code points.
 ALPHABETS = [
     string.digits,
     string.ascii_lowercase,
@@ -65,12 +83,12 @@ class Feistel:
 
         return bind(radices, run)
 
-    def permute_text(self, text: Column) -> Column:
+    def permute_text(self, text: Column, any_script: bool = False) -> Column:
         """Permute a text among those with the same alphabet in every place."""
 
         def alphabet(char: Column) -> Column:
             own = F.filter(F.lit(ALPHABETS), lambda letters: F.contains(letters, char))
-            return F.coalesce(F.get(own, 0), char)
+            return F.coalesce(F.get(own, 0), _letters_like(char) if any_script else char)
 
         def run(alphabets: Column) -> Column:
             places = F.zip_with(_chars(text), alphabets, lambda c, own: F.position(c, own) - 1)
@@ -81,6 +99,16 @@ class Feistel:
         return bind(F.transform(_chars(text), alphabet), run)
 
 
+def _letters_like(char: Column) -> Column:
+    """The letters of a character's block and case, or just itself if it is no letter."""
+    first = F.ascii(char).bitwiseAND(-128)
+    codes = F.transform(F.sequence(first, first + 127), lambda code: F.lpad(F.hex(code), 8, "0"))
+    block = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    cases = (r"\p{Ll}", r"\p{Lu}", r"\p{Lt}\p{Lm}\p{Lo}")
+    own = (F.when(char.rlike(f"[{c}]"), F.regexp_replace(block, f"[^{c}]", "")) for c in cases)
+    return F.coalesce(*own, char)
+
+
 def _chars(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
@@ -120,7 +148,8 @@ def _mod_97(text: Column) -> Column:
 def _email(cipher: Feistel, value: Column) -> Column:
     """All but the top-level domain is permuted."""
     ending = F.substring_index(value, ".", -1)
-    return F.concat(cipher.permute_text(F.left(value, F.length(value) - F.length(ending))), ending)
+    rest = F.left(value, F.length(value) - F.length(ending))
+    return F.concat(cipher.permute_text(rest, any_script=True), ending)
 
 
 def _iban(cipher: Feistel, value: Column) -> Column:
@@ -136,15 +165,31 @@ def _iban(cipher: Feistel, value: Column) -> Column:
 
 
 def _card(cipher: Feistel, value: Column) -> Column:
-    """The Luhn sum stays. 16 digits count even if it is wrong, as a typo hides very little."""
-    digits = _bare(value)
+    """The Luhn sum stays. 16 digits count even if it is wrong, as a typo hides very little.
+
+    Of more than four groups, the first four in a row that validate are the card. Each group of four
+    keeps its own Luhn sum, so that the same ones are found in the pseudonym.
+    """
+
+    def replaced(groups: Column) -> Column:
+        def completed(moved: Column, group: Column, place: Column) -> Column:
+            body = F.substr(moved, 3 * place + 1, F.length(group) - 1)
+            last = F.pmod(_luhn(group) - _luhn(F.concat(body, F.lit("0"))), F.lit(10))
+            return F.concat(body, last.cast("string"))
 
-    def completed(body: Column) -> Column:
-        last = F.pmod(_luhn(digits) - _luhn(F.concat(body, F.lit("0"))), F.lit(10))
-        return F.concat(body, last.cast("string"))
+        bodies = F.transform(groups, lambda group: F.left(group, F.length(group) - 1))
+        moved = cipher.permute_text(F.array_join(bodies, ""))
+        others = bind(moved, lambda new: F.transform(groups, lambda g, at: completed(new, g, at)))
+        return F.array_join(others, "")
 
-    other = bind(cipher.permute_text(F.left(digits, F.length(digits) - 1)), completed)
-    return F.when((F.length(digits) == 16) | (_luhn(digits) == 0), _in_format(value, other))
+    digits = _bare(value)
+    starts = F.sequence(F.lit(1), F.greatest(F.length(digits) - 15, F.lit(1)), F.lit(4))
+    valid = F.filter(starts, lambda start: _luhn(F.substr(digits, start, F.lit(16))) == 0)
+    start, in_fours = F.coalesce(F.get(valid, 0), F.lit(1)), F.length(digits) % 4 == 0
+    fours = F.regexp_extract_all(F.substr(digits, start, F.lit(16)), F.lit("...."), 0)
+    card = bind(F.when(in_fours, fours).otherwise(F.array(digits)), replaced)
+    other = _in_format(value, F.overlay(digits, card, start))
+    return F.when(in_fours | (_luhn(digits) == 0), other)
 
 
 def _ipv4(cipher: Feistel, value: Column) -> Column:
@@ -159,6 +204,22 @@ def _ipv4(cipher: Feistel, value: Column) -> Column:
     return F.when(F.array_max(octets) < 256, F.array_join(padded, "."))
 
 
+def _ipv6(cipher: Feistel, value: Column) -> Column:
+    """Digits stay digits, and letters keep their case."""
+    codes = F.transform(_chars(value), lambda char: F.ascii(char))
+
+    def by_class(digit: int, colon: int, upper: int, lower: int) -> Column:
+        def own(code: Column) -> Column:
+            marks = F.when(code < ord(":"), digit).when(code == ord(":"), colon)
+            return marks.when(code < ord("a"), upper).otherwise(lower)
+
+        return F.transform(codes, own)
+
+    lowest = by_class(*b"0:Aa")
+    moved = cipher.permute(F.zip_with(codes, lowest, lambda c, low: c - low), by_class(10, 1, 6, 6))
+    return F.array_join(F.zip_with(moved, lowest, lambda at, low: F.char(at + low)), "")
+
+
 def _ssn(cipher: Feistel, value: Column) -> Column:
     """No part of a US social security number is 0, and no area is 666 or above 899."""
     parts = F.split(value, "-").cast("array<int>")
@@ -173,52 +234,96 @@ def _ssn(cipher: Feistel, value: Column) -> Column:
     return F.when(valid, bind(moved, written))
 
 
+def _days_alike() -> str:
+    """SQL for the days of the year, as 100 * month + day, in groups that are written alike."""
+    groups = {"leap": [229]}
+    for month in range(1, 13):
+        for day in range(1, calendar.monthrange(YEARS.start, month)[1] + 1):
+            groups.setdefault((month > 9, day > 9, day > 12), []).append(100 * month + day)
+    return f"from_json('{list(groups.values())}', 'array<array<int>>')"
+
+
 def _date(cipher: Feistel, value: Column) -> Column:
-    """A day has the same pseudonym in every format."""
-    high, low = DAY_RADICES
-    parts = F.split(value, "[-./]").cast("array<int>")
-    own = (
-        F.when(value.contains("-"), F.concat_ws("-", parts[0], parts[1], parts[2]))
-        .when(value.contains("."), F.concat_ws("-", parts[2], parts[1], parts[0]))
-        .otherwise(F.concat_ws("-", parts[2], parts[0], parts[1]))
-    )
+    """A day has the same pseudonym in every format.
 
-    def written(new: Column) -> Column:
-        day = F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int"))
-        fields = F.year(day), F.month(day), F.day(day)
-        forms = [
-            F.when(value.contains(mark), F.format_string(form, *fields))
-            for mark, form in DATE_FORMATS.items()
-        ]
-        return F.coalesce(*forms)
+    Day and month keep their number of digits, and a day stays above 12 or not. So a date keeps its
+    length, and one with slashes is still read month first exactly if it can be.
+    """
+    parts, mark = F.split(value, "[-./]"), F.regexp_extract(value, "[-./]", 0)
+    numbers = parts.cast("array<int>")
+    # Where year, month and day stand.
+    order = F.when(mark == "-", F.lit([0, 1, 2]))
+    order = order.when((mark == ".") | (numbers[0] > 12), F.lit([2, 1, 0]))
+    order = order.otherwise(F.lit([2, 0, 1]))
+
+    def replaced(own: Column) -> Column:
+        year, day = own[0], 100 * own[1] + own[2]
+        days = F.filter(F.expr(_days_alike()), lambda alike: F.array_contains(alike, day))[0]
+        years = F.when(day == 229, _sequence(LEAP_YEARS)).otherwise(_sequence(YEARS))
+
+        def written(new: Column) -> Column:
+            other = days[new[1].cast("int")]
+            fields = F.array(years[new[0].cast("int")], F.floor(other / 100), other % 100)
+            placed = F.map_from_arrays(order, fields.cast("array<string>"))
+            padded = F.transform(parts, lambda part, at: F.lpad(placed[at], F.length(part), "0"))
+            return F.replace(F.array_join(padded, " "), F.lit(" "), mark)
 
-    def replaced(number: Column) -> Column:
-        moved = cipher.permute(F.array(F.floor(number / low), number % low), F.lit([high, low]))
-        return F.when(number.between(0, high * low - 1), bind(moved, written))
+        places = F.array(F.array_position(years, year) - 1, F.array_position(days, day) - 1)
+        moved = cipher.permute(places, F.array(F.size(years), F.size(days)))
+        is_real = F.array_join(own.cast("array<string>"), "-").try_cast("date").isNotNull()
+        return F.when(is_real & year.between(YEARS[0], YEARS[-1]), bind(moved, written))
 
-    return bind(F.datediff(own.try_cast("date"), F.lit(FIRST_DAY)), replaced)
+    return bind(F.transform(order, lambda place: numbers[place]), replaced)
+
+
+def _sequence(values: range) -> Column:
+    return F.expr(f"sequence({values.start}, {values[-1]}, {values.step})")
 
 
 def _phone(cipher: Feistel, value: Column) -> Column:
-    """The country code stays, taken to be 1, 7 or else two digits."""
+    """The country code stays, taken to be 1, 7 or else two digits, and so does a trunk prefix."""
     digits = _bare(value)
-    code = F.when(value.startswith("+"), F.regexp_extract(digits, "^(?:[17]|..)", 0)).otherwise("")
+    code = F.when(value.startswith("+"), F.regexp_extract(digits, "^(?:[17]|..)", 0))
+    code = code.when(value.rlike(rf"\A(?:{_NATIONAL})\z"), "0").otherwise("")
     other = F.concat(code, cipher.permute_text(F.substr(digits, F.length(code) + 1)))
     return F.when(F.length(digits).between(8, 15), _in_format(value, other))
 
 
+def _spaced_iban(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    last = rf" [A-Z\d]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{groups}}}{last}"
+
+
+_IBAN = "|".join(
+    [
+        *map(_spaced_iban, IBAN_LENGTHS, IBAN_LENGTHS.values()),
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)",
+    ]
+)
+# Four groups, and up to three more unless those are the start of another card or of a date.
+_GROUPS = r"\d{4}(?:[ -]\d{4}){3}(?:(?=(?:[ -]\d{4}){4})|(?:[ -]\d{4}(?!-\d\d-)){0,3})"
+_HEX = r"\p{XDigit}{1,4}"
+_NATIONAL = r"0\d(?:\d[ -]\d{4}[ -]\d{4}|\d\d[ -]\d{3}[ -]\d{4}|\d{3}[ -]\d{6}|(?:[ .]\d\d){4})"
+
 # Each kind's shape, and what gives the pseudonym of a value of that shape, or null if it is not
-# valid. Shapes never depend on particular digits, so a pseudonym is found just like its original.
+# valid. No shape depends on a digit that changes, so a pseudonym is found just like its original.
 KINDS: dict[str, tuple[str, Callable[[Feistel, Column], Column]]] = {
     "email": (r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
-    "card": (r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card),
+    "iban": (rf"(?=[A-Z][A-Z]\d\d)(?:{_IBAN})", _iban),
+    "card": (rf"(?<!\d\.)(?:\d{{13,19}}|{_GROUPS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}})", _card),
     "ipv4": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
+    "ipv6": (
+        rf"(?<!:)\p{{XDigit}}{{4}}(?:(?::{_HEX}){{7}}"
+        rf"|(?::{_HEX}){{0,5}}:(?::{_HEX}){{1,6}})(?![.:]\p{{XDigit}})",
+        _ipv6,
+    ),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
-    "date": (r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "date": (r"\d{4}-\d\d-\d\d|(?<!\d[./])\d\d?(?:\.\d\d?\.|/\d\d?/)\d{4}", _date),
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d(?:\)?[ -]?\(?\d){7,14}(?![./-]\d)",
+        r"|\+\d(?:\)?[ -]?\(?\d){7,14}(?![./-]\d)"
+        f"|{_NATIONAL}",
         _phone,
     ),
 }
@@ -230,12 +335,12 @@ _CANDIDATE = rf"(?<!\p{{Alnum}})(?!\p{{Alpha}}*+ )(?:{_ANY_KIND})(?:(?!\p{{Alnum
 
 
 def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
-    """Replace every valid value of KINDS in `text`, and count them per kind as `n_<kind>`.
+    """Replace every valid value of KINDS in `text`, and count those that changed as `n_<kind>`.
 
     With `inverse`, the same key gives the original texts back. A text keeps its length, and all
-    else in it stays, look-alikes that fail validation too. So do letters outside ALPHABETS in an
-    address. Null stays null, with counts of 0. Rows are independent of each other. Other columns
-    pass through, except those named like the counts.
+    else in it stays, look-alikes that fail validation too. Null stays null, with counts of 0. Rows
+    are independent of each other, texts of any length are read whole, and an empty table stays
+    empty. Other columns pass through, except those named like the counts.
 
     Keys derived from `key` appear in the query plan, so guard event logs as you guard the key.
     """
@@ -251,7 +356,7 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
             F.when(found == kind, replace(Feistel(_derived_key(key, kind), inverse), value))
             for kind, (_, replace) in KINDS.items()
         ]
-        return F.coalesce(*cases)
+        return bind(F.coalesce(*cases), lambda new: F.when(new != value, new))
 
     def count(kind: str) -> Column:
         valid = F.zip_with("kinds", "pseudonyms", lambda own, new: (own == kind) & new.isNotNull())

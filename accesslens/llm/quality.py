@@ -88,8 +88,9 @@ def judge_quality(
     - `score`: the mean log ratio of the text's n-grams, or 0 if it has none.
     - `kept`: it passed those rules and its score is `min_score` or more.
 
-    A null text is empty, and so fails. Equal texts get equal results, on any partitioning. Other
-    columns pass through, except those named like the new ones.
+    A null text is empty, and so fails. Equal texts get equal results, on any partitioning, and very
+    long ones are read whole. An empty table stays empty. Other columns pass through, except those
+    named like the new ones.
     """
     model = docs.sparkSession.sparkContext.broadcast(log_ratios)
 

@@ -1,5 +1,6 @@
 """The corpus operators with their production settings, ready to run on a snapshot folder."""
 
+import logging
 import os
 from datetime import UTC, datetime
 
@@ -51,6 +52,9 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key() -> str:
+    """The value of KEY_VARIABLE, or with a warning the trial key."""
+    if KEY_VARIABLE not in os.environ:
+        logging.getLogger(__name__).warning("%s is unset: anyone can undo pseudonyms", KEY_VARIABLE)
     return os.environ.get(KEY_VARIABLE, TRIAL_KEY)
 
 
@@ -64,7 +68,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.9 or more, its group, and the audited recall."""
     found = near_duplicate_embeddings(read_table(spark, folder, "embeddings"))
-    return found.groups.withColumn("audited_recall", F.lit(found.recalls[-1]))
+    return found.groups.withColumn("audited_recall", F.lit(found.recalls[-1]).cast("double"))
 
 
 def secret_report(docs: DataFrame, labelled_findings: DataFrame) -> DataFrame:
@@ -123,19 +127,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of `docs` goes in sequences of 1,024 tokens, with a checksum of its ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` for sequences of 1,024 tokens, with their `ids` and a checksum.
 
     `tokenizer_dir` holds TOKENIZER_FILE, and defaults to the variable TOKENIZER_DIR.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(docs, tokenizer, packing.CAPACITY, END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The `packing_report` of all documents."""
-    return packing_report(read_table(spark, folder, "documents"))
+    """Where each piece of every document goes, with the checksum in place of its ids."""
+    return packing.pack_pieces(token_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,13 +20,11 @@ from accesslens.llm.arrays import portions
 from accesslens.llm.char_network import CharNetwork, Window, sigmoid
 from accesslens.llm.columns import bounded_sample, stash, text_or_empty, unstash
 
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_VALUE = "[A-Za-z0-9+/_.=-]"
 # Each kind's pattern, whose last group is the secret, and the secret's least length.
 BASE_KINDS = {
-    "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-        r"([A-Za-z0-9+/_.=-]+)",
-        6,
-    ),
+    "assign": (f"{_ASSIGNMENT}({_VALUE}+)", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -136,7 +134,8 @@ def scan_secrets(docs: DataFrame, detector: Detector) -> DataFrame:
     Each has a `kind`, a `start` and exclusive `end` in code points, and the network's
     `probability`. They are ordered by start, then by kind as in BASE_KINDS. Findings of different
     base kinds may overlap; the network adds only what none of them covers. A null text has none.
-    Equal texts get equal findings. Other columns pass through, except one named `findings`.
+    Equal texts get equal findings, and a task needs a few times the size of its longest one. An
+    empty table stays empty. Other columns pass through, except one named `findings`.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint, probability: double>>")
@@ -163,6 +162,13 @@ def redacted(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
     )
 
 
+def without_base_secrets(text: Column, mark: str = "[SECRET]") -> Column:
+    """`text` with `mark` in place of all that the patterns of BASE_KINDS find, in SQL alone."""
+    literal = re.sub(r"[\\$]", r"\\\g<0>", mark)
+    text = F.regexp_replace(text, rf"({_ASSIGNMENT}){_VALUE}{{6,}}", f"$1{literal}")
+    return F.regexp_replace(text, "AKIA[A-Z0-9]{16,}[0-9a-f]*|[0-9a-f]{24,}", literal)
+
+
 def _is_assigned(windows: list[Window]) -> np.ndarray:
     return np.array([window.before.rstrip("\"' ").endswith((":", "=")) for window in windows], int)
 

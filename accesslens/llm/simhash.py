@@ -55,7 +55,8 @@ def simhash_groups(
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` for each row of `docs` (doc_id, text).
 
-    Null and blank texts have fingerprint 0 and link like any other. Other columns are ignored.
+    Null and blank texts have fingerprint 0 and link like any other, and very long ones are read
+    whole. Other columns are ignored, and an empty table gives no rows.
     `link_fingerprints` tells what becomes of null and repeated ids.
     """
     with Scratch(docs.sparkSession) as work:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.arrays import bind
 from accesslens.llm.bloom import BITS_PER_KEY, BlockedBloomFilter
-from accesslens.llm.columns import lower_ascii, stash, unstash
+from accesslens.llm.columns import lower_ascii, stash, task_count, unstash
 from accesslens.operators.joins import lookup
-from accesslens.operators.tuning import compute_once, fits_broadcast
+from accesslens.operators.tuning import compute_once
 from accesslens.sources.scratch import Scratch
 
 # Query parameters that only record where a visitor came from.
@@ -83,7 +83,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Without a rule, a URL
     is blocked if its canonical form is that of a `url` in `blocklist`. A null URL or one without
     `://` has an empty host and path and is allowed; in the list it means nothing. Repeats in the
-    list do not matter, and repeated pages all stay. Other columns pass through, except those named
+    list do not matter, and repeated pages all stay. URLs of any length are read whole. An empty
+    list blocks nothing, and no pages give no rows. Other columns pass through, except those named
     like the new ones.
     """
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
@@ -98,8 +99,14 @@ def judge_urls(
     rows = compute_once(rows, "canonical_url", canonical_url(url))
     rows = bloom.probe(compute_once(rows, "rule", _best_rule(rules)), "canonical_url")
     doubtful = F.col("rule").isNull() & F.col("possible")
-    exact = _for_hash_join(listed.withColumn("listed", F.lit(True)))
-    checked = lookup(rows.where(doubtful), exact, "canonical_url", "left", costly=True)
+    checked = lookup(
+        rows.where(doubtful),
+        listed.withColumn("listed", F.lit(True)),
+        "canonical_url",
+        "left",
+        costly=True,
+        hash_tasks=task_count(pages.sparkSession, listed.count(), _HASHED_PER_TASK),
+    )
     by_rule = (F.when(F.col("rule") == rule.name, rule.verdict) for rule in rules)
     verdict = F.coalesce(*by_rule, F.when(F.col("listed"), "block"), F.lit("allow"))
     cleared = rows.where(~doubtful).withColumn("listed", F.lit(False))
@@ -107,14 +114,6 @@ def judge_urls(
     return unstash(judged, "host", "path", "rule", "verdict", "canonical_url")
 
 
-def _for_hash_join(listed: DataFrame) -> DataFrame:
-    """Ask for a shuffled hash join, unless the list is broadcast or its shares are too large."""
-    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fits_broadcast(listed) or listed.count() > partitions * _HASHED_PER_TASK:
-        return listed
-    return listed.hint("shuffle_hash")
-
-
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 

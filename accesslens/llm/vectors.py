@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 
 from accesslens.llm.arrays import Batches, Rows, flat, list_sizes, lists, numbers, offsets_of, runs
+from accesslens.llm.components import local_roots
 
 EDGES = "node bigint, other bigint, copies bigint, cosine double"
-NO_CLIQUE = -1
+NO_GROUP = -1
 
 _CODE_BITS = 40
 _ROWS_AT_ONCE = 1024
@@ -43,24 +44,43 @@ def find_centres(sample: pa.Table, min_cosine: float, min_members: float) -> Cen
     return centres
 
 
-def label_cliques(centres: Centres, min_cosine: float, batches: Batches) -> Batches:
-    """Add `clique`, the nearest centre within half the linking angle, and the `borders` touched.
+def label_groups(centres: Centres, min_cosine: float, batches: Batches) -> Batches:
+    """Add the `clique` and the `crowd` that a vector is in, and whose `borders` and `fringes`.
 
-    By the triangle inequality, any two members of a clique are linked, and only vectors within one
-    and a half times that angle of its centre can link to one. Those are on its border. Between two
-    cliques, only the members of the lower one count as such, so that no pair is met twice.
+    A clique is the nearest centre within half the linking angle, and a crowd within the whole. By
+    the triangle inequality, any two members of a clique are linked, and only vectors that are at
+    most one linking angle further out can link to a group. Those are on its border or fringe.
+    Between two groups, only the members of the lower one count as such, so no pair is met twice.
     """
     angle = np.arccos(min_cosine)
     for batch in batches:
         for own, units in unit_blocks(batch):
             labels, middles = centres.get(units.shape[1], (own[:0], units[:0]))
-            cosines = units @ middles.T
-            or_none = np.column_stack([np.full(len(own), np.cos(angle / 2) + 1e-9), cosines])
-            cliques = np.append(NO_CLIQUE, labels)[or_none.argmax(axis=1)]
-            near = (cosines >= np.cos(1.5 * angle) - 1e-9) & (labels > cliques[:, None])
-            borders = lists(offsets_of(near.sum(axis=1)), labels[np.nonzero(near)[1]])
-            rows = batch.take(own).append_column("clique", pa.array(cliques))
-            yield rows.append_column("borders", borders)
+            rows, cosines = batch.take(own), units @ middles.T
+            for name, rims, radius in ("clique", "borders", angle / 2), ("crowd", "fringes", angle):
+                or_none = np.column_stack([np.full(len(own), np.cos(radius) + 1e-9), cosines])
+                groups = np.append(NO_GROUP, labels)[or_none.argmax(axis=1)]
+                near = (cosines >= np.cos(radius + angle) - 1e-9) & (labels > groups[:, None])
+                touched = lists(offsets_of(near.sum(axis=1)), labels[np.nonzero(near)[1]])
+                rows = rows.append_column(name, pa.array(groups)).append_column(rims, touched)
+            yield rows
+
+
+def count_in_crowd(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Compare two chunks of a crowd, or one with itself, and keep only counts and a forest.
+
+    A node's `parent` is the first node of its own chunk that it reaches, whose parent is the first
+    of either chunk. So most nodes get the same parent in all their tiles.
+    """
+    tile = tile.sort_by("node")
+    nodes, copies, chunk, other = numbers(tile, "node", "copies", "own", "other")
+    ((_, units),) = unit_blocks(tile)
+    linked = np.triu((units @ units.T >= min_cosine) & (other[:, None] == chunk), 1)
+    found, (ends, roots) = linked @ copies + copies @ linked, local_roots(*np.nonzero(linked))
+    sides = 2 * roots + (chunk[ends] < other[ends])
+    _, firsts, side = np.unique(sides, return_index=True, return_inverse=True)
+    parents = np.where(ends == ends[firsts[side]], roots, ends[firsts[side]])
+    return pa.table({"node": nodes[ends], "parent": nodes[parents], "copies": found[ends]})
 
 
 def count_across(tile: pa.Table, min_cosine: float) -> pa.Table:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.arrays import bind
+from accesslens.llm.components import connected_components
 from accesslens.llm.warc_files import FIELDS, field_values
 from accesslens.operators.joins import lookup
 from accesslens.sources.scratch import Scratch
@@ -92,11 +93,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     `records` needs record_type, record_id and concurrent_to; all its columns are nested. It is
     read several times, so save it first. The response is a response, revisit or resource record.
     A request or metadata record joins every one that it names or that names it, and failing that,
-    those of the records that it names. Records may come from any archives in any order.
+    the nearest that a chain of links leads to. Records may come from any archives in any order.
 
     Nothing is lost: companions of an absent record form a capture with a null response, and a
     record without id or links is a capture of its own. Of records with the same id, the least one
-    counts. Records of other types, such as warcinfo, belong to no capture.
+    counts. Records of other types, such as warcinfo, belong to no capture. Payloads of any length
+    stay whole, and no records give no captures.
     """
     content_id = F.sha1(F.to_json(F.struct("*")))
     named = F.coalesce(F.array_compact("concurrent_to"), F.array())
@@ -109,25 +111,21 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     captures, companions = nodes.where("is_capture"), nodes.where("NOT is_capture")
     pointers = companions.select("id", F.explode("named").alias("target")).distinct()
 
-    def follow(links: DataFrame, members: DataFrame) -> DataFrame:
-        return links.join(members.withColumnRenamed("id", "target"), "target").drop("target")
-
     heads = captures.select("id", F.col("id").alias("capture_id")).distinct()
     called = captures.select(F.explode("named").alias("id"), F.col("id").alias("capture_id"))
-    direct = follow(pointers, heads).union(called.join(heads, "id", "left_anti")).distinct()
-    attached = direct.union(follow(pointers.join(direct, "id", "left_anti"), direct).distinct())
-    orphans = (
-        companions.join(attached, "id", "left_anti")
-        .groupBy("id")
-        .agg(F.coalesce(F.min(F.array_min("named")), "id").alias("capture_id"))
-    )
+    scratch = Scratch(records.sparkSession)
+    direct = _follow(pointers, heads).union(called.join(heads, "id", "left_anti")).distinct()
+    members = scratch.save(heads.union(direct))
+    loose = scratch.save(companions.select("id").join(members, "id", "left_anti").distinct())
+    if not loose.isEmpty():
+        members = members.union(_chained(loose, scratch.save(pointers), members, scratch))
     distinct = nodes.groupBy("id").agg(F.min("record").alias("record"))
 
     def of_type(*types: str) -> Column:
         return F.filter("records", lambda record: record["record_type"].isin(*types))
 
     return (
-        distinct.join(heads.union(attached).union(orphans), "id")
+        distinct.join(members, "id")
         .groupBy("capture_id")
         .agg(F.sort_array(F.collect_list("record")).alias("records"))
         .select(
@@ -188,6 +186,36 @@ def archive_manifest(records: DataFrame) -> DataFrame:
         )
 
 
+def _follow(links: DataFrame, members: DataFrame) -> DataFrame:
+    return links.join(members.withColumnRenamed("id", "target"), "target").drop("target")
+
+
+def _chained(loose: DataFrame, pointers: DataFrame, members: DataFrame, work: Scratch) -> DataFrame:
+    """The `capture_id` of each companion that has no direct link with a captured record.
+
+    Captures spread along the links until they reach no further. What is left falls into groups,
+    each named after the least absent record that it names, or else after its least own.
+    """
+    links = pointers.union(pointers.select("target", "id")).join(loose, "id", "left_semi")
+    links, attached, reached = work.save(links), members.limit(0), members
+    while True:
+        reached = work.save(_follow(links, reached).join(loose, "id").distinct())
+        if reached.isEmpty():
+            break
+        attached, loose = attached.union(reached), work.save(loose.join(reached, "id", "left_anti"))
+
+    edges = pointers.join(loose, "id", "left_semi")
+    names = loose.selectExpr("id", "true AS present").union(edges.selectExpr("target", "false"))
+    names = names.groupBy("id").agg(F.max("present").alias("present"))
+    names = work.save(names.withColumn("node", F.monotonically_increasing_id()))
+    targets = names.selectExpr("id AS target", "node AS other")
+    numbered = edges.join(names, "id").join(targets, "target").select("node", "other")
+    roots = connected_components(numbered, work)
+    names = names.join(roots, "node", "left").withColumn("root", F.nvl("component_id", "node"))
+    groups = names.groupBy("root").agg(F.min(F.struct("present", "id"))["id"].alias("capture_id"))
+    return attached.union(lookup(names, groups, "root").where("present")["id", "capture_id"])
+
+
 def _record_id(role: str, key: str) -> Column:
     """A name-based UUID for one record of the capture with this key."""
     digest = F.md5(F.concat(F.lit(role), key))

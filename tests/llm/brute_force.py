@@ -1,9 +1,11 @@
 """What the corpus operators must return, in the plainest Python."""
 
+import hmac
 import re
+import string
 import unicodedata
 from collections import Counter, defaultdict
-from hashlib import sha256
+from hashlib import sha256, sha384
 from itertools import combinations
 
 import numpy as np
@@ -182,3 +184,36 @@ def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
         + (hashed(",".join(str(n) for n in own if len(conversations[n]) == len(node))),)
         for node, own in members.items()
     ]
+
+
+def email_pseudonym(address: str, key: str) -> str:
+    """Ten Feistel rounds over the ASCII characters of all but the top-level domain."""
+    secret = hmac.digest(key.encode(), b"email", "sha256").hex()
+    rest, dot, ending = address.rpartition(".")
+    known = string.digits, string.ascii_lowercase, string.ascii_uppercase
+    alphabets = [next((own for own in known if char in own), char) for char in rest + dot]
+    state = [own.index(char) for own, char in zip(alphabets, rest + dot)]
+    radices = list(map(len, alphabets))
+    for turn in range(10):
+        digest = sha384(f"{secret}|{turn}|{radices}|{state[1 - turn % 2 :: 2]}".encode())
+        seed = xxhash.xxh64_intdigest(digest.hexdigest().encode(), 42)
+        for place in range(turn % 2, len(state), 2):
+            step = xxhash.xxh64_digest(place.to_bytes(4, "little"), seed)
+            state[place] = (state[place] + int.from_bytes(step, signed=True)) % radices[place]
+    return "".join(own[at] for own, at in zip(alphabets, state)) + ending
+
+
+def likelihood_ratios(texts: list[str], trusted: list[str]) -> list[float]:
+    """Each text's mean log ratio over its unigrams and bigrams, without any hashing."""
+
+    def ngrams(text: str) -> list:
+        tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+", text.encode())
+        return [*tokens, *zip(tokens, tokens[1:])]
+
+    raw, good = (Counter(own for text in part for own in ngrams(text)) for part in (texts, trusted))
+    scale = good.total() / raw.total()
+    ratios = {
+        own: (0.95 * good[own] + 0.05 * scale * count + 10) / (scale * count + 10)
+        for own, count in raw.items()
+    }
+    return [np.mean(np.log([ratios[own] for own in ngrams(text)])) for text in texts]

@@ -1,15 +1,20 @@
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from accesslens.llm.queries import SCHEMAS
+from accesslens.llm.packing import assemble_sequences
+from accesslens.llm.queries import END_ID, SCHEMAS, TOKENIZER_FILE
 from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import shared_root
 from tests.llm.support import odd_texts, prose, table, words
 from tests.support import bag, column
 
-# The card number and the corrupted text are made up for the test.
+# The card number, the token and the corrupted text are made up for the test.
 CARD = "4111111111111111"
-TEXTS = [*(prose(n, 150) for n in range(40)), f"{prose(40)} {CARD}", prose(0, 150)]
+TEXTS = [*(prose(n, 150) for n in range(40)), f"{prose(40)} {CARD},token=abcdefgh", prose(0, 150)]
 TEXTS += ["$$$ ".join(words(prose(41, 150))), None]
 SOURCES = ["a", "b", None]
 ODD_SCHEMA = f"{SCHEMAS['documents']}, kept string, size string, n_card string, `a.length` string"
@@ -39,12 +44,19 @@ def test_every_stage_takes_effect_and_only_the_result_remains(spark, tmp_path, m
     assert bag(good) == bag(rows[:42]) and bag(distinct) == bag(rows[:41])
     ((doc_id, text, *_),) = bag(private) - bag(distinct)
     assert (doc_id, len(text)) == (40, len(TEXTS[40])) and CARD not in text
+    assert text.endswith(",token=[SECRET]")
     shares = [sum(len(words(row.text)) for row in mixed if row.source == s) for s in SOURCES]
     assert shares == [round((40 * 150 + 61) * weight / 8) for weight in (5, 2, 1)]
     assert all(row.n_chars == len(row.text) for row in mixed)
     assert column(packed.where("piece = 0"), "doc_id") == sorted(row.doc_id for row in mixed)
     assert len(set(shared.names()) - before) == 1
 
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    sequences = (np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect())
+    pieces = (own for ids in sequences for own in np.split(ids, np.flatnonzero(ids == END_ID) + 1))
+    decoded = [tokenizer.decode(own[:-1].tolist()) for own in pieces if len(own)]
+    assert sorted(decoded) == sorted(row.text for row in mixed)
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):

@@ -68,5 +68,15 @@ def test_the_mix_holds_the_planned_words_and_runs_in_the_jvm(spark):
     assert max(Counter(row.doc_id for row in found).values()) == 3
 
 
+def test_the_mix_equals_the_plan_where_repeated_rows_tie_at_the_cut(spark):
+    rows = [(n % 3 or None, prose(n % 6, 5 + n % 2), [None, "a"][n < 20]) for n in range(60)]
+    docs = table(spark, rows, "doc_id bigint, text string, source string")
+    weights = named_weights({"a": 2, None: 1})
+    planned = plan_mix(docs.withColumn("size", F.size(F.split("text", " "))), weights).collect()
+    mixed = mix_documents(docs, weights).collect()
+    expected = totals(((row.source, row.doc_id), row.taken) for row in planned if row.taken)
+    assert totals(((row.source, row.doc_id), len(words(row.text))) for row in mixed) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert plan_mix(table(spark, [], SIZED), cyclic_weights([1])).collect() == []

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from accesslens.llm import nn_descent
 from accesslens.llm.nn_descent import Settings, near_duplicate_embeddings
 from tests.llm.brute_force import cosine_groups
 from tests.llm.support import table
@@ -39,6 +40,24 @@ def test_hot_groups_and_the_vectors_around_them_are_counted_exactly(spark):
     assert search(spark, vectors, tile_rows=64, min_gain=0)[0] == cosine_groups(vectors)
 
 
+def test_a_loose_hot_group_is_counted_exactly_with_few_edges(spark, monkeypatch):
+    edges, components = [], nn_descent.connected_components
+
+    def counted(found, work):
+        edges.append(found.count())
+        return components(found, work)
+
+    monkeypatch.setattr(nn_descent, "connected_components", counted)
+    vectors = planted((1500, 0.27), *[(2, 0.1)] * 50)
+    found, _ = search(spark, vectors, tile_rows=256, min_gain=0)
+    assert found == cosine_groups(vectors)
+    assert sum(links for links, _ in found.values()) > 1_000_000 and edges[0] < 2 * len(vectors)
+
+
+def test_an_audit_that_meets_no_link_claims_no_recall(spark):
+    assert search(spark, planted(*[(1, 0)] * 30), sample_rows=10)[1] == [None]
+
+
 def test_descent_and_more_trees_mend_a_poor_start(spark):
     vectors = planted(*[(40, 0.3)] * 6, *[(2, 0.25)] * 150)
     found, recalls = search(spark, vectors, trees=1, tile_rows=32, neighbours=4, sample_rows=200)

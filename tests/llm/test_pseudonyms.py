@@ -11,14 +11,19 @@ from tests.support import plan
 # All personal data and keys in this file are made up for the test.
 KEY = "made-up key"
 VALUES = {
-    "email": ["ann.lee7@mail.example.com", "Ñuño+ß@example.org"],
+    "email": ["ann.lee7@mail.example.com", "Ñuño+ß@example.org", "иван.山田@пример.рф"],
     "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"],
     "card": ["4111111111111111", "4111-1111-1111-1111", "3782 822463 10005", "9807915762804491"],
     "ipv4": ["192.0.2.55", "203.113.10.255"],
+    "ipv6": ["2001:db8:85a3::8A2E:370:7334", "2001:db8:0:0:1:0:0:1"],
     "ssn": ["123-45-6789", "899-99-9999"],
     "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1900-01-01", "2099-12-31"],
     "phone": ["+1 (017) 555-7713", "017-555-7713", "+44 20 7946 0958"],
 }
+VALUES["iban"].append("FR14 2004 1010 0505 0001 3M02 606")
+VALUES["card"] += ["2024 4111 1111 1111 1111", "4111 1111 1111 1111 2024"]
+VALUES["date"] += ["29/02/1984", "1/2/1984", "25.9.1984"]
+VALUES["phone"].append("020 7946 0958")
 ALL = [value for values in VALUES.values() for value in values]
 
 
@@ -58,6 +63,10 @@ def test_a_value_stays_linked_across_its_spellings(pseudonym):
     assert len({datetime.strptime(pseudonym[d], f) for d, f in zip(VALUES["date"], formats)}) == 1
     assert pseudonym["4111-1111-1111-1111"].replace("-", "") == pseudonym["4111111111111111"]
     assert pseudonym["+1 (017) 555-7713"][-8:] == pseudonym["017-555-7713"][-8:]
+    card = pseudonym["4111-1111-1111-1111"].replace("-", " ")
+    assert [pseudonym[run] for run in VALUES["card"][-2:]] == [f"2024 {card}", f"{card} 2024"]
+    assert pseudonym["29/02/1984"] == pseudonym["29.02.1984"].replace(".", "/")
+    assert pseudonym["020 7946 0958"] == pseudonym["+44 20 7946 0958"].replace("+44 ", "0")
 
 
 def test_values_are_found_wherever_they_stand_and_counted(spark, pseudonym):

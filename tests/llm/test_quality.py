@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from accesslens.llm.quality import COUNTS, filter_quality, fit_log_ratios, judge_quality
-from tests.llm.brute_force import text_counts
+from tests.llm.brute_force import likelihood_ratios, text_counts
 from tests.llm.support import odd_texts, prose, table, words
 from tests.support import bag, column, plan
 
@@ -61,3 +61,11 @@ def test_without_trusted_text_only_the_base_rules_decide(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert filter_quality(table(spark, []), ids(spark, [])).collect() == []
+
+
+def test_scores_equal_brute_force_where_no_ngrams_collide(spark):
+    rows = [(n, " ".join(words(text)[:25] * 4)) for n, text in CLEAN[:4] + JUNK[:2]]
+    docs, texts = table(spark, rows), [text for _, text in rows]
+    judged = judge_quality(docs, fit_log_ratios(docs, ids(spark, range(3)), buckets=1 << 21))
+    scores = [row.score for row in judged.sort("doc_id").collect()]
+    assert scores == pytest.approx(likelihood_ratios(texts, texts[:3]))

@@ -1,6 +1,7 @@
 """The ready-made corpus queries on a snapshot, against brute force."""
 
 import os
+import re
 import zlib
 from base64 import b32encode
 from collections import Counter
@@ -43,6 +44,53 @@ def test_quality_verdicts(spark, folder, texts):
     assert np.mean([row.kept for row in plain]) >= 0.98
 
 
+def test_embedding_duplicates(spark, folder):
+    expected = brute_force.cosine_groups(pairs(folder, "embeddings", "vec_id", "embedding"))
+    rows = queries.embedding_duplicates(spark, folder).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in rows} == expected
+
+
+def test_secret_report(spark, folder, texts):
+    docs = queries.read_table(spark, folder, "documents")
+    unlabelled = docs.selectExpr("text", "0 AS start", "0 AS end", "boolean(NULL) AS is_secret")
+    expected = []
+    for doc_id, spans in ((n, brute_force.base_secrets(text)) for n, text in texts.items()):
+        written, kinds = ",".join("%s:%d:%d" % span for span in spans), [span[0] for span in spans]
+        counts = map(kinds.count, ("assign", "access", "hex"))
+        expected.append((doc_id, *counts, brute_force.hashed(written), written))
+    assert bag(queries.secret_report(docs, unlabelled)) == bag(expected)
+
+
+def test_pseudonymized_documents(spark, folder, texts):
+    found = dict(queries.pseudonymized_documents(spark, folder)["doc_id", "text"].collect())
+    assert {n: len(text) for n, text in found.items()} == {n: len(t) for n, t in texts.items()}
+    assert all(found[n] == text for n, text in texts.items() if not re.search(r"[\d@]", text))
+    address = r"(?<!\S)[a-z0-9.]+@[a-z0-9.]+\.[a-z]+"
+    planted = [(n, match) for n, text in texts.items() for match in re.finditer(address, text)]
+    assert planted and [found[n][slice(*match.span())] for n, match in planted] == [
+        brute_force.email_pseudonym(match[0], queries.pseudonym_key()) for _, match in planted
+    ]
+
+
+def test_url_report(spark, folder):
+    urls, expected = pairs(folder, "pages", "page_id", "url"), []
+    parts = {n: re.search("://([^/?#]*)([^?#]*)", url).groups() for n, url in urls.items()}
+    pages = {n: (host.lower().removeprefix("www."), path) for n, (host, path) in parts.items()}
+    listed = {page for n, page in pages.items() if n % 2}
+    for n, (host, path) in parts.items():
+        fits = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        by_list = 0, None, "block" if pages[n] in listed else "allow"
+        expected.append((n, host.lower(), path, *max(fits, default=by_list)[1:]))
+    bare = queries.read_table(spark, folder, "pages")
+    bare = bare.selectExpr("page_id", "substring_index(url, '?', 1) AS url")
+    found = queries.url_report(bare, bare.where("page_id % 2 = 1")).drop("canonical_url")
+    assert bag(found) == bag(expected)
+
+
 def test_source_mix(spark, folder, texts):
     source, sizes, taken = pairs(folder, "documents", "doc_id", "source"), Counter(), Counter()
     rows = queries.source_mix(spark, folder).collect()

@@ -1,5 +1,6 @@
 import random
 import string
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -13,6 +14,7 @@ from accesslens.llm.secret_scan import (
     redacted,
     scan_secrets,
     train_detector,
+    without_base_secrets,
 )
 from tests.llm.brute_force import base_secrets
 from tests.llm.support import odd_texts, prose, table
@@ -104,3 +106,28 @@ def test_without_labels_only_patterns_count_and_other_columns_pass(spark, caplog
     assert clean.collect() == [("mine", "é token=[SECRET] and pwd=7hJk2Lp9 [SECRET]!")] * 2
     assert "too few labelled findings" in caplog.text and "Exchange" not in plan(scanned)
     assert scan_secrets(docs.limit(0), untrained).collect() == []
+
+
+@pytest.mark.parametrize("max_chars", [1, 7, 100])
+def test_chunked_logits_equal_whole_ones(max_chars):
+    windows = [Window("key = ", HEX * n, " é"[: n % 3]) for n in range(12)] + [Window("", "", "")]
+    network = CharNetwork()
+    assert network.logits(windows, max_chars) == pytest.approx(network.logits(windows), abs=1e-4)
+
+
+def test_a_huge_token_is_judged_to_its_end_in_bounded_memory():
+    network, token = CharNetwork(), "A" * 1_000_000
+    windows = [Window("", token + ending, "") for ending in ("A", "9z+")]
+    tracemalloc.start()
+    plain, changed = network.logits(windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert plain != pytest.approx(changed) and peak < 20 << 20
+
+
+def test_no_base_secret_survives_the_replacement_in_sql(spark):
+    access = "AKIA" + "Z" * 16
+    texts = [f"Token: '{HEX}', passwd=short", f"{HEX}apikey=abcdef {access}", access + HEX, None]
+    cleaned = table(spark, enumerate(texts)).select(without_base_secrets(F.col("text"), "$"))
+    expected = ["Token: '$', passwd=short", "$pikey=$ $", "$", None]
+    assert [text for (text,) in cleaned.collect()] == expected

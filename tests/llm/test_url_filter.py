@@ -57,7 +57,13 @@ def test_the_filter_misses_no_key_and_passes_few_others(spark):
     bloom = BlockedBloomFilter.build(keys.where("id < 20000").select("key"))
     passed = column(bloom.probe(keys, "key").where("possible"), "id")
     assert passed[:20_000] == list(range(20_000)) and len(passed) < 20_200
-    assert BlockedBloomFilter.build(keys.select("key"), max_blocks=4).blocks.count() == 4
+
+
+def test_a_filter_too_large_to_broadcast_passes_just_as_few(no_broadcast):
+    keys = no_broadcast.range(40_000).selectExpr("id", "string(id) AS key")
+    bloom = BlockedBloomFilter.build(keys.where("id < 20000").select("key"), max_blocks=4)
+    passed = bloom.probe(keys, "key").where("possible")
+    assert "Broadcast" not in plan(passed) and 20_000 <= passed.count() < 20_200
 
 
 @pytest.mark.parametrize("bits_per_key", [0.5, 12])

@@ -62,6 +62,9 @@ def test_links_are_followed_either_way_and_nothing_is_lost(spark):
         ("request", "d1", ["d"]),
         ("metadata", "d2", ["d"]),
         ("request", "e1", []),
+        ("metadata", "b3", ["b2", "b4"]),
+        ("metadata", "b4", []),
+        ("metadata", "d3", ["d1"]),
         ("warcinfo", "info", []),
         (None, None, None),
     ]
@@ -72,9 +75,9 @@ def test_links_are_followed_either_way_and_nothing_is_lost(spark):
     )
     assert sorted(captures.collect()) == [
         ("a", "response", ["a1"], ["a2", "both"]),
-        ("b", "revisit", ["b1"], ["b2", "both"]),
+        ("b", "revisit", ["b1"], ["b2", "b3", "b4", "both"]),
         ("c", "resource", [], []),
-        ("d", None, ["d1"], ["d2"]),
+        ("d", None, ["d1"], ["d2", "d3"]),
         ("e1", None, ["e1"], []),
     ]
 
