@@ -9,36 +9,62 @@ from pyspark.sql import functions as F
 from accesslens.llm import queries
 from accesslens.llm.columns import stash, unstash
 from accesslens.llm.mixing import cyclic_weights, mix_documents
+from accesslens.llm.packing import pack_pieces
 from accesslens.llm.pseudonyms import pseudonymize
 from accesslens.llm.quality import filter_quality
+from accesslens.llm.secret_scan import without_base_secrets
 from accesslens.llm.simhash import drop_near_duplicates
 from accesslens.sources.scratch import Scratch, releasing_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is null, too short, repetitive, or unlike the documents labelled as good."""
+    """Drop what is null, too short, repetitive, or unlike the documents labelled as good.
+
+    Long texts are judged whole, and repeated rows alike. Columns of any name stay as they are, and
+    an empty table stays empty.
+    """
     return filter_quality(docs, queries.trusted_documents(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates and repeated rows, keep the one with the smallest id."""
+    """Of near duplicates and repeated rows, keep the one with the smallest id.
+
+    Null and blank texts are one group, long ones count whole, and rows without an id stay. Columns
+    of any name stay as they are, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the texts. Lengths do not change, and all rows and other columns stay."""
-    return unstash(pseudonymize(stash(docs, text=F.col("text")), queries.pseudonym_key()), "text")
+    """Put pseudonyms in place of personal data, and a mark in place of credentials.
+
+    Long texts are read whole, and null ones stay null. Every row stays, and so does every column of
+    any name but `text` and `n_chars`. An empty table stays empty.
+    """
+    texts = stash(docs, text=without_base_secrets(F.col("text")))
+    return _recounted(unstash(pseudonymize(texts, queries.pseudonym_key()), "text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents until every source has its share of the words."""
-    mixed = mix_documents(docs, cyclic_weights(queries.SOURCE_WEIGHTS))
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Repeat, cut or leave out documents until every source has its share of the words.
+
+    A null source is a source, texts without words go, and a long one can be cut like any other.
+    Repeated rows each count. Other columns of any name stay, and an empty table stays empty.
+    """
+    return _recounted(mix_documents(docs, cyclic_weights(queries.SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence. A null text is empty."""
-    return queries.packing_report(docs)
+    """Place every piece of every row, repeats included, in a sequence, along with its token `ids`.
+
+    A null text is empty and a long one has many pieces. Of the columns, only `doc_id` goes on. An
+    empty table gives no pieces. `assemble_sequences` turns the result into one row per sequence.
+    """
+    return pack_pieces(queries.token_pieces(docs))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [
