@@ -128,9 +128,10 @@ class Backlog:
         missing = Scratch(self.wide.spark).save(missing)
         if missing.count() != cut.through - taken:
             return None
-        if (too_many := cut.through - taken - limit) > 0:
+        if cut.through - taken > limit:
+            before_cut = max(cut.through - cut.events - taken, 0)
             ranked = with_position(missing.where(_minute() == cut.minute), [], [F.asc("arrival")])
-            oldest = ranked.where(F.col("position") < cut.events - too_many)
+            oldest = ranked.where(F.col("position") < limit - before_cut)
             missing = missing.where(_minute() < cut.minute).union(oldest.select(missing.columns))
         return self.wide.insert(missing.select(*EVENT_COLUMNS), utc_days)
 

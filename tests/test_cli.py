@@ -82,6 +82,21 @@ def test_the_steps_as_streams(spark, run, tmp_path):
     assert [WideTable(spark, tmp_path / name).read().count() for name in "ab"] == [3, 2]
 
 
+def test_upkeep_of_a_bucketed_store_and_its_wide_table(run, tmp_path):
+    for line in [
+        "setup --store {0}/store --wide {0}/wide --buckets 2",
+        f"{NIGHTLY} --archive --archive-folder {{0}}/kept",
+        "dedup --wide {0}/wide --day 2025-02-28",
+        "delete --store {0}/store --drop-resource OLS",
+        "restore --wide {0}/wide --store {0}/store",
+        "rename --store {0}/store --wide {0}/wide --new-name OLS Lookup",
+    ]:
+        assert run(line) == 0
+    assert run("salvage --store {0}/store --target {0}/sound --output") == []
+    assert run("search --store {0}/sound --resource Lookup --output") == [("Lookup", 2)]
+    assert len(tree(tmp_path / "kept")) == 1
+
+
 def test_moving_a_store_through_a_database(spark, run):
     assert run(f"load-history {FETCH} --store {{0}}/store") == 0
     with embedded_database(spark) as database:

@@ -76,8 +76,8 @@ def test_a_stopped_fetch_resumes_even_with_other_steps(spark, snapshot, config,
 
 def test_a_step_that_failed_between_files_is_completed(spark, snapshot, config, tmp_path):
     class FailingFolder(StagingFolder):
-        def write(self, files):
-            super().write(files.limit(1))
+        def written(self, files):
+            super().written(files.limit(1)).count()
             raise OSError("disk lost")
 
     source = table_source(snapshot(web_hits=web_hits(9)).logs())
