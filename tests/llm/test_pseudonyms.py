@@ -1,4 +1,5 @@
 import re
+import unicodedata
 from datetime import datetime
 from ipaddress import IPv4Address
 
@@ -32,10 +33,8 @@ def rewrite(spark, texts, key=KEY, inverse=False) -> list[str]:
     return [row.text for row in sorted(found)]
 
 
-def shape(text: str) -> str:
-    return "".join(
-        "9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in text
-    )
+def shape(text: str) -> list[str]:
+    return [unicodedata.category(char) if char.isalnum() else char for char in text]
 
 
 def luhn(text: str) -> int:
