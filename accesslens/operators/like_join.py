@@ -15,7 +15,7 @@ from accesslens.sources.scratch import Scratch
 
 GRAM = 5
 # A literal start is cut to one of these lengths.
-START_LENGTHS = (8, 16, 32)
+START_LENGTHS = (1, 4, 8, 16, 32)
 
 _SAMPLED_BYTES = 16 << 20
 _LITERAL = r"(?s)(?:[^%_\\]|\\.)"
@@ -24,18 +24,16 @@ _LITERAL = r"(?s)(?:[^%_\\]|\\.)"
 def pattern_keys(pattern: str) -> str:
     """SQL for the keys (size, text) that every match of a pattern has; a start's size is negative.
 
-    A piece shorter than a q-gram counts only if there is no longer one. A pattern of nothing but
-    wildcards has the empty key, which every text has too.
+    The longest start, if there is one, comes last. A piece shorter than a q-gram counts only if
+    there is no longer one. A pattern of nothing but wildcards has the empty key, as every text has.
     """
-
-    def unescaped(piece: str) -> str:
-        return rf"regexp_replace({piece}, r'(?s)\\(.)', '$1')"
-
-    pieces = f"transform(regexp_extract_all({pattern}, r'{_LITERAL}*+', 0), p -> {unescaped('p')})"
+    literals = f"regexp_extract_all({pattern}, r'{_LITERAL}*+', 0)"
+    pieces = rf"transform({literals}, piece -> regexp_replace(piece, r'(?s)\\(.)', '$1'))"
     size = f"least({GRAM}, array_max(transform(pieces, piece -> length(piece))))"
     starts = ", ".join(_keys("pieces[0]", -length) for length in START_LENGTHS)
+    starts = f"filter(concat({starts}), start -> length(start.text) = -start.size)"
     grams = f"flatten(transform(pieces, piece -> {_keys('piece', 'size')}))"
-    return let(f"concat({starts}, {grams})", pieces=pieces, size=size)
+    return let(f"concat({grams}, {starts})", pieces=pieces, size=size)
 
 
 def like_join(
@@ -43,35 +41,34 @@ def like_join(
 ) -> DataFrame:
     """The rows of `texts`, once for each distinct `pattern` that their `column` is like.
 
-    `patterns` brings the `pattern_keys` as `keys`, and `sizes` lists all of theirs; texts are cut
-    into no others. Rarity is measured on a sample of the texts, and decides only where a pattern is
-    tried, never whether it matches. A few patterns do not repay that pass, so without `by_rarity`
-    each takes its longest key.
+    `patterns` brings the `pattern_keys` as `keys`. Their rarity is measured on a sample of the
+    texts, and decides only where a pattern is tried, never whether it matches. A few patterns do
+    not repay that pass, so without `by_rarity` each takes its last key. `sizes` lists those of all
+    keys that can be taken; texts are cut into no others.
     """
     own_keys = f"concat({', '.join(_keys(column, size) for size in sizes or [0])})"
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"inline_outer({own_keys}) AS (key_size, key_text)")
+    def keyed(rows: DataFrame, keys: str = own_keys) -> DataFrame:
+        return rows.selectExpr("*", f"inline_outer({keys}) AS (key_size, key_text)")
 
     key = ["key_size", "key_text"]
-    options = patterns.selectExpr("pattern", "posexplode(keys) AS (place, key)").distinct()
-    options = options.selectExpr("pattern", "place", "key.size AS key_size", "key.text AS key_text")
-    preference = "-abs(key_size), -place"
+    filed = keyed(patterns, "keys" if by_rarity else "slice(keys, -1, 1)")
+    filed = filed.select("pattern", *key).distinct()
     if by_rarity:
         sample = texts.sample(min(1.0, _SAMPLED_BYTES / max(estimated_bytes(texts), 1)), seed=0)
-        options = options.join(keyed(sample).groupBy(*key).count(), key, "left")
-        preference = f"nvl(count, 0), {preference}"
-    best = F.expr(f"min_by(struct(key_size, key_text), struct({preference})) AS best")
-    filed = options.groupBy("pattern").agg(best).select("pattern", "best.*")
-    if by_rarity:
-        filed = Scratch(texts.sparkSession).save(filed)
+        rarest = "min(struct(nvl(count, 0), -abs(key_size), key_size, key_text)) AS rarest"
+        filed = Scratch(texts.sparkSession).save(
+            filed.join(keyed(sample).groupBy(*key).count(), key, "left")
+            .groupBy("pattern")
+            .agg(F.expr(rarest))
+            .select("pattern", "rarest.key_size", "rarest.key_text")
+        )
     return lookup(keyed(texts), filed, key, condition=F.like(column, "pattern")).drop(*key)
 
 
 def _keys(text: str, size: int | str) -> str:
-    """A text's keys of one size: its start or its distinct substrings, if it is that long."""
+    """A text's keys of one size: its start, or its distinct substrings."""
     if isinstance(size, int) and size <= 0:
-        found = f"filter(array(substr({text}, 1, {-size})), start -> length(start) = {-size})"
-    else:
-        found = f"array_distinct(regexp_extract_all({text}, '(?s)(?=(.{{' || {size} || '}}))'))"
+        return f"array(named_struct('size', {size}, 'text', substr({text}, 1, {-size})))"
+    found = f"array_distinct(regexp_extract_all({text}, '(?s)(?=(.{{' || {size} || '}}))'))"
     return f"transform({found}, found -> named_struct('size', {size}, 'text', found))"

@@ -104,12 +104,15 @@ def _listed(star: Star, valid: DataFrame) -> dict[str, list[str | None] | None]:
         explode(map(
             'spans', array(format_string('%s %s', string(start_date), string(end_date))),
             'resources', array({resource}),
+            'countries', array_compact(array(string(country_id))),
             'names', names,
             'words', words,
             'patterns', array_compact(array(pattern)),
+            'last_sizes', array_compact(array(string(element_at(keys, -1).size))),
             'key_sizes', cast(array_distinct(keys.size) AS array<string>))) AS (kind, values)
     """
     with_ids = valid.join(star.resources, F.expr("resource = resource_name"), "left")
+    with_ids = with_ids.join(star.countries, F.expr("place = 'only ' || country_name"), "left")
     distinct = with_ids.selectExpr(values).selectExpr("kind", "explode(values) AS value").distinct()
     listed = defaultdict(list)
     for kind, value, _ in top_per_group(distinct, ["kind"], ["value"], _MAX_LISTED + 1).collect():
@@ -123,7 +126,10 @@ def _among(rows: DataFrame, column: str, values: list | None) -> DataFrame:
 
 
 def _pruned(star: Star, listed: dict) -> Star:
-    """The star without the dates, resources and parameter names that no search asks about."""
+    """The star without the dates, resources and parameter names that no search asks about.
+
+    Countries that none asks about are all made null, so that their requests are counted together.
+    """
     if listed["spans"] is not None:
         spans = [
             [None if end == "null" else date.fromisoformat(end) for end in span.split()]
@@ -132,14 +138,16 @@ def _pruned(star: Star, listed: dict) -> Star:
         star = star.where_dated(within_spans("request_date", spans))
     ids = listed["resources"]
     ids = None if ids is None or None in ids else [int(own) for own in ids if own]
-    return star.replace(
-        requests=_among(star.requests, "resource_id", ids),
-        request_params=_among(star.request_params, "param_name", listed["names"]),
-    )
+    requests = _among(star.requests, "resource_id", ids)
+    if listed["countries"] is not None:
+        is_asked = F.col("country_id").isin(list(map(int, listed["countries"])))
+        requests = requests.withColumn("country_id", F.when(is_asked, F.col("country_id")))
+    params = _among(star.request_params, "param_name", listed["names"])
+    return star.replace(requests=requests, request_params=params)
 
 
 def _tagged_counts(star: Star, valid: DataFrame, listed: dict, separator: str) -> DataFrame:
-    """`requests` by resource, date, country, `patterns`, `tokens` and `carried` pairs."""
+    """The `days` and their requests, by resource, country, patterns, tokens and carried pairs."""
     star = _pruned(star, listed)
     pairs = star.request_params.selectExpr(*PARENT_KEY, f"{_PAIR_TAG} AS pair")
     carried = (
@@ -147,14 +155,16 @@ def _tagged_counts(star: Star, valid: DataFrame, listed: dict, separator: str) -
         .groupBy(*PARENT_KEY)
         .agg(F.expr("sort_array(collect_set(pair)) AS carried"))
     )
-    alike = ["resource_id", "request_date", "country_id", "carried"]
+    alike, tags = ["resource_id", "country_id", "carried"], ["patterns", "tokens"]
     counted = (
         join_on_request(star.requests, carried, "left")
-        .groupBy(*alike, "endpoint_id")
+        .groupBy(*alike, "request_date", "endpoint_id")
         .count()
         .join(_endpoint_tags(star, valid, listed, separator), "endpoint_id", "left")
-        .groupBy(*alike, "patterns", "tokens")
+        .groupBy(*alike, *tags, "request_date")
         .agg(F.expr("sum(count) AS requests"))
+        .groupBy(*alike, *tags)
+        .agg(F.expr("collect_list(struct(request_date, requests)) AS days"))
     )
     # Each join that cannot broadcast samples its input first, which would join the facts again.
     if not all(map(fits_broadcast, (valid, star.resources, star.countries))):
@@ -168,13 +178,9 @@ def _endpoint_tags(star: Star, valid: DataFrame, listed: dict, separator: str) -
     if listed["words"] is None:
         words = valid.selectExpr("explode(words) AS token").distinct()
         tokens = lookup(tokens, words, "token", "left_semi")
-    matching = like_join(
-        star.paths,
-        "endpoint_path",
-        valid.where("pattern IS NOT NULL"),
-        list(map(int, listed["key_sizes"])),
-        by_rarity=listed["patterns"] is None or len(listed["patterns"]) > _FEW_PATTERNS,
-    )
+    many = listed["patterns"] is None or len(listed["patterns"]) > _FEW_PATTERNS
+    sizes = sorted(map(int, listed["key_sizes" if many else "last_sizes"]))
+    matching = like_join(star.paths, "endpoint_path", valid.where("keys IS NOT NULL"), sizes, many)
     return (
         matching.select("endpoint_id", "pattern")
         .unionByName(tokens, allowMissingColumns=True)
@@ -187,7 +193,7 @@ def _endpoint_tags(star: Star, valid: DataFrame, listed: dict, separator: str) -
 
 
 def _by_series(counts: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each count, once for every `series` whose criteria it meets.
+    """Each day's count, once for every `series` whose criteria it meets.
 
     They are joined on resource `scope`, country `place` and a `hook`, which is a series' first
     criterion on paths or parameters. An ontology has two hooks, and no count passes by both.
@@ -208,9 +214,9 @@ def _by_series(counts: DataFrame, valid: DataFrame) -> DataFrame:
             transform(nvl(carried, array()), pair -> 'pair ' || pair))
     """
     keyed = (
-        counts.selectExpr("*", "explode(array('all', 'only ' || resource_name)) AS scope")
+        counts.selectExpr("*", f"explode_outer({hooks}) AS hook")
+        .selectExpr("*", "explode(array('all', 'only ' || resource_name)) AS scope")
         .selectExpr("*", "explode(array('all', 'only ' || country_name)) AS place")
-        .selectExpr("*", f"explode_outer({hooks}) AS hook")
     )
     fits = """
         if(words IS NULL,
@@ -218,7 +224,8 @@ def _by_series(counts: DataFrame, valid: DataFrame) -> DataFrame:
             startswith(hook, 'word ')
                 = (size(words) > 0 AND array_size(array_except(words, tokens)) <=> 0))
     """
-    return lookup(keyed, series, _JOIN_KEY, condition=F.expr(fits))
+    met = lookup(keyed, series, _JOIN_KEY, condition=F.expr(fits))
+    return met.selectExpr("series", "inline(days)")
 
 
 def searches_from_forms(forms: DataFrame, naming: OntologyNaming = NAMING) -> DataFrame:
