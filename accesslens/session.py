@@ -1,7 +1,8 @@
 """Starting a session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,21 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return sibling
 
 
+@contextmanager
+def as_active(spark: SparkSession) -> Iterator[SparkSession]:
+    """Make `spark` this thread's active session, for calls that consult that one instead."""
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield spark
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other at once, so small ones leave no cores idle.
 

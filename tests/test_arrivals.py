@@ -6,6 +6,7 @@ import time
 
 from accesslens.plans.load import STEPS
 from accesslens.plans.progress import stopping_after
+from accesslens.session import as_active
 from accesslens.sources.arrival_source import SWEEP_POLLS, ArrivalReader
 from accesslens.sources.staging import Arrivals, StagingFolder
 from accesslens.sources.store import Store
@@ -101,3 +102,10 @@ def test_a_file_that_changed_since_its_listing_is_not_archived(spark, tmp_path):
     put(tmp_path / "staging", "2025/02/28/A/b.json", "[{}]")
     staging.archive(listed)
     assert tree(tmp_path / "staging") == {"2025/02/28/A/b.json": "[{}]"}
+
+
+def test_two_sessions_in_one_thread_can_each_open_the_source(spark, tmp_path):
+    with as_active(spark):
+        for session in (spark, spark.newSession(), spark):
+            arrivals = Arrivals(StagingFolder(session, tmp_path), f"{tmp_path}/notes")
+            assert arrivals.stream().columns == ["file_path", "size", "modified_at"]
