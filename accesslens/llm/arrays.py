@@ -61,6 +61,11 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of 32-bit `keys`, by way of a plain sort, which is several times faster."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

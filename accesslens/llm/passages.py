@@ -1,47 +1,47 @@
 """Removal of passages that an earlier document has too, by suffix arrays (Lee et al. 2022).
 
-Documents are dealt into small shards, and each shard's suffix array finds the repeats inside it.
-Merging every shard with every other would be quadratic, so the merge is routed by content:
+Documents are dealt into small shards. Merging every shard's suffix array with every other's would
+be quadratic, so the merge is divided by content:
 
 1. Every *window* of `min_bytes` has an *anchor*, the smallest hash of its half-length substrings.
    Equal windows have equal anchors. Neighbouring windows with one anchor form an *excerpt*.
 2. Shards exchange their anchors, and learn which of them some other shard has too.
-3. Only those excerpts are sent on, to the bucket of their anchor. There they are suffix-sorted in
-   runs, and the runs merged by binary search. Of equal windows, the later document's is reported.
-4. Each shard spreads the reports over its own suffix array and cuts its documents.
+3. Each shard builds its suffix array, whose common prefixes show the repeats inside it. It then
+   splits the windows with shared anchors over the anchors' buckets, keeping their suffix order.
+4. A bucket so gets a sorted *run* from each shard, and merges those by binary search. Of equal
+   windows, the later document's is reported to its shard, which cuts its documents.
 
 Hashes only decide where bytes are compared, never whether they are equal, so the result is exact.
+Where there are too many buckets to write to, runs go in several hops and are merged at every stop.
 A document longer than a shard goes through these steps as overlapping *segments*, in shards of
 their own, and is cut once their spans have been put together.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import (
+    Batches,
     flat,
     joined_bytes,
-    list_sizes,
     lists,
     numbers,
     offsets_of,
-    portions,
     ranges,
     runs,
     scramble,
     split_bytes,
-    whole,
 )
 from accesslens.llm.columns import task_count
-from accesslens.llm.suffix_array import sorted_windows, window_fits, words_at_every_byte
+from accesslens.llm.post import FAN_OUT, Route, opened
+from accesslens.llm.sorted_runs import COLUMNS, Runs
+from accesslens.llm.suffix_array import sorted_windows, window_fits, window_hashes
 
 MIN_BYTES = 50
 SHARD_BYTES = 1 << 20
@@ -49,17 +49,15 @@ SHARD_BYTES = 1 << 20
 _SHARDS_PER_TASK = 16
 _SHARDS_PER_ANCHOR_BUCKET = 16
 _SHARDS_PER_MERGE_BUCKET = 4
+_SHARDS_HELD_UNMERGED = 2
 _SEGMENTS_PER_SHARD = 8
 _VARIANTS = 256
 _LAST_ID = np.iinfo(np.int64).max
 
-_ANCHORS = "bucket int, shard int, anchors array<int>, variants array<tinyint>"
-_SHARED = "shard int, anchors array<bigint>, crowded array<boolean>"
-_EXCERPTS = (
-    "bucket int, shard int, places array<int>, sizes array<int>, owners array<bigint>, "
-    "content binary"
-)
-_REPORTS = "shard int, places array<int>, counts array<int>"
+_ANCHORS = "stop int, to array<int>, shard array<int>, anchor array<int>, variant array<tinyint>"
+_SHARED = "stop int, to array<int>, anchor array<bigint>, crowded array<boolean>"
+_REPORTS = "stop int, to array<int>, place array<int>, count array<int>, back array<int>"
+_RUNS = ", ".join([_REPORTS, *(f"{name} binary" for name in COLUMNS)])
 _MARKED = (
     "doc_id bigint, version string, start int, content binary, begins array<bigint>, "
     "ends array<bigint>"
@@ -70,7 +68,10 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from `docs` (doc_id, text) every `min_bytes` of UTF-8 that a smaller doc_id has too.
 
@@ -79,6 +80,8 @@ def remove_repeated_passages(
     repeating within a document or among rows with one doc_id, and null ids come last. Other
     columns are ignored. A task needs about 100 times the size of a shard, which is `shard_bytes`
     on average, or a few copies of the longest document if that is more. No rows give no rows.
+
+    In every exchange, a shard or bucket writes to at most `fan_out` others.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, got {min_bytes}")
@@ -88,33 +91,35 @@ def remove_repeated_passages(
     sizes = dict(texts.groupBy(is_long).agg(F.sum(F.length("content") + 8)).collect())
     for_texts = range(sizes.get(False, 0) // shard_bytes + 1)
     for_segments = range(for_texts.stop, for_texts.stop + -(-sizes.get(True, 0) // shard_bytes))
-    job = _Job(min_bytes, shard_bytes, for_segments.stop)
+    job = _Job(min_bytes, shard_bytes, for_segments.stop, fan_out)
     tasks = task_count(docs.sparkSession, job.shards, _SHARDS_PER_TASK)
 
-    def by(key: str, *parts: DataFrame) -> GroupedData:
-        return reduce(DataFrame.union, parts).repartition(tasks, key).groupBy(key)
-
     def dealt(rows: DataFrame, shards: range) -> GroupedData:
         shard = shards.start + F.pmod(F.xxhash64(*rows.columns), F.lit(len(shards)))
-        return by("shard", rows.withColumn("shard", shard.cast("int")))
+        rows = rows.withColumn("shard", shard.cast("int"))
+        return rows.repartition(tasks, "shard").groupBy("shard")
 
     def anchors(shards: GroupedData) -> DataFrame:
         return shards.applyInArrow(lambda rows: job.list_anchors(rows), _ANCHORS)
 
-    def excerpts(shards: GroupedData) -> DataFrame:
+    def sorted_runs(shards: GroupedData) -> DataFrame:
         return shards.cogroup(shared).applyInArrow(
-            lambda rows, wanted: job.send_excerpts(rows, wanted), _EXCERPTS
+            lambda key, rows, wanted: job.sort_shard(key[0].as_py(), rows, wanted), _RUNS
         )
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return job.merge_excerpts(batches)
+    def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        yield from job.merge_bucket(key[0].as_py(), batches).to_batches()
 
     # The three uses of each kind of shard read the same shuffle.
     kinds = [dealt(texts.where(~is_long), for_texts)]
     if for_segments:
         kinds.append(dealt(job.segments(texts.where(is_long)), for_segments))
-    shared = by("shard", by("bucket", *map(anchors, kinds)).applyInArrow(_shared_anchors, _SHARED))
-    reports = by("shard", by("bucket", *map(excerpts, kinds)).applyInArrow(merge, _REPORTS))
+    listed = job.anchor_route.deliver(reduce(DataFrame.union, map(anchors, kinds)), tasks)
+    replies = listed.applyInArrow(lambda bundles: job.share_anchors(bundles), _SHARED)
+    shared = job.anchor_route.back.deliver(replies, tasks)
+    sent = reduce(DataFrame.union, map(sorted_runs, kinds))
+    buckets = job.merge_route.deliver(sent, tasks, job.relay_runs)
+    reports = job.merge_route.back.deliver(buckets.applyInArrow(merge, _REPORTS), tasks)
     reported = [shards.cogroup(reports) for shards in kinds]
     cut = reported[0].applyInArrow(lambda rows, found: job.cut_documents(rows, found), _RESULT)
     if not for_segments:
@@ -137,6 +142,15 @@ class _Job:
     width: int
     shard_bytes: int
     shards: int
+    fan_out: int
+
+    @property
+    def anchor_route(self) -> Route:
+        return Route(self.shards, self.shards // _SHARDS_PER_ANCHOR_BUCKET + 1, self.fan_out)
+
+    @property
+    def merge_route(self) -> Route:
+        return Route(self.shards, self.shards // _SHARDS_PER_MERGE_BUCKET + 1, self.fan_out)
 
     @property
     def stride(self) -> int:
@@ -156,69 +170,69 @@ class _Job:
     def list_anchors(self, rows: pa.Table) -> pa.Table:
         """A shard's anchors by bucket, each with one byte of hash for every excerpt around it."""
         _, _, anchors, variants = self._excerpts(*joined_bytes(rows["content"]))
-        pairs = np.sort(anchors << 8 | variants)
-        pairs = pairs[runs(pairs)[0]]
-        buckets, offsets = _bundles(pairs >> 40)
-        return pa.table(
-            {
-                "bucket": buckets,
-                "shard": pa.repeat(rows["shard"][0], len(buckets)),
-                "anchors": lists(offsets, (pairs >> 8).astype(np.int32)),
-                "variants": lists(offsets, pairs.astype(np.int8)),
-            }
-        )
+        pairs, shard = _distinct(anchors << 8 | variants), rows["shard"][0]
+        items = {
+            "to": (pairs >> 40).astype(np.int32),
+            "shard": pa.repeat(shard, len(pairs)),
+            "anchor": (pairs >> 8).astype(np.int32),
+            "variant": pairs.astype(np.int8),
+        }
+        return self.anchor_route.bundle(pa.table(items), shard.as_py())
 
-    def send_excerpts(self, rows: pa.Table, wanted: pa.Table) -> pa.Table:
-        """A shard's excerpts around shared anchors, by bucket.
+    def share_anchors(self, bundles: pa.Table) -> pa.Table:
+        """Tell each shard which of its anchors in one bucket another shard has too.
 
-        A crowded anchor would overload its bucket, so its windows go singly, by their own hash.
+        An anchor is `crowded` if its excerpts show every variant, which takes about 1,500 different
+        ones.
         """
-        rows = _in_order(rows)
-        data, offsets = joined_bytes(rows["content"])
-        places, counts, anchors, _ = self._excerpts(data, offsets)
-        shared, is_crowded = flat(wanted["anchors"]).view(np.uint64), flat(wanted["crowded"])
-        together, apart = _among(anchors, shared[~is_crowded]), _among(anchors, shared[is_crowded])
-        singles = ranges(places[apart], counts[apart])
-        routes = np.concatenate([anchors[together], _hashes(data, self.width, singles)])
-        places = np.concatenate([places[together], singles])
-        sizes = np.concatenate([counts[together], np.ones_like(singles)]) + self.width - 1
-        owners = _owners(rows)[np.searchsorted(offsets, places, "right") - 1]
-        content = split_bytes(data[ranges(places, sizes)], offsets_of(sizes))
-        routes = scramble(routes) % (self.shards // _SHARDS_PER_MERGE_BUCKET + 1)
-        sent = _earliest_copies(content, owners)[0]
-        sent = sent[np.argsort(routes[sent], kind="stable")]
-        buckets, bundles = _bundles(routes[sent])
-        text, ends = joined_bytes(content.take(sent))
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed = [compress(bundle) for bundle in split_bytes(text, ends[bundles]).to_pylist()]
-        return pa.table(
-            {
-                "bucket": buckets,
-                "shard": rows["shard"].take(np.zeros_like(buckets)),
-                "places": lists(bundles, places[sent].astype(np.int32)),
-                "sizes": lists(bundles, sizes[sent].astype(np.int32)),
-                "owners": lists(bundles, owners[sent]),
-                "content": pa.array(packed, pa.binary()),
-            }
-        )
+        bucket = bundles["stop"][0].as_py()
+        shards, anchors, variants = numbers(opened(bundles), "shard", "anchor", "variant")
+        anchors = anchors.view(np.uint32).astype(np.int64)
+        holders = _distinct(anchors << 31 | shards)
+        sizes = runs(holders >> 31)[1]
+        holders = holders[np.repeat(sizes > 1, sizes)]
+        varied = _distinct(anchors << 8 | variants.view(np.uint8)) >> 8
+        starts, sizes = runs(varied)
+        items = {
+            "to": (holders & 0x7FFFFFFF).astype(np.int32),
+            "anchor": bucket << 32 | holders >> 31,
+            "crowded": _among(holders >> 31, varied[starts[sizes == _VARIANTS]]),
+        }
+        return self.anchor_route.back.bundle(pa.table(items), bucket)
 
-    def merge_excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Report the windows of one bucket that an earlier document has too.
+    def sort_shard(self, shard: int, rows: pa.Table, wanted: pa.Table) -> pa.Table:
+        """Build a shard's suffix array, and send off the runs that other shards may match.
 
-        Later copies of an excerpt are settled as they stream in, so only the earliest are held.
+        Only the first of equal windows is sent. Those in later documents are repeats already, and
+        those in its own document share its fate.
         """
-        held = []
-        for batch in batches:
-            excerpts = pa.concat_tables([*held, _unpack(batch)])
-            owners, origins, sizes = numbers(excerpts, "owner", "origin", "size")
-            later = _earliest_copies(excerpts["content"], owners)[1]
-            yield _report(origins[later], sizes[later] - self.width + 1)
-            held = [excerpts.take(np.delete(np.arange(len(excerpts)), later))]
-        merged = _MergedWindows(self.width)
-        for excerpts in map(self._with_rivals, held):
-            for run in portions(excerpts["content"], self.shard_bytes):
-                yield _report_windows(merged.add(excerpts[run]))
-        yield _report_windows(merged.beaten_ties())
+        rows = _in_order(rows)
+        data, offsets = joined_bytes(rows["content"])
+        owners = np.repeat(rows["doc_id"].fill_null(_LAST_ID).to_numpy(), np.diff(offsets))
+        places, starts, sizes = sorted_windows(data, offsets, self.width)
+        firsts = np.minimum.reduceat(places, starts)
+        back = places - np.repeat(firsts, sizes)
+        again, back = places[back > 0], back[back > 0]
+        back[owners[again] > owners[again - back]] = 0
+
+        buckets = self._buckets(data, offsets, opened(wanted))
+        sent = firsts[buckets[firsts] >= 0]
+        labels = shard << 32 | sent, owners[sent], buckets[sent].astype(np.int64)
+        run = Runs.single(self.width, data, sent, *labels)
+        return self._send(run, _reports(shard << 32 | again, back), shard, hop=1)
+
+    def relay_runs(self, stop: int, hop: int, batches: Batches) -> pa.Table:
+        """Merge the runs that reach a stop, and send on the windows that still stand."""
+        held, reports = self._receive(batches)
+        run, repeats = held.merge()
+        return self._send(run, pa.concat_tables([*reports, _reports(repeats)]), stop, hop)
+
+    def merge_bucket(self, bucket: int, batches: Batches) -> pa.Table:
+        """Report the windows in a bucket's runs that an earlier document has too."""
+        held, reports = self._receive(batches)
+        held = held.contested()
+        reports.append(_reports(held.merge()[1]))
+        return self.merge_route.back.bundle(pa.concat_tables(reports), bucket)
 
     def cut_documents(self, rows: pa.Table, reports: pa.Table) -> pa.Table:
         """The result for a shard of whole documents."""
@@ -245,28 +259,60 @@ class _Job:
         spans = np.delete(begins, touching + 1), np.delete(ends, touching)
         return _cut(rows["doc_id"][:1], data, offsets[[0, -1]], *spans).take([0] * copies[0])
 
-    def _with_rivals(self, excerpts: pa.Table) -> pa.Table:
-        """The excerpts with a window that hashes like another. The rest can match nothing."""
-        data, offsets = joined_bytes(excerpts["content"])
-        counts = np.diff(offsets) - self.width + 1
-        hashes = _hashes(data, self.width, ranges(offsets[:-1], counts))
-        ordered = np.sort(hashes)
-        repeated = _among(hashes, ordered[1:][ordered[1:] == ordered[:-1]])
-        return excerpts.filter(np.logical_or.reduceat(repeated, offsets_of(counts)[:-1]))
+    def _buckets(self, data: np.ndarray, offsets: np.ndarray, wanted: pa.Table) -> np.ndarray:
+        """For every byte, the bucket of the window from there on; -1 if no other shard can have it.
+
+        A crowded anchor would overload its bucket, so its windows go singly, by their own hash.
+        """
+        places, counts, anchors, _ = self._excerpts(data, offsets)
+        shared, is_crowded = numbers(wanted, "anchor", "crowded")
+        shared, receivers = shared.view(np.uint64), self.merge_route.receivers
+        together, apart = _among(anchors, shared[~is_crowded]), _among(anchors, shared[is_crowded])
+        buckets = np.full(len(data), -1, np.int32)
+        by_anchor = scramble(anchors[together]) % receivers
+        buckets[ranges(places[together], counts[together])] = np.repeat(by_anchor, counts[together])
+        singles = ranges(places[apart], counts[apart])
+        buckets[singles] = scramble(window_hashes(data, self.width, singles)) % receivers
+        return buckets
+
+    def _send(self, run: Runs, reports: pa.Table, here: int, hop: int) -> pa.Table:
+        """A run for each next stop. The reports so far go along in one more row, to any bucket."""
+        route = self.merge_route
+        stop = route.next_stops(np.array([here % route.receivers]), here, hop)
+        columns = [lists(np.array([0, len(reports)]), c.to_numpy()) for c in reports.columns]
+        carried = pa.table([stop, *columns], ["stop", *reports.column_names])
+        encoded = run.encode(route.next_stops(run.buckets, here, hop))
+        return pa.concat_tables([carried, encoded], promote_options="default")
+
+    def _receive(self, batches: Batches) -> tuple[Runs, list[pa.Table]]:
+        """The runs and the reports that reach a stop.
+
+        Runs that pile up are merged as they stream in, so copies of a common passage are not held.
+        """
+        held, reports = [], []
+        room = _SHARDS_HELD_UNMERGED * self.shard_bytes
+        for batch in batches:
+            reports.append(opened(batch))
+            for row in batch.select(COLUMNS).drop_null().to_pylist():
+                held.append(Runs.decode(self.width, row))
+                room -= len(held[-1])
+                if room < 0:
+                    run, repeats = Runs.side_by_side(self.width, held).merge()
+                    reports.append(_reports(repeats))
+                    held, room = [run.trimmed()], max(len(run), self.shard_bytes)
+        return Runs.side_by_side(self.width, held), reports
 
     def _repeats(self, rows: pa.Table, reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The spans of windows that an earlier document has, in this shard or by report."""
+        """The spans of the reported windows."""
+        offsets = joined_bytes(rows["content"])[1]
         if not len(rows):
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        data, offsets = joined_bytes(rows["content"])
-        places, starts, sizes = sorted_windows(data, offsets, self.width)
-        # Documents get odd ranks. A reported window stands for a copy just before its document.
-        ranks = 2 * np.unique(_owners(rows), return_inverse=True)[1].astype(np.int32) + 1
-        ranks = np.repeat(ranks, np.diff(offsets))
-        ranks[ranges(flat(reports["places"]), flat(reports["counts"]))] &= ~1
-        ranks = ranks[places]
-        earliest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
-        repeats = np.sort(places[ranks | 1 > earliest])
+            return offsets[:0], offsets[:0]
+        places, counts, back = numbers(opened(reports), "place", "count", "back")
+        places, back = ranges(places, counts), np.repeat(back, counts)
+        is_repeat = np.zeros(offsets[-1], bool)
+        is_repeat[places[back == 0]] = True
+        is_repeat[places] = is_repeat[places - back]
+        repeats = np.flatnonzero(is_repeat)
 
         row = np.searchsorted(offsets, repeats, "right") - 1
         firsts, counts = runs(row, np.cumsum(np.diff(repeats, prepend=0) > self.width))
@@ -276,7 +322,7 @@ class _Job:
         """Each excerpt's place, number of windows, anchor (`bucket << 32 | hash`) and variant."""
         gram = max(1, self.width // 2 - 1)
         reach = self.width - gram
-        smallest = hashes = _hashes(data, gram, slice(len(data)))
+        smallest = hashes = window_hashes(data, gram, slice(len(data)))
         covered = 0
         while covered < reach:
             step = min(covered + 1, reach - covered)
@@ -291,78 +337,6 @@ class _Job:
         return places, counts, buckets << 32 | anchors & 0xFFFFFFFF, variants
 
 
-class _MergedWindows:
-    """The distinct windows of the runs so far, sorted, each with its earliest occurrence.
-
-    Further occurrences in that same document are set aside, as a later run may still beat them.
-    """
-
-    def __init__(self, width: int):
-        self.windows = np.empty(0, f"S{width}")
-        self.owners = self.origins = np.empty(0, np.int64)
-        self.ties = [(self.windows, self.owners, self.origins)]
-
-    def add(self, excerpts: pa.Table) -> np.ndarray:
-        """Merge in one run, and return the origins of the windows that it shows to be repeats."""
-        data, offsets = joined_bytes(excerpts["content"])
-        owners, origins, sizes = numbers(excerpts, "owner", "origin", "size")
-        width = self.windows.itemsize
-        places, starts, counts = sorted_windows(data, offsets, width)
-        row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[places]
-        owners, origins = owners[row], (origins - offsets[:-1])[row] + places
-        earliest, later = _earliest_in_runs(owners, starts, counts)
-        beaten = origins[later]
-        every_window = np.ndarray(len(data) - width + 1, self.windows.dtype, data, strides=(1,))
-        tied = np.delete(np.arange(len(places)), np.concatenate([earliest, later]))
-        self.ties.append((every_window[places[tied]], owners[tied], origins[tied]))
-        windows = every_window[places[earliest]]
-        owners, origins = owners[earliest], origins[earliest]
-
-        slots = np.searchsorted(self.windows, windows)
-        known = slots < len(self.windows)
-        known[known] = self.windows[slots[known]] == windows[known]
-        theirs, ours = slots[known], np.flatnonzero(known)
-        lose, win = owners[ours] > self.owners[theirs], owners[ours] < self.owners[theirs]
-        tied = ours[~lose & ~win]
-        self.ties.append((windows[tied], owners[tied], origins[tied]))
-        beaten = np.concatenate([beaten, origins[ours[lose]], self.origins[theirs[win]]])
-        self.owners[theirs[win]], self.origins[theirs[win]] = owners[ours[win]], origins[ours[win]]
-        self.windows = np.insert(self.windows, slots[~known], windows[~known])
-        self.owners = np.insert(self.owners, slots[~known], owners[~known])
-        self.origins = np.insert(self.origins, slots[~known], origins[~known])
-        return beaten
-
-    def beaten_ties(self) -> np.ndarray:
-        """After the last run, the origins of the windows set aside that are repeats after all."""
-        windows, owners, origins = map(np.concatenate, zip(*self.ties))
-        return origins[owners > self.owners[np.searchsorted(self.windows, windows)]]
-
-
-def _shared_anchors(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its anchors another shard has too.
-
-    An anchor is `crowded` if its excerpts show every variant, which takes about 1,500 different
-    ones.
-    """
-    shards = np.repeat(bucket["shard"].to_numpy(), list_sizes(bucket["anchors"]))
-    anchors = flat(bucket["anchors"]).view(np.uint32).astype(np.int64)
-    holders = _distinct(anchors << 31 | shards)
-    sizes = runs(holders >> 31)[1]
-    holders = holders[np.repeat(sizes > 1, sizes)]
-    replies = np.sort((holders & 0x7FFFFFFF) << 32 | holders >> 31)
-    varied = _distinct(anchors << 8 | flat(bucket["variants"]).view(np.uint8)) >> 8
-    starts, sizes = runs(varied)
-    shared = replies & 0xFFFFFFFF
-    receivers, offsets = _bundles(replies >> 32)
-    return pa.table(
-        {
-            "shard": receivers,
-            "anchors": lists(offsets, bucket["bucket"][0].as_py() << 32 | shared),
-            "crowded": lists(offsets, _among(shared, varied[starts[sizes == _VARIANTS]])),
-        }
-    )
-
-
 def _cut(
     ids: pa.Array, data: np.ndarray, offsets: np.ndarray, begins: np.ndarray, ends: np.ndarray
 ) -> pa.Table:
@@ -382,26 +356,11 @@ def _cut(
     )
 
 
-def _hashes(data: np.ndarray, width: int, places: np.ndarray | slice) -> np.ndarray:
-    """A hash of the `width` bytes at each of `places`."""
-    words = words_at_every_byte(data, width)
-    hashes = np.uint64(width)
-    for skip in range(0, width, 8):
-        hashes = hashes ^ words[skip:][places] << 8 * max(0, skip + 8 - width)
-        hashes ^= hashes >> 32
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-    return hashes
-
-
 def _in_order(rows: pa.Table) -> pa.Table:
-    """A shard's rows in a fixed order, so that a place means the same byte in every stage."""
+    """A shard's rows by doc_id, in a fixed order, so that a place is one byte in every stage."""
     return rows.sort_by([(name, "ascending") for name in rows.column_names])
 
 
-def _owners(rows: pa.Table) -> np.ndarray:
-    return rows["doc_id"].fill_null(_LAST_ID).to_numpy()
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[runs(values)[0]]
@@ -411,59 +370,16 @@ def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.asarray(pc.is_in(values, pa.array(wanted)))
 
 
-def _bundles(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of sorted `receivers`, and the offsets of what each is sent."""
-    starts, sizes = runs(receivers)
-    return receivers[starts].astype(np.int32), offsets_of(sizes)
-
-
-def _earliest_in_runs(
-    owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One position with the smallest owner of each run, and all positions with a larger one."""
-    is_later = owners > np.repeat(np.minimum.reduceat(owners, starts), sizes)
-    tied = np.flatnonzero(~is_later)
-    return tied[np.searchsorted(tied, starts)], np.flatnonzero(is_later)
+def _reports(origins: np.ndarray, back: np.ndarray | None = None) -> pa.Table:
+    """Tell shards that `count` windows from a `place` on are repeats.
 
-
-def _earliest_copies(content: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """`_earliest_in_runs` among the equal values of `content`."""
-    codes = whole(content).dictionary_encode().indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    earliest, later = _earliest_in_runs(owners[order], *runs(codes[order]))
-    return order[earliest], order[later]
-
-
-def _unpack(bundles: pa.RecordBatch) -> pa.Table:
-    expand = zstandard.ZstdDecompressor().decompress
-    data = np.frombuffer(b"".join(map(expand, bundles["content"].to_pylist())), np.uint8)
-    shards = np.repeat(bundles["shard"].to_numpy(), list_sizes(bundles["places"]))
-    sizes = flat(bundles["sizes"])
-    return pa.table(
-        {
-            "content": split_bytes(data, offsets_of(sizes)),
-            "size": sizes,
-            "owner": flat(bundles["owners"]),
-            "origin": shards.astype(np.int64) << 32 | flat(bundles["places"]),
-        }
-    )
-
-
-def _report_windows(origins: np.ndarray) -> pa.RecordBatch:
-    """`_report` single windows, with neighbouring ones taken together."""
-    origins = np.sort(origins)
-    starts, counts = runs(origins - np.arange(len(origins)))
-    return _report(origins[starts], counts)
-
-
-def _report(origins: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Tell each shard that `counts` windows from these origins on are repeats."""
-    order = np.argsort(origins)
-    shards, offsets = _bundles(origins[order] >> 32)
-    return pa.record_batch(
-        {
-            "shard": shards,
-            "places": lists(offsets, origins[order].astype(np.int32)),
-            "counts": lists(offsets, counts[order].astype(np.int32)),
-        }
-    )
+    With a distance `back`, each is one only if the window that many bytes before it is.
+    """
+    if back is None:
+        origins, back = np.sort(origins), np.zeros_like(origins)
+    else:
+        order = np.argsort(origins)
+        origins, back = origins[order], back[order]
+    starts, counts = runs(origins - np.arange(len(origins)), back)
+    columns = origins[starts] >> 32, origins[starts], counts, back[starts]
+    return pa.table([c.astype(np.int32) for c in columns], ["to", "place", "count", "back"])

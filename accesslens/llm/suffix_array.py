@@ -90,6 +90,17 @@ def words_at_every_byte(data: np.ndarray, beyond: int = 1) -> np.ndarray:
     return np.ndarray(len(data) + beyond, "<u8", padded, strides=(1,))
 
 
+def window_hashes(data: np.ndarray, width: int, places: np.ndarray | slice) -> np.ndarray:
+    """A hash of the `width` bytes at each of `places`."""
+    words = words_at_every_byte(data, width)
+    hashes = np.uint64(width)
+    for skip in range(0, width, 8):
+        hashes = hashes ^ words[skip:][places] << 8 * max(0, skip + 8 - width)
+        hashes ^= hashes >> 32
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return hashes
+
+
 def _equal_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     differing = left ^ right
     return np.bitwise_count(~differing & differing - 1) >> 3

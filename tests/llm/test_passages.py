@@ -1,12 +1,16 @@
 import random
+from collections import defaultdict
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from accesslens.llm.passages import remove_repeated_passages
+from accesslens.llm import sorted_runs
+from accesslens.llm.passages import MIN_BYTES, SHARD_BYTES, _Job, remove_repeated_passages
+from accesslens.llm.post import FAN_OUT
 from accesslens.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.llm.brute_force import cut_repeats
 from tests.llm.support import DOCS, odd_texts, prose, table
@@ -47,6 +51,14 @@ def test_patchworks_equal_brute_force_within_and_across_shards(spark, width, sha
     assert bag(found) == bag(cut_repeats(docs, width))
 
 
+@pytest.mark.parametrize("width, fan_out", [(50, 3), (1, 4)])
+def test_runs_that_are_merged_over_several_hops_give_the_same_result(spark, width, fan_out):
+    docs = [(n // 2, f"{prose(n, n % 23)} {prose(-(n % 9), 20) * (n % 3)} {n}") for n in range(90)]
+    docs += [(None, prose(-1, 20)), (40, prose(-2, 20) * 30)]
+    found = remove_repeated_passages(table(spark, docs), width, 1000, fan_out)
+    assert bag(found) == bag(cut_repeats(docs, width))
+
+
 def test_a_passage_in_thousands_of_different_surroundings(spark):
     draw = random.Random(4).randrange
     shared = "all rights reserved by the people who invented this"
@@ -82,6 +94,41 @@ def test_a_table_of_long_documents_only(spark):
     assert bag(found) == bag(cut_repeats(docs))
 
 
+def cut_step_by_step(shards: list[list[tuple]]) -> list[bytes]:
+    """What is kept of each document, with the tasks' steps run here, where they can be patched."""
+    job = _Job(MIN_BYTES, SHARD_BYTES, len(shards), FAN_OUT)
+
+    def delivered(sent: list[pa.Table]) -> dict[int, pa.Table]:
+        mail = pa.concat_tables(sent)
+        stops = mail["stop"].to_numpy()
+        return defaultdict(lambda: mail[:0], {int(n): mail.filter(stops == n) for n in set(stops)})
+
+    tables = [
+        pa.Table.from_pylist([{"doc_id": i, "content": t.encode(), "shard": n} for i, t in docs])
+        for n, docs in enumerate(shards)
+    ]
+    anchors = delivered([job.list_anchors(rows) for rows in tables])
+    shared = delivered([job.share_anchors(bundles) for bundles in anchors.values()])
+    sent = delivered([job.sort_shard(n, rows, shared[n]) for n, rows in enumerate(tables)])
+    reports = delivered([job.merge_bucket(n, runs.to_batches()) for n, runs in sent.items()])
+    cut = pa.concat_tables(job.cut_documents(rows, reports[n]) for n, rows in enumerate(tables))
+    return cut["kept"].to_pylist()
+
+
+def test_binary_search_alone_finds_the_repeats_across_shards(monkeypatch):
+    shards = [[(n, prose(n % 3, 90)), (n + 50, prose(n % 3, 40) + prose(9))] for n in range(9)]
+    docs = [doc for shard in shards for doc in shard]
+    assert sorted(cut_step_by_step(shards)) == sorted(row[-1] for row in cut_repeats(docs))
+
+    def finds_nothing(run, wanted):
+        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
+
+    monkeypatch.setattr(sorted_runs, "binary_search", finds_nothing)
+    each_alone = sorted(row[-1] for shard in shards for row in cut_repeats(shard))
+    assert sorted(cut_step_by_step(shards)) == each_alone
+    assert each_alone != sorted(row[-1] for row in cut_repeats(docs))
+
+
 def test_odd_rows(spark):
     docs = [*enumerate(odd_texts()), (20, "x" * 49), (21, "x" * 50), (22, "y" * 30), (23, "y" * 30)]
     docs += [(30, prose(5)), (30, prose(5)), (None, prose(5)), (None, prose(6)), (31, "é" * 99)]
