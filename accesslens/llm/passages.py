@@ -40,7 +40,7 @@ from accesslens.llm.arrays import (
 )
 from accesslens.llm.columns import task_count
 from accesslens.llm.post import FAN_OUT, Route, opened
-from accesslens.llm.sorted_runs import COLUMNS, Runs
+from accesslens.llm.sorted_runs import COLUMNS, Runs, Stretches, window_count
 from accesslens.llm.suffix_array import sorted_windows, window_fits, window_hashes
 
 MIN_BYTES = 50
@@ -208,17 +208,26 @@ class _Job:
         """
         rows = _in_order(rows)
         data, offsets = joined_bytes(rows["content"])
-        owners = np.repeat(rows["doc_id"].fill_null(_LAST_ID).to_numpy(), np.diff(offsets))
         places, starts, sizes = sorted_windows(data, offsets, self.width)
-        firsts = np.minimum.reduceat(places, starts)
-        back = places - np.repeat(firsts, sizes)
-        again, back = places[back > 0], back[back > 0]
-        back[owners[again] > owners[again - back]] = 0
-
-        buckets = self._buckets(data, offsets, opened(wanted))
-        sent = firsts[buckets[firsts] >= 0]
-        labels = shard << 32 | sent, owners[sent], buckets[sent].astype(np.int64)
-        run = Runs.single(self.width, data, sent, *labels)
+        firsts, several = places[starts], np.flatnonzero(sizes > 1)
+        again, sizes = places[ranges(starts[several], sizes[several])], sizes[several]
+        firsts[several] = np.minimum.reduceat(again, offsets_of(sizes)[:-1])
+        back = np.zeros(len(data), np.int32)
+        back[again] = again - np.repeat(firsts[several], sizes)
+        again = np.flatnonzero(back > 0)
+        ids = rows["doc_id"].fill_null(_LAST_ID).to_numpy()
+
+        def owners(places: np.ndarray) -> np.ndarray:
+            return ids[np.searchsorted(offsets, places, "right") - 1]
+
+        back = np.where(owners(again) > owners(again - back[again]), 0, back[again])
+        places, counts, buckets = self._routed(data, offsets, opened(wanted))
+        labels = shard << 32 | places, owners(places), buckets, np.zeros_like(places)
+        number_at = np.full(len(data), -1, np.int32)
+        number_at[ranges(places, counts)] = np.arange(counts.sum())
+        suffixes = number_at[firsts]
+        suffixes = suffixes[np.flatnonzero(suffixes >= 0)]
+        run = Runs(self.width, data, Stretches(places, counts, *labels), suffixes).only(suffixes)
         return self._send(run, _reports(shard << 32 | again, back), shard, hop=1)
 
     def relay_runs(self, stop: int, hop: int, batches: Batches) -> pa.Table:
@@ -230,8 +239,7 @@ class _Job:
     def merge_bucket(self, bucket: int, batches: Batches) -> pa.Table:
         """Report the windows in a bucket's runs that an earlier document has too."""
         held, reports = self._receive(batches)
-        held = held.contested()
-        reports.append(_reports(held.merge()[1]))
+        reports.append(_reports(held.repeats()))
         return self.merge_route.back.bundle(pa.concat_tables(reports), bucket)
 
     def cut_documents(self, rows: pa.Table, reports: pa.Table) -> pa.Table:
@@ -259,21 +267,22 @@ class _Job:
         spans = np.delete(begins, touching + 1), np.delete(ends, touching)
         return _cut(rows["doc_id"][:1], data, offsets[[0, -1]], *spans).take([0] * copies[0])
 
-    def _buckets(self, data: np.ndarray, offsets: np.ndarray, wanted: pa.Table) -> np.ndarray:
-        """For every byte, the bucket of the window from there on; -1 if no other shard can have it.
+    def _routed(self, data: np.ndarray, offsets: np.ndarray, wanted: pa.Table) -> list[np.ndarray]:
+        """The place, number of windows and bucket of each excerpt with a `wanted` anchor.
 
         A crowded anchor would overload its bucket, so its windows go singly, by their own hash.
         """
         places, counts, anchors, _ = self._excerpts(data, offsets)
         shared, is_crowded = numbers(wanted, "anchor", "crowded")
-        shared, receivers = shared.view(np.uint64), self.merge_route.receivers
+        shared = shared.view(np.uint64)
         together, apart = _among(anchors, shared[~is_crowded]), _among(anchors, shared[is_crowded])
-        buckets = np.full(len(data), -1, np.int32)
-        by_anchor = scramble(anchors[together]) % receivers
-        buckets[ranges(places[together], counts[together])] = np.repeat(by_anchor, counts[together])
         singles = ranges(places[apart], counts[apart])
-        buckets[singles] = scramble(window_hashes(data, self.width, singles)) % receivers
-        return buckets
+        keys = np.concatenate([anchors[together], window_hashes(data, self.width, singles)])
+        return [
+            np.concatenate([places[together], singles]),
+            np.concatenate([counts[together], np.ones_like(singles)]),
+            (scramble(keys) % self.merge_route.receivers).astype(np.int64),
+        ]
 
     def _send(self, run: Runs, reports: pa.Table, here: int, hop: int) -> pa.Table:
         """A run for each next stop. The reports so far go along in one more row, to any bucket."""
@@ -281,7 +290,7 @@ class _Job:
         stop = route.next_stops(np.array([here % route.receivers]), here, hop)
         columns = [lists(np.array([0, len(reports)]), c.to_numpy()) for c in reports.columns]
         carried = pa.table([stop, *columns], ["stop", *reports.column_names])
-        encoded = run.encode(route.next_stops(run.buckets, here, hop))
+        encoded = run.encode(route.next_stops(run.stretches.buckets, here, hop))
         return pa.concat_tables([carried, encoded], promote_options="default")
 
     def _receive(self, batches: Batches) -> tuple[Runs, list[pa.Table]]:
@@ -294,13 +303,14 @@ class _Job:
         for batch in batches:
             reports.append(opened(batch))
             for row in batch.select(COLUMNS).drop_null().to_pylist():
-                held.append(Runs.decode(self.width, row))
-                room -= len(held[-1])
+                held.append(row)
+                room -= window_count(row)
                 if room < 0:
-                    run, repeats = Runs.side_by_side(self.width, held).merge()
+                    run, repeats = Runs.decode(self.width, held).merge()
                     reports.append(_reports(repeats))
-                    held, room = [run.trimmed()], max(len(run), self.shard_bytes)
-        return Runs.side_by_side(self.width, held), reports
+                    held = run.encode(run.stretches.run_numbers).to_pylist()
+                    room = max(len(run.suffixes), self.shard_bytes)
+        return Runs.decode(self.width, held), reports
 
     def _repeats(self, rows: pa.Table, reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The spans of the reported windows."""
@@ -375,11 +385,7 @@ def _reports(origins: np.ndarray, back: np.ndarray | None = None) -> pa.Table:
 
     With a distance `back`, each is one only if the window that many bytes before it is.
     """
-    if back is None:
-        origins, back = np.sort(origins), np.zeros_like(origins)
-    else:
-        order = np.argsort(origins)
-        origins, back = origins[order], back[order]
+    back = np.zeros(len(origins), np.int32) if back is None else back
     starts, counts = runs(origins - np.arange(len(origins)), back)
     columns = origins[starts] >> 32, origins[starts], counts, back[starts]
     return pa.table([c.astype(np.int32) for c in columns], ["to", "place", "count", "back"])

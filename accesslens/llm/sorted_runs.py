@@ -3,8 +3,9 @@
 import struct
 from collections import deque
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,124 +14,186 @@ import zstandard
 from accesslens.llm.arrays import offsets_of, ranges, runs, stable_order
 from accesslens.llm.suffix_array import window_hashes
 
-COLUMNS = ("origins", "owners", "buckets", "counts", "suffixes", "content")
+_LABELS = ("counts", "origins", "owners", "buckets")
+COLUMNS = (*_LABELS, "suffixes", "content")
 
-_PER_WINDOW = ("places", "origins", "owners", "buckets", "run_numbers")
 # Ahead of packed integers: the smallest, how many there are, and the bits of each.
 _HEADER = "<qIB"
 
 
-@dataclass(frozen=True)
-class Runs:
-    """Windows of `width` bytes at `places` in `data`, in runs that each ascend by those bytes.
+class Stretches(NamedTuple):
+    """Groups of `counts` windows that follow each other in a text, from `places` on.
 
-    For each window, `origins` tell where in the corpus it lies, `owners` in which document, and
-    `buckets` where it meets its equals. A run is the neighbours with one of the `run_numbers`.
+    `origins` tell where in the corpus each group begins, `owners` in which document, and `buckets`
+    where its windows meet their equals.
     """
 
-    width: int
-    data: np.ndarray
     places: np.ndarray
+    counts: np.ndarray
     origins: np.ndarray
     owners: np.ndarray
     buckets: np.ndarray
     run_numbers: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.places)
+    def take(self, indices: np.ndarray) -> Self:
+        return self._make(column[indices] for column in self)
 
-    @classmethod
-    def single(cls, width: int, data: np.ndarray, places: np.ndarray, *labels: np.ndarray) -> Self:
-        """One run, whose `labels` are its origins, owners and buckets."""
-        return cls(width, data, places, *labels, np.zeros(len(places), np.int32))
 
-    @classmethod
-    def side_by_side(cls, width: int, singles: list[Self]) -> Self:
-        """Single runs, laid end to end."""
+@dataclass(frozen=True)
+class Runs:
+    """Sorted runs of the windows of `width` bytes in some `stretches` of `data`.
 
-        def joined(name: str, dtype: type = np.int64) -> np.ndarray:
-            return np.concatenate([np.empty(0, dtype), *(getattr(run, name) for run in singles)])
+    Windows are numbered stretch by stretch. `suffixes` lists those numbers run by run, each run in
+    the order of its windows' bytes.
+    """
 
-        numbers = np.repeat(np.arange(len(singles), dtype=np.int32), list(map(len, singles)))
-        places = joined("places") + offsets_of([len(run.data) for run in singles])[numbers]
-        labels = map(joined, ("origins", "owners", "buckets"))
-        return cls(width, joined("data", np.uint8), places, *labels, numbers)
+    width: int
+    data: np.ndarray
+    stretches: Stretches
+    suffixes: np.ndarray
 
     @classmethod
-    def decode(cls, width: int, row: dict[str, bytes]) -> Self:
-        """The run in one row of `encode`."""
-        origins, owners, buckets, counts, suffixes = (_unpack(row[name]) for name in COLUMNS[:-1])
-        stretch = np.repeat(np.arange(len(counts)), counts)[suffixes]
-        data = np.frombuffer(zstandard.decompress(row["content"]), np.uint8)
-        origins = (origins + counts - counts.cumsum())[stretch] + suffixes
-        places = suffixes + stretch * (width - 1)
-        return cls.single(width, data, places, origins, owners[stretch], buckets[stretch])
+    def decode(cls, width: int, rows: list[dict[str, bytes]]) -> Self:
+        """The runs in some rows of `encode`."""
+
+        def joined(parts: list[np.ndarray]) -> np.ndarray:
+            return np.concatenate([np.empty(0, np.int64), *parts])
+
+        counts, *labels, suffixes = ([_unpack(row[name]) for row in rows] for name in COLUMNS[:-1])
+        run_numbers = np.repeat(np.arange(len(rows)), list(map(len, counts)))
+        suffixes = joined(list(map(np.add, suffixes, offsets_of(list(map(len, suffixes))))))
+        counts = joined(counts)
+        places = offsets_of(counts + width - 1)[:-1]
+        stretches = Stretches(places, counts, *map(joined, labels), run_numbers)
+        expand = zstandard.ZstdDecompressor().decompress
+        data = np.frombuffer(b"".join(expand(row["content"]) for row in rows), np.uint8)
+        return cls(width, data, stretches, suffixes)
 
     def encode(self, stops: np.ndarray) -> pa.Table:
-        """Split a single run into one for each `stop`, as a row with the COLUMNS.
+        """Split a single run by the `stops` of its stretches, into rows of `stop` and COLUMNS.
 
-        Windows that follow each other in their text share one *stretch* of bytes and its labels.
-        Their sorted order, in `suffixes`, then costs only a few bits each.
+        The windows of a stretch share its bytes and labels, so each adds only the few bits of its
+        number in `suffixes`.
         """
-        steps = np.arange(len(self))
-        by_place = np.argsort(stops.astype(np.int64) << 32 | self.places)
-        lengths = runs(stops[by_place])[1]
-        numbers = np.empty_like(steps)
-        numbers[by_place] = ranges(0, lengths)
-        suffixes = numbers[stable_order(stops)]
-        laid, stops = self.take(by_place), stops[by_place]
-        shifts = laid.places - steps, laid.origins - steps
-        firsts, counts = runs(stops, laid.buckets, laid.owners, *shifts)
-        sizes = counts + self.width - 1
-        content = self.data[ranges(laid.places[firsts], sizes)]
-        per_window = offsets_of(lengths)
-        per_stretch = np.searchsorted(firsts, per_window)
-
-        def column(values: np.ndarray, borders: np.ndarray, pack=_pack) -> pa.Array:
-            return pa.array([pack(values[a:b]) for a, b in pairwise(borders.tolist())], pa.binary())
-
-        labels = laid.origins[firsts], laid.owners[firsts], laid.buckets[firsts], counts
+        order = stable_order(stops)
+        laid = self.stretches.take(order)
+        starts, sizes = runs(stops[order])
+        per_stretch, numbers = offsets_of(sizes), offsets_of(laid.counts)
+        rows = np.empty(len(order), np.min_scalar_type(len(starts)))
+        rows[order] = np.repeat(np.arange(len(starts)), sizes)
+        shifts = -self._heads
+        shifts[order] += numbers[:-1] - np.repeat(numbers[starts], sizes)
+        own = self._stretch_of[self.suffixes]
+        suffixes = (self.suffixes + shifts[own])[np.argsort(rows[own], kind="stable")]
+
+        sizes = laid.counts + self.width - 1
+        content = self.data[ranges(laid.places, sizes)]
         compress = zstandard.ZstdCompressor(level=1).compress
-        return pa.table(
-            [
-                stops[per_window[:-1]],
-                *(column(values, per_stretch) for values in labels),
-                column(suffixes, per_window),
-                column(content, offsets_of(sizes)[per_stretch], compress),
-            ],
-            ["stop", *COLUMNS],
+        columns = [
+            *(_pack(getattr(laid, name), per_stretch) for name in _LABELS),
+            _pack(suffixes, numbers[per_stretch]),
+            [compress(content[a:b]) for a, b in pairwise(offsets_of(sizes)[per_stretch].tolist())],
+        ]
+        columns = [pa.array(column, pa.binary()) for column in columns]
+        return pa.table([stops[order[starts]], *columns], ["stop", *COLUMNS])
+
+    def only(self, suffixes: np.ndarray) -> Self:
+        """A single run of some of the windows, given in their sorted order."""
+        is_kept = np.zeros(len(self._stretch_of), bool)
+        is_kept[suffixes] = True
+        kept = np.flatnonzero(is_kept)
+        firsts, counts = runs(self._stretch_of[kept], kept - np.arange(len(kept)))
+        heads = kept[firsts]
+        stretches = self.stretches.take(self._stretch_of[heads])._replace(
+            places=self._located(heads, self.stretches.places),
+            counts=counts,
+            origins=self._located(heads, self.stretches.origins),
+            run_numbers=np.zeros_like(heads),
         )
-
-    def take(self, indices: np.ndarray) -> Self:
-        return replace(self, **{name: getattr(self, name)[indices] for name in _PER_WINDOW})
-
-    def trimmed(self) -> Self:
-        """A single run, which is not empty, without the bytes that none of its windows has."""
-        return self.decode(self.width, self.encode(self.run_numbers).to_pylist()[0])
-
-    def contested(self) -> Self:
-        """Without the windows that hash like no other, and so cannot equal any."""
-        bits = len(self).bit_length()
-        hashes = window_hashes(self.data, self.width, self.places) >> bits << bits
-        ordered = np.sort(hashes.view(np.int64) | np.arange(len(self)))
-        alike = np.flatnonzero((ordered[1:] ^ ordered[:-1]) >> bits == 0)
-        has_rival = np.zeros(len(self), bool)
-        has_rival[ordered[np.concatenate([alike, alike + 1])] & (1 << bits) - 1] = True
-        return self.take(np.flatnonzero(has_rival))
+        return replace(self, stretches=stretches, suffixes=np.cumsum(is_kept)[suffixes] - 1)
 
     def merge(self) -> tuple[Self, np.ndarray]:
         """A single run of the windows that no smaller owner has, and the origins of the others."""
-        if not len(self):
-            return self, self.origins
-        shape = len(self.data) - self.width + 1
-        windows = np.ndarray(shape, f"S{self.width}", self.data, strides=(1,))[self.places]
-        ranks = merged_ranks(windows, self.run_numbers)
-        earliest = np.full(len(self), self.owners.max())
-        np.minimum.at(earliest, ranks, self.owners)
-        is_repeat = self.owners > earliest[ranks]
-        standing = np.flatnonzero(~is_repeat)
-        run = self.take(standing[stable_order(ranks[standing])])
-        return replace(run, run_numbers=np.zeros_like(run.run_numbers)), self.origins[is_repeat]
+        is_repeat = self._repeated_stretches()
+        rest = self.suffixes[~is_repeat[self.suffixes]]
+        ranks, is_repeat[rest] = self._merged(rest)
+        rest = rest[stable_order(ranks)]
+        return self.only(rest[~is_repeat[rest]]), self._origins(is_repeat)
+
+    def repeats(self) -> np.ndarray:
+        """The origins of `merge` alone. A window that hashes like no other needs no search then."""
+        is_repeat = self._repeated_stretches()
+        rest = self._with_rivals(np.flatnonzero(~is_repeat))
+        is_repeat[rest] = self._merged(rest)[1]
+        return self._origins(is_repeat)
+
+    @cached_property
+    def _heads(self) -> np.ndarray:
+        """The number of each stretch's first window."""
+        return offsets_of(self.stretches.counts)[:-1]
+
+    @cached_property
+    def _stretch_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self._heads)), self.stretches.counts)
+
+    def _located(self, windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where `windows` lie, if the stretches begin at `starts`."""
+        return (starts - self._heads)[self._stretch_of[windows]] + windows
+
+    def _origins(self, chosen: np.ndarray) -> np.ndarray:
+        return self._located(np.flatnonzero(chosen), self.stretches.origins)
+
+    def _in_suffix_order(self, windows: np.ndarray) -> np.ndarray:
+        is_wanted = np.zeros(len(self.suffixes), bool)
+        is_wanted[windows] = True
+        return self.suffixes[is_wanted[self.suffixes]]
+
+    def _merged(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For some of the `suffixes`, their rank once merged, and if a smaller owner has it too."""
+        if not len(suffixes):
+            return suffixes, np.empty(0, bool)
+        size = len(self.data) - self.width + 1
+        every_window = np.ndarray(size, f"S{self.width}", self.data, strides=(1,))
+        windows = every_window[self._located(suffixes, self.stretches.places)]
+        own = self._stretch_of[suffixes]
+        ranks = merged_ranks(windows, self.stretches.run_numbers[own])
+        owners = self.stretches.owners[own]
+        earliest = np.full(len(ranks), owners.max())
+        np.minimum.at(earliest, ranks, owners)
+        return ranks, owners > earliest[ranks]
+
+    def _repeated_stretches(self) -> np.ndarray:
+        """Which windows are shown to be repeats by merging only the first of each stretch.
+
+        As in Kasai's algorithm, a match is then followed along the text: where the next bytes are
+        equal too, so are the next windows, and they need no search of their own.
+        """
+        heads = self._in_suffix_order(self._heads)
+        ranks, is_late = self._merged(heads)
+        own, earliest = self._stretch_of[heads], np.empty_like(ranks)
+        earliest[ranks[~is_late]] = own[~is_late]
+        late, early = map(self.stretches.take, (own[is_late], earliest[ranks[is_late]]))
+        counts = np.minimum(late.counts, early.counts)
+        ours, theirs = (self.data[ranges(s.places + self.width - 1, counts)] for s in (late, early))
+        misses = np.append(np.flatnonzero(ours != theirs), len(ours))
+        starts = offsets_of(counts)[:-1]
+        matched = np.minimum(misses[np.searchsorted(misses, starts)] - starts, counts)
+        is_repeat = np.zeros(len(self.suffixes), bool)
+        is_repeat[ranges(heads[is_late], matched)] = True
+        return is_repeat
+
+    def _with_rivals(self, windows: np.ndarray) -> np.ndarray:
+        """Those of `windows` that hash like another of them, in suffix order."""
+        bits = len(self.suffixes).bit_length()
+        hashes = window_hashes(self.data, self.width, self._located(windows, self.stretches.places))
+        ordered = np.sort((hashes >> bits << bits).view(np.int64) | windows)
+        alike = np.flatnonzero((ordered[1:] ^ ordered[:-1]) >> bits == 0)
+        return self._in_suffix_order(ordered[np.concatenate([alike, alike + 1])] & (1 << bits) - 1)
+
+
+def window_count(row: dict[str, bytes]) -> int:
+    """How many windows an encoded run has."""
+    return struct.unpack_from(_HEADER, row["suffixes"])[1]
 
 
 def merged_ranks(windows: np.ndarray, run_numbers: np.ndarray) -> np.ndarray:
@@ -160,13 +223,20 @@ def binary_search(run: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return slots, run.take(slots, mode="clip") == wanted
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers as their distances from the smallest, in as few bits as the largest needs."""
-    smallest = values.min()
-    distances = (values - smallest).view("<u8")
-    bits = int(distances.max()).bit_length()
-    digits = np.unpackbits(distances.view(np.uint8), bitorder="little").reshape(-1, 64)[:, :bits]
-    return struct.pack(_HEADER, smallest, len(values), bits) + np.packbits(digits).tobytes()
+def _pack(values: np.ndarray, borders: np.ndarray) -> list[bytes]:
+    """The integers between `borders`, as distances from their smallest, in the fewest bits."""
+    starts, counts = borders[:-1], np.diff(borders)
+    smallest = np.minimum.reduceat(values, starts)
+    distances = (values - np.repeat(smallest, counts)).view(np.uint64)
+    largest = np.maximum.reduceat(distances, starts)
+    narrow = distances.astype(np.min_scalar_type(largest.max(initial=0)).newbyteorder("<"))
+    digits = np.unpackbits(narrow.view(np.uint8), bitorder="little")
+    digits = digits.reshape(-1, 8 * narrow.itemsize)
+    sizes = zip(starts.tolist(), counts.tolist(), map(int.bit_length, largest.tolist()))
+    return [
+        struct.pack(_HEADER, least, n, bits) + np.packbits(digits[at : at + n, :bits]).tobytes()
+        for least, (at, n, bits) in zip(smallest.tolist(), sizes)
+    ]
 
 
 def _unpack(packed: bytes) -> np.ndarray:

@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from accesslens.llm.sorted_runs import Runs
+from accesslens.llm.sorted_runs import Runs, Stretches
 from accesslens.llm.suffix_array import sorted_windows
 
 WIDTH = 3
@@ -12,36 +12,49 @@ SHARDS = st.lists(st.tuples(OWNERS, TEXTS), max_size=9)
 
 
 def runs_of(shards: list[tuple[int, bytes]]) -> Runs:
-    singles = []
+    """A run for each text, whose windows are in stretches of four."""
+    rows = []
     for shard, (owner, text) in enumerate(shards):
         data = np.frombuffer(text, np.uint8)
-        places = sorted_windows(data, np.array([0, len(data)]), WIDTH)[0]
-        labels = shard << 32 | places, np.full_like(places, owner), data[places].astype(np.int64)
-        singles.append(Runs.single(WIDTH, data, places, *labels))
-    return Runs.side_by_side(WIDTH, singles)
+        suffixes = sorted_windows(data, np.array([0, len(data)]), WIDTH)[0]
+        places = np.arange(0, len(suffixes), 4)
+        counts, zeros = np.diff(places, append=len(suffixes)), np.zeros_like(places)
+        stretches = Stretches(places, counts, shard << 32 | places, zeros + owner, places, zeros)
+        rows += Runs(WIDTH, data, stretches, suffixes).encode(zeros).to_pylist()
+    return Runs.decode(WIDTH, rows)
 
 
 def listed(run: Runs) -> list[tuple]:
-    windows = [run.data[at : at + WIDTH].tobytes() for at in run.places]
-    return list(zip(windows, run.owners.tolist(), run.origins.tolist(), run.buckets.tolist()))
+    """The bytes, owner, origin and bucket of every window, in suffix order."""
+    windows = [
+        (run.data[place + n : place + n + WIDTH].tobytes(), owner, origin + n, bucket)
+        for place, count, origin, owner, bucket, _ in zip(*run.stretches)
+        for n in range(count)
+    ]
+    assert sorted(run.suffixes) == list(range(len(windows)))
+    return [windows[number] for number in run.suffixes]
 
 
 @settings(deadline=None, database=None)
 @given(SHARDS)
 def test_merging_keeps_the_windows_of_the_smallest_owner_in_order(shards):
     held = runs_of(shards)
-    every = listed(held)
+    every = [
+        (text[at : at + WIDTH], owner, shard << 32 | at, at - at % 4)
+        for shard, (owner, text) in enumerate(shards)
+        for at in range(len(text) - WIDTH + 1)
+    ]
     standing = [w for w in every if w[1] == min(other[1] for other in every if other[0] == w[0])]
     run, repeats = held.merge()
-    assert listed(run) == sorted(standing, key=lambda window: window[0])
+    assert sorted(listed(run)) == sorted(standing)
+    assert [window[0] for window in listed(run)] == sorted(window[0] for window in standing)
     assert sorted(repeats) == sorted(window[2] for window in every if window not in standing)
-    assert sorted(held.contested().merge()[1]) == sorted(repeats)
+    assert sorted(held.repeats()) == sorted(repeats)
 
 
 @settings(deadline=None, database=None)
 @given(SHARDS)
 def test_a_split_run_is_read_back_in_its_order(shards):
     run = runs_of(shards).merge()[0]
-    rows = run.encode((run.buckets % 2).astype(np.int32)).to_pylist()
-    read = [window for row in rows for window in listed(Runs.decode(WIDTH, row))]
-    assert read == sorted(listed(run), key=lambda window: window[3] % 2)
+    rows = run.encode(run.stretches.buckets % 3).to_pylist()
+    assert listed(Runs.decode(WIDTH, rows)) == sorted(listed(run), key=lambda window: window[3] % 3)
