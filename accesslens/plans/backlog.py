@@ -1,9 +1,9 @@
 """Working off the events that the wide table lacks, oldest first and a bounded number at a time.
 
-The missing events are counted once, per minute, and that histogram is kept beside the table. A run
-selects from its running total the minutes that hold the next events, joins only their requests,
-and sorts only the minute in which its cap falls. What the tables gained meanwhile is found by
-their ids, and only the minutes that it touches are counted again.
+The missing events are counted once, per second, and that histogram is kept beside the table. A run
+selects from its running total the seconds that hold the next events, joins only their requests,
+and sorts only the second in which its cap falls. What the tables gained meanwhile is found by
+their ids, and only the seconds that it touches are counted again.
 """
 
 import json
@@ -11,11 +11,12 @@ import logging
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
+from math import floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.times import MINUTE, filing_day, time_slot
+from accesslens.functions.times import DAY, filing_day, time_slot
 from accesslens.operators.joins import lookup
 from accesslens.operators.marks import Mark
 from accesslens.operators.ordering import with_position
@@ -29,8 +30,8 @@ from accesslens.sources.wide_table import WideTable
 
 log = logging.getLogger(__name__)
 
-# Per minute: the missing events, and the dates and ids between which their requests lie.
-_COUNTS = "minute bigint, events bigint, first_date date, last_date date, low bigint, high bigint"
+# Per second: the missing events, and the dates and ids between which their requests lie.
+_COUNTS = "second bigint, events bigint, first_date date, last_date date, low bigint, high bigint"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Backlog:
     """The events of a source's requests after `cutoff` that a wide table lacks.
 
     Nothing relies on the saved histogram alone: all is counted anew if it is lost or used up, if a
-    table lost rows, or if the minutes of a run turn out to hold another number of events.
+    table lost rows, or if the seconds of a run turn out to hold another number of events.
     """
 
     def __init__(self, source: Store | Star, wide: WideTable, cutoff: datetime):
@@ -80,7 +81,7 @@ class Backlog:
     def take(self, limit: int) -> Appended:
         """Add the first `limit` missing events, by the exact time and then the id of their request.
 
-        This costs the requests of those events and of at most two more minutes.
+        This costs the requests of those events and of at most two more seconds.
         """
         if limit < 1:
             raise ValueError(f"the limit must be positive, got {limit}")
@@ -98,25 +99,25 @@ class Backlog:
         return added
 
     def _add_oldest(self, limit: int) -> Appended | None:
-        """None, and nothing is written, if the histogram is wrong about the minutes in question."""
+        """None, and nothing is written, if the histogram is wrong about the seconds in question."""
         if not self.remaining:
             return Appended(self.wide)
         taken = self._note.taken
         days = (
             self._histogram(self._note)
             .where(f"through > {taken:d} AND through - events < {taken + limit:d}")
-            .groupBy(filing_day(F.timestamp_seconds(F.col("minute") * MINUTE)).alias("day"))
+            .groupBy(filing_day(F.timestamp_seconds("second")).alias("day"))
             .agg(
                 F.expr("sum(events) AS events"),
-                F.expr("min(minute) AS first_minute"),
-                F.expr("max(struct(minute, events, through)) AS cut"),
+                F.expr("min(second) AS first_second"),
+                F.expr("max(struct(second, events, through)) AS cut"),
                 *(F.min(name).alias(name) for name in ("first_date", "low")),
                 *(F.max(name).alias(name) for name in ("last_date", "high")),
             )
             .collect()
         )
         cut, utc_days = max(day.cut for day in days), {day.day: day.events for day in days}
-        during = _during(min(day.first_minute for day in days), cut.minute)
+        during = _during(min(day.first_second for day in days), cut.second)
         dates = min(day.first_date for day in days), max(day.last_date for day in days)
         ids = min(day.low for day in days), max(day.high for day in days)
         star = self._star.where_dated(F.col("request_date").between(*dates))
@@ -130,9 +131,9 @@ class Backlog:
             return None
         if cut.through - taken > limit:
             before_cut = max(cut.through - cut.events - taken, 0)
-            ranked = with_position(missing.where(_minute() == cut.minute), [], [F.asc("arrival")])
+            ranked = with_position(missing.where(_second() == cut.second), [], [F.asc("arrival")])
             oldest = ranked.where(F.col("position") < limit - before_cut)
-            missing = missing.where(_minute() < cut.minute).union(oldest.select(missing.columns))
+            missing = missing.where(_second() < cut.second).union(oldest.select(missing.columns))
         return self.wide.insert(missing.select(*EVENT_COLUMNS), utc_days)
 
     def _catch_up(self, note: _Note | None) -> None:
@@ -148,28 +149,28 @@ class Backlog:
             self._record(self._revised_counts(note, earlier), marks)
 
     def _revised_counts(self, note: _Note, earlier: dict[str, Mark]) -> DataFrame:
-        """What is left of a histogram, with new counts for the cutoff's minute and changed ones."""
+        """What is left of a histogram, with new counts for the cutoff's second and changed ones."""
         requests, params, held = (earlier[n].newer(rows, n) for n, rows in self._watched.items())
         if (parent := params.agg(F.min("request_id")).first()[0]) is not None:
             parents = self._star.requests.where(F.col("request_id") >= parent)
             requests = requests.unionByName(parents.join(params, "request_id", "left_semi"))
-        first = int(self.cutoff.timestamp() // MINUTE)
-        changed = requests.select(_minute()).union(held.select(_minute()))
-        changed = changed.where(f"minute > {first}").union(self.wide.spark.range(first, first + 1))
+        first = floor(self.cutoff.timestamp())
+        changed = requests.select(_second()).union(held.select(_second()))
+        changed = changed.where(f"second > {first}").union(self.wide.spark.range(first, first + 1))
         changed = Scratch(self.wide.spark).save(changed.distinct())
         left = (
             self._histogram(note)
-            .where(f"through > {note.taken:d} AND minute > {first}")
+            .where(f"through > {note.taken:d} AND second > {first}")
             .withColumn("events", F.least("events", F.col("through") - note.taken))
         )
-        touched = lookup(self._star.requests.select("*", _minute()), changed, "minute", "left_semi")
-        recounted = self._counts(self._star.replace(requests=touched.drop("minute")))
-        return recounted.unionByName(left.join(changed, "minute", "left_anti").drop("through"))
+        touched = lookup(self._star.requests.select("*", _second()), changed, "second", "left_semi")
+        recounted = self._counts(self._star.replace(requests=touched.drop("second")))
+        return recounted.unionByName(left.join(changed, "second", "left_anti").drop("through"))
 
     def _counts(self, star: Star) -> DataFrame:
         events, utc_days = distinct_events(star)
         missing = self.wide.missing_events(events, utc_days) if utc_days else events
-        return missing.groupBy(_minute()).agg(
+        return missing.groupBy(_second()).agg(
             F.expr("count(*) AS events"),
             F.expr("min(request_date) AS first_date"),
             F.expr("max(request_date) AS last_date"),
@@ -178,16 +179,20 @@ class Backlog:
         )
 
     def _record(self, counts: DataFrame, marks: dict[str, tuple]) -> None:
-        """Save a histogram. The calendar bounds it, so one task takes its running total."""
+        """Save a histogram. Its running total is taken over the days, and then within each."""
         place = Scratch(self.wide.spark, self.folder, "histogram")
-        running = counts.selectExpr("*", "sum(events) OVER (ORDER BY minute) AS through")
-        events = place.save(running, "minutes").agg(F.max("through")).first()[0] or 0
+        counts = Scratch(self.wide.spark).save(counts.selectExpr("*", f"second div {DAY} AS day"))
+        days = counts.groupBy("day").agg(F.sum("events").alias("events"))
+        days = days.selectExpr("day", "sum(events) OVER (ORDER BY day) - events AS earlier")
+        through = "earlier + sum(events) OVER (PARTITION BY day ORDER BY second) AS through"
+        running = counts.join(days, "day").selectExpr("* EXCEPT (day, earlier)", through)
+        events = place.save(running, "seconds").agg(F.max("through")).first()[0] or 0
         name = place.uri.rpartition("/")[2]
         self._leave(_Note(name, self.cutoff.isoformat(), self._first_date, marks, events))
 
     def _histogram(self, note: _Note) -> DataFrame:
         reader = self.wide.spark.read.schema(f"{_COUNTS}, through bigint")
-        return reader.parquet(f"{self.folder}/{note.histogram}/minutes")
+        return reader.parquet(f"{self.folder}/{note.histogram}/seconds")
 
     def _leave(self, note: _Note) -> None:
         self._note = note
@@ -198,15 +203,15 @@ class Backlog:
             return None
         note = _Note(**fields)
         covers = datetime.fromisoformat(note.cutoff) <= self.cutoff and note.taken < note.events
-        return note if covers and (self.folder / note.histogram).exists() else None
+        return note if covers and (self.folder / note.histogram / "seconds").exists() else None
 
 
-def _minute() -> Column:
-    return time_slot("request_timestamp", MINUTE).alias("minute")
+def _second() -> Column:
+    return time_slot("request_timestamp", 1).alias("second")
 
 
-def _during(first_minute: int, last_minute: int) -> Column:
+def _during(first_second: int, last_second: int) -> Column:
     return F.expr(
-        f"request_timestamp >= timestamp_seconds({first_minute * MINUTE:d})"
-        f" AND request_timestamp < timestamp_seconds({(last_minute + 1) * MINUTE:d})"
+        f"request_timestamp >= timestamp_seconds({first_second:d})"
+        f" AND request_timestamp < timestamp_seconds({last_second + 1:d})"
     )
