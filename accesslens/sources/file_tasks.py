@@ -80,7 +80,10 @@ def read_files(root_uri: str, archive_uri: str, batches: Batches) -> Batches:
 
 
 def write_files(root_uri: str, batches: Batches) -> Batches:
-    """Write each `file_text` to its `file_path`, unless that exists. A file appears whole."""
+    """Write each `file_text` to its `file_path`, unless that exists. A file appears whole.
+
+    The rows go on with the file's `modified_at` in place of its text.
+    """
     system, root = open_root(root_uri)
     system.create_dir(f"{root}/_drafts")
     for batch in batches:
@@ -95,7 +98,9 @@ def write_files(root_uri: str, batches: Batches) -> Batches:
                 stream.write(text.as_buffer())
             system.create_dir(posixpath.dirname(target))
             system.move(draft, target)
-        yield batch.drop_columns("file_text")
+        found = system.get_file_info([f"{root}/{path}" for path in batch["file_path"].to_pylist()])
+        times = pa.array([file.mtime for file in found], _LISTED.field("modified_at").type)
+        yield batch.drop_columns("file_text").append_column("modified_at", times)
 
 
 def archive_files(root_uri: str, archive_uri: str, batches: Batches) -> Batches:

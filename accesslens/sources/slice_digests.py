@@ -17,16 +17,16 @@ from accesslens.functions.times import HOUR, time_slot
 from accesslens.operators.entries import day_folder, hit_digest, unpack_files
 from accesslens.operators.hits import with_request_time
 from accesslens.operators.joins import lookup
-from accesslens.schemas import STAGED_PATH
+from accesslens.schemas import LISTED_FILES, STAGED_PATH
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.staging import StagingFolder
 from accesslens.sources.table import read_folders
 
 _RECORDS = (
-    "file_path string, size bigint, resource_name string, slice bigint, hits bigint, "
-    "checksum decimal(38, 0), digests array<binary>"
+    f"{LISTED_FILES}, resource_name string, slice bigint, hits bigint, checksum decimal(38, 0), "
+    "digests array<binary>"
 )
-_FILE = ["file_path", "size"]
+_FILE = ["file_path", "size", "modified_at"]
 _SLICE = ["resource_name", "slice"]
 _HASH = "cast(xxhash64(digest) AS decimal(38, 0))"
 
@@ -34,8 +34,8 @@ _HASH = "cast(xxhash64(digest) AS decimal(38, 0))"
 class SliceDigests:
     """The records of the files of one `day`, in the staging folder and in its archive.
 
-    A record counts only while a file of its path and size exists. A file without one, be it from
-    another tool or from a stopped fetch, is parsed once and recorded then.
+    A record counts only while a file of its path, size and time exists. A file without one, be it
+    edited, from another tool or from a stopped fetch, is parsed once and recorded then.
     """
 
     def __init__(self, staging: StagingFolder, day: date):
