@@ -4,7 +4,7 @@ import numpy as np
 
 from accesslens.llm.arrays import runs
 
-_LANE = 32
+_LANE = 16
 
 
 def sort_suffixes(data: np.ndarray) -> np.ndarray:
@@ -12,7 +12,7 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
 
     Suffixes are first grouped by as many leading bytes as fit in a sort key. Each round then
     sorts only the groups that still have several members, by the group of the suffix `depth`
-    bytes further on, which doubles the depth. A group is numbered by its last slot.
+    bytes further on, which doubles the depth. A group is numbered by its first slot.
     """
     size = len(data)
     bits = size.bit_length()
@@ -24,12 +24,11 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
     while len(slots):
         keys, suffixes = _sort_together(keys, suffixes, bits)
         order[slots] = suffixes
-        starts, sizes = runs(keys)
-        group[suffixes] = np.repeat((slots[starts] + sizes).astype(np.int32), sizes)
-        is_open = sizes > 1
-        members = np.flatnonzero(np.repeat(is_open, sizes))
-        slots, suffixes, sizes = slots[members], suffixes[members], sizes[is_open]
-        keys = np.repeat(np.arange(len(sizes)) << bits, sizes)
+        borders = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        group[suffixes] = own = np.maximum.accumulate(slots.astype(np.int32) * borders[:-1]) + 1
+        members = np.flatnonzero(~(borders[:-1] & borders[1:]))
+        slots, suffixes = slots[members], suffixes[members]
+        keys = own[members].astype(np.int64) << bits
         keys |= group.take(suffixes + depth, mode="clip")
         depth *= 2
     return order
@@ -110,13 +109,15 @@ def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
     """The first bytes of every suffix as a number in the shard's own alphabet, and how many."""
     alphabet = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.int16)
     base = max(int(alphabet[-1]), 1) + 1
-    symbols = alphabet[data]
-    keys, depth = symbols.astype(np.int64), 1
+    symbols = alphabet.take(data)
+    keys, depth = symbols.astype(np.int32), 1
     while base ** (depth + 1) <= 1 << key_bits:
+        if base ** (depth + 1) > 1 << 31:
+            keys = keys.astype(np.int64, copy=False)
         keys *= base
         keys[:-depth] += symbols[depth:]
         depth += 1
-    return keys, depth
+    return keys.astype(np.int64, copy=False), depth
 
 
 def _sort_together(keys: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
