@@ -2,8 +2,9 @@
 
 The missing events are counted once, per second, and that histogram is kept beside the table. A run
 selects from its running total the seconds that hold the next events, joins only their requests,
-and sorts only the second in which its cap falls. What the tables gained meanwhile is found by
-their ids, and only the seconds that it touches are counted again.
+and sorts only the second in which its cap falls. If that second will fill further runs, its order
+is kept as a *queue* of request ids, so that they neither join nor sort all of it again. What the
+tables gained meanwhile is found by their ids, and only the seconds that it touches are recounted.
 """
 
 import json
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.times import DAY, filing_day, time_slot
-from accesslens.operators.joins import lookup
+from accesslens.operators.joins import lookup, possible_matches
 from accesslens.operators.marks import Mark
 from accesslens.operators.ordering import with_position
 from accesslens.operators.star import Star
@@ -40,6 +41,7 @@ class _Note:
 
     The `histogram` counted `events` after `cutoff`, of which the oldest have been `taken`. It holds
     for as long as the tables have their `marks`, which are by id column and from `first_date` on.
+    A `queue` ranks the winning requests of `queued_second`, until that second changes.
     """
 
     histogram: str
@@ -48,6 +50,8 @@ class _Note:
     marks: dict[str, tuple]
     events: int
     taken: int = 0
+    queue: str | None = None
+    queued_second: int | None = None
 
 
 class Backlog:
@@ -81,7 +85,8 @@ class Backlog:
     def take(self, limit: int) -> Appended:
         """Add the first `limit` missing events, by the exact time and then the id of their request.
 
-        This costs the requests of those events and of at most two more seconds.
+        This joins the requests of those events and of at most two more seconds. However many runs
+        one second fills, only the first and the last of them join all of it.
         """
         if limit < 1:
             raise ValueError(f"the limit must be positive, got {limit}")
@@ -125,17 +130,41 @@ class Backlog:
             requests=star.requests.where(during & F.col("request_id").between(*ids)),
             request_params=star.request_params.where(F.col("request_id").between(*ids)),
         )
+        expected = cut.through - taken
+        spare = max(expected - limit, 0)
+        if cut.second == self._note.queued_second and (self.folder / self._note.queue).exists():
+            star = self._from_queue(star, range(spare, min(cut.events, expected)))
+            expected, spare = expected - spare, 0
         missing = self.wide.missing_events(dedup_wide(denormalize(star)), utc_days, during)
         missing = Scratch(self.wide.spark).save(missing)
-        if missing.count() != cut.through - taken:
+        if missing.count() != expected:
             return None
-        if cut.through - taken > limit:
-            before_cut = max(cut.through - cut.events - taken, 0)
-            ranked = with_position(missing.where(_second() == cut.second), [], [F.asc("arrival")])
-            oldest = ranked.where(F.col("position") < limit - before_cut)
+        if spare:
+            ranked = with_position(missing.where(_second() == cut.second), [], [F.desc("arrival")])
+            if spare > limit:
+                self._keep_queue(ranked, cut.second)
+            oldest = ranked.where(F.col("position") >= spare)
             missing = missing.where(_second() < cut.second).union(oldest.select(missing.columns))
         return self.wide.insert(missing.select(*EVENT_COLUMNS), utc_days)
 
+    def _keep_queue(self, ranked: DataFrame, second: int) -> None:
+        """Positions count from the newest event, so taking the oldest leaves them valid."""
+        place = Scratch(self.wide.spark, self.folder, "queue")
+        place.save(ranked.select("position", "arrival.request_id"), "ids")
+        self._leave(replace(self._note, queue=place.name, queued_second=second))
+
+    def _from_queue(self, star: Star, positions: range) -> Star:
+        """The star with, of the queued second, only the requests at some positions."""
+        scratch = Scratch(self.wide.spark)
+        reader = self.wide.spark.read.schema("position bigint, request_id bigint")
+        queue = reader.parquet(f"{self.folder}/{self._note.queue}/ids")
+        due = queue.where(F.col("position").between(positions[0], positions[-1])).drop("position")
+        queued = lookup(star.requests, scratch.save(due), "request_id", "left_semi")
+        earlier = star.requests.where(_second() < self._note.queued_second)
+        requests = scratch.save(earlier.unionByName(queued))
+        params = possible_matches(star.request_params, requests, ["request_id"])
+        return star.replace(requests=requests, request_params=params)
+
     def _catch_up(self, note: _Note | None) -> None:
         earlier = {name: Mark(*note.marks[name]) if note else Mark() for name in self._watched}
         checks = (partial(earlier[n].advance, rows, n) for n, rows in self._watched.items())
@@ -146,10 +175,13 @@ class Backlog:
         elif marks == earlier and note.cutoff == self.cutoff.isoformat():
             self._note = note
         else:
-            self._record(self._revised_counts(note, earlier), marks)
+            changed = self._changed_seconds(earlier)
+            self._record(self._revised_counts(note, changed), marks)
+            if note.queue and changed.where(F.col("second") == note.queued_second).isEmpty():
+                self._leave(replace(self._note, queue=note.queue, queued_second=note.queued_second))
 
-    def _revised_counts(self, note: _Note, earlier: dict[str, Mark]) -> DataFrame:
-        """What is left of a histogram, with new counts for the cutoff's second and changed ones."""
+    def _changed_seconds(self, earlier: dict[str, Mark]) -> DataFrame:
+        """The cutoff's second, and the later ones that rows past the `earlier` marks touch."""
         requests, params, held = (earlier[n].newer(rows, n) for n, rows in self._watched.items())
         if (parent := params.agg(F.min("request_id")).first()[0]) is not None:
             parents = self._star.requests.where(F.col("request_id") >= parent)
@@ -157,10 +189,13 @@ class Backlog:
         first = floor(self.cutoff.timestamp())
         changed = requests.select(_second()).union(held.select(_second()))
         changed = changed.where(f"second > {first}").union(self.wide.spark.range(first, first + 1))
-        changed = Scratch(self.wide.spark).save(changed.distinct())
+        return Scratch(self.wide.spark).save(changed.distinct())
+
+    def _revised_counts(self, note: _Note, changed: DataFrame) -> DataFrame:
+        """What is left of a histogram, with new counts for the `changed` seconds."""
         left = (
             self._histogram(note)
-            .where(f"through > {note.taken:d} AND second > {first}")
+            .where(f"through > {note.taken:d} AND second > {floor(self.cutoff.timestamp())}")
             .withColumn("events", F.least("events", F.col("through") - note.taken))
         )
         touched = lookup(self._star.requests.select("*", _second()), changed, "second", "left_semi")
@@ -187,8 +222,7 @@ class Backlog:
         through = "earlier + sum(events) OVER (PARTITION BY day ORDER BY second) AS through"
         running = counts.join(days, "day").selectExpr("* EXCEPT (day, earlier)", through)
         events = place.save(running, "seconds").agg(F.max("through")).first()[0] or 0
-        name = place.uri.rpartition("/")[2]
-        self._leave(_Note(name, self.cutoff.isoformat(), self._first_date, marks, events))
+        self._leave(_Note(place.name, self.cutoff.isoformat(), self._first_date, marks, events))
 
     def _histogram(self, note: _Note) -> DataFrame:
         reader = self.wide.spark.read.schema(f"{_COUNTS}, through bigint")

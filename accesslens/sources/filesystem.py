@@ -22,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -34,13 +38,16 @@ class Location:
     def mkdir(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def read_json(self) -> object:
         """The value in this file; None if there is no file, or a stop has cut it off."""
         try:
@@ -56,7 +63,7 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, content: str) -> None:
+    def publish(self, content: str | bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.uri}.draft-{uuid.uuid4().hex}")
         draft.write(content)
