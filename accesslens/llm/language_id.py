@@ -6,6 +6,8 @@ own against all the others. A batch of texts is scored by multiplying its block
 with the coefficients, where the texts lie: nothing but the training sample is shuffled.
 """
 
+import io
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ from accesslens.llm.arrays import Batches, flat, lists, portions, whole
 from accesslens.llm.columns import stash, text_or_empty, unstash
 from accesslens.llm.string_kernel import MAX_TEXTS, Landmarks
 from accesslens.operators.ordering import top_per_group
+from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -50,6 +53,20 @@ class LanguageModel:
     landmarks: Landmarks
     coefficients: np.ndarray
 
+    @classmethod
+    def read(cls, file: Location) -> "LanguageModel":
+        """The model that `write` saved. Reading it runs no code from the file."""
+        arrays = dict(np.load(io.BytesIO(file.read_bytes()), allow_pickle=False))
+        languages = json.loads(arrays.pop("languages").item())
+        coefficients, longest = arrays.pop("coefficients"), arrays.pop("longest").item()
+        return cls(languages, Landmarks(longest, **arrays), coefficients)
+
+    def write(self, file: Location) -> None:
+        """Save the model as a new NumPy archive, to label further corpora alike."""
+        own = {"languages": json.dumps(self.languages), "coefficients": self.coefficients}
+        np.savez_compressed(archive := io.BytesIO(), **own, **vars(self.landmarks))
+        file.publish(archive.getvalue())
+
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's language, the first of equally likely ones, and its score."""
         blocks = [block @ self.coefficients for block in _kernel_blocks(self.landmarks, texts)]

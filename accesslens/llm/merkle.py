@@ -10,6 +10,7 @@ Levels are handled in *bands*. The nodes of a band that lie below one node of it
 large source's tree meets a few hundred nodes, and never all of its leaves.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.columns import stash, unstash
 from accesslens.operators.ordering import with_position
+from accesslens.sources.filesystem import Location
 from accesslens.sources.scratch import Scratch, releasing_scratch
 
 FAN_OUT = 3
@@ -79,6 +81,23 @@ class Forest:
             forest.bands.append(into.save(forest._next_band()))
         return forest
 
+    @classmethod
+    def read(cls, folder: Location) -> "Forest":
+        """The forest that `write` left in a folder."""
+        if (shape := (folder / "shape.json").read_json()) is None:
+            raise FileNotFoundError(f"{folder} holds no complete hash trees")
+        read = folder.spark.read.parquet
+        bands = [read(f"{folder}/band-{n}") for n in range(shape.pop("bands"))]
+        return cls(read(f"{folder}/leaves"), bands, **shape)
+
+    def write(self, folder: Location) -> None:
+        """The shape is written last, so a stopped write cannot be taken for a whole forest."""
+        self.leaves.write.parquet(f"{folder}/leaves")
+        for n, band in enumerate(self.bands):
+            band.write.parquet(f"{folder}/band-{n}")
+        shape = {"bands": len(self.bands), "fan_out": self.fan_out, "band_levels": self.band_levels}
+        (folder / "shape.json").publish(json.dumps(shape))
+
     def roots(self) -> DataFrame:
         """One node for each tree."""
         return self._floor(len(self.bands))
@@ -176,6 +195,16 @@ class Manifest:
     sources: Forest
     top: Forest
 
+    @classmethod
+    def read(cls, folder: Location) -> "Manifest":
+        """A written manifest. It gives proofs and finds changes without the original documents."""
+        return cls(Forest.read(folder / "sources"), Forest.read(folder / "top"))
+
+    def write(self, folder: Location) -> None:
+        """Keep the manifest in a new folder, as Parquet. An earlier one is never replaced."""
+        self.sources.write(folder / "sources")
+        self.top.write(folder / "top")
+
     @property
     def root(self) -> str | None:
         """The digest of the whole dataset; None if it has no rows."""
@@ -198,6 +227,24 @@ class Manifest:
         added = "subroot", "root", "proof"
         return unstash(self.sources.paths(above).select("given.*", *added), *added)
 
+    def changes(self, leaves: DataFrame) -> DataFrame:
+        """Each `doc_id` whose `leaves` (doc_id, leaf) are not the manifest's, with its `change`.
+
+        That is `added` if the id only gained rows, further copies included, `removed` if it only
+        lost some, and else `altered`. Rows without an id count as having the same one.
+        """
+        gained = "WHEN min(surplus) > 0 THEN 'added'"
+        lost = "WHEN max(surplus) < 0 THEN 'removed'"
+        return (
+            leaves.selectExpr("doc_id", "leaf", "1 AS surplus")
+            .union(self.sources.leaves.selectExpr("doc_id", "digest", "-1"))
+            .groupBy("doc_id", "leaf")
+            .agg(F.sum("surplus").alias("surplus"))
+            .where("surplus != 0")
+            .groupBy("doc_id")
+            .agg(F.expr(f"CASE {gained} {lost} ELSE 'altered' END AS change"))
+        )
+
 
 def hash_documents(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The `doc_id`, `source` and `leaf` of every row. Whole texts are hashed where they lie."""

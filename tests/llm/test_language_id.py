@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from accesslens.llm import string_kernel
-from accesslens.llm.language_id import Settings, fit_languages, identify_languages, nystrom_ridge
+from accesslens.llm.language_id import (
+    LanguageModel,
+    Settings,
+    fit_languages,
+    identify_languages,
+    nystrom_ridge,
+)
 from accesslens.llm.string_kernel import Landmarks
 from tests.llm.brute_force import presence_kernel
 from tests.llm.support import odd_texts, prose, table
@@ -69,6 +75,13 @@ def test_the_model_is_the_same_on_any_partitioning(spark, training, model):
     assert np.array_equal(other.coefficients, model.coefficients)
 
 
+def test_a_saved_model_predicts_the_same(spark, model, work):
+    model.write(work / "model.npz")
+    saved = LanguageModel.read(work / "model.npz")
+    docs = table(spark, [(sentence(lang, -1), lang) for lang in SYLLABLES], LABELLED)
+    assert identify_languages(docs, saved).collect() == identify_languages(docs, model).collect()
+
+
 def test_the_end_of_a_very_long_text_counts_in_bounded_memory(model):
     text = "0 x " * 1_000_000 + sentence("cc", 0, 50)
     tracemalloc.start()

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from accesslens.llm.merkle import build_manifest, folded_root, hash_documents, leaf_digest
+from accesslens.llm.merkle import Manifest, build_manifest, folded_root, hash_documents, leaf_digest
 from tests.llm import brute_force
 from tests.llm.support import odd_texts, table
 from tests.support import bag, plan
@@ -55,6 +55,22 @@ def test_a_change_to_any_field_fails_its_proof_and_other_columns_come_back(spark
     assert bag(found) == {(*["mine"] * 4, True, False, False, False): 40}
 
 
+def test_a_written_manifest_gives_its_proofs_and_tells_what_changed(spark, work):
+    def leaves(rows: list[tuple]):
+        return hash_documents(table(spark, rows, DOCS))
+
+    rows = [(n, "a" if n else None, "xx", 1, "text") for n in [None, *range(6)]]
+    with pytest.raises(FileNotFoundError):
+        Manifest.read(work)
+    build_manifest(leaves(rows), band_levels=1).write(work)
+    manifest = Manifest.read(work)
+    assert bag(manifest.proofs()) == expected(rows)
+    assert manifest.changes(leaves(rows[::-1])).collect() == []
+    later = [*rows[1:-1], rows[2], (5, "b", "xx", 1, "text"), (9, None, None, None, None)]
+    changes = {None: "removed", 1: "added", 5: "altered", 9: "added"}
+    assert dict(manifest.changes(leaves(later)).collect()) == changes
+
+
 def test_a_tree_needs_branches(spark):
     with pytest.raises(ValueError, match="fan_out"):
         build_manifest(hash_documents(table(spark, ROWS, DOCS)), fan_out=1)
