@@ -41,6 +41,12 @@ class BlockedBloomFilter:
         blocks = keys.groupBy(block.alias("block")).agg(*words)
         return cls(Scratch(keys.sparkSession).save(blocks), size, max_blocks)
 
+    @classmethod
+    def for_broadcast(cls, keys: DataFrame) -> "BlockedBloomFilter":
+        """A filter for rows that must not move. Past MAX_BLOCKS, it has more false positives."""
+        room = (MAX_BLOCKS - 1) * 64 * WORDS / max(keys.count(), 1)
+        return cls.build(keys, min(BITS_PER_KEY, room))
+
     def probe(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `possible`, which is false only where the column `key` was never entered.
 

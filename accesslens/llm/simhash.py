@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import golay
 from accesslens.llm.arrays import Batches, flat, list_sizes, numbers, offsets_of, runs
+from accesslens.llm.bloom import BlockedBloomFilter
 from accesslens.llm.columns import lower_ascii, stash, task_count, text_or_empty, unstash, words
 from accesslens.llm.components import connected_components, local_roots
 from accesslens.operators.joins import lookup
@@ -98,11 +99,24 @@ def drop_near_duplicates(
 
     Of rows that share this id, one stays, picked by a hash of its text. Rows without an id stay.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    rows = stash(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
-    once = top_per_group(rows.join(firsts, "doc_id", "left_semi"), ["doc_id"], ["version"], 1)
-    return unstash(once).union(docs.where(F.col("doc_id").isNull()))
+    return first_of_groups(docs, simhash_groups(docs, shingle_words, max_distance))
+
+
+def first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """What `drop_near_duplicates` keeps, given each row's doc_id and component_id in `groups`.
+
+    A Bloom filter of the ids that lose a row clears most texts where they lie. Only the others
+    go through the exact join, so a false positive costs time but never a row.
+    """
+    by_id = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
+    losing = Scratch(docs.sparkSession).save(by_id.where("doc_id != component_id OR count > 1"))
+    rows = stash(docs, doc_id=F.col("doc_id").cast("bigint"), version=F.xxhash64("text"))
+    rows = BlockedBloomFilter.for_broadcast(losing.select("doc_id")).probe(rows, "doc_id")
+    is_doubted = F.col("possible") & F.col("doc_id").isNotNull()
+    later = losing.where("doc_id != component_id").select("doc_id")
+    firsts = lookup(rows.where(is_doubted), later, "doc_id", "left_anti")
+    once = top_per_group(firsts, ["doc_id"], ["version"], 1)
+    return unstash(rows.where(~is_doubted)).union(unstash(once))
 
 
 def _near_links(classes: DataFrame, distance: int, bucket_rows: int, work: Scratch) -> DataFrame:

@@ -1,14 +1,20 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from accesslens.llm import golay
-from accesslens.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
+from accesslens.llm import bloom, golay
+from accesslens.llm.simhash import (
+    drop_near_duplicates,
+    first_of_groups,
+    link_fingerprints,
+    simhash_groups,
+)
 from tests.llm.brute_force import hamming_groups, simhash
 from tests.llm.support import odd_texts, prose, table
-from tests.support import bag
+from tests.support import bag, plan
 
 
 def test_every_word_has_one_or_six_codewords_within_four_bits():
@@ -72,5 +78,18 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert kept.columns == docs.columns and bag(kept) == bag([rows[1], rows[3], rows[4], rows[6]])
 
 
+@pytest.mark.parametrize("max_blocks, moved", [(1 << 20, range(500, 600)), (1, range(4900, 5001))])
+def test_only_doubted_texts_move_and_a_full_filter_loses_none(
+    no_broadcast, monkeypatch, max_blocks, moved
+):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    ids = no_broadcast.range(5000)
+    groups = ids.selectExpr("id AS doc_id", "if(id % 10 = 9, 0, id) AS component_id")
+    kept = first_of_groups(ids.selectExpr("int(id) AS doc_id", "string(id) AS text"), groups)
+    assert bag(kept) == bag((n, str(n)) for n in range(5000) if n % 10 != 9)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(kept))
+    assert int(max(map(float, shuffled))) in moved
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
