@@ -89,11 +89,11 @@ def reshared_targets(sizes: dict, weights: dict, total: float, epochs: int = 3)
     return targets
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in [*kinds, ("hex", "[0-9a-f]+", 0, 24)]
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -54,13 +54,29 @@ def test_secret_report(spark, folder, texts):
     docs = queries.read_table(spark, folder, "documents")
     unlabelled = docs.selectExpr("text", "0 AS start", "0 AS end", "boolean(NULL) AS is_secret")
     expected = []
-    for doc_id, spans in ((n, brute_force.base_secrets(text)) for n, text in texts.items()):
+    for doc_id, text in texts.items():
+        spans = brute_force.base_secrets(text, whole_matches=True)
         written, kinds = ",".join("%s:%d:%d" % span for span in spans), [span[0] for span in spans]
         counts = map(kinds.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, brute_force.hashed(written), written))
     assert bag(queries.secret_report(docs, unlabelled)) == bag(expected)
 
 
+def test_reported_spans_are_whole_matches_in_order_of_their_start(spark):
+    # These credentials are made up for the test.
+    digits, access = "0123456789abcdef01234567", "AKIA" + "B" * 16
+    expected = {
+        f'\U0001f600 TOKEN = "{digits}"': "assign:2:35,hex:11:35",
+        f"{digits}apikey={access}": "hex:0:25,assign:24:51,access:31:51",
+        "PASSWORD=short Secret':'longer": "assign:15:30",
+    }
+    docs = spark.createDataFrame(enumerate(expected), "doc_id bigint, text string")
+    unlabelled = docs.selectExpr("text", "0 AS start", "0 AS end", "boolean(NULL) AS is_secret")
+    report = queries.secret_report(docs, unlabelled).select("doc_id", "spans", "base_sha256")
+    wanted = [(n, spans, brute_force.hashed(spans)) for n, spans in enumerate(expected.values())]
+    assert bag(report) == bag(wanted)
+
+
 def test_pseudonymized_documents(spark, folder, texts):
     found = dict(queries.pseudonymized_documents(spark, folder)["doc_id", "text"].collect())
     assert {n: len(text) for n, text in found.items()} == {n: len(t) for n, t in texts.items()}
