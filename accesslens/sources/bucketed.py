@@ -17,6 +17,14 @@ from accesslens.operators.layout import ROWS_PER_TASK, DaySizes
 from accesslens.session import session_with
 from accesslens.sources.table import Table
 
+# One task sorts and joins a whole bucket of every table, so this bounds its memory.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(*tables: DataFrame) -> int:
+    """Enough buckets for tables that are joined to have under ROWS_PER_BUCKET together in each."""
+    return 2 + sum(table.count() for table in tables) // ROWS_PER_BUCKET
+
 
 class BucketedTable(Table):
     """A `Table` in `buckets` by `bucket_column`. An append writes a file per date and bucket."""

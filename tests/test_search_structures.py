@@ -17,10 +17,11 @@ from accesslens.plans import load
 from accesslens.plans.in_place import purge_in_place
 from accesslens.plans.maintenance import copy_star
 from accesslens.plans.progress import stopping_after
+from accesslens.queries.store import denormalize_bucketed_store
 from accesslens.sources.scratch import Scratch
 from accesslens.sources.snapshot import Snapshot
 from accesslens.sources.store import Store
-from tests.support import bag, column, entry, plan, staged
+from tests.support import bag, column, entry, plan, staged, write_snapshot
 
 DAY, NOON = date(2025, 2, 28), datetime(2025, 2, 28, 12)
 
@@ -110,3 +111,21 @@ def test_bucketed_facts_meet_without_a_shuffle(spark, no_broadcast, folders, wor
     assert bag(carrying) == bag(filter_parameters(left, {"page": "0"}).requests) != bag([])
     with pytest.raises(ValueError, match="cannot have 4 buckets"):
         store.create(buckets=4)
+
+
+def test_buckets_grow_with_the_parameters_as_well_as_the_requests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("accesslens.sources.bucketed.ROWS_PER_BUCKET", 1000, raising=False)
+    folder = write_snapshot(
+        tmp_path,
+        resources=[(1, "A")],
+        endpoints=[(1, "/a", 1)],
+        requests=[(n, DAY, 1, 1, NOON, None) for n in range(900)],
+        request_params=[(n, n // 4, DAY, f"p{n % 4}", "x") for n in range(3600)],
+    )
+    wide = denormalize_bucketed_store(spark, folder)
+    facts = [path for path in wide.inputFiles() if "request_date=" in path]
+    bucket = F.regexp_extract(F.input_file_name(), r"_(\d+)\.c\d+", 1)
+    sizes = spark.read.schema("request_id bigint").parquet(*facts).groupBy(bucket).count()
+    sizes = column(sizes, "count")
+    assert sum(sizes) == 4500 and sizes[-1] <= 1000
+    assert column(wide, "parameters") == ['{"p0":"x","p1":"x","p2":"x","p3":"x"}'] * 900
