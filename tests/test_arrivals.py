@@ -4,6 +4,7 @@ import json
 import os
 import time
 
+from accesslens.operators.entries import parse_files
 from accesslens.plans.load import STEPS
 from accesslens.plans.progress import stopping_after
 from accesslens.session import as_active
@@ -12,7 +13,7 @@ from accesslens.sources.staging import Arrivals, StagingFolder
 from accesslens.sources.store import Store
 from accesslens.streaming.ingest import ingest_stream
 from accesslens.streaming.runner import Run
-from tests.support import column, entry, put, tree
+from tests.support import column, entry, plan, put, tree
 
 
 class WatchedReader(ArrivalReader):
@@ -104,6 +105,25 @@ def test_a_file_that_changed_since_its_listing_is_not_archived(spark, tmp_path):
     assert tree(tmp_path / "staging") == {"2025/02/28/A/b.json": "[{}]"}
 
 
+def test_neither_a_listing_nor_its_entries_are_assumed_to_fit_a_broadcast(spark, tmp_path):
+    put(tmp_path, "2025/02/28/A/a.json", json.dumps(entry("2025-02-28", "/a")))
+    staging = StagingFolder(spark, tmp_path)
+    entries = parse_files(staging.contents()).selectExpr("origin AS file_path", "pos").distinct()
+    large = spark.range(10**9).selectExpr("string(id) AS file_path")
+    for rows in (entries, staging.list_files(), staging.files()):
+        assert "Broadcast" not in plan(rows.join(large, "file_path"))
+
+
+def test_the_contents_have_the_files_of_every_depth(spark, tmp_path):
+    folders = ["", "2025/", "2025/02/", "2025/02/28/", "2025/02/28/A/", "2025/02/28/A/b/c/", "_x/"]
+    texts = {folder + name: folder for folder in folders for name in ("a.json", ".a:b.crc")}
+    for path, text in texts.items():
+        put(tmp_path, path, text)
+    found = StagingFolder(spark, tmp_path).contents().select("file_path", "file_text")
+    assert sorted(found.collect()) == sorted(texts.items())
+    assert StagingFolder(spark, tmp_path / "missing").contents().count() == 0
+
+
 def test_two_sessions_in_one_thread_can_each_open_the_source(spark, tmp_path):
     with as_active(spark):
         for session in (spark, spark.newSession(), spark):

@@ -206,3 +206,11 @@ def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spa
             inner.save(spark.range(3))
         assert shared_root(spark).removeprefix("file:") in inner.uri
         assert not inner.exists() and kept.count() == 3
+
+
+def test_many_keys_are_not_broadcast_however_well_they_compress(spark):
+    with Scratch(spark) as scratch:
+        compact, large = scratch.save(spark.range(600_000)), spark.range(5, 2_000_000)
+        for held, rows, missing in ((compact, large, 1_400_000), (large, compact, 5)):
+            found = missing_from(held, rows, ["id"])
+            assert "Broadcast" not in plan(found) and found.count() == missing
