@@ -10,15 +10,17 @@ its own notes. Rewriting a file in place modifies no folder, and object stores k
 so every poll also takes a share of the other days in turn, and the first poll of a run takes all.
 """
 
-import re
 import sys
 import time
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -31,6 +33,7 @@ from accesslens.sources.file_tasks import listing_of, open_root
 SWEEP_POLLS = 60
 
 _NOTES_PER_TASK = 16
+_LISTING_THREADS = 8
 # Where folders have no times, this many of the last days are listed in every poll.
 _RECENT_DAYS = 3
 # A folder modified this recently may be modified again without a new time.
@@ -102,10 +105,11 @@ class ArrivalReader(DataSourceStreamReader):
                 yield day, stamp if newest < time.time_ns() - _SETTLING_NS else None
 
     def _new_files(self, day: str) -> pa.Table:
-        listed = pa.table(listing_of(*open_root(self.root_uri), day))
-        is_staged = re.compile(STAGED_PATH.replace(r"\z", r"\Z")).match
-        paths = listed["file_path"].to_pylist()
-        listed = listed.filter(pa.array([bool(is_staged(path)) for path in paths], pa.bool_()))
+        system, root = open_root(self.root_uri)
+        folders = [f"{day}/{own.base_name}" for own in _folders(system, f"{root}/{day}")] or [day]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            listed = pa.Table.from_batches(pool.map(partial(listing_of, system, root), folders))
+        listed = listed.filter(pc.match_substring_regex(listed["file_path"], STAGED_PATH))
         if notes := [self._read_note(f"{day}/{n}") for n in range(self.notes.get(day, 0))]:
             noted = pa.concat_tables(notes)
             listed = listed.join(noted, listed.column_names, join_type="left anti")

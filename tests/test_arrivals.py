@@ -3,11 +3,16 @@
 import json
 import os
 import time
+from unittest.mock import Mock
+
+import pyarrow as pa
+from pyarrow import fs
 
 from accesslens.operators.entries import parse_files
 from accesslens.plans.load import STEPS
 from accesslens.plans.progress import stopping_after
 from accesslens.session import as_active
+from accesslens.sources import file_tasks
 from accesslens.sources.arrival_source import SWEEP_POLLS, ArrivalReader
 from accesslens.sources.staging import Arrivals, StagingFolder
 from accesslens.sources.store import Store
@@ -129,3 +134,23 @@ def test_two_sessions_in_one_thread_can_each_open_the_source(spark, tmp_path):
         for session in (spark, spark.newSession(), spark):
             arrivals = Arrivals(StagingFolder(session, tmp_path), f"{tmp_path}/notes")
             assert arrivals.stream().columns == ["file_path", "size", "modified_at"]
+
+
+def test_a_task_makes_each_folder_once_however_many_files_it_writes(tmp_path, monkeypatch):
+    system = Mock(wraps=fs.LocalFileSystem())
+    monkeypatch.setattr(file_tasks, "open_root", lambda uri: (system, str(tmp_path)))
+    texts = {f"2025/02/28/{'AB'[n % 2]}/{n}.json": str(n) for n in range(50)}
+    batch = pa.record_batch({"file_path": list(texts), "file_text": list(texts.values())})
+    list(file_tasks.write_files(f"file:{tmp_path}", [batch]))
+    assert tree(tmp_path) == texts and system.create_dir.call_count <= 4
+
+
+def test_listed_times_are_those_that_archiving_compares(tmp_path):
+    times = [0, -1_500, 10**18 - 1, *range(1_740_700_000 * 10**9, 1_740_700_001 * 10**9, 999_983)]
+    for n, nanos in enumerate(times):
+        put(tmp_path, f"A/{n}", "")
+        os.utime(tmp_path / f"A/{n}", ns=(nanos, nanos))
+    system = fs.LocalFileSystem()
+    listed = file_tasks.listing_of(system, str(tmp_path), "A").to_pydict()
+    found = system.get_file_info([f"{tmp_path}/{path}" for path in listed["file_path"]])
+    assert len(found) == len(times) and listed["modified_at"] == [file.mtime for file in found]
